@@ -13,8 +13,9 @@ _PREFIXED = r"r'(?s)\A *0 days (\d\d:\d\d:\d\d(?:\.\d+)?).*'"
 def to_micros(text: str) -> str:
     """Read ``[D days ]HH:MM:SS[.fraction]``, cutting the fraction to six digits; any other text is null.
 
-    This runs for every telemetry sample, so the usual spelling is read at fixed byte offsets, which takes a
-    third of the time of the general rule.
+    This runs for every telemetry sample, so the usual spelling is read at fixed byte offsets, in a third of the
+    time of the general rule. The lambda in the general rule also has Spark generate each use as a method of its
+    own: fused into one, four uses are more than the JVM will compile, and the whole scan is then interpreted.
     """
 
     def digits(start: int, length: int) -> str:
@@ -24,12 +25,11 @@ def to_micros(text: str) -> str:
         f"({digits(8, 2)} * 3600L + {digits(11, 2)} * 60L + {digits(14, 2)}) * {SECOND}L"
         f" + if(octet_length({text}) > 15, {digits(17, 6)}, 0L)"
     )
-    days = f"if(contains({text}, 'days'), bigint(substring_index(ltrim({text}), ' ', 1)), 0L)"
-    clock = f"substring_index(rtrim({text}), ' ', -1)"
-    general = (
-        f"({days} * 86400L + bigint(substr({clock}, 1, 2)) * 3600L + bigint(substr({clock}, 4, 2)) * 60L"
-        f" + bigint(substr({clock}, 7, 2))) * {SECOND}L + bigint(rpad(substr({clock}, 10, 6), 6, '0'))"
-    )
+    clock = f"split(regexp_extract({text}, '..:..:..', 0), ':')"
+    seconds = f"aggregate({clock}, 0L, (total, part) -> total * 60L + bigint(part))"
+    days = rf"bigint('0' || regexp_extract({text}, r'(\d+) days'))"
+    fraction = rf"bigint(rpad(regexp_extract({text}, r'\.(\d+)'), 6, '0'))"
+    general = f"({days} * 86400L + {seconds}) * {SECOND}L + {fraction}"
     return f"CASE WHEN {text} RLIKE {_USUAL} THEN {usual} WHEN {text} RLIKE {_READABLE} THEN {general} END"
 
 

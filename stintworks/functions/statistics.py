@@ -49,11 +49,13 @@ def pooled_mean(column: str, weight: str = "1") -> str:
     return f"try_divide(sum({column}_sum * {weight}), sum(double({column}_count) * {weight}))"
 
 
+def variance(count: str, total: str, squares: str) -> str:
+    """Sample variance from the number of values, their sum and the sum of their squares; null with fewer than two."""
+    return f"if({count} > 1, greatest({_centred(squares, total, total, count)}, 0e0) / ({count} - 1), NULL)"
+
+
 def pooled_variance(column: str) -> str:
-    """Sample variance of a summarised column; null with fewer than two values."""
-    count, total = f"sum({column}_count)", f"sum({column}_sum)"
-    spread = _centred(f"sum({column}_squares)", total, total, count)
-    return f"if({count} > 1, greatest({spread}, 0e0) / ({count} - 1), NULL)"
+    return variance(f"sum({column}_count)", f"sum({column}_sum)", f"sum({column}_squares)")
 
 
 def pooled_std_dev(column: str) -> str:

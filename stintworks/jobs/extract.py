@@ -17,8 +17,9 @@ from stintworks.jobs.findings import log_findings
 from stintworks.operators import events
 from stintworks.operators.frames import consolidate
 from stintworks.operators.lap_assignment import assign_laps
-from stintworks.schemas import EVENT, SESSION, TELEMETRY_FILE
+from stintworks.schemas import EVENT, LAP_CLOCKS, SESSION, TELEMETRY_FILE
 from stintworks.sources.csv_datasets import read_dataset, replace_dataset, replace_files
+from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
@@ -135,16 +136,16 @@ def export_race_telemetry(
     raced = events.past_events(tables.raw("race_events"), as_of + timedelta(days=1))
     in_folder = named(event_dir=folder_name("event_name"))
     samples = _lap_samples(tables, raced, ["Race"]).where("driver IS NOT NULL").select("*", *in_folder)
-    replace_files(samples.drop("event_name", "session_name"), folder, TELEMETRY_FILE, order_by="session_time")
-
-    files = samples.groupBy(*TELEMETRY_FILE).agg(
-        *named(
-            sample_count="count(*)",
-            lap_count="count(DISTINCT lap_number)",
-            first_us="min(session_time)",
-            last_us="max(session_time)",
-        )
+    contents = named(
+        sample_count="count(*)",
+        lap_count="count(DISTINCT lap_number)",
+        first_us="min(session_time)",
+        last_us="max(session_time)",
     )
+    with scratch_folder(tables.spark, "race-samples") as scratch:
+        samples = materialize(samples.drop("event_name", "session_name"), f"{scratch}/samples")
+        replace_files(samples, folder, TELEMETRY_FILE, order_by="session_time")
+        files = materialize(samples.groupBy(*TELEMETRY_FILE).agg(*contents), work_folder(tables.spark, "race-files"))
     silent = (
         events.rows_of_events(tables.raw("laps").where("driver IS NOT NULL"), raced, ["Race"])
         .select("race_year", *in_folder, "driver")
@@ -158,4 +159,4 @@ def export_race_telemetry(
 def _lap_samples(tables: InputTables, calendar: DataFrame, sessions: Sequence[str]) -> DataFrame:
     """The car samples of the calendar's sessions that fall within a lap."""
     samples = events.rows_of_events(tables.typed("car_feed"), calendar, sessions)
-    return assign_laps(samples, tables.typed("laps")).where("lap_number IS NOT NULL")
+    return assign_laps(samples, tables.typed("laps", LAP_CLOCKS)).where("lap_number IS NOT NULL")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +47,14 @@ def score_latest_season(results: DataFrame, laps: DataFrame) -> DataFrame:
     seen, podiums = sum(row.examples for row in seasons[:-1]), sum(row.podiums for row in seasons[:-1])
     is_latest = F.col("race_year").isin([row.race_year for row in seasons[-1:]])
 
-    if 0 < podiums < seen:
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-        training = vectors.where(~is_latest).selectExpr("features", "double(podium) AS label")
-        model = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
-        scored, probability = model.transform(vectors.where(is_latest)), vector_to_array(F.col("probability"))[1]
-    else:
-        scored, probability = examples.where(is_latest), F.lit((podiums + 1) / (seen + 2))
-    return scored.select(*RACE_DRIVER, "podium", probability.alias("podium_probability"))
+    learnable = 0 < podiums < seen
+    probability = _fit(examples.where(~is_latest)) if learnable else f"{(podiums + 1) / (seen + 2):.17e}"
+    return examples.where(is_latest).select(*RACE_DRIVER, "podium", *named(podium_probability=probability))
+
+
+def _fit(examples: DataFrame) -> str:
+    """The fitted probability as an expression over the ``FEATURES``."""
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=0.005, tol=1e-4).fit(vectors.selectExpr("features", "double(podium) AS label"))
+    terms = " + ".join(f"{weight:.17e} * {name}" for name, weight in zip(FEATURES, model.coefficients.toArray()))
+    return f"1 / (1 + exp(-({model.intercept:.17e} + {terms})))"

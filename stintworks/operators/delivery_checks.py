@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from stintworks.functions.csv_fields import field_text, typed_value
 from stintworks.functions.expressions import first_label, literal, literals, named
 from stintworks.schemas import DURATION, LAPS
 from stintworks.sources.csv_files import CsvFiles, header_place
-from stintworks.sources.deliveries import LAKE_KINDS, lake_pattern
+from stintworks.sources.deliveries import LAKE_KINDS, broken_lake_files, lake_pattern, skipped_telemetry_files
 
 # The columns that later jobs depend on, for each kind of lake file.
 EXPECTED_COLUMNS = {
@@ -67,9 +67,11 @@ def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
     )
 
 
-def header_drift(delivery: CsvFiles, kinds: Iterable[str] = LAKE_KINDS) -> DataFrame:
+def header_drift(
+    delivery: CsvFiles, kinds: Iterable[str] = LAKE_KINDS, seasons: Sequence[int] | None = None
+) -> DataFrame:
     """The lake files that are broken or whose header is not the declared one, with what is missing, unknown or moved."""
-    pattern = lake_pattern(kinds)
+    pattern = lake_pattern(kinds, seasons)
     declared = _by_kind(pattern.group(2), {kind: literals(schema.types) for kind, schema in LAKE_KINDS.items()})
     return (
         delivery.files(pattern)
@@ -87,6 +89,11 @@ def header_drift(delivery: CsvFiles, kinds: Iterable[str] = LAKE_KINDS) -> DataF
     )
 
 
+def unreadable_files(delivery: CsvFiles, seasons: Sequence[int] | None = None) -> DataFrame:
+    """The lake and telemetry files that the readers pass over, each with its ``problem``."""
+    return broken_lake_files(delivery, seasons).unionByName(skipped_telemetry_files(delivery, seasons))
+
+
 def _by_kind(kind: str, elements: dict[str, str]) -> str:
     """The array of the elements that belong to a file's kind."""
     branches = " ".join(f"WHEN {literal(name)} THEN array({listed})" for name, listed in elements.items())

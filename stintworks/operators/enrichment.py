@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import named
+from stintworks.functions.names import folder_name
+from stintworks.functions.statistics import variance
 from stintworks.operators import sectors
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_filters import IN_RACE
 from stintworks.operators.schema_checks import require_schema
-from stintworks.schemas import EVENT, RACE_EVENTS, SECTORS
+from stintworks.schemas import EVENT, RACE_EVENTS, SECTORS, TELEMETRY_LAP
 
 SECTOR_SPEEDS = tuple(f"sector{sector}_speed_avg" for sector in SECTORS)
 
+_SECTOR_BOUNDS = {1: ("NULL", "split1_us"), 2: ("split1_us", "split2_us"), 3: ("split2_us", "NULL")}
+
 
 def enrich_laps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Add the 17 metrics of each sector to every lap, as 51 ``sector<N>_<metric>`` columns.
@@ -31,22 +36,36 @@ def enrich_laps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     return _join_per_version(laps, metrics, pivoted).select(*laps.columns, *pivoted)
 
 
-def with_sector_statistics(laps: DataFrame, telemetry: DataFrame, **statistics: tuple[str, str]) -> DataFrame:
-    """Add ``sector<N>_<name>`` to every lap for each ``name=(aggregate function, channel)``.
+def with_sector_moments(laps: DataFrame, telemetry: DataFrame, metrics: Iterable[str]) -> DataFrame:
+    """Add to every lap the named sector metrics that are a ``<channel>_avg`` or a ``<channel>_std_dev``.
 
-    The values are those of ``enrich_laps``, at a fraction of the cost: samples are aggregated straight to laps.
+    The values are those of ``enrich_laps``, but telemetry is read once instead of twice. The lap's last instant,
+    at which a sector without an end stops, need not be known beforehand: such a lap is summed instant by instant,
+    and the share of the last one is subtracted afterwards.
     """
-    aggregates = {
-        f"sector{sector}_{name}": f"{function}(if({condition}, {channel}, NULL))"
-        for sector, condition in sectors.IN_SECTOR.items()
-        for name, (function, channel) in statistics.items()
-    }
-    return _join_per_version(laps, sectors.lap_samples(sectors.lap_versions(laps), telemetry), aggregates)
+    sums, statistics = {}, {}
+    for (sector, (start, end)), metric in product(_SECTOR_BOUNDS.items(), metrics):
+        channel = metric.removesuffix("_avg").removesuffix("_std_dev")
+        inside = f"session_time >= coalesce({start}, 0) AND coalesce(session_time < {end}, true)"
+        value = f"if({inside}, {channel}, NULL)"
+        parts = {"count": f"count({value})", "sum": f"sum({value})", "squares": f"sum({value} * {channel})"}
+        sums |= {f"{channel}_{part}_{sector}": aggregate for part, aggregate in parts.items()}
+        count, total, squares = (_sector_total(f"{channel}_{part}_{sector}", sector) for part in parts)
+        statistics[f"sector{sector}_{metric}"] = (
+            f"try_divide({total}, {count})" if metric.endswith("_avg") else f"sqrt({variance(count, total, squares)})"
+        )
+    version = [*TELEMETRY_LAP, "split1_us", "split2_us"]
+    instants = (
+        sectors.join_versions(telemetry, sectors.lap_versions(laps).select(version).distinct())
+        .groupBy(*version, *named(instant="if(split1_us + split2_us IS NULL, session_time, NULL)"))
+        .agg(*named(**sums))
+    )
+    return _join_per_version(laps, instants, statistics)
 
 
 def with_sector_speeds(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Add the three ``SECTOR_SPEEDS``, which are all that the analyses need from telemetry."""
-    return with_sector_statistics(laps, telemetry, speed_avg=("avg", "speed"))
+    return with_sector_moments(laps, telemetry, ["speed_avg"])
 
 
 def sound_seasons(calendar: DataFrame) -> DataFrame:
@@ -71,20 +90,25 @@ def denormalize_laps(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_event_facts(accepted, calendar).select(*laps.columns, *EVENT_FACTS)
 
 
+def _sector_total(part: str, sector: int) -> str:
+    """A partial sum added up over a lap's instants, without the last instant if the sector's end is missing."""
+    if sector == SECTORS[-1]:
+        return f"sum({part})"
+    return f"(sum({part}) - coalesce(max_by({part}, if(split{sector}_us IS NULL, instant, NULL)), 0))"
+
+
 def _join_per_version(laps: DataFrame, details: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """Aggregate rows to their lap version and attach the result to the race laps of that version.
 
     A missing split is keyed as -1. With plain equality on the grouping keys, Spark knows that the join cannot
     multiply laps and drops it, telemetry scans included, from any branch that reads none of its columns.
     """
-    lap = [*EVENT, "driver", "lap_number"]
     splits = named(split1_key="coalesce(split1_us, -1)", split2_key="coalesce(split2_us, -1)")
-    per_version = details.groupBy(*lap, *splits).agg(*named(**aggregates))
-    keyed = laps.select(
-        "*",
-        *named(
-            split1_key=f"if({IN_RACE}, coalesce(sector1_session_time, -1), NULL)",
-            split2_key="coalesce(sector2_session_time, -1)",
-        ),
-    )
-    return keyed.join(per_version, [*lap, "split1_key", "split2_key"], "left").drop("split1_key", "split2_key")
+    per_version = details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates))
+    keys = {
+        "event_dir": folder_name("event_name"),
+        "split1_key": f"if({IN_RACE}, coalesce(sector1_session_time, -1), NULL)",
+        "split2_key": "coalesce(sector2_session_time, -1)",
+    }
+    keyed = laps.select("*", *named(**keys))
+    return keyed.join(per_version, [*TELEMETRY_LAP, "split1_key", "split2_key"], "left").drop(*keys)

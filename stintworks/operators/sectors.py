@@ -3,8 +3,9 @@
 Timing can send a lap twice with different sector ends, so the unit is the *lap version*: a race lap together with
 its two splits. A missing split leaves a sector open on that side, and a sample can then lie in several sectors.
 
-Samples are never sorted or windowed by lap. They meet their lap in one many-to-one join, which adaptive execution
-splits when a lap is hot, and are aggregated on the spot.
+Samples are shuffled once, for a many-to-one join with their lap, and are never windowed or gathered by lap. The
+aggregates after the join reuse its partitioning. If a lap is hot, adaptive execution splits it among tasks and
+merges their partial aggregates instead (see ``session.SETTINGS``).
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from stintworks.schemas import EVENT, TELEMETRY_LAP
 LAP_VERSION = (*EVENT, "driver", "lap_number", "split1_us", "split2_us")
 LAP_SECTOR = (*LAP_VERSION, "sector")
 
+# The folder name follows from the event's, but Spark only keeps the join's partitioning if it is grouped by too.
+VERSION_GROUP = (*LAP_VERSION, "event_dir")
+_SECTOR_GROUP = (*VERSION_GROUP, "sector")
+
 # A sector without an end stops just short of the lap's last sample; one without a start begins with the lap.
 IN_SECTOR = {
     1: "session_time < coalesce(split1_us, last_us)",
@@ -92,12 +97,18 @@ def lap_versions(laps: DataFrame, **aggregates: str) -> DataFrame:
     return versions.select("*", *named(event_dir=folder_name("event_name")))
 
 
-def lap_samples(versions: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Each telemetry row beside every version of its lap, with the columns that ``IN_SECTOR`` reads."""
+def join_versions(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each telemetry row beside every version of its lap."""
+    # Hashing the versions, of which no key has many, spares the samples a sort and keeps them from being broadcast.
+    return telemetry.join(versions.hint("shuffle_hash"), list(TELEMETRY_LAP))
+
+
+def lap_samples(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
+    """``join_versions`` with the lap's last instant, which ``IN_SECTOR`` reads, from a pass over the clocks."""
     extents = telemetry.groupBy(*TELEMETRY_LAP).agg(*named(last_us="max(session_time)", lap_rows="count(*)"))
-    # Hashing the laps, one row for each version, spares the samples a sort and keeps them from being broadcast.
-    bounds = versions.join(extents, list(TELEMETRY_LAP)).hint("shuffle_hash")
-    return telemetry.join(bounds, list(TELEMETRY_LAP))
+    bounds = versions.join(extents, list(TELEMETRY_LAP))
+    # Spark splits a hot key only between two plain shuffles. Deriving the folder name anew gives this side its own.
+    return join_versions(telemetry, bounds.drop("event_dir").select("*", *named(event_dir=folder_name("event_name"))))
 
 
 def into_sectors(samples: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def into_sectors(samples: DataFrame) -> DataFrame:
 
 def segment_sectors(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """One row for each lap version, sector and sample in it. Samples without a lap or a clock give none."""
-    return into_sectors(lap_samples(lap_versions(laps), telemetry))
+    return into_sectors(lap_samples(telemetry, lap_versions(laps)))
 
 
 def sector_metrics(
@@ -123,8 +134,8 @@ def sector_metrics(
     columns = ["sample_count", *metrics]
     aggregates = {name: _AGGREGATES[name] for name in columns if name != "gear_changes"}
     if "gear_changes" not in metrics:
-        return samples.groupBy(*LAP_SECTOR).agg(*named(**aggregates))
-    return _with_gear_changes(samples, aggregates, crowded_lap_samples).select(*LAP_SECTOR, *columns)
+        return samples.groupBy(*_SECTOR_GROUP).agg(*named(**aggregates))
+    return _with_gear_changes(samples, aggregates, crowded_lap_samples).select(*_SECTOR_GROUP, *columns)
 
 
 def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], crowded_lap_samples: int) -> DataFrame:
@@ -137,12 +148,15 @@ def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], crowde
     crowded = f"lap_rows > {crowded_lap_samples}"
     slices = f"if({crowded}, array(NULL, session_time div {GEAR_SLICE_US}), array(NULL))"
     reading = f"if({crowded} AND time_slice IS NULL, NULL, struct(session_time, n_gear))"
+    trace = f"sort_array(collect_set({reading})).n_gear"
+    in_slice_order = over(*_SECTOR_GROUP, order_by="time_slice")
     shifts = "size(filter(gears, (gear, i) -> gear IS NOT NULL AND NOT gear <=> if(i = 0, gear_before, gears[i - 1])))"
     return (
         samples.select("*", *named(time_slice=f"explode({slices})"))
-        .groupBy(*LAP_SECTOR, "time_slice")
-        .agg(*named(**aggregates, gears=f"sort_array(collect_set({reading})).n_gear", no_gear="count_if(n_gear IS NULL)"))
-        .select("*", *named(gear_before=f"lag(try_element_at(gears, -1)) {over(*LAP_SECTOR, order_by='time_slice')}"))
-        .select("*", *named(gear_changes=f"if(sample_count > 1, no_gear + sum({shifts}) {over(*LAP_SECTOR)}, NULL)"))
+        .groupBy(*_SECTOR_GROUP, "time_slice")
+        .agg(*named(**aggregates, gears=trace, no_gear="count_if(n_gear IS NULL)"))
+        .select("*", *named(gear_before=f"lag(try_element_at(gears, -1)) {in_slice_order}"))
+        .select("*", *named(shifts=f"sum({shifts}) {over(*_SECTOR_GROUP)}"))
         .where("time_slice IS NULL")
+        .select("*", *named(gear_changes="if(sample_count > 1, no_gear + shifts, NULL)"))
     )

@@ -10,11 +10,11 @@ from stintworks.functions.expressions import as_rows, first_label, named
 from stintworks.functions.names import folder_name, restored_name
 from stintworks.functions.numbers import settled
 from stintworks.operators.frames import consolidate
-from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, lap_samples, lap_versions
+from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, VERSION_GROUP, lap_samples, lap_versions
 from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE
 
 _FOLDER = ["race_year", "event_dir"]
-_RACE_LAP = [*EVENT, "driver", "lap_number"]
+_RACE_LAP = [*EVENT, "event_dir", "driver", "lap_number"]
 
 
 def circuit_coverage(laps: DataFrame, telemetry: DataFrame, season: int | None = None) -> DataFrame:
@@ -44,8 +44,8 @@ def telemetry_gaps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     events = telemetry.select(*_FOLDER).distinct().select("*", *named(has_event="true"))
     empty_sectors = ", ".join(f"if(min(samples_{sector}) = 0, {sector}L, NULL)" for sector in SECTORS)
     sampled = (
-        lap_samples(versions, telemetry)
-        .groupBy(*LAP_VERSION)
+        lap_samples(telemetry, versions)
+        .groupBy(*VERSION_GROUP)
         .agg(*named(**{f"samples_{sector}": f"count_if({inside})" for sector, inside in IN_SECTOR.items()}))
         .groupBy(*_RACE_LAP)
         .agg(*named(empty_sectors=f"array_compact(array({empty_sectors}))"))
@@ -96,9 +96,9 @@ def validate_sectors(laps: DataFrame, telemetry: DataFrame, tolerance_seconds: f
         otherwise="ok",
     )
     return (
-        lap_samples(lap_versions(laps, **timed), telemetry)
+        lap_samples(telemetry, lap_versions(laps, **timed))
         .where("last_us IS NOT NULL")
-        .groupBy(*LAP_VERSION, *timed)
+        .groupBy(*VERSION_GROUP, *timed)
         .agg(*named(**spans, distance_excess=settled(excess)))
         .select("*", as_rows({"sector": f"{n}L", "span_us": f"span_{n}", "expected_us": f"expected_{n}"} for n in SECTORS))
         .select(*LAP_VERSION, "sector", "span_us", "expected_us", *named(verdict=verdict), "distance_excess")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import drivers, sector_ratings, wet_weather
-from stintworks.plans.inputs import dated_laps, dated_speed_laps, speed_laps
+from stintworks.plans.inputs import dated_laps, dated_speed_laps, placings, speed_laps, timed_laps
+from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.scratch import materialize, work_folder
 from stintworks.sources.tables import InputTables
 
@@ -39,7 +40,7 @@ def sector_tercile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile for each driver and season: tyres, consistency, sector ratings and results."""
     tables = InputTables(spark, data_dir)
-    return drivers.driver_profile(dated_speed_laps(tables), tables.typed("race_results"))
+    return drivers.driver_profile(dated_speed_laps(tables), placings(tables))
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_career_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card for each driver: name, wins, best track, tyre index and last result."""
     tables = InputTables(spark, data_dir)
-    laps, results = dated_speed_laps(tables), tables.typed("race_results")
+    laps, results = dated_speed_laps(tables), placings(tables)
     careers, profiles = drivers.career_summary(laps), drivers.driver_profile(laps, results)
     return drivers.career_card(results, tables.raw("race_events"), careers, profiles)
 
@@ -58,4 +59,5 @@ def driver_career_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def wet_weather_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's pace and places gained in the rain, as a rating from 0 to 10."""
     tables = InputTables(spark, data_dir)
-    return wet_weather.wet_weather_rating(tables.typed("laps"), tables.typed("weather"), tables.typed("race_results"))
+    laps = timed_laps(tables, "lap_start_time", *PIT_CLOCKS)
+    return wet_weather.wet_weather_rating(laps, tables.typed("weather"), placings(tables))

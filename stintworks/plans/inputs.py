@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.operators.enrichment import with_sector_speeds
 from stintworks.operators.events import with_event_facts
+from stintworks.schemas import SPLIT_CLOCKS
 from stintworks.sources.csv_files import CsvTexts
 from stintworks.sources.tables import InputTables
 
@@ -15,19 +16,34 @@ from stintworks.sources.tables import InputTables
 AS_OF = date(2025, 7, 1)
 
 
-def dated_laps(tables: InputTables) -> DataFrame:
-    """Typed laps with their event's facts."""
-    return with_event_facts(tables.typed("laps"), tables.raw("race_events"))
+def timed_laps(tables: InputTables, *durations: str) -> DataFrame:
+    """Laps with ``lap_time``, and any further durations named, in microseconds."""
+    return tables.typed("laps", ["lap_time", *durations])
 
 
-def speed_laps(tables: InputTables) -> DataFrame:
-    """Typed laps with their three sector speeds."""
-    return with_sector_speeds(tables.typed("laps"), tables.typed("telemetry"))
+def timed_samples(tables: InputTables) -> DataFrame:
+    """Telemetry with its clock in microseconds."""
+    return tables.typed("telemetry", ["session_time"])
 
 
-def dated_speed_laps(tables: InputTables) -> DataFrame:
-    """Typed laps with both."""
-    return with_event_facts(speed_laps(tables), tables.raw("race_events"))
+def dated_laps(tables: InputTables, *durations: str) -> DataFrame:
+    """``timed_laps`` with their event's facts."""
+    return with_event_facts(timed_laps(tables, *durations), tables.raw("race_events"))
+
+
+def speed_laps(tables: InputTables, *durations: str) -> DataFrame:
+    """``timed_laps`` with their three sector speeds."""
+    return with_sector_speeds(timed_laps(tables, *SPLIT_CLOCKS, *durations), timed_samples(tables))
+
+
+def dated_speed_laps(tables: InputTables, *durations: str) -> DataFrame:
+    """``timed_laps`` with both."""
+    return with_event_facts(speed_laps(tables, *durations), tables.raw("race_events"))
+
+
+def placings(tables: InputTables) -> DataFrame:
+    """Typed results without their race and qualifying times."""
+    return tables.typed("race_results", durations=[])
 
 
 def delivered_files(tables: InputTables) -> CsvTexts:

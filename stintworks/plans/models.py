@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.models import lap_time, pace_effects, podium, strength
 from stintworks.models import sector_clusters as clustering
-from stintworks.operators.enrichment import with_sector_statistics
-from stintworks.plans.inputs import dated_laps
+from stintworks.operators.enrichment import with_sector_moments
+from stintworks.plans.inputs import dated_laps, timed_samples
+from stintworks.schemas import PIT_CLOCKS, SPLIT_CLOCKS
 from stintworks.sources.tables import InputTables
 
 
@@ -24,7 +25,7 @@ def driver_team_pace_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def lap_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifth lap's time, predicted by a model trained on all the others."""
     tables = InputTables(spark, data_dir)
-    return lap_time.predict_held_out_laps(dated_laps(tables), tables.typed("weather"))
+    return lap_time.predict_held_out_laps(dated_laps(tables, "lap_start_time", *PIT_CLOCKS), tables.typed("weather"))
 
 
 def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +37,5 @@ def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every circuit sector in one of three kinds, learnt from speed, its spread and throttle."""
     tables = InputTables(spark, data_dir)
-    laps = with_sector_statistics(
-        tables.typed("laps"),
-        tables.typed("telemetry"),
-        speed_avg=("avg", "speed"),
-        speed_std_dev=("stddev_samp", "speed"),
-        throttle_avg=("avg", "throttle"),
-    )
+    laps = with_sector_moments(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables), clustering.FEATURES.values())
     return clustering.sector_clusters(laps)

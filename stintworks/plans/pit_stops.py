@@ -5,44 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import pit_stops, race_control, sketches
-from stintworks.plans.inputs import dated_laps
+from stintworks.plans.inputs import dated_laps, placings
+from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.tables import InputTables
 
 
 def first_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's first stop, its cohort within the race, and the race result."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.first_pit_stops(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.first_pit_stops(dated_laps(tables), tables.typed("race_results", ["race_time"]))
 
 
 def pit_cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race outcomes of early, middle and late first stops, cut at each race's terciles."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.pit_cohort_comparison(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.pit_cohort_comparison(dated_laps(tables), placings(tables))
 
 
 def fixed_pit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race outcomes of first stops on laps 10 to 18, 19 to 27 and from 28."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.fixed_pit_cohorts(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.fixed_pit_cohorts(dated_laps(tables), placings(tables))
 
 
 def undercut_vs_overcut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places gained by stopping before and after the race's median first stop."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.undercut_vs_overcut(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.undercut_vs_overcut(dated_laps(tables), placings(tables))
 
 
 def stop_count_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race outcomes by the number of stops made."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.stop_count_strategies(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.stop_count_strategies(dated_laps(tables), placings(tables))
 
 
 def optimal_pit_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race outcomes at each circuit by the five-lap window of the first stop, over all seasons."""
     tables = InputTables(spark, data_dir)
-    return pit_stops.optimal_pit_window(dated_laps(tables), tables.typed("race_results"))
+    return pit_stops.optimal_pit_window(dated_laps(tables), placings(tables))
 
 
 def approx_pit_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def approx_pit_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop with its time in the pit lane and the tyres changed."""
-    return pit_stops.pit_lane_times(InputTables(spark, data_dir).typed("laps"))
+    return pit_stops.pit_lane_times(InputTables(spark, data_dir).typed("laps", PIT_CLOCKS))
 
 
 def race_control_lap_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,4 @@ def race_control_lap_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def safety_car_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety-car periods with the laps begun and the stops made under each."""
     tables = InputTables(spark, data_dir)
-    return race_control.safety_car_periods(tables.raw("race_control"), tables.typed("laps"))
+    return race_control.safety_car_periods(tables.raw("race_control"), tables.typed("laps", PIT_CLOCKS))

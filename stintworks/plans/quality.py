@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import lap_filters, load_checks, quality, sketches, telemetry_checks
 from stintworks.operators.frames import consolidate, tagged
-from stintworks.plans.inputs import dated_laps
-from stintworks.schemas import EVENT, LAP, SESSION
+from stintworks.plans.inputs import dated_laps, timed_laps, timed_samples
+from stintworks.schemas import EVENT, LAP, SECTOR_TIMES, SESSION, SPLIT_CLOCKS
 from stintworks.sources.tables import InputTables
 
 
@@ -20,13 +20,13 @@ def check_circuit_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing telemetry, at the coarsest level that explains it."""
     tables = InputTables(spark, data_dir)
-    return telemetry_checks.telemetry_gaps(tables.typed("laps"), tables.typed("telemetry"))
+    return telemetry_checks.telemetry_gaps(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables))
 
 
 def validate_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's samples against its timed length, and each lap's sector distances against its own."""
     tables = InputTables(spark, data_dir)
-    return telemetry_checks.validate_sectors(tables.typed("laps"), tables.typed("telemetry"))
+    return telemetry_checks.validate_sectors(tables.typed("laps", SPLIT_CLOCKS + SECTOR_TIMES), timed_samples(tables))
 
 
 def detect_duration_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def approx_telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_filter_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps and the pace that each proposed track-status rule and lap-time cap would keep."""
-    return lap_filters.compare_policies(InputTables(spark, data_dir).typed("laps"))
+    return lap_filters.compare_policies(timed_laps(InputTables(spark, data_dir)))
 
 
 def lap_counts(spark: SparkSession, data_dir: str) -> DataFrame:

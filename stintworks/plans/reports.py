@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import reports, sketches
-from stintworks.plans.inputs import dated_speed_laps, speed_laps
+from stintworks.plans.inputs import dated_speed_laps, placings, speed_laps, timed_laps
 from stintworks.sources.tables import InputTables
 
 
@@ -59,19 +59,19 @@ def driver_event_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 def wins_with_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's laps in races won beside their mean speed, for each season."""
     tables = InputTables(spark, data_dir)
-    return reports.wins_with_speed(speed_laps(tables), tables.typed("race_results"))
+    return reports.wins_with_speed(speed_laps(tables), placings(tables))
 
 
 def driver_tyre_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's exact mean lap time by dry compound and tyre age at every race."""
-    return reports.driver_tyre_pace(InputTables(spark, data_dir).typed("laps"))
+    return reports.driver_tyre_pace(timed_laps(InputTables(spark, data_dir)))
 
 
 def driver_green_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's exact mean lap time on dry tyres under racing conditions at every race."""
-    return reports.driver_green_pace(InputTables(spark, data_dir).typed("laps"))
+    return reports.driver_green_pace(timed_laps(InputTables(spark, data_dir)))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated speed terciles, median and top-end speed of each driver and season."""
-    return sketches.speed_quantiles(InputTables(spark, data_dir).typed("telemetry"))
+    return sketches.speed_quantiles(InputTables(spark, data_dir).typed("telemetry", durations=[]))

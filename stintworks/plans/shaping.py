@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.jobs.load import wide_laps
 from stintworks.operators import enrichment, events, lap_assignment, quality, sectors
-from stintworks.plans.inputs import AS_OF
-from stintworks.schemas import LAP, LAPS, TELEMETRY_LAP
+from stintworks.plans.inputs import AS_OF, timed_samples
+from stintworks.schemas import LAP, LAP_CLOCKS, LAPS, SPLIT_CLOCKS, TELEMETRY_LAP
 from stintworks.sources.tables import InputTables
 
 
@@ -30,7 +30,7 @@ def event_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw car sample with the lap during which it was taken."""
     tables = InputTables(spark, data_dir)
-    return lap_assignment.assign_laps(tables.typed("car_feed"), tables.typed("laps"))
+    return lap_assignment.assign_laps(tables.typed("car_feed"), tables.typed("laps", LAP_CLOCKS))
 
 
 def strip_day_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +53,23 @@ def segment_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_basic_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine, throttle, speed and gear statistics of every lap sector."""
-    return sectors.sector_metrics(_sector_samples(spark, data_dir), sectors.BASIC_METRICS)
+    return _sector_metrics(spark, data_dir, sectors.BASIC_METRICS)
 
 
 def sector_mode_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent gear and car status of every lap sector."""
-    return sectors.sector_metrics(_sector_samples(spark, data_dir), sectors.MODE_METRICS)
+    return _sector_metrics(spark, data_dir, sectors.MODE_METRICS)
 
 
 def sector_derived_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pedal times, rear-flap share, gear changes and distance of every lap sector."""
-    return sectors.sector_metrics(_sector_samples(spark, data_dir), sectors.DERIVED_METRICS)
+    return _sector_metrics(spark, data_dir, sectors.DERIVED_METRICS)
 
 
 def enrich_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap with the 17 telemetry metrics of each of its three sectors."""
     tables = InputTables(spark, data_dir)
-    return enrichment.enrich_laps(tables.typed("laps"), tables.typed("telemetry"))
+    return enrichment.enrich_laps(tables.typed("laps"), timed_samples(tables))
 
 
 def denormalize_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +79,8 @@ def denormalize_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sector_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return sectors.segment_sectors(tables.typed("laps"), tables.typed("telemetry"))
+    return sectors.segment_sectors(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables))
+
+
+def _sector_metrics(spark: SparkSession, data_dir: str, metrics: tuple[str, ...]) -> DataFrame:
+    return sectors.sector_metrics(_sector_samples(spark, data_dir), metrics).drop("event_dir")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintworks.schemas import SPLIT_CLOCKS
 from stintworks.sources.scratch import work_folder
 from stintworks.sources.tables import InputTables
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
@@ -20,7 +21,7 @@ def stream_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed figures of every fully timed lap's sectors, kept up as telemetry arrives."""
     tables, folder = InputTables(spark, data_dir), work_folder(spark, "sector-speeds")
-    catch_up(sector_speeds.track_sector_speeds(tables.stream("telemetry"), tables.typed("laps"), folder))
+    catch_up(sector_speeds.track_sector_speeds(tables.stream("telemetry"), tables.typed("laps", SPLIT_CLOCKS), folder))
     return sector_speeds.speed_table(spark, folder).read()
 
 

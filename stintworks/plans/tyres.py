@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintworks.operators import tyres
 from stintworks.operators.lap_filters import LapRules
 from stintworks.plans.inputs import dated_laps, dated_speed_laps
+from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.tables import InputTables
 
 
@@ -38,4 +39,4 @@ def team_tyre_ranking_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tyre_cliff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tyre age from which each compound stays clearly slower at each event."""
-    return tyres.tyre_cliff(dated_laps(InputTables(spark, data_dir)))
+    return tyres.tyre_cliff(dated_laps(InputTables(spark, data_dir), *PIT_CLOCKS))

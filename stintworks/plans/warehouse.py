@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stintworks.concurrency import run_concurrently
 from stintworks.jobs import dashboards, load, master_data, publish, rebuild
 from stintworks.operators.drivers import driver_profile
-from stintworks.plans.inputs import dated_speed_laps, delivered_files
-from stintworks.schemas import SESSION
+from stintworks.plans.inputs import dated_speed_laps, delivered_files, placings
+from stintworks.schemas import SECTOR_TIMES, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import SOURCE_TABLES, StoredTable, Warehouse
@@ -22,9 +22,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_typed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the lap, result and weather tables with typed durations, and measure their 25 time columns."""
     reload = load.reload_typed_warehouse(InputTables(spark, data_dir), work_folder(spark, "warehouse"))
-    if "failed" in reload.outcomes.values():
-        raise RuntimeError(f"The reload is incomplete: {reload.outcomes}")
-    return reload.time_columns
+    return reload.require_complete()
 
 
 def recluster_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +60,7 @@ def publish_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the profiles as at the turns of 2025 and 2026, which both cover 2024, and read the store back."""
     tables, store = InputTables(spark, data_dir), work_folder(spark, "profiles")
     with scratch_folder(spark, "profile-rows") as scratch:
-        profiles = driver_profile(dated_speed_laps(tables), tables.typed("race_results"))
+        profiles = driver_profile(dated_speed_laps(tables), placings(tables))
         profiles = materialize(profiles, f"{scratch}/rows")
         publish.publish_profiles(profiles.where("race_year <= 2024"), None, "2025-01-01T00:00:00", store)
         publish.publish_profiles(profiles.where("race_year >= 2024"), None, "2026-01-01T00:00:00", store)
@@ -78,6 +76,6 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the result of each of the 18 analyses, reading the telemetry for all of them only once."""
     tables = InputTables(spark, data_dir)
     with scratch_folder(spark, "dashboard-laps") as scratch:
-        laps = materialize(dated_speed_laps(tables), f"{scratch}/laps")
-        inputs = dashboards.AnalysisInputs(laps, tables.typed("race_results"), tables.typed("weather"))
+        laps = materialize(dated_speed_laps(tables, "lap_start_time", *SECTOR_TIMES), f"{scratch}/laps")
+        inputs = dashboards.AnalysisInputs(laps, tables.typed("race_results", ["race_time"]), tables.typed("weather"))
         return dashboards.refresh_dashboard_tables(inputs, work_folder(spark, "dashboards"))

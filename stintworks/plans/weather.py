@@ -5,41 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import weather
-from stintworks.plans.inputs import dated_laps, dated_speed_laps
+from stintworks.plans.inputs import dated_laps, dated_speed_laps, timed_laps
+from stintworks.schemas import SECTOR_TIMES
 from stintworks.sources.tables import InputTables
 
 
 def laps_with_session_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean race lap beside its session's overall weather."""
     tables = InputTables(spark, data_dir)
-    return weather.laps_with_session_weather(dated_speed_laps(tables), tables.typed("weather"))
+    return weather.laps_with_session_weather(dated_speed_laps(tables, *SECTOR_TIMES), tables.typed("weather"))
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How temperatures and humidity correlate with pace at each race."""
     tables = InputTables(spark, data_dir)
-    return weather.weather_correlations(dated_speed_laps(tables), tables.typed("weather"))
+    return weather.weather_correlations(dated_speed_laps(tables, "lap_start_time"), tables.typed("weather"))
 
 
 def compound_temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pace of each dry compound in two-degree bands of track temperature."""
     tables = InputTables(spark, data_dir)
-    return weather.compound_temperature_bands(dated_laps(tables), tables.typed("weather"))
+    return weather.compound_temperature_bands(dated_laps(tables, "lap_start_time"), tables.typed("weather"))
 
 
 def sector_wind_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector times under low, moderate and high wind at each race."""
     tables = InputTables(spark, data_dir)
-    return weather.sector_wind_impact(dated_laps(tables), tables.typed("weather"))
+    return weather.sector_wind_impact(dated_laps(tables, "lap_start_time", *SECTOR_TIMES), tables.typed("weather"))
 
 
 def temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each team loses for a degree of track temperature on each dry compound."""
     tables = InputTables(spark, data_dir)
-    return weather.temperature_sensitivity(dated_laps(tables), tables.typed("weather"))
+    return weather.temperature_sensitivity(dated_laps(tables, "lap_start_time"), tables.typed("weather"))
 
 
 def laps_with_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lap with the last weather reading before its start."""
     tables = InputTables(spark, data_dir)
-    return weather.laps_with_latest_weather(tables.typed("laps"), tables.typed("weather"))
+    return weather.laps_with_latest_weather(timed_laps(tables, "lap_start_time"), tables.typed("weather"))

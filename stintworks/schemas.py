@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 # Event names recur every season, so every key starts with the season.
@@ -18,6 +18,11 @@ TELEMETRY_LAP = (*TELEMETRY_FILE, "lap_number")
 SECTORS = (1, 2, 3)
 SESSION_SLOTS = (1, 2, 3, 4, 5)
 
+SECTOR_TIMES = ("sector1_time", "sector2_time", "sector3_time")
+SPLIT_CLOCKS = ("sector1_session_time", "sector2_session_time")
+PIT_CLOCKS = ("pit_in_time", "pit_out_time")
+LAP_CLOCKS = ("lap_start_time", "lap_end_time")
+
 # A span of time: text as delivered, whole microseconds once typed.
 DURATION = "duration"
 
@@ -50,6 +55,10 @@ class TableSchema:
     def without(self, *names: str) -> TableSchema:
         return TableSchema({name: kind for name, kind in self.types.items() if name not in names})
 
+    def with_text(self, names: Collection[str]) -> TableSchema:
+        """The same columns, with the named ones as plain strings."""
+        return TableSchema({name: "string" if name in names else kind for name, kind in self.types.items()})
+
     def _ddl(self, duration_type: str) -> str:
         return ", ".join(f"{name} {duration_type if kind == DURATION else kind}" for name, kind in self.types.items())
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from stintworks.concurrency import spread_by
 from stintworks.functions.expressions import identifier
 from stintworks.sources.filesystem import Location
 
@@ -38,7 +39,7 @@ def replace_dataset(rows: DataFrame, path: str, has_rows: bool | None = None) ->
 
 def replace_files(rows: DataFrame, path: str, keys: Sequence[str], order_by: str) -> None:
     """Write one sorted file for each key, under ``key=value`` folders. Files of other keys stay as they are."""
-    in_order = rows.repartition(*keys).sortWithinPartitions(*keys, order_by)
+    in_order = spread_by(rows, *keys).sortWithinPartitions(*keys, order_by)
     _writer(in_order).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path)
 
 

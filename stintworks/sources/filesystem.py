@@ -29,6 +29,10 @@ class Location:
         """Whether anything matches the path, taken as a glob."""
         return bool(self._fs.globStatus(self._path))
 
+    def size_bytes(self) -> int:
+        """The total length of the files at or under the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str | None:
         """The content of a small file, or None if there is no such file."""
         if not self.exists():

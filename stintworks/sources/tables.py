@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,18 +36,24 @@ class InputTables:
 
     def for_seasons(self, seasons: Iterable[int] | None) -> InputTables:
         """The same tables limited to these seasons; None changes nothing."""
-        return self if seasons is None else replace(self, seasons=tuple(seasons))
+        return self if seasons is None else InputTables(self.spark, self.folder, tuple(seasons))
 
     def exists(self, name: str) -> bool:
-        return Location(self.spark, f"{self.folder}/{name}.parquet").exists()
+        return Location(self.spark, self._path(name)).exists()
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as delivered."""
-        return self._in_seasons(self.spark.read.schema(TABLES[name].raw_ddl).parquet(f"{self.folder}/{name}.parquet"))
+        return self._read(name, TABLES[name])
 
-    def typed(self, name: str) -> DataFrame:
-        """A table with durations in microseconds, as the operators expect it."""
-        return with_types(self.raw(name), TABLES[name])
+    def typed(self, name: str, durations: Collection[str] | None = None) -> DataFrame:
+        """A table with durations in microseconds, as the operators expect it.
+
+        Naming the ``durations`` that are needed drops the others. Spark would never compute those either, but it
+        takes time to plan them.
+        """
+        schema = TABLES[name]
+        unused = [] if durations is None else [column for column in schema.durations if column not in durations]
+        return with_types(self._read(name, schema.without(*unused)), schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The raw rows of a table as a stream that picks up files as they arrive."""
@@ -57,6 +63,16 @@ class InputTables:
         # A file stream takes a directory or a glob; as a glob, the path may also name a single file.
         return self._in_seasons(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Store raw rows as a table, under its declared columns."""
+        rows.select(*TABLES[name].types).write.mode("overwrite").parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _read(self, name: str, schema: TableSchema) -> DataFrame:
+        return self._in_seasons(self.spark.read.schema(schema.raw_ddl).parquet(self._path(name)))
+
     def _in_seasons(self, rows: DataFrame) -> DataFrame:
         if self.seasons is None or "race_year" not in rows.columns:
             return rows

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
+from stintworks.concurrency import spread_by
 from stintworks.sources.filesystem import Location
 
 
@@ -34,7 +35,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
                 for _, line in file_rows:
                     stream.write(f"{line}\n".encode())
             filesystem.move(draft, target)
-            yield pa.record_batch({"output_path": [output_path]})
+        return iter(())
 
-    in_order = lines.repartition("output_path").sortWithinPartitions("output_path", "position")
+    in_order = spread_by(lines, "output_path").sortWithinPartitions("output_path", "position")
     in_order.select("output_path", "line").mapInArrow(write_files, "output_path string").count()

@@ -49,14 +49,10 @@ def totals_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKET
 def _store_batch(folder: str, buckets: int, changed: DataFrame, _number: int) -> None:
     spark = changed.sparkSession
     standing = KeyedTable(spark, f"{folder}/standing", _STANDING_SCHEMA, key=_RACE, spread_by=_SEASON, buckets=buckets)
-    changed = changed.persist()
-    try:
+    # A bucket holds whole seasons of its drivers, so the touched buckets are all that needs recounting.
+    totals = (
         standing.upsert(changed)
-        totals = (
-            standing.read_near(changed)
-            .groupBy(*_SEASON)
-            .agg(*named(**RESULT_COUNTS, total_points="sum(points)", avg_finish_position="avg(final_position)"))
-        )
-        totals_table(spark, folder, buckets).upsert(totals)
-    finally:
-        changed.unpersist()
+        .groupBy(*_SEASON)
+        .agg(*named(**RESULT_COUNTS, total_points="sum(points)", avg_finish_position="avg(final_position)"))
+    )
+    totals_table(spark, folder, buckets).upsert(totals)

@@ -27,7 +27,7 @@ def track_sector_speeds(
     """
     timed = lap_versions(laps).where("split1_us IS NOT NULL AND split2_us IS NOT NULL")
     samples = with_types(telemetry, TELEMETRY).join(timed.select("*", *named(last_us="bigint(NULL)")), list(TELEMETRY_LAP))
-    speeds = sector_metrics(into_sectors(samples), ["speed_avg", "speed_max", "speed_min"])
+    speeds = sector_metrics(into_sectors(samples), ["speed_avg", "speed_max", "speed_min"]).drop("event_dir")
     return on_changes(speeds, folder, lambda changed, _: speed_table(changed.sparkSession, folder, buckets).upsert(changed))
 
 

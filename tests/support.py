@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -131,11 +132,34 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(plain_sql.with_shared_steps(sql))
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    """A query's result has the columns and rows of its plain SQL statement."""
-    expected = run_sql(data_dir, plain_sql.source(name))
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> int:
+    """A query's result has the columns and rows of its plain SQL statement. Returns the number of rows."""
+    expected, rows = run_sql(data_dir, plain_sql.source(name)), rows_of(frame)
     assert frame.columns == expected.columns
-    assert_same_rows(rows_of(frame), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+    return len(rows)
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def _same_value(a: object, b: object) -> bool:
