@@ -13,6 +13,7 @@ from stintworks.jobs import dashboards, extract, intake, load, master_data, norm
 from stintworks.operators import delivery_checks, drivers, telemetry_checks
 from stintworks.plans.catalogue import named_queries
 from stintworks.session import build_session
+from stintworks.sources import headers
 from stintworks.sources.csv_files import CsvFolder
 from stintworks.sources.keyed_table import DEFAULT_BUCKETS
 from stintworks.sources.tables import InputTables
@@ -34,6 +35,7 @@ _ARGUMENTS = {
     "job": {"choices": ("telemetry-ingest", "sector-speeds", "lap-weather", "stint-tracker", "season-totals")},
     "--seasons": {"type": int, "nargs": "+", "help": "default: all"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which events are not yet past; default: today"},
+    "--camel-case": {"action": "store_true", "help": "the files head their columns LapTime, not lap_time"},
     "--stamp": {"help": "the last_updated of published documents; default: now"},
     "--ids": {"nargs": "+", "choices": dashboards.CATALOGUE, "metavar": "ID", "help": "default: all of %(choices)s"},
     "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of a new keyed table"},
@@ -101,10 +103,11 @@ def _normalize(spark: SparkSession, args: Args) -> DataFrame:
     return normalize.normalize_lake_durations(CsvFolder(spark, args.delivery), args.output)
 
 
-@_command("import-delivery", "delivery", "output", "--seasons")
+@_command("import-delivery", "delivery", "output", "--seasons", "--camel-case")
 def _import_delivery(spark: SparkSession, args: Args) -> DataFrame:
     """Turn delivered CSV files into a folder of input tables."""
-    return intake.import_delivery(CsvFolder(spark, args.delivery), args.seasons, args.output)
+    heading = headers.camel_case if args.camel_case else headers.own_name
+    return intake.import_delivery(CsvFolder(spark, args.delivery), args.seasons, args.output, heading)
 
 
 @_command("load", "tables", "warehouse", "--seasons")

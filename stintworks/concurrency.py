@@ -1,4 +1,4 @@
-"""Keeping the cluster busy where a job consists of many small actions or files."""
+"""Running independent Spark actions side by side, so that small ones do not leave the cluster idle."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
@@ -15,19 +15,10 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 8
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def run_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
     """Apply an action to every item, in the caller's job group. The first failure is raised once all have ended."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
-
-
-def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle rows by some columns into the session's full number of partitions.
-
-    Adaptive execution would merge small partitions by their bytes, which is wrong where the cost is in the number
-    of files that each task has to create.
-    """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *columns)

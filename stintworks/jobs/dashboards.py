@@ -53,13 +53,14 @@ def _listed(column: str, values: Iterable[str]) -> str:
 
 
 _LATEST_RACE = ("-race_year", "event_name")
+_LATEST_DAY = ("-race_year", "-unix_date(event_date)")
 _DRIVER = ("driver", "-race_year")
 _COMPOUND = _listed("compound", [*DRY_COMPOUNDS, "INTERMEDIATE", "WET"])
 _COHORT = _listed("cohort", ["Early Stop", "Optimal Window", "Late Stop"])
 _WIND = _listed("wind_category", weather.WIND_CATEGORIES)
 
 CATALOGUE = {
-    "01.1": Analysis(tyres.lap_degradation, None, ("-race_year", "-unix_date(event_date)", "driver", "stint", "tyre_life")),
+    "01.1": Analysis(tyres.lap_degradation, None, (*_LATEST_DAY, "driver", "stint", "tyre_life")),
     "01.2": Analysis(tyres.compound_degradation, None, (*_LATEST_RACE, _COMPOUND)),
     "01.3": Analysis(tyres.tyre_life_curve, None, (*_LATEST_RACE, "compound", "tyre_life")),
     "01.4": Analysis(tyres.team_tyre_ranking, None, (*_LATEST_RACE, "avg_degradation_correlation")),

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.concurrency import run_concurrently
 from stintworks.functions.expressions import literal, named
@@ -17,8 +17,9 @@ from stintworks.jobs.findings import log_findings
 from stintworks.operators import events
 from stintworks.operators.frames import consolidate
 from stintworks.operators.lap_assignment import assign_laps
-from stintworks.schemas import EVENT, LAP_CLOCKS, SESSION, TELEMETRY_FILE
+from stintworks.schemas import CAR_FEED, EVENT, LAP_CLOCKS, RACE_EVENTS, SESSION, TABLES, TELEMETRY_FILE, TableSchema
 from stintworks.sources.csv_datasets import read_dataset, replace_dataset, replace_files
+from stintworks.sources.filesystem import existing
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
 
@@ -33,6 +34,16 @@ MASTER_LEAD_COLUMNS = (
     *("lap_time", "sector1_time", "sector2_time", "sector3_time", "speed_i1", "speed_i2", "speed_st"),
 )
 
+_LAP_SAMPLES = TableSchema({**CAR_FEED.types, "driver": "string", "lap_number": "bigint"})
+
+DATASET_SCHEMAS = {
+    "events": RACE_EVENTS.raw_ddl,
+    "sessions": "race_year bigint, event_name string, session_name string, session_date timestamp_ntz,"
+    " round_number bigint, event_date date",
+    **{dataset: TABLES[table].raw_ddl for dataset, table in COPIED_DATASETS.items()},
+    "telemetry": _LAP_SAMPLES.typed_ddl,
+}
+
 _SESSION_COUNTS = {
     "lap_rows": "laps",
     "result_rows": "results",
@@ -73,18 +84,25 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
     datasets = lake_datasets(tables.for_seasons(seasons), as_of)
     if seasons is None:
         seasons = [row.race_year for row in tables.raw("race_events").select("race_year").distinct().collect()]
-    deliveries = consolidate(rows.select("race_year", *named(dataset=literal(name))) for name, rows in datasets.items())
-    filled = {tuple(row) for row in deliveries.distinct().collect()}
+    seasons = sorted(set(seasons))
+    with scratch_folder(spark, "season-datasets") as scratch:
+
+        def split(name: str) -> None:
+            rows = datasets[name].select("*", *named(season="race_year"))
+            rows.write.parquet(f"{scratch}/{name}", partitionBy="season")
 
-    def write(target: tuple[int, str]) -> None:
-        season, name = target
-        replace_dataset(datasets[name].where(f"race_year = {season}"), f"{lake}/{season}/{name}", target in filled)
+        def write(target: tuple[int, str]) -> None:
+            season, name = target
+            part = existing(spark, [f"{scratch}/{name}/season={season}"])
+            rows = spark.read.schema(DATASET_SCHEMAS[name]).parquet(*part)
+            replace_dataset(rows, f"{lake}/{season}/{name}", has_rows=bool(part))
 
-    run_concurrently(spark, write, product(seasons, datasets))
+        # Splitting by season first reads each input once, however many seasons there are.
+        run_concurrently(spark, split, datasets)
+        run_concurrently(spark, write, product(seasons, datasets))
 
     def written(name: str) -> DataFrame:
-        paths = [f"{lake}/{season}/{name}" for season in seasons if (season, name) in filled]
-        return read_dataset(spark, paths, datasets[name].schema).select(*EVENT, *named(dataset=literal(name)))
+        return read_season_lake(spark, lake, name, seasons).select(*EVENT, *named(dataset=literal(name)))
 
     return (
         consolidate(map(written, datasets))
@@ -93,6 +111,12 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
     )
 
 
+def read_season_lake(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int]) -> DataFrame:
+    """A dataset that ``extract_season_lake`` wrote, over those of the seasons that have it."""
+    paths = existing(spark, [f"{lake}/{season}/{dataset}" for season in seasons])
+    return read_dataset(spark, paths, DATASET_SCHEMAS[dataset])
+
+
 def extract_all_seasons_lake(tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str) -> DataFrame:
     """Write ``<folder>/<dataset>`` over all the seasons together, replacing the earlier output.
 
@@ -104,7 +128,7 @@ def extract_all_seasons_lake(tables: InputTables, seasons: Sequence[int] | None,
 
     def written(name: str) -> DataFrame:
         paths = [f"{folder}/{name}"] if filled[name] else []
-        return read_dataset(spark, paths, datasets[name].schema).select(*SESSION, *named(dataset=literal(name)))
+        return read_dataset(spark, paths, DATASET_SCHEMAS[name]).select(*SESSION, *named(dataset=literal(name)))
 
     counts = {column: f"count_if(dataset = {literal(name)})" for column, name in _SESSION_COUNTS.items()}
     return (
@@ -156,6 +180,12 @@ def export_race_telemetry(
     return TelemetryExport(files, silent)
 
 
+def read_race_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples that ``export_race_telemetry`` wrote, with season, event folder and driver taken from the path."""
+    columns = _LAP_SAMPLES.without("event_name", "session_name").typed_ddl
+    return read_dataset(spark, folder, f"{columns}, event_dir string")
+
+
 def _lap_samples(tables: InputTables, calendar: DataFrame, sessions: Sequence[str]) -> DataFrame:
     """The car samples of the calendar's sessions that fall within a lap."""
     samples = events.rows_of_events(tables.typed("car_feed"), calendar, sessions)

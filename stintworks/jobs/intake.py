@@ -15,6 +15,7 @@ from stintworks.operators.frames import consolidate, tagged
 from stintworks.schemas import TABLES, TELEMETRY
 from stintworks.sources.csv_files import CsvFiles
 from stintworks.sources.deliveries import read_lake_table, read_telemetry_files
+from stintworks.sources.headers import Heading, own_name
 from stintworks.sources.tables import InputTables
 
 log = logging.getLogger(__name__)
@@ -29,16 +30,20 @@ _KINDS = {
 }
 
 
-def import_delivery(delivery: CsvFiles, seasons: Sequence[int] | None, folder: str) -> DataFrame:
+def import_delivery(
+    delivery: CsvFiles, seasons: Sequence[int] | None, folder: str, heading: Heading = own_name
+) -> DataFrame:
     """Replace the input tables in a folder by the sound lake and telemetry files of the given seasons, or all.
 
     Durations stay text, as input tables have them. Returns the stored rows of each table and season.
     """
     contents = {
-        name: read_lake_table(delivery, kind, seasons, skip_missing=True, as_text=TABLES[name].durations)
+        name: read_lake_table(
+            delivery, kind, seasons, skip_missing=True, as_text=TABLES[name].durations, heading=heading
+        )
         for name, kind in _KINDS.items()
     }
-    contents["telemetry"] = read_telemetry_files(delivery, seasons, as_text=TELEMETRY.durations)
+    contents["telemetry"] = read_telemetry_files(delivery, seasons, as_text=TELEMETRY.durations, heading=heading)
     tables = InputTables(contents["telemetry"].sparkSession, folder)
     run_concurrently(tables.spark, lambda name: tables.replace(name, contents[name]), contents)
     log_findings(log, "Files passed over", unreadable_files(delivery, seasons))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stintworks.concurrency import run_concurrently
 from stintworks.functions.expressions import first_label, named
 from stintworks.operators.events import distinct_events, scheduled_sessions
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder
 from stintworks.sources.tables import InputTables
@@ -33,7 +34,7 @@ def vet_results(results: DataFrame, events: DataFrame, sessions: DataFrame) -> D
     distinct = results.groupBy(results.columns).agg(*named(copies="count(*)"))
     versions = distinct.groupBy(*_RESULT_KEY).agg(*named(versions="count(*)")).where("versions > 1")
     return (
-        distinct.join(versions, _RESULT_KEY, "left")
+        distinct.join(as_lookup(versions), _RESULT_KEY, "left")
         .join(sessions.select(*SESSION, *named(has_session="true")), list(SESSION), "left")
         .join(events.select(*EVENT, *named(has_event="true")), list(EVENT), "left")
         .select(*distinct.columns, *named(verdict=_VERDICT))

@@ -49,20 +49,12 @@ def normalize_lake_durations(delivery: CsvFiles, folder: str) -> DataFrame:
 
 def normalization_report(delivery: CsvFiles) -> DataFrame:
     """One row for each lake file: its outcome, records, duration columns, values to rewrite and the copy's path."""
-    prefixed = f"transform(fields, (field, place) -> if({has_day_prefix(_TEXT)}, place, NULL))"
-    counts = (
-        delivery.records(lake_pattern())
-        .select("file_path", *named(places=f"array_compact({prefixed})", changes=f"size(filter(fields, field -> {_CHANGES}))"))
-        # The place -1 stands for the record itself, so that one aggregate counts records and finds columns.
-        .select("file_path", "changes", *named(place="explode(array_prepend(places, -1))"))
-        .groupBy("file_path")
-        .agg(*named(records="count_if(place = -1)", changes="sum(if(place = -1, changes, 0))", places="collect_set(place)"))
-    )
-    outcome = first_label({"failed": "problem IS NOT NULL", "processed": "size(places) > 1"}, otherwise="skipped")
+    outcome = first_label({"failed": "problem IS NOT NULL", "processed": "size(places) > 0"}, otherwise="skipped")
     columns = "array_join(filter(header, (name, place) -> array_contains(places, place)), ',')"
+    copy_path = r"regexp_replace(file_path, r'\.csv\z', '_timestamp.csv')"
     return (
         delivery.files(lake_pattern())
-        .join(counts, "file_path", "left")
+        .join(_record_counts(delivery), "file_path", "left")
         .select(
             "file_path",
             *named(
@@ -70,7 +62,26 @@ def normalization_report(delivery: CsvFiles) -> DataFrame:
                 row_count="if(problem IS NULL, coalesce(records, 0), NULL)",
                 duration_columns=f"if(problem IS NULL, {columns}, NULL)",
                 changed_cells="if(problem IS NULL, coalesce(changes, 0), NULL)",
-                output_path=rf"if({outcome} = 'processed', regexp_replace(file_path, r'\.csv\z', '_timestamp.csv'), NULL)",
+                output_path=f"if({outcome} = 'processed', {copy_path}, NULL)",
             ),
         )
     )
+
+
+def _record_counts(delivery: CsvFiles) -> DataFrame:
+    """For each file with records: their number, the values to rewrite, and the places of its duration columns."""
+    prefixed = f"array_compact(transform(fields, (field, place) -> if({has_day_prefix(_TEXT)}, place, NULL)))"
+    return (
+        delivery.records(lake_pattern())
+        .select("file_path", "fields", *named(changes=f"size(filter(fields, field -> {_CHANGES}))"))
+        # The null place stands for the record itself, so that one aggregate counts records and finds columns.
+        .select("file_path", "changes", *named(place=f"explode(concat(array(NULL), {prefixed}))"))
+        .groupBy("file_path")
+        .agg(
+            *named(
+                records="count_if(place IS NULL)",
+                changes="sum(if(place IS NULL, changes, 0))",
+                places="collect_set(place)",
+            )
+        )
+    )

@@ -47,14 +47,15 @@ class Rebuild:
         if mark.exists():
             log.info("Skipping the finished stage %s", stage)
             return
-        actions = {"enrich": self._enrich, "denormalize": self._denormalize, "load": self._load, "publish": self._publish}
+        actions = dict(zip(STAGES, (self._enrich, self._denormalize, self._load, self._publish)))
         actions[stage]()
         mark.write_text("")
 
     def report(self) -> DataFrame:
         """For each season with laps, whether it was loaded, and its rows at each stage."""
+        any_speed = f"coalesce({', '.join(SECTOR_SPEEDS)})"
         parts = [
-            self._enriched.read().select("race_year", *named(raw="true", speed=f"coalesce({', '.join(SECTOR_SPEEDS)})")),
+            self._enriched.read().select("race_year", *named(raw="true", speed=any_speed)),
             sound_seasons(self.tables.raw("race_events")).select("race_year", *named(sound="true")),
             self._warehouse.table(LAP_TABLE).read().select("race_year", *named(loaded="true")),
             read_profiles(self.tables.spark, self._profiles).select("race_year", *named(published="true")),

@@ -13,6 +13,7 @@ from stintworks.functions.durations import exact_seconds
 from stintworks.functions.expressions import literals, named
 from stintworks.operators.lap_filters import AWAY_FROM_PITS, DEFAULT_RULES, DRY_COMPOUNDS, LapRules, clean_laps
 from stintworks.operators.weather import with_latest_weather
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, LAP
 from stintworks.sources.scratch import materialize, work_folder
 
@@ -67,11 +68,11 @@ class LapTimeModel:
         )
         races = materialize(races, work_folder(examples.sparkSession, "lap-time-races"))
         if overall is None:
-            return cls((DEFAULT_RULES.min_seconds + DEFAULT_RULES.max_seconds) / 2, dict.fromkeys(FEATURES, 0.0), races, {})
+            plausible = (DEFAULT_RULES.min_seconds + DEFAULT_RULES.max_seconds) / 2
+            return cls(plausible, dict.fromkeys(FEATURES, 0.0), races, offsets={})
 
-        centred = _centred(examples, races).select(
-            "*", *named(label=f"greatest(least(actual_seconds - race_seconds, {_INCIDENT_SECONDS}), -{_INCIDENT_SECONDS})")
-        )
+        label = f"greatest(least(actual_seconds - race_seconds, {_INCIDENT_SECONDS}), -{_INCIDENT_SECONDS})"
+        centred = _centred(examples, races).select("*", *named(label=label))
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(centred)
         regression = LinearRegression(solver="normal", regParam=1e-3).fit(vectors)
         slopes = dict(zip(FEATURES, regression.coefficients.toArray().tolist()))
@@ -87,7 +88,7 @@ class LapTimeModel:
         """Add a finite ``predicted_seconds`` to every example, also one of an unseen race or with null features."""
         rows = _centred(examples, self.races)
         for name, offsets in self.offsets.items():
-            rows = rows.join(offsets, [*EVENT, _OFFSETS[name]], "left")
+            rows = rows.join(as_lookup(offsets), [*EVENT, _OFFSETS[name]], "left")
         terms = [
             f"coalesce(race_seconds, {self.overall_seconds:.17e})",
             _trend(self.slopes),

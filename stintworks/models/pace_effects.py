@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stintworks.functions.expressions import named, over
 from stintworks.models import fixed_point
 from stintworks.operators.lap_filters import DEFAULT_RULES, LapRules, clean_laps
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 
@@ -27,7 +28,7 @@ def driver_team_pace_effects(
         seats = materialize(_seats(laps, rules, min_laps), f"{scratch}/seats")
         careers = seats.groupBy("driver").agg(*named(career="sum(entries)"))
         start = (
-            seats.join(careers, "driver")
+            seats.join(as_lookup(careers), "driver")
             .groupBy("team")
             .agg(
                 *named(
@@ -70,7 +71,7 @@ def _driver_effects(teams: DataFrame, seats: DataFrame) -> DataFrame:
 def _improve(teams: DataFrame, seats: DataFrame) -> DataFrame:
     """Move each team by what its drivers' best effects leave unexplained."""
     left_over = (
-        seats.join(_driver_effects(teams, seats), "driver")
+        seats.join(as_lookup(_driver_effects(teams, seats)), "driver")
         .groupBy("team")
         .agg(*named(left_over="sum(gaps - entries * driver_effect)"))
     )

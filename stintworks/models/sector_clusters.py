@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from stintworks.functions.expressions import as_rows, named
 from stintworks.functions.numbers import settled
@@ -17,6 +16,11 @@ FEATURES = {"avg_speed": "speed_avg", "avg_speed_std_dev": "speed_std_dev", "avg
 CLUSTERS = 3
 MAX_PASSES = 100
 
+# A smaller squared distance is floating-point noise.
+_SAME_POINT = 1e-18
+
+Point = list[float]
+
 
 def sector_features(laps: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each sector of each race that has all of them."""
@@ -52,40 +56,42 @@ def sector_clusters(laps: DataFrame, unsettled_share: float = 0.005) -> DataFram
     scaled = ", ".join(f"{name} * {1 / overall[name] if overall[name] else 0:.17e}" for name in FEATURES)
     points = sectors.select("*", *named(point=f"array({scaled})"))
     assignment = "1L + " + " + ".join(f"int(avg_speed > {cut:.17e})" for cut in overall.cuts)
-    centres, _ = _means(points, assignment, assignment)
+    clusters = _measure(points, assignment, previous=assignment)
     for _ in range(MAX_PASSES):
-        filled = _with_all_clusters(points, centres)
-        nearest = f"array_position({_distances(filled)}, array_min({_distances(filled)}))"
-        next_centres, moved = _means(points, nearest, assignment)
-        if len(filled) == len(centres) and moved <= unsettled_share * overall.sectors:
+        centres = _with_all_clusters(points, [cluster.centre for cluster in clusters])
+        nearest = f"array_position({_distances(centres)}, array_min({_distances(centres)}))"
+        regrouped = _measure(points, nearest, previous=assignment)
+        moved = sum(cluster.moved for cluster in regrouped)
+        if len(centres) == len(clusters) and moved <= unsettled_share * overall.sectors:
             break
-        assignment, centres = nearest, next_centres
-    return points.select(*sectors.columns, *named(sector_cluster=assignment))
+        assignment, clusters = nearest, regrouped
+    by_speed = ", ".join(f"{cluster.number}L" for cluster in clusters)
+    return points.select(*sectors.columns, *named(sector_cluster=f"array_position(array({by_speed}), {assignment})"))
 
 
-def _means(points: DataFrame, assignment: str, previous: str) -> tuple[np.ndarray, int]:
-    """The means of the clusters, slowest first, and how many points have another number than before."""
+def _measure(points: DataFrame, assignment: str, previous: str) -> list[Row]:
+    """Each cluster, slowest first, with its ``number``, its ``centre`` and the points that ``moved`` into it."""
     means = ", ".join(f"avg(point[{axis}])" for axis in range(len(FEATURES)))
     clusters = (
-        points.selectExpr("point", f"{assignment} AS cluster", f"{previous} AS previous")
-        .groupBy("cluster")
-        .agg(*named(centre=f"array({means})", moved="count_if(cluster != previous)"))
-        .collect()
+        points.selectExpr("point", f"{assignment} AS number", f"{previous} AS previous")
+        .groupBy("number")
+        .agg(*named(centre=f"array({means})", moved="count_if(number != previous)"))
     )
-    return np.array(sorted(row.centre for row in clusters)), sum(row.moved for row in clusters)
+    return sorted(clusters.collect(), key=lambda cluster: cluster.centre)
 
 
-def _with_all_clusters(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _with_all_clusters(points: DataFrame, centres: list[Point]) -> list[Point]:
     """Restart each empty cluster at the point farthest from all centres, as long as any point is off them."""
     while len(centres) < CLUSTERS:
-        farthest = points.agg(*named(far=f"max(struct(array_min({_distances(centres)}) AS distance, point))")).first().far
-        if np.isclose(farthest.distance, 0, atol=1e-18):
+        farthest = named(farthest=f"max(struct(array_min({_distances(centres)}), point))")
+        distance, point = points.agg(*farthest).first().farthest
+        if distance < _SAME_POINT:
             break
-        centres = np.array(sorted([*centres.tolist(), farthest.point]))
+        centres = sorted([*centres, point])
     return centres
 
 
-def _distances(centres: np.ndarray) -> str:
+def _distances(centres: list[Point]) -> str:
     """The squared distances from ``point`` to each centre."""
     listed = ", ".join("array(" + ", ".join(f"{value:.17e}" for value in centre) + ")" for centre in centres)
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(FEATURES)))

@@ -66,9 +66,10 @@ def _improve(ratings: DataFrame, places: DataFrame) -> DataFrame:
         return f"aggregate({group}, 0e0, (wins, bin) -> wins + bin.y / (1 + exp(bin.x - estimate)))"
 
     histogram = f"histogram_numeric(estimate, {_FIELD_BINS})"
+    rivals = named(field=f"{histogram} {over(*EVENT)}", tied=f"{histogram} {over(*EVENT, 'place')}")
     expected = (
         places.join(ratings.select("driver", "estimate"), "driver")
-        .selectExpr("driver", "estimate", f"{histogram} {over(*EVENT)} AS field", f"{histogram} {over(*EVENT, 'place')} AS tied")
+        .select("driver", "estimate", *rivals)
         .selectExpr("driver", f"{wins_against('field')} - {wins_against('tied')} AS wins")
         .groupBy("driver")
         .agg(*named(real_wins="sum(wins)"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +33,9 @@ EXPECTED_COLUMNS = {
 def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
     """For each lake file and expected column: is it there, how many values it has and how many are unreadable."""
     pattern = lake_pattern(EXPECTED_COLUMNS)
-    expected = _by_kind(
-        pattern.group(2),
-        {
-            kind: ", ".join(f"struct('{name}' AS column_name, '{form}' AS expected_type)" for name, form in columns.items())
-            for kind, columns in EXPECTED_COLUMNS.items()
-        },
-    )
+    check = "struct('{}' AS column_name, '{}' AS expected_type)"
+    checks = {kind: ", ".join(starmap(check.format, columns.items())) for kind, columns in EXPECTED_COLUMNS.items()}
+    expected = _by_kind(pattern.group(2), checks)
     placed = f"struct(e.column_name, e.expected_type, {header_place('e.column_name')} AS place)"
     unreadable = (
         f"CASE expected_type WHEN '{DURATION}' THEN {typed_value('text', DURATION)} IS NULL"
@@ -51,7 +48,9 @@ def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
         .groupBy("file_path", "column_name")
         .agg(*named(filled="count(text)", bad=f"count_if(text IS NOT NULL AND {unreadable})"))
     )
-    finding = first_label({"broken": "problem IS NOT NULL", "present": "array_contains(header, column_name)"}, "missing")
+    finding = first_label(
+        {"broken": "problem IS NOT NULL", "present": "array_contains(header, column_name)"}, otherwise="missing"
+    )
     return (
         delivery.files(pattern)
         .select("*", F.expr(f"inline({expected})"))
@@ -70,7 +69,7 @@ def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
 def header_drift(
     delivery: CsvFiles, kinds: Iterable[str] = LAKE_KINDS, seasons: Sequence[int] | None = None
 ) -> DataFrame:
-    """The lake files that are broken or whose header is not the declared one, with what is missing, unknown or moved."""
+    """The lake files that are broken or whose header differs from the declared one, and how it differs."""
     pattern = lake_pattern(kinds, seasons)
     declared = _by_kind(pattern.group(2), {kind: literals(schema.types) for kind, schema in LAKE_KINDS.items()})
     return (

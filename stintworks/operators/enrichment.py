@@ -104,7 +104,7 @@ def _join_per_version(laps: DataFrame, details: DataFrame, aggregates: Mapping[s
     multiply laps and drops it, telemetry scans included, from any branch that reads none of its columns.
     """
     splits = named(split1_key="coalesce(split1_us, -1)", split2_key="coalesce(split2_us, -1)")
-    per_version = details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates))
+    per_version = details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates)).hint("shuffle_hash")
     keys = {
         "event_dir": folder_name("event_name"),
         "split1_key": f"if({IN_RACE}, coalesce(sector1_session_time, -1), NULL)",

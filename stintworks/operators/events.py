@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from stintworks.functions.expressions import literals, named, over
 from stintworks.functions.names import folder_name, restored_name
 from stintworks.operators.frames import consolidate
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, SESSION, SESSION_SLOTS
 
 EVENT_FACTS = ("country", "circuit_location", "official_event_name", "event_date", "event_format")
@@ -18,7 +19,7 @@ RACING_SESSIONS = ("Race", "Sprint")
 
 def distinct_events(calendar: DataFrame) -> DataFrame:
     """One row for each event. Calendar rows with the same key are copies, so any of them will do."""
-    return calendar.dropDuplicates(list(EVENT))
+    return as_lookup(calendar.dropDuplicates(list(EVENT)))
 
 
 def championship_events(calendar: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def past_events(calendar: DataFrame, as_of: date) -> DataFrame:
 
 def rows_of_events(rows: DataFrame, calendar: DataFrame, sessions: Sequence[str]) -> DataFrame:
     """The rows that belong to the named sessions of an event in the calendar."""
-    return rows.where(f"session_name IN ({literals(sessions)})").join(calendar, list(EVENT), "semi").select(rows.columns)
+    in_sessions = rows.where(f"session_name IN ({literals(sessions)})")
+    return in_sessions.join(calendar, list(EVENT), "semi").select(rows.columns)
 
 
 def with_event_facts(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -163,7 +163,8 @@ def pit_lane_times(laps: DataFrame) -> DataFrame:
     Rows of the same lap are merged first, each column taking its least value.
     """
     merged = ("pit_in_time", "pit_out_time", "compound", "tyre_life", "lap_position")
-    next_lap = f"lead(struct(lap_number, pit_out_time, compound, lap_position)) {over(*RACE_DRIVER, order_by='lap_number')}"
+    in_lap_order = over(*RACE_DRIVER, order_by="lap_number")
+    next_lap = f"lead(struct(lap_number, pit_out_time, compound, lap_position)) {in_lap_order}"
     return (
         laps.where(f"{IN_RACE} AND driver IS NOT NULL AND lap_number IS NOT NULL")
         .groupBy(*RACE_DRIVER, "lap_number")
@@ -221,7 +222,8 @@ def _rate(count: str) -> str:
 def _compare_cohorts(stops: DataFrame, opens: str, closes: str, results: DataFrame, rules: LapRules) -> DataFrame:
     """Outcomes before, within and after the middle window. A driver without a result counts as one non-finisher."""
     cohort = first_label(
-        {"Early Stop": f"first_pit_lap < {opens}", "Optimal Window": f"first_pit_lap <= {closes}"}, otherwise="Late Stop"
+        {"Early Stop": f"first_pit_lap < {opens}", "Optimal Window": f"first_pit_lap <= {closes}"},
+        otherwise="Late Stop",
     )
     return (
         stops.join(_outcomes(classified_results(results, rules.since)), RACE_DRIVER, "left")

@@ -5,8 +5,6 @@ Each covers all the laps that it is given; ``operators.lookups`` narrows them to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from stintworks.functions.durations import clock_text, exact_seconds
@@ -77,12 +75,28 @@ def speed_by_tyre_life(laps: DataFrame, max_life: int = 30, min_laps: int = 6) -
 
 def driver_speed_vs_track_temp(laps: DataFrame, weather: DataFrame) -> DataFrame:
     """Each driver's speed through the first sector beside the mean track temperature of the race."""
-    return _speed_and_track_temp(laps.where(IN_RACE), weather, ["driver"])
+    speeds = laps.where(IN_RACE).groupBy(*EVENT, "driver").agg(*named(avg_speed=_MEAN_SPEEDS[1]))
+    temperatures = weather.where(IN_RACE).groupBy(*EVENT).agg(*named(avg_track_temp=rounded("avg(track_temp)", 1)))
+    return speeds.join(temperatures, list(EVENT)).select(*EVENT, "driver", "avg_track_temp", "avg_speed")
 
 
 def event_speed_vs_track_temp(laps: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each event's speed through the first sector beside its track temperature, sessions weighed by their laps."""
-    return _speed_and_track_temp(laps, weather)
+    """Each event's speed through the first sector beside its track temperature, over all its sessions.
+
+    Both are means over all pairs of a lap and a reading of one session, computed from the sums of each side.
+    """
+    driven = laps.groupBy(*SESSION).agg(*named(laps="count(*)", **summary("sector1_speed_avg")))
+    measured = weather.groupBy(*SESSION).agg(*named(readings="count(*)", **summary("track_temp")))
+    return (
+        driven.join(measured, list(SESSION))
+        .groupBy(*EVENT)
+        .agg(
+            *named(
+                avg_track_temp=rounded(pooled_mean("track_temp", weight="laps"), 1),
+                avg_speed=rounded(pooled_mean("sector1_speed_avg", weight="readings"), 2),
+            )
+        )
+    )
 
 
 def circuit_sector_classes(laps: DataFrame) -> DataFrame:
@@ -140,19 +154,3 @@ def driver_green_pace(laps: DataFrame) -> DataFrame:
         .groupBy(*EVENT, "driver")
         .agg(*named(total_laps="count(*)", avg_lap_seconds=exact_seconds("avg(lap_time)")))
     )
-
-
-def _speed_and_track_temp(laps: DataFrame, weather: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """Means over all pairs of a lap and a reading of its session, from the sums of each side instead of the pairs."""
-    driven = laps.groupBy(*SESSION, *split_by).agg(*named(laps="count(*)", **summary("sector1_speed_avg")))
-    measured = weather.groupBy(*SESSION).agg(*named(readings="count(*)", **summary("track_temp")))
-    return (
-        driven.join(measured, list(SESSION))
-        .groupBy(*EVENT, *split_by)
-        .agg(
-            *named(
-                avg_track_temp=rounded(pooled_mean("track_temp", weight="laps"), 1),
-                avg_speed=rounded(pooled_mean("sector1_speed_avg", weight="readings"), 2),
-            )
-        )
-    )

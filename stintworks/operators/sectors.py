@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from stintworks.functions.expressions import named, over
 from stintworks.functions.names import folder_name
 from stintworks.operators.lap_filters import IN_RACE
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, TELEMETRY_LAP
 
 LAP_VERSION = (*EVENT, "driver", "lap_number", "split1_us", "split2_us")
@@ -100,15 +101,13 @@ def lap_versions(laps: DataFrame, **aggregates: str) -> DataFrame:
 def join_versions(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
     """Each telemetry row beside every version of its lap."""
     # Hashing the versions, of which no key has many, spares the samples a sort and keeps them from being broadcast.
-    return telemetry.join(versions.hint("shuffle_hash"), list(TELEMETRY_LAP))
+    return telemetry.join(as_lookup(versions).hint("shuffle_hash"), list(TELEMETRY_LAP))
 
 
 def lap_samples(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
     """``join_versions`` with the lap's last instant, which ``IN_SECTOR`` reads, from a pass over the clocks."""
     extents = telemetry.groupBy(*TELEMETRY_LAP).agg(*named(last_us="max(session_time)", lap_rows="count(*)"))
-    bounds = versions.join(extents, list(TELEMETRY_LAP))
-    # Spark splits a hot key only between two plain shuffles. Deriving the folder name anew gives this side its own.
-    return join_versions(telemetry, bounds.drop("event_dir").select("*", *named(event_dir=folder_name("event_name"))))
+    return join_versions(telemetry, versions.join(extents, list(TELEMETRY_LAP)))
 
 
 def into_sectors(samples: DataFrame) -> DataFrame:

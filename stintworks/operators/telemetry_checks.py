@@ -11,6 +11,7 @@ from stintworks.functions.names import folder_name, restored_name
 from stintworks.functions.numbers import settled
 from stintworks.operators.frames import consolidate
 from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, VERSION_GROUP, lap_samples, lap_versions
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE
 
 _FOLDER = ["race_year", "event_dir"]
@@ -56,8 +57,8 @@ def telemetry_gaps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     return (
         versions.join(sampled, _RACE_LAP, "left")
         .where("empty_sectors IS NULL OR size(empty_sectors) > 0")
-        .join(cars, list(TELEMETRY_FILE), "left")
-        .join(events, _FOLDER, "left")
+        .join(as_lookup(cars), list(TELEMETRY_FILE), "left")
+        .join(as_lookup(events), _FOLDER, "left")
         .select(
             *named(gap_level=level),
             *EVENT,
@@ -87,6 +88,7 @@ def validate_sectors(laps: DataFrame, telemetry: DataFrame, tolerance_seconds: f
     timed = {f"expected_{sector}": f"min(sector{sector}_time)" for sector in SECTORS}
     spans = {f"span_{sector}": extent(f"if({inside}, session_time, NULL)") for sector, inside in IN_SECTOR.items()}
     excess = " + ".join(map(metres, IN_SECTOR.values())) + " - " + metres("session_time IS NOT NULL")
+    sectors = as_rows({"sector": f"{n}L", "span_us": f"span_{n}", "expected_us": f"expected_{n}"} for n in SECTORS)
     verdict = first_label(
         {
             "no_samples": "span_us IS NULL",
@@ -100,6 +102,6 @@ def validate_sectors(laps: DataFrame, telemetry: DataFrame, tolerance_seconds: f
         .where("last_us IS NOT NULL")
         .groupBy(*VERSION_GROUP, *timed)
         .agg(*named(**spans, distance_excess=settled(excess)))
-        .select("*", as_rows({"sector": f"{n}L", "span_us": f"span_{n}", "expected_us": f"expected_{n}"} for n in SECTORS))
+        .select("*", sectors)
         .select(*LAP_VERSION, "sector", "span_us", "expected_us", *named(verdict=verdict), "distance_excess")
     )

@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.plans import drivers, lake, models, pit_stops, quality, reports, shaping, streams, tyres, warehouse, weather
+from stintworks.plans import (
+    drivers,
+    lake,
+    models,
+    pit_stops,
+    quality,
+    reports,
+    shaping,
+    streams,
+    tyres,
+    warehouse,
+    weather,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -94,3 +94,8 @@ def lap_result_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten laps of every driver in every country."""
     return load_checks.preview_laps(dated_laps(InputTables(spark, data_dir)))
+
+
+def laps_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The laps of each season."""
+    return load_checks.laps_per_season(InputTables(spark, data_dir).raw("laps"))

@@ -6,6 +6,7 @@ SELECT event_name, country, race_year, compound, count(DISTINCT stint || ' ' ||
     max(tyre_life) AS max_tyre_life,
     round(stddev_samp(loss)::DECIMAL(30, 11), 3)::DOUBLE AS degradation_std_dev
 FROM (
-    SELECT *, (sec / min(sec) OVER (PARTITION BY race_year, event_name, driver, stint) - 1) * 100 AS loss FROM clean_laps
+    SELECT *, (sec / min(sec) OVER (PARTITION BY race_year, event_name, driver, stint) - 1) * 100 AS loss
+    FROM clean_laps
 )
 GROUP BY ALL

@@ -2,9 +2,12 @@
 -- uses: typed_laps, sector_metrics
 WITH versions AS (
     SELECT race_year, event_name, driver, lap_number, split1_us, split2_us,
-        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 1) AS 'sector1_\0',
-        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 2) AS 'sector2_\0',
-        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 3) AS 'sector3_\0'
+        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 1)
+            AS 'sector1_\0',
+        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 2)
+            AS 'sector2_\0',
+        max(COLUMNS('^.*_(?:avg|max|min|dev|mode|time|percentage|changes|sector)$')) FILTER (sector = 3)
+            AS 'sector3_\0'
     FROM sector_metrics
     GROUP BY race_year, event_name, driver, lap_number, split1_us, split2_us
 )

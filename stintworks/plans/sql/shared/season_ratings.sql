@@ -3,7 +3,8 @@
 WITH speeds AS (
     SELECT driver, race_year, sector, sector_type, avg(speed) AS v FROM classed_speeds GROUP BY ALL
 ), scores AS (
-    SELECT *, CASE WHEN stddev_samp(v) OVER field > 1e-9 THEN (v - avg(v) OVER field) / stddev_samp(v) OVER field END AS z
+    SELECT *,
+        CASE WHEN stddev_samp(v) OVER field > 1e-9 THEN (v - avg(v) OVER field) / stddev_samp(v) OVER field END AS z
     FROM speeds
     WINDOW field AS (PARTITION BY race_year, sector_type)
 ), ratings AS (

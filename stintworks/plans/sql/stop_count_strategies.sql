@@ -6,7 +6,8 @@ SELECT race_year, event_name,
     round(avg(grid_position)::DECIMAL(30, 11), 2)::DOUBLE AS avg_grid_position,
     round(avg(grid_position - final_position)::DECIMAL(30, 11), 2)::DOUBLE AS avg_positions_gained,
     round(avg(points)::DECIMAL(30, 11), 2)::DOUBLE AS avg_points,
-    count(*) FILTER (final_position <= 3) AS podium_count, count(*) FILTER (final_position <= 10) AS points_finish_count,
+    count(*) FILTER (final_position <= 3) AS podium_count,
+    count(*) FILTER (final_position <= 10) AS points_finish_count,
     min(final_position) AS best_finish
 FROM race_entries JOIN race_results USING (race_year, event_name)
 WHERE abbreviation = driver AND session_name = 'Race' AND final_position IS NOT NULL

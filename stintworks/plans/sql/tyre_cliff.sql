@@ -7,7 +7,10 @@ WITH points AS (
     HAVING count(*) >= 3
 ), marked AS (
     SELECT *, max(tyre_life) FILTER (on_pace) OVER (PARTITION BY race_year, event_name, compound) AS last_on_pace
-    FROM (SELECT *, 100 * pace <= 101 * min(pace) OVER (PARTITION BY race_year, event_name, compound) AS on_pace FROM points)
+    FROM (
+        SELECT *, 100 * pace <= 101 * min(pace) OVER (PARTITION BY race_year, event_name, compound) AS on_pace
+        FROM points
+    )
 )
 SELECT race_year, event_name, compound, count(*) AS point_count,
     first(tyre_life ORDER BY pace, tyre_life) AS best_tyre_life, min(pace) AS best_pace_us,

@@ -7,18 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from stintworks.concurrency import run_concurrently
 from stintworks.jobs import dashboards, load, master_data, publish, rebuild
 from stintworks.operators.drivers import driver_profile
+from stintworks.plans import drivers
 from stintworks.plans.inputs import dated_speed_laps, delivered_files, placings
 from stintworks.schemas import SECTOR_TIMES, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import SOURCE_TABLES, StoredTable, Warehouse
 
+EARLIER_STAMP = "2025-01-01T00:00:00"
+LATEST_STAMP = "2026-01-01T00:00:00"
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seasons into the four warehouse tables, and count the rows of each partition."""
     return load.load_warehouse(InputTables(spark, data_dir), None, work_folder(spark, "warehouse")).partitions
 
 
+def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the four warehouse tables, and give the layout, rows, files and bytes of each."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    load.store_tables(load.wide_laps(tables), tables, warehouse)
+    return load.table_stats(warehouse, list(SOURCE_TABLES))
+
+
 def reload_typed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the lap, result and weather tables with typed durations, and measure their 25 time columns."""
     reload = load.reload_typed_warehouse(InputTables(spark, data_dir), work_folder(spark, "warehouse"))
@@ -62,14 +73,22 @@ def publish_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark, "profile-rows") as scratch:
         profiles = driver_profile(dated_speed_laps(tables), placings(tables))
         profiles = materialize(profiles, f"{scratch}/rows")
-        publish.publish_profiles(profiles.where("race_year <= 2024"), None, "2025-01-01T00:00:00", store)
-        publish.publish_profiles(profiles.where("race_year >= 2024"), None, "2026-01-01T00:00:00", store)
+        publish.publish_profiles(profiles.where("race_year <= 2024"), None, EARLIER_STAMP, store)
+        publish.publish_profiles(profiles.where("race_year >= 2024"), None, LATEST_STAMP, store)
     return publish.read_profiles(spark, store)
 
 
+def publish_driver_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every driver's career card with the wet-weather rating, and read the store back."""
+    cards, wet_ratings = drivers.driver_career_card(spark, data_dir), drivers.wet_weather_rating(spark, data_dir)
+    store = work_folder(spark, "career-cards")
+    publish.publish_cards(cards, wet_ratings, LATEST_STAMP, store)
+    return publish.card_store(spark, store).read()
+
+
 def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from raw tables to published profiles, and report on each season."""
-    return rebuild.rebuild_from_raw(spark, data_dir, work_folder(spark, "rebuild"), stamp="2026-01-01T00:00:00")
+    return rebuild.rebuild_from_raw(spark, data_dir, work_folder(spark, "rebuild"), LATEST_STAMP)
 
 
 def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from stintworks.concurrency import spread_by
 from stintworks.functions.expressions import identifier
+from stintworks.partitioning import spread_by
 from stintworks.sources.filesystem import Location
 
 # Inner quotes are doubled and padding is kept, so that every value but empty text survives the round trip.
@@ -53,4 +53,5 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
         column = identifier(name)
         return f"initcap(string({column})) AS {column}" if kind == "boolean" else column
 
-    return rows.selectExpr(*(spelt(name, kind) for name, kind in rows.dtypes)).write.mode("overwrite").options(**_DIALECT)
+    as_text = rows.selectExpr(*(spelt(name, kind) for name, kind in rows.dtypes))
+    return as_text.write.mode("overwrite").options(**_DIALECT)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -63,3 +65,8 @@ class NewFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Those of the paths that exist. Given a schema, Spark reads an empty list of paths as an empty table."""
+    return [path for path in paths if Location(spark, path).exists()]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from stintworks.concurrency import spread_by
+from stintworks.partitioning import spread_by
 from stintworks.sources.filesystem import Location
 
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from stintworks.sources.keyed_table import KeyedTable
+
 
 def catch_up(job: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
@@ -18,7 +21,17 @@ def on_changes(rows: DataFrame, folder: str, store: Callable[[DataFrame, int], N
 
     After a stop the last batch can come again, so storing a batch twice must equal storing it once.
     """
-    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path(folder)).foreachBatch(store)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path(folder))
+    return writer.foreachBatch(store)
+
+
+def upsert_changes(rows: DataFrame, folder: str, table: KeyedTable) -> DataStreamWriter:
+    """A job that upserts the changed rows of a streaming aggregate into a keyed table."""
+
+    def store(changed: DataFrame, _number: int) -> None:
+        replace(table, spark=changed.sparkSession).upsert(changed)
+
+    return on_changes(rows, folder, store)
 
 
 def checkpoint_path(folder: str) -> str:

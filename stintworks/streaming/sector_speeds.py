@@ -10,7 +10,7 @@ from stintworks.operators.sectors import LAP_SECTOR, into_sectors, lap_versions,
 from stintworks.schemas import EVENT, TELEMETRY, TELEMETRY_LAP
 from stintworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from stintworks.sources.tables import with_types
-from stintworks.streaming.runner import on_changes
+from stintworks.streaming.runner import upsert_changes
 
 _SCHEMA = """
     race_year bigint, event_name string, driver string, lap_number bigint, split1_us bigint, split2_us bigint,
@@ -26,9 +26,10 @@ def track_sector_speeds(
     Only laps with both splits are tracked: an open sector ends with the lap's last sample, which a stream never knows.
     """
     timed = lap_versions(laps).where("split1_us IS NOT NULL AND split2_us IS NOT NULL")
-    samples = with_types(telemetry, TELEMETRY).join(timed.select("*", *named(last_us="bigint(NULL)")), list(TELEMETRY_LAP))
+    bounds = timed.select("*", *named(last_us="bigint(NULL)"))
+    samples = with_types(telemetry, TELEMETRY).join(bounds, list(TELEMETRY_LAP))
     speeds = sector_metrics(into_sectors(samples), ["speed_avg", "speed_max", "speed_min"]).drop("event_dir")
-    return on_changes(speeds, folder, lambda changed, _: speed_table(changed.sparkSession, folder, buckets).upsert(changed))
+    return upsert_changes(speeds, folder, speed_table(telemetry.sparkSession, folder, buckets))
 
 
 def speed_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:

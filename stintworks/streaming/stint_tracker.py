@@ -10,7 +10,7 @@ from stintworks.operators.pit_stops import FIRST_PIT_LAP
 from stintworks.schemas import EVENT, LAPS, SESSION
 from stintworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
 from stintworks.sources.tables import with_types
-from stintworks.streaming.runner import on_changes
+from stintworks.streaming.runner import upsert_changes
 
 _KEY = (*SESSION, "driver")
 _SCHEMA = """
@@ -38,7 +38,7 @@ def track_stints(laps: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -
         )
         .select(*_KEY, "laps_seen", "latest.*", "first_pit_lap", "best_lap_us")
     )
-    return on_changes(drivers, folder, lambda changed, _: stint_table(changed.sparkSession, folder, buckets).upsert(changed))
+    return upsert_changes(drivers, folder, stint_table(laps.sparkSession, folder, buckets))
 
 
 def stint_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:

@@ -20,7 +20,7 @@ from stintworks.functions.expressions import first_label, literals, named
 from stintworks.operators.frames import consolidate
 from stintworks.operators.ranks import first_per_group
 from stintworks.schemas import TELEMETRY, TELEMETRY_FILE, TELEMETRY_LAP
-from stintworks.sources.filesystem import Location
+from stintworks.sources.filesystem import existing
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import on_changes
 
@@ -60,15 +60,16 @@ def store_batch(folder: str, batch: DataFrame, number: int) -> None:
         "quarantine": batch.select("*", *named(reason=_REASON)).where("reason IS NOT NULL"),
         "arrivals": batch.groupBy(*TELEMETRY_FILE).agg(*named(arrived="count(*)")),
     }
-    run_concurrently(
-        batch.sparkSession, lambda name: outputs[name].write.parquet(f"{folder}/{name}/batch={number}", "overwrite"), outputs
-    )
+
+    def write(name: str) -> None:
+        outputs[name].write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
+
+    run_concurrently(batch.sparkSession, write, outputs)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``samples``, ``quarantine`` or ``arrivals``, each row with the number of its ``batch``."""
-    paths = [f"{folder}/{name}"] if Location(spark, f"{folder}/{name}").exists() else []
-    return spark.read.schema(f"{_SCHEMAS[name]}, batch bigint").parquet(*paths)
+    return spark.read.schema(f"{_SCHEMAS[name]}, batch bigint").parquet(*existing(spark, [f"{folder}/{name}"]))
 
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,7 +158,7 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
-    frame.collect()
+    frame.toArrow()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -70,7 +70,8 @@ class TestTyres:
 class TestPitStops:
     def test_cohorts_are_cut_at_the_terciles(self, spark):
         laps, results = wide_laps(spark, stops_on(10, 12, 14, 16, 18, 20, None)), typed(spark, "race_results", [])
-        stops = rows_of(pit_stops.first_pit_stops(laps, results), "driver", "strategy_cohort", "pit_lap_p33", "pit_lap_p66")
+        columns = ("driver", "strategy_cohort", "pit_lap_p33", "pit_lap_p66")
+        stops = rows_of(pit_stops.first_pit_stops(laps, results), *columns)
         assert {row[2:] for row in stops} == {(12, 16)}
         assert [row[1].split()[0] for row in stops] == ["Early", "Optimal", "Optimal", "Optimal", "Late", "Late", "No"]
 
@@ -118,7 +119,8 @@ class TestWeather:
             for n, time in enumerate(times)
         ]
         readings = [{"session_time": 0, "rainfall": False}, {"session_time": 5 * MINUTE, "rainfall": True}]
-        rated = wet_weather_rating(wide_laps(spark, laps), typed(spark, "weather", readings), typed(spark, "race_results", []))
+        results = typed(spark, "race_results", [])
+        rated = wet_weather_rating(wide_laps(spark, laps), typed(spark, "weather", readings), results)
         ratings = dict(rows_of(rated, "driver_code", "wet_weather_rating"))
         assert 0 < ratings["DRY"] < ratings["MID"] == 5 < ratings["WET"] < 10
         assert ratings["OUT"] is None
@@ -143,7 +145,8 @@ class TestDrivers:
 
     def test_a_score_exactly_on_a_limit_gets_the_better_rating(self, spark):
         laps = wide_laps(spark, [{"driver": f"D{n}", "sector1_speed_avg": 199.9 + n / 10} for n in range(3)])
-        assert rows_of(sector_ratings.sector_performance_profile(laps), "driver", "sector_type", "performance_rating") == [
+        profile = sector_ratings.sector_performance_profile(laps)
+        assert rows_of(profile, "driver", "sector_type", "performance_rating") == [
             ("D0", "High Speed", "Below Average"),
             ("D1", "High Speed", "Average"),
             ("D2", "High Speed", "Elite"),

@@ -8,7 +8,6 @@ from datetime import date, datetime
 import pytest
 
 from stintworks.jobs import extract
-from stintworks.schemas import LAPS
 from stintworks.sources.csv_datasets import read_dataset
 from stintworks.sources.tables import InputTables
 from tests.support import RACE_DAY, assert_same_rows, clock, rows_of, write_tables
@@ -44,13 +43,15 @@ def snapshot(folder):
 def test_season_lake_round_trips_and_replaces_one_season_at_a_time(spark, tables, tmp_path):
     extract.extract_season_lake(tables, None, AS_OF, str(tmp_path))
     assert {path.name for path in (tmp_path / "2023").iterdir()} == {"events", "sessions", "laps", "telemetry"}
-    written = read_dataset(spark, str(tmp_path / "2023/laps"), LAPS.raw_ddl)
-    assert_same_rows(rows_of(written), rows_of(tables.raw("laps").where("race_year = 2023 AND session_name = 'Race'")))
+    for name, rows in extract.lake_datasets(tables, AS_OF).items():
+        written = extract.read_season_lake(spark, str(tmp_path), name, [2023, 2024])
+        assert written.dtypes == rows.dtypes
+        assert_same_rows(rows_of(written), rows_of(rows))
 
     other_season = snapshot(tmp_path / "2024")
     report = extract.extract_season_lake(tables, [2023], RACE_DAY, str(tmp_path))
     assert rows_of(report) == [(2023, "events", 1, 1)]
-    assert read_dataset(spark, str(tmp_path / "2023/laps"), LAPS.raw_ddl).isEmpty()
+    assert extract.read_season_lake(spark, str(tmp_path), "laps", [2023]).isEmpty()
     assert snapshot(tmp_path / "2024") == other_season
 
 
@@ -78,7 +79,7 @@ def test_each_car_gets_one_file_in_time_order(spark, tables, tmp_path):
     for file in files:
         times = [row["session_time"] for row in csv.DictReader(file.read_text().splitlines())]
         assert times == ["10000000", "20000000", "30000000"]
-    keys = spark.read.csv(str(tmp_path), header=True).select("race_year", "event_dir", "driver").distinct()
+    keys = extract.read_race_telemetry(spark, str(tmp_path)).select("race_year", "event_dir", "driver").distinct()
     assert rows_of(keys) == [(2023, "Test_Grand_Prix", "AAA"), (2024, "São_d'Or_Sul_100%", "AAA")]
 
     other_race = snapshot(tmp_path / "race_year=2024")

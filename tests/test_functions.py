@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import date, datetime
 
 import numpy as np
@@ -51,7 +52,8 @@ _NEARLY_DURATIONS = st.from_regex(
 @given(st.lists(_NEARLY_DURATIONS, min_size=25, max_size=25))
 def test_duration_rules_hold_for_generated_text(spark, texts):
     once = durations.without_day_prefix("x")
-    results = evaluate(spark, f"struct({durations.to_micros('x')}, {once}, {durations.without_day_prefix(once)})", texts)
+    twice = durations.without_day_prefix(once)
+    results = evaluate(spark, f"struct({durations.to_micros('x')}, {once}, {twice})", texts)
     for text, result in zip(texts, results):
         parsed, stripped, stripped_twice = result.values()
         assert parsed == micros(text)
@@ -66,13 +68,14 @@ def test_only_a_zero_day_prefix_with_a_full_clock_is_stripped(spark):
 
 
 def test_times_are_formatted_and_null_stays_null(spark):
-    assert_gives(spark, durations.lap_time_text("x"), {97.0: "1:37.000", 65.333: "1:05.333", 120.0: "2:00.000", None: None})
+    lap_times = {97.0: "1:37.000", 65.333: "1:05.333", 120.0: "2:00.000", None: None}
+    assert_gives(spark, durations.lap_time_text("x"), lap_times)
     assert_gives(spark, durations.race_time_text("x"), {5523: "1:32:03.000", 3: "0:00:03.000", None: None})
     assert_gives(spark, durations.clock_text("x"), {97_284_000: "00:01:37.284000", 432_000_000_001: "120:00:00.000001"})
 
 
 def test_halves_round_away_from_zero_despite_binary_error(spark):
-    cases = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.125: 0.13, 1.004999: 1.0, float("inf"): float("inf"), None: None}
+    cases = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.125: 0.13, 1.004999: 1.0, np.inf: np.inf, None: None}
     assert_gives(spark, numbers.rounded("x", 2), cases)
     assert evaluate(spark, f"string({numbers.rounded('x', 2)})", [-0.001]) == ["0.0"]
 
@@ -93,18 +96,20 @@ def test_correlation_with_a_constant_is_null_however_it_is_partitioned(spark):
 
 
 def test_pooled_statistics_equal_those_of_the_pairs(spark):
-    chance = np.random.default_rng(3)
-    readings = [(int(key), None if x < 28 else float(x)) for key, x in zip(chance.integers(0, 8, 60), chance.normal(30, 2, 60))]
-    laps = [(int(key), None if y < 88 else float(y)) for key, y in zip(chance.integers(0, 10, 40), chance.normal(90, 2, 40))]
+    chance = random.Random(3)
+    readings = [(chance.randrange(8), chance.gauss(30, 2) if n % 6 else None) for n in range(60)]
+    laps = [(chance.randrange(10), chance.gauss(90, 2) if n % 6 else None) for n in range(40)]
     sums = spark.createDataFrame(readings, "key int, x double").groupBy("key").agg(*named(**statistics.summary("x")))
     pooled = named(
-        mean=statistics.pooled_mean("x"), spread=statistics.pooled_std_dev("x"), r=statistics.pooled_correlation("x", "y")
+        mean=statistics.pooled_mean("x"),
+        spread=statistics.pooled_std_dev("x"),
+        r=statistics.pooled_correlation("x", "y"),
     )
     result = only_row(spark.createDataFrame(laps, "key int, y double").join(sums, "key").agg(*pooled))
 
     pairs = [(x, y) for key, x in readings for other, y in laps if key == other and x is not None]
     xs, complete = [x for x, _ in pairs], np.array([pair for pair in pairs if pair[1] is not None])
-    assert result == pytest.approx({"mean": np.mean(xs), "spread": np.std(xs, ddof=1), "r": np.corrcoef(complete.T)[0, 1]})
+    assert list(result.values()) == pytest.approx([np.mean(xs), np.std(xs, ddof=1), np.corrcoef(complete.T)[0, 1]])
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -125,7 +130,8 @@ def test_unclosed_quotes_are_found_even_in_very_long_fields(spark):
 @pytest.mark.parametrize(
     ("kind", "cases"),
     [
-        ("bigint", {"7": 7, "7.0": 7, "-3.00": -3, "9007199254740993.0": 2**53 + 1, "2.5": None, "out": None, "9" * 20: None}),
+        ("bigint", {"7": 7, "7.0": 7, "-3.00": -3, "9007199254740993.0": 2**53 + 1}),
+        ("bigint", {"2.5": None, "out": None, "9" * 20: None}),
         ("double", {"7": 7.0, "-.5e1": -5.0, "NaN": None, "1d": None}),
         ("boolean", {"True": True, "False": False, "yes": None}),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2023-4-16": None}),

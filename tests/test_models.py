@@ -40,7 +40,8 @@ def test_strengths_maximise_the_likelihood(spark):
         results.append({"event_name": f"Race {race}", "abbreviation": "ACE", "final_position": 1})
         for skill in chance.choices(range(9), k=5):
             place = chance.choice([None, *range(2 + skill, 7 + skill)])
-            results.append({"event_name": f"Race {race}", "abbreviation": f"D{skill}" if skill else None, "final_position": place})
+            code = f"D{skill}" if skill else None
+            results.append({"event_name": f"Race {race}", "abbreviation": code, "final_position": place})
 
     ratings = rows_of(strength.driver_strength_ratings(typed(spark, "race_results", results)))
     for got, wanted in zip(ratings, most_likely_strengths(results), strict=True):
@@ -133,9 +134,7 @@ def test_clusters_are_settled_and_tighter_than_speed_terciles(spark, rough_dir):
 
 @pytest.mark.parametrize(("throttles", "clusters"), [([10] * 8 + [50, 90], 3), ([10, 10, 90], 2), ([10], 1)])
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, throttles, clusters):
-    laps = [
-        {"event_name": f"Race {n}", "sector1_speed_avg": 200.1, "sector1_speed_std_dev": 30, "sector1_throttle_avg": value}
-        for n, value in enumerate(throttles)
-    ]
+    speeds = {"sector1_speed_avg": 200.1, "sector1_speed_std_dev": 30}
+    laps = [{"event_name": f"Race {n}", **speeds, "sector1_throttle_avg": value} for n, value in enumerate(throttles)]
     found = set(rows_of(sector_clusters(wide_laps(spark, laps)), "avg_throttle", "sector_cluster"))
     assert sorted(cluster for _, cluster in found) == list(range(1, clusters + 1))

@@ -7,8 +7,12 @@ import re
 import pytest
 
 from stintworks.operators import enrichment, sectors
+from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_assignment import assign_laps
+from stintworks.operators.time_joins import join_latest
 from stintworks.plans.catalogue import named_queries
+from stintworks.schemas import EVENT
+from stintworks.sources.scratch import materialize
 from tests.support import executed_plan, rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -57,33 +61,38 @@ def test_first_rows_of_a_group_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-@pytest.fixture
-def hot_tables(spark):
-    """300 cars with one lap each, and samples of which half belong to car 0."""
-    race = ["2023L AS race_year", "'A' AS event_name", "'Race' AS session_name"]
-    laps = spark.range(300).selectExpr(
-        *race,
-        *("id AS driver_number", "string(id) AS driver", "1L AS lap_number", "0L AS lap_start_time"),
-        *("bigint(NULL) AS sector1_session_time", "30000L AS sector2_session_time", "60000L AS lap_end_time"),
-    )
-    samples = spark.range(0, 60_000, numPartitions=8).selectExpr(
-        *race, "if(id % 2 = 0, 0, id % 300) AS driver_number", "id AS session_time", "double(hash(id) % 300) AS speed"
-    )
-    telemetry = samples.selectExpr(
-        "race_year", "'A' AS event_dir", "string(driver_number) AS driver", "1L AS lap_number", "session_time", "speed"
-    )
-    return laps, samples, telemetry
+@pytest.fixture(scope="module")
+def hot_joins(spark, tmp_path_factory):
+    """Joins of 60,000 rows, half of which belong to one lap of one event, to one row for each of 300 events."""
+    folder = tmp_path_factory.mktemp("hot")
 
+    def stored(name, count, event, *columns):
+        keys = ["2023L AS race_year", f"string({event}) AS event_name", f"string({event}) AS event_dir"]
+        car = ["'Race' AS session_name", "1L AS driver_number", "'AAA' AS driver", "1L AS lap_number"]
+        return materialize(spark.range(0, count, numPartitions=8).selectExpr(*keys, *car, *columns), f"{folder}/{name}")
 
-@pytest.mark.parametrize("step", ["speeds", "metrics", "assignment"])
-def test_a_hot_lap_is_split_among_tasks_without_changing_the_result(spark, hot_tables, step):
-    laps, samples, telemetry = hot_tables
-    build = {
-        "speeds": lambda: enrichment.with_sector_speeds(laps, telemetry),
-        "metrics": lambda: sectors.sector_metrics(sectors.segment_sectors(laps, telemetry), ["speed_avg"]),
-        "assignment": lambda: assign_laps(samples, laps).groupBy("driver").count(),
-    }[step]
+    many = stored("many", 60_000, "id % 2 * id % 300", "id AS session_time", "double(hash(id) % 300) AS speed")
+    few = stored(
+        "few",
+        300,
+        "id",
+        *("0L AS lap_start_time", "bigint(NULL) AS sector1_session_time", "30000L AS sector2_session_time"),
+        *("60000L AS lap_end_time", *(f"'fact' AS {fact}" for fact in EVENT_FACTS)),
+    )
+    telemetry, feed = many.drop("event_name"), many.drop("driver", "lap_number")
+    laps = few.drop("event_dir")
+    return {
+        "event facts": lambda: with_event_facts(many, few).groupBy("race_year", "event_name", "country").max("speed"),
+        "sector speeds": lambda: enrichment.with_sector_speeds(laps, telemetry),
+        "sector metrics": lambda: sectors.sector_metrics(sectors.segment_sectors(laps, telemetry), ["speed_avg"]),
+        "lap assignment": lambda: assign_laps(feed, laps).groupBy("driver").max("speed"),
+        "latest reading": lambda: join_latest(feed, "session_time", laps, "lap_start_time", EVENT, ["driver"]),
+    }
+
+
+@pytest.mark.parametrize("join", ["event facts", "sector speeds", "sector metrics", "lap assignment", "latest reading"])
+def test_a_hot_key_is_split_among_tasks_without_changing_the_result(spark, hot_joins, join):
     with settings(spark, SMALL_SKEW):
-        assert "skew=true" in executed_plan(build())
-        split = rows_of(build())
-    assert split == rows_of(build())
+        assert "skew=true" in executed_plan(hot_joins[join]())
+        split = rows_of(hot_joins[join]())
+    assert split == rows_of(hot_joins[join]())

@@ -18,7 +18,8 @@ from tests.support import RACE_DAY, raw, rows_of, run_sql
 
 def test_typing_turns_nan_into_null_and_can_be_repeated(spark):
     readings = raw(spark, "weather", [{"session_time": "00:00:01", "air_temp": float("nan")}])
-    assert rows_of(with_types(with_types(readings, WEATHER), WEATHER), "session_time", "air_temp") == [(1_000_000, None)]
+    twice = with_types(with_types(readings, WEATHER), WEATHER)
+    assert rows_of(twice, "session_time", "air_temp") == [(1_000_000, None)]
 
 
 def test_sessions_are_stacked_by_column_name(spark):
@@ -56,12 +57,13 @@ def test_a_season_missing_on_one_side_is_reported(spark):
 
 def test_schema_checks_tell_missing_from_mistyped(spark):
     checks = verify_schema(raw(spark, "weather", []), {"session_time": "bigint", "air_temp": "double", "fog": "double"})
-    assert [(check.actual_type, check.passed) for check in checks] == [("string", False), ("double", True), (None, False)]
+    assert [check.actual_type for check in checks] == ["string", "double", None]
+    assert [check.passed for check in checks] == [False, True, False]
 
 
 def test_profiles_cope_with_odd_numbers_and_empty_tables(spark):
     schema = "big bigint, zero double, endless double, flag boolean, text string"
-    rows = [(2**53, 0.0, 1.0, True, "a"), (2**53 + 1, -0.0, float("inf"), None, "b"), (None, float("nan"), 1.0, False, "c")]
+    rows = [(2**53, 0.0, 1.0, True, "a"), (2**53 + 1, -0.0, np.inf, None, "b"), (None, np.nan, 1.0, False, "c")]
     tables = {"odd": spark.createDataFrame(rows, schema), "void": spark.createDataFrame([], "x double")}
     assert rows_of(quality.profile_columns(tables).drop("data_type")) == [
         ("odd", "big", 1, 2, [2.0**53] * 2, None),
@@ -106,7 +108,8 @@ def test_pit_terciles_cover_every_race_and_season(spark, rough_dir):
 
 def test_distinct_estimates_are_within_five_per_cent(spark, rough_dir):
     sql = " UNION ALL ".join(
-        f"SELECT race_year, '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) FROM telemetry GROUP BY 1"
+        f"SELECT race_year, '{name}', count(*), count(*) - count({name}), count(DISTINCT {name})"
+        " FROM telemetry GROUP BY race_year"
         for name in TELEMETRY.without("race_year").types
     )
     exact = sorted(run_sql(rough_dir, sql).fetchall())

@@ -80,7 +80,8 @@ class TestKeyedTable:
 class TestWorkingFolders:
     @staticmethod
     def session(master):
-        return SimpleNamespace(conf={"spark.master": master}, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+        context = SimpleNamespace(getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.master": master}, sparkContext=context)
 
     def test_they_lie_in_the_shared_folder(self, spark):
         assert scratch.work_folder(spark, "test").startswith(spark.conf.get(scratch.CHECKPOINT_SETTING))

@@ -15,11 +15,8 @@ from tests.support import SECOND, assert_same_rows, rows_of, typed
 SLOT = SLOT_MINUTES * 60 * SECOND
 
 # Instants on and beside slot edges, whole turns of the slots apart, and far in the future.
-INSTANTS = [
-    *(turn * SLOT_COUNT * SLOT + slot * SLOT + nudge for turn in (0, 1, 3) for slot in (1, 2, SLOT_COUNT) for nudge in (-1, 0, 1)),
-    99_999 * 86_400 * SECOND,
-    None,
-]
+_EDGES = [(turn * SLOT_COUNT + slot) * SLOT for turn in (0, 1, 3) for slot in (1, 2, SLOT_COUNT)]
+INSTANTS = [*(edge + nudge for edge in _EDGES for nudge in (-1, 0, 1)), 99_999 * 86_400 * SECOND, None]
 
 
 def test_samples_get_the_lowest_lap_that_holds_them(spark):
@@ -117,7 +114,8 @@ def test_safety_car_periods_follow_the_messages_that_change_its_state(spark):
 
 def test_a_message_gets_the_lap_that_its_car_last_began(spark):
     laps = [{"lap_number": number, "lap_start_date": at(minute)} for number, minute in [(1, 10), (2, 12), (3, 12)]]
-    messages = [{"racing_number": 1, "sent_at": sent} for sent in (None, at(9), at(10), at(900))] + [{"sent_at": at(11)}]
+    messages = [{"racing_number": 1, "sent_at": sent} for sent in (None, at(9), at(10), at(900))]
+    messages.append({"racing_number": None, "sent_at": at(11)})
     context = race_control.messages_with_laps(typed(spark, "race_control", messages), typed(spark, "laps", laps))
     assert rows_of(context, "sent_at", "lap_number") == [(None, None), (at(9), None), (at(10), 1), (at(900), 3)]
 
@@ -125,7 +123,8 @@ def test_a_message_gets_the_lap_that_its_car_last_began(spark):
 def test_banded_quantiles_are_exact(spark):
     chance = random.Random(4)
     groups = {size: sorted(round(chance.uniform(-2, 2), 1) for _ in range(size)) for size in (1, 2, 3, 6, 7, 300)}
-    rows = spark.createDataFrame([(size, value) for size, values in groups.items() for value in values], "k int, v double")
+    pairs = [(size, value) for size, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "k int, v double")
     wanted = {"low": Fraction(1, 3), "high": Fraction(2, 3), "top": Fraction(1)}
     assert rows_of(ranks.exact_quantiles(rows, ["k"], "v", wanted, band_width=0.5)) == [
         (size, *(values[math.ceil(q * size) - 1] for q in wanted.values())) for size, values in groups.items()
