@@ -15,6 +15,7 @@ from stintworks.operators import sectors
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_filters import IN_RACE
 from stintworks.operators.schema_checks import require_schema
+from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, RACE_EVENTS, SECTORS, TELEMETRY_LAP
 
 SECTOR_SPEEDS = tuple(f"sector{sector}_speed_avg" for sector in SECTORS)
@@ -104,7 +105,7 @@ def _join_per_version(laps: DataFrame, details: DataFrame, aggregates: Mapping[s
     multiply laps and drops it, telemetry scans included, from any branch that reads none of its columns.
     """
     splits = named(split1_key="coalesce(split1_us, -1)", split2_key="coalesce(split2_us, -1)")
-    per_version = details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates)).hint("shuffle_hash")
+    per_version = as_lookup(details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates))).hint("shuffle_hash")
     keys = {
         "event_dir": folder_name("event_name"),
         "split1_key": f"if({IN_RACE}, coalesce(sector1_session_time, -1), NULL)",

@@ -94,12 +94,12 @@ def profile_columns(tables: Mapping[str, DataFrame], sample_size: int = 5) -> Da
         cells.append(_cells(rows, columns))
         first_id += len(columns)
 
-    values = consolidate(cells).where("whole IS NOT NULL OR real IS NOT NULL").distinct()
+    values = consolidate(cells).where("whole IS NOT NULL AND real IS NOT NULL").distinct()
     counts = values.groupBy("column_id").agg(*named(found="count(*)"))
     smallest = (
         first_per_group(values, ["column_id"], "whole, real", sample_size, "place")
         .groupBy("column_id")
-        .agg(*named(smallest="sort_array(collect_list(coalesce(real, double(whole))))"))
+        .agg(*named(smallest="sort_array(collect_list(whole + real))"))
     )
     return (
         consolidate(overviews)
@@ -140,11 +140,9 @@ def _column_overview(table_name: str, rows: DataFrame, columns: Mapping[int, tup
 
 
 def _cells(rows: DataFrame, columns: Mapping[int, tuple[str, str]]) -> DataFrame:
-    """One row for each value. Whole numbers keep a column of their own, since doubles cannot tell all apart."""
+    """One row for each value, in ``whole`` or ``real`` with 0 in the other: doubles cannot tell all bigints apart."""
     cells = ", ".join(
-        f"{column_id}, bigint(NULL), {_value(name, kind)}"
-        if kind == "double"
-        else f"{column_id}, {_value(name, kind)}, double(NULL)"
+        f"{column_id}, 0L, {_value(name, kind)}" if kind == "double" else f"{column_id}, {_value(name, kind)}, 0e0"
         for column_id, (name, kind) in columns.items()
     )
     return rows.selectExpr(f"stack({len(columns)}, {cells}) AS (column_id, whole, real)")

@@ -36,12 +36,12 @@ def distinct_profile(rows: DataFrame, by: str = "race_year", sketch_bits: int =
     The estimate is a HyperLogLog sketch of ``2 ** sketch_bits`` registers; 14 bits give a standard error of 0.8%.
     """
     columns = [(name, kind) for name, kind in rows.dtypes if name != by]
-    aggregates = {"row_count": "count(*)"}
+    hashes, aggregates = {}, {"row_count": "count(*)"}
     for number, (name, kind) in enumerate(columns):
         value = f"nanvl({identifier(name)}, NULL)" if kind == "double" else identifier(name)
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        aggregates[f"filled_{number}"] = f"count({value})"
-        aggregates[f"distinct_{number}"] = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {sketch_bits}))"
+        hashes[f"hash_{number}"] = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        aggregates[f"filled_{number}"] = f"count(hash_{number})"
+        aggregates[f"distinct_{number}"] = f"hll_sketch_estimate(hll_sketch_agg(hash_{number}, {sketch_bits}))"
     findings = as_rows(
         {
             "column_name": literal(name),
@@ -51,7 +51,7 @@ def distinct_profile(rows: DataFrame, by: str = "race_year", sketch_bits: int =
         }
         for number, (name, _) in enumerate(columns)
     )
-    return rows.groupBy(by).agg(*named(**aggregates)).select(by, findings)
+    return rows.select(by, *named(**hashes)).groupBy(by).agg(*named(**aggregates)).select(by, findings)
 
 
 def _quantiles(value: str, rank_error: float, **fractions: float) -> dict[str, str]:

@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A job has the application to itself; without class loaders for each session, generated code compiles faster.
+    # Less time goes into planning without a class loader for each session and a call site for each expression.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The streaming jobs drop no late row, so their state grows and belongs on disk rather than in the heap.
