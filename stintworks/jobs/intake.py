@@ -14,7 +14,7 @@ from stintworks.operators.delivery_checks import unreadable_files
 from stintworks.operators.frames import consolidate, tagged
 from stintworks.schemas import TABLES, TELEMETRY
 from stintworks.sources.csv_files import CsvFiles
-from stintworks.sources.deliveries import read_lake_table, read_telemetry_files
+from stintworks.sources.deliveries import lake_pattern, read_lake_table, read_telemetry_files
 from stintworks.sources.headers import Heading, own_name
 from stintworks.sources.tables import InputTables
 
@@ -37,6 +37,8 @@ def import_delivery(
 
     Durations stay text, as input tables have them. Returns the stored rows of each table and season.
     """
+    if delivery.files(lake_pattern(seasons=seasons)).select("file_path").isEmpty():
+        raise FileNotFoundError("The delivery has no lake file to import, so the tables stay as they are")
     contents = {
         name: read_lake_table(
             delivery, kind, seasons, skip_missing=True, as_text=TABLES[name].durations, heading=heading

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stintworks.functions.expressions import identifier
 from stintworks.partitioning import spread_by
-from stintworks.sources.filesystem import Location
+from stintworks.sources.filesystem import Location, require_replaceable
 
 # Inner quotes are doubled and padding is kept, so that every value but empty text survives the round trip.
 _DIALECT = {
@@ -33,6 +33,7 @@ def replace_dataset(rows: DataFrame, path: str, has_rows: bool | None = None) ->
     if has_rows is None:
         has_rows = not rows.isEmpty()
     if has_rows or Location(rows.sparkSession, path).exists():
+        require_replaceable(rows.sparkSession, path)
         _writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
     return has_rows
 

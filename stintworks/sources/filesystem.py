@@ -70,3 +70,12 @@ class NewFolder(Location):
 def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of the paths that exist. Given a schema, Spark reads an empty list of paths as an empty table."""
     return [path for path in paths if Location(spark, path).exists()]
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if the path holds anything but Spark's output, so that a typo cannot destroy it."""
+    location = Location(spark, path)
+    if not location.exists() or Location(spark, f"{path}/{{_SUCCESS,_temporary,_table.json,part-*}}").has_matches():
+        return
+    if location.size_bytes() > 0:
+        raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced")

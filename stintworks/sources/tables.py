@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintworks.functions.durations import to_micros
 from stintworks.functions.expressions import identifier
 from stintworks.schemas import TABLES, TableSchema
-from stintworks.sources.filesystem import Location
+from stintworks.sources.filesystem import Location, require_replaceable
 
 
 def with_types(rows: DataFrame, schema: TableSchema) -> DataFrame:
@@ -65,6 +65,7 @@ class InputTables:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store raw rows as a table, under its declared columns."""
+        require_replaceable(self.spark, self._path(name))
         rows.select(*TABLES[name].types).write.mode("overwrite").parquet(self._path(name))
 
     def _path(self, name: str) -> str:

@@ -71,6 +71,12 @@ def test_master_laps_are_written_only_if_there_are_any(spark, tables, tmp_path):
     assert {file.read_text().split("\n")[0] for file in path.glob("*.csv")} == {",".join(master.columns)}
 
 
+def test_a_folder_with_other_files_is_never_replaced(tables):
+    with pytest.raises(FileExistsError):
+        extract.export_master_laps(tables, None, AS_OF, tables.folder)
+    assert tables.exists("laps")
+
+
 def test_each_car_gets_one_file_in_time_order(spark, tables, tmp_path):
     export = extract.export_race_telemetry(tables, None, AS_OF, str(tmp_path))
     assert rows_of(export.drivers_without_samples) == [(2023, "Test_Grand_Prix", "BBB")]
