@@ -59,11 +59,13 @@ def solve(start: DataFrame, improve: Callable[[DataFrame], DataFrame], tolerance
         if seen["error"] is None or seen["error"] <= tolerance or seen["step"] <= _NEGLIGIBLE_STEP:
             log.info("Converged in %d passes", number + 1)
             return state.select(columns)
+        if not np.isfinite(seen["step"]):
+            break
         products = _with_latest_step(products[:kept, :kept], [seen[f"product_{age}"] for age in range(kept + 1)])
         weights = ", ".join(f"{weight:.17e}" for weight in _mixing_weights(products))
         mixed = f"aggregate(zip_with(targets, array({weights}), (t, w) -> t * coalesce(w, 0)), 0e0, (a, b) -> a + b)"
         state = state.selectExpr(*fixed, "steps", "targets", f"{mixed} AS estimate")
-    raise ArithmeticError(f"No convergence within {MAX_PASSES} passes")
+    raise ArithmeticError(f"The estimates did not converge; the passes so far are in {folder}")
 
 
 def _with_latest_step(products: np.ndarray, latest: list[float]) -> np.ndarray:

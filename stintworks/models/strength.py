@@ -14,7 +14,7 @@ from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 # scale and keeps the strength of an unbeaten driver finite.
 PRIOR_WINS = 5
 
-# A race's field is described by a histogram of strengths with this many bins, which is exact up to as many cars.
+# A driver's rivals in a race are described by a histogram of strengths with this many bins: exactly, up to as many.
 _FIELD_BINS = 512
 
 
@@ -22,8 +22,8 @@ def driver_strength_ratings(results: DataFrame, tolerance: float = 0.005) -> Dat
     """The maximum-likelihood ``strength`` of each driver, within a relative ``tolerance``.
 
     Any two drivers with different places in a race make a contest, which the first wins with probability
-    ``s1 / (s1 + s2)``. Contests are never listed: a driver's expected wins in a race are summed over a histogram
-    of the field, so a pass costs one row for each result.
+    ``s1 / (s1 + s2)``. Contests are never listed: a driver's chances in a race are summed over histograms of
+    the cars ahead and behind, so a pass costs one row for each result.
     """
     spark = results.sparkSession
     with scratch_folder(spark, "strength-passes") as scratch:
@@ -60,26 +60,30 @@ def _entries(results: DataFrame) -> DataFrame:
 
 
 def _improve(ratings: DataFrame, places: DataFrame) -> DataFrame:
-    """Move each log-strength by the gap between the log-odds of the driver's actual and expected wins."""
+    """Move each log-strength until the driver's wins are, in sum, as surprising as the losses.
 
-    def wins_against(group: str) -> str:
-        return f"aggregate({group}, 0e0, (wins, bin) -> wins + bin.y / (1 + exp(bin.x - estimate)))"
+    This is the iteration of Newman, "Efficient Computation of Rankings from Pairwise Comparisons", 2023.
+    """
+
+    def rivals(direction: str) -> str:
+        before = over(*EVENT, order_by=f"place {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        return f"histogram_numeric(estimate, {_FIELD_BINS}) {before}"
+
+    def surprise(group: str, lead: str) -> str:
+        return f"coalesce(aggregate({group}, 0e0, (total, bin) -> total + bin.y / (1 + exp({lead}))), 0)"
 
-    histogram = f"histogram_numeric(estimate, {_FIELD_BINS})"
-    rivals = named(field=f"{histogram} {over(*EVENT)}", tied=f"{histogram} {over(*EVENT, 'place')}")
-    expected = (
+    surprises = named(wins=surprise("behind", "estimate - bin.x"), losses=surprise("ahead", "bin.x - estimate"))
+    real = (
         places.join(ratings.select("driver", "estimate"), "driver")
-        .select("driver", "estimate", *rivals)
-        .selectExpr("driver", f"{wins_against('field')} - {wins_against('tied')} AS wins")
+        .select("driver", "estimate", *named(ahead=rivals("ASC"), behind=rivals("DESC")))
+        .select("driver", *surprises)
         .groupBy("driver")
-        .agg(*named(real_wins="sum(wins)"))
+        .agg(*named(wins="sum(wins)", losses="sum(losses)"))
     )
-    chance = "(1 / (1 + exp(-estimate)))"
-    played, won = f"(contests + {2 * PRIOR_WINS})", f"(contests_won + {PRIOR_WINS})"
-    due = f"(real_wins + {2 * PRIOR_WINS} * {chance})"
-    return ratings.join(expected, "driver").selectExpr(
+    wins, losses = f"(wins + {PRIOR_WINS} / (1 + exp(estimate)))", f"(losses + {PRIOR_WINS} / (1 + exp(-estimate)))"
+    return ratings.join(real, "driver").selectExpr(
         "*",
-        f"ln({won} / ({played} - {won})) - ln({due} / ({played} - {due})) AS step",
+        f"ln({wins} / {losses}) AS step",
         # The imaginary contests alone make the likelihood this curved, so its slope over that bounds the error.
-        f"abs({won} - {due}) * (2 + 2 * cosh(estimate)) / {2 * PRIOR_WINS} AS error",
+        f"abs({wins} - {losses}) * (1 + cosh(estimate)) / {PRIOR_WINS} AS error",
     )

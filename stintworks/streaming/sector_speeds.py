@@ -24,6 +24,7 @@ def track_sector_speeds(
     """The job that upserts the sectors changed by arriving samples, against stored, typed laps.
 
     Only laps with both splits are tracked: an open sector ends with the lap's last sample, which a stream never knows.
+    The laps are read again for every batch, so pass only the seasons that are still receiving telemetry.
     """
     timed = lap_versions(laps).where("split1_us IS NOT NULL AND split2_us IS NOT NULL")
     bounds = timed.select("*", *named(last_us="bigint(NULL)"))

@@ -10,13 +10,17 @@ import pyarrow.parquet as pq
 
 from stintworks.schemas import TABLES
 
+_FILES = 3
 _ALWAYS_FILLED = {"race_year", "event_name", "session_name", "event_dir"}
 _ALSO_FILLED = {"telemetry": {"driver"}, "car_feed": {"driver_number"}, "race_results": {"driver_number"}}
 _ODD_DURATIONS = ("NaT", "", "99999 days 00:00:00", " 00:01:30 ", "0 days 99:99:99.9", "-1 days +23:59:59", "00:00:00")
 
 
 def write_rough_copy(source: str, target: Path, seed: int = 7) -> str:
-    """Add to each table copies of a tenth of its rows, with values nulled, damaged or taken from other rows."""
+    """Add to each table copies of a tenth of its rows, with values nulled, damaged or taken from other rows.
+
+    The rows are then shuffled over several files, so that every group has to be put together from several tasks.
+    """
     chance = random.Random(seed)
     for name, schema in TABLES.items():
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -32,5 +36,8 @@ def write_rough_copy(source: str, target: Path, seed: int = 7) -> str:
                 # A second event whose name gives the same folder name.
                 added += [{**row, "event_name": row["event_name"].replace(" ", "_", 1)} for row in rows[::40]]
             table = pa.concat_tables([table, pa.Table.from_pylist(added, table.schema)])
-        pq.write_table(table, target / f"{name}.parquet")
+        order = chance.sample(range(len(table)), len(table))
+        (target / f"{name}.parquet").mkdir()
+        for part in range(_FILES):
+            pq.write_table(table.take(order[part::_FILES]), target / f"{name}.parquet" / f"part-{part}.parquet")
     return str(target)

@@ -128,7 +128,8 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL, which may use the shared steps, over a folder of input tables."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection.sql(plain_sql.with_shared_steps(sql))
 
 
