@@ -15,7 +15,6 @@ from stintworks.plans.catalogue import named_queries
 from stintworks.session import build_session
 from stintworks.sources import headers
 from stintworks.sources.csv_files import CsvFolder
-from stintworks.sources.keyed_table import DEFAULT_BUCKETS
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import LAP_TABLE, SOURCE_TABLES, Warehouse
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
@@ -38,7 +37,7 @@ _ARGUMENTS = {
     "--camel-case": {"action": "store_true", "help": "the files head their columns LapTime, not lap_time"},
     "--stamp": {"help": "the last_updated of published documents; default: now"},
     "--ids": {"nargs": "+", "choices": dashboards.CATALOGUE, "metavar": "ID", "help": "default: all of %(choices)s"},
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "buckets of a new keyed table"},
+    "--buckets": {"type": int, "help": "buckets of a new keyed table; default: one for each core"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'; default: catch up and stop"},
     "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder instead of showing it"},
 }

@@ -3,9 +3,8 @@
 Timing can send a lap twice with different sector ends, so the unit is the *lap version*: a race lap together with
 its two splits. A missing split leaves a sector open on that side, and a sample can then lie in several sectors.
 
-Samples are shuffled once, for a many-to-one join with their lap, and are never windowed or gathered by lap. The
-aggregates after the join reuse its partitioning. If a lap is hot, adaptive execution splits it among tasks and
-merges their partial aggregates instead (see ``session.SETTINGS``).
+Samples are shuffled once, for a many-to-one join with their lap, and are aggregated where they land. If a lap is
+hot, adaptive execution splits it among tasks and merges their partial aggregates instead (see ``session.SETTINGS``).
 """
 
 from __future__ import annotations

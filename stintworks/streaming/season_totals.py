@@ -11,7 +11,7 @@ from stintworks.functions.expressions import named
 from stintworks.operators.drivers import RESULT_COUNTS
 from stintworks.operators.lap_filters import classified_results
 from stintworks.schemas import RACE_RESULTS
-from stintworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import on_changes
 
@@ -25,7 +25,7 @@ _TOTALS_SCHEMA = """
 """
 
 
-def track_season_totals(results: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+def track_season_totals(results: DataFrame, folder: str, buckets: int | None = None) -> DataStreamWriter:
     """The job that upserts the totals of each driver and season with a new result.
 
     Of a driver's rows in a race, the one with the worst place and then the fewest points stands, so a penalty
@@ -41,7 +41,7 @@ def track_season_totals(results: DataFrame, folder: str, buckets: int = DEFAULT_
     return on_changes(standing, folder, partial(_store_batch, folder, buckets))
 
 
-def totals_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def totals_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
     """The table that the job keeps: one row for each driver and season."""
     return KeyedTable(spark, f"{folder}/totals", _TOTALS_SCHEMA, key=_SEASON, spread_by=_SEASON, buckets=buckets)
 

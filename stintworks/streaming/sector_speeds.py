@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stintworks.functions.expressions import named
 from stintworks.operators.sectors import LAP_SECTOR, into_sectors, lap_versions, sector_metrics
 from stintworks.schemas import EVENT, TELEMETRY, TELEMETRY_LAP
-from stintworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import upsert_changes
 
@@ -19,7 +19,7 @@ _SCHEMA = """
 
 
 def track_sector_speeds(
-    telemetry: DataFrame, laps: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+    telemetry: DataFrame, laps: DataFrame, folder: str, buckets: int | None = None
 ) -> DataStreamWriter:
     """The job that upserts the sectors changed by arriving samples, against stored, typed laps.
 
@@ -33,6 +33,6 @@ def track_sector_speeds(
     return upsert_changes(speeds, folder, speed_table(telemetry.sparkSession, folder, buckets))
 
 
-def speed_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def speed_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
     """The table that the job keeps: one row for each lap version and sector."""
     return KeyedTable(spark, f"{folder}/sector_speeds", _SCHEMA, key=LAP_SECTOR, spread_by=EVENT, buckets=buckets)

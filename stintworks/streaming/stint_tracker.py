@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stintworks.functions.expressions import named
 from stintworks.operators.pit_stops import FIRST_PIT_LAP
 from stintworks.schemas import EVENT, LAPS, SESSION
-from stintworks.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import upsert_changes
 
@@ -19,7 +19,7 @@ _SCHEMA = """
 """
 
 
-def track_stints(laps: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataStreamWriter:
+def track_stints(laps: DataFrame, folder: str, buckets: int | None = None) -> DataStreamWriter:
     """The job that upserts the row of each driver and session with a new lap.
 
     The state of a row is a few extremes and the set of that car's lap numbers, so order and repeats do not matter.
@@ -41,6 +41,6 @@ def track_stints(laps: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS) -
     return upsert_changes(drivers, folder, stint_table(laps.sparkSession, folder, buckets))
 
 
-def stint_table(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def stint_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
     """The table that the job keeps: one row for each session and driver."""
     return KeyedTable(spark, f"{folder}/stints", _SCHEMA, key=_KEY, spread_by=EVENT, buckets=buckets)

@@ -60,6 +60,7 @@ class TestKeyedTable:
 
         self.put(KeyedTable(spark, table.path, table.schema, table.key, table.spread_by, buckets=99), [None], "new")
         assert rows_of(table.read()) == [(None, "new"), *((key, "old") for key in range(20))]
+        assert len(before) == 4
         assert len(before - set(tmp_path.glob("bucket=*/*.parquet"))) == 1
 
     def test_a_stop_while_buckets_are_replaced_loses_nothing(self, table, tmp_path, monkeypatch):
