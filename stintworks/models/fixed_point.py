@@ -12,7 +12,7 @@ import logging
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from stintworks.functions.expressions import named
 from stintworks.sources.scratch import materialize
@@ -47,19 +47,18 @@ def solve(start: DataFrame, improve: Callable[[DataFrame], DataFrame], tolerance
     products = np.empty((0, 0))
     for number in range(MAX_PASSES):
         kept = min(len(products), REMEMBERED_STEPS - 1)
-        observation = Observation()
         proposed = improve(state).selectExpr(
             *columns,
             "error",
             f"array_prepend(slice(steps, 1, {kept}), step) AS steps",
             f"array_prepend(slice(targets, 1, {kept}), estimate + step) AS targets",
         )
-        state = materialize(proposed.observe(observation, *figures), f"{folder}/pass-{number}")
-        seen = observation.get
-        if seen["error"] is None or seen["error"] <= tolerance or seen["step"] <= _NEGLIGIBLE_STEP:
+        state = materialize(proposed, f"{folder}/pass-{number}")
+        (seen,) = state.agg(*figures).collect()
+        if seen.error is None or seen.error <= tolerance or seen.step <= _NEGLIGIBLE_STEP:
             log.info("Converged in %d passes", number + 1)
             return state.select(columns)
-        if not np.isfinite(seen["step"]):
+        if not np.isfinite(seen.step):
             break
         products = _with_latest_step(products[:kept, :kept], [seen[f"product_{age}"] for age in range(kept + 1)])
         weights = ", ".join(f"{weight:.17e}" for weight in _mixing_weights(products))

@@ -10,10 +10,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.sources.filesystem import NewFolder
+from stintworks.sources.filesystem import Location, NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A table this small is read as one partition, which lets Spark group and sort it without any shuffle.
+ONE_TASK_BYTES = 256 * 1024
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, for output that outlives the call."""
@@ -37,7 +40,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Compute rows once into a new Parquet table. This cuts their lineage and tells Spark their true size."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.coalesce(1) if Location(rows.sparkSession, path).size_bytes() <= ONE_TASK_BYTES else stored
 
 
 @cache

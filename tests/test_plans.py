@@ -12,7 +12,6 @@ from stintworks.operators.lap_assignment import assign_laps
 from stintworks.operators.time_joins import join_latest
 from stintworks.plans.catalogue import named_queries
 from stintworks.schemas import EVENT
-from stintworks.sources.scratch import materialize
 from tests.support import executed_plan, rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
@@ -69,7 +68,8 @@ def hot_joins(spark, tmp_path_factory):
     def stored(name, count, event, *columns):
         keys = ["2023L AS race_year", f"string({event}) AS event_name", f"string({event}) AS event_dir"]
         car = ["'Race' AS session_name", "1L AS driver_number", "'AAA' AS driver", "1L AS lap_number"]
-        return materialize(spark.range(0, count, numPartitions=8).selectExpr(*keys, *car, *columns), f"{folder}/{name}")
+        spark.range(0, count, numPartitions=8).selectExpr(*keys, *car, *columns).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
     many = stored("many", 60_000, "id % 2 * id % 300", "id AS session_time", "double(hash(id) % 300) AS speed")
     few = stored(
