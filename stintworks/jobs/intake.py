@@ -35,9 +35,12 @@ def import_delivery(
 ) -> DataFrame:
     """Replace the input tables in a folder by the sound lake and telemetry files of the given seasons, or all.
 
-    Durations stay text, as input tables have them. Returns the stored rows of each table and season.
+    Durations stay text, as input tables have them. Returns the stored rows of each table and season. A delivery
+    without any lake file is taken for a mistake, and does not replace existing tables.
     """
-    if delivery.files(lake_pattern(seasons=seasons)).select("file_path").isEmpty():
+    lake_files = delivery.files(lake_pattern(seasons=seasons)).select("file_path")
+    tables = InputTables(lake_files.sparkSession, folder)
+    if any(map(tables.exists, TABLES)) and lake_files.isEmpty():
         raise FileNotFoundError("The delivery has no lake file to import, so the tables stay as they are")
     contents = {
         name: read_lake_table(
@@ -46,7 +49,6 @@ def import_delivery(
         for name, kind in _KINDS.items()
     }
     contents["telemetry"] = read_telemetry_files(delivery, seasons, as_text=TELEMETRY.durations, heading=heading)
-    tables = InputTables(contents["telemetry"].sparkSession, folder)
     run_concurrently(tables.spark, lambda name: tables.replace(name, contents[name]), contents)
     log_findings(log, "Files passed over", unreadable_files(delivery, seasons))
     return (

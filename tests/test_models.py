@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from stintworks.models import lap_time, pace_effects, podium, strength
+from stintworks.models import fixed_point, lap_time, pace_effects, podium, strength
 from stintworks.models.sector_clusters import FEATURES, sector_clusters
 from stintworks.plans import models
 from tests.support import assert_same_rows, rows_of, run_sql, stint, typed, wide_laps
@@ -138,3 +138,10 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, throttles, c
     laps = [{"event_name": f"Race {n}", **speeds, "sector1_throttle_avg": value} for n, value in enumerate(throttles)]
     found = set(rows_of(sector_clusters(wide_laps(spark, laps)), "avg_throttle", "sector_cluster"))
     assert sorted(cluster for _, cluster in found) == list(range(1, clusters + 1))
+
+
+def test_estimates_that_do_not_settle_are_an_error_not_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fixed_point, "MAX_PASSES", 3)
+    start = spark.range(4).selectExpr("id", "0e0 AS estimate")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fixed_point.solve(start, lambda rows: rows.selectExpr("*", "1e0 AS step", "1e0 AS error"), 0.01, str(tmp_path))

@@ -11,7 +11,7 @@ import pytest
 from stintworks.sources.tables import InputTables
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
 from stintworks.streaming.runner import catch_up, checkpoint_path
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, raw, rows_of
 
 
 @pytest.fixture
@@ -66,3 +66,13 @@ def test_stint_tracker(spark, rough_dir, out, run_with_a_stop):
 def test_season_totals(spark, rough_dir, out, run_with_a_stop):
     run_with_a_stop(["race_results"], lambda results: season_totals.track_season_totals(results, out))
     assert_matches_sql(season_totals.totals_table(spark, out).read(), "stream_season_totals", rough_dir)
+
+
+@pytest.mark.parametrize("penalty_first", [False, True])
+def test_a_penalty_replaces_a_win_whenever_it_arrives(spark, tmp_path, out, penalty_first):
+    results = [{"final_position": 1, "points": 25.0}, {"final_position": 4, "points": None}]
+    arriving = InputTables(spark, str(tmp_path / "in"))
+    for result in reversed(results) if penalty_first else results:
+        raw(spark, "race_results", [result] * 2).write.mode("append").parquet(f"{arriving.folder}/race_results.parquet")
+        catch_up(season_totals.track_season_totals(arriving.stream("race_results"), out))
+    assert rows_of(season_totals.totals_table(spark, out).read()) == [("AAA", 2023, 1, 0, 0, 0.0, 4.0)]
