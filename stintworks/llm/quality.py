@@ -23,11 +23,14 @@ from stintworks.llm.labels import training_sample
 from stintworks.sources.scratch import materialize, scratch_folder
 
 BLOCK_BYTES = 1024
-BLOCKS_PER_TRAINING_TEXT = 4
 COMPRESSION_LEVEL = 3
 
+# The dictionaries of a class are built from about this many blocks, shared equally among its sampled texts.
+TRAINING_BLOCKS = 12_000
+
 # A text of this many bytes gets half of its score from the prior, since a few bytes saved prove little.
 _PRIOR_BYTES = 200
+_FEATURES = 4
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
@@ -49,7 +52,7 @@ class QualityModel:
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, dictionary_bytes: int = 1 << 16
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, dictionary_bytes: int = 1 << 19
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 good, 0 bad) on at most ``rows_per_class`` documents a class.
 
@@ -103,11 +106,11 @@ class _Meter:
         )
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the size difference in per cent of its length, the share left to the prior, and 1."""
+        """For each text: the size difference in per cent of its length, and powers of the share left to the prior."""
         encoded = texts.cast(pa.binary()).to_pylist()
         saved = np.array([self._bytes_saved(text) for text in encoded])
         length = np.array([len(text) + _PRIOR_BYTES for text in encoded])
-        return np.column_stack([100 * saved / length, _PRIOR_BYTES / length, np.ones(len(encoded))])
+        return np.column_stack([100 * saved / length, np.vander(_PRIOR_BYTES / length, _FEATURES - 1)])
 
     def _bytes_saved(self, text: bytes) -> int:
         blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
@@ -115,8 +118,10 @@ class _Meter:
 
 
 def _train_dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[DictionaryPair]:
-    """A pair for each half of the sample, from a few blocks spread evenly over each text."""
-    stride = f"greatest({BLOCK_BYTES}, CAST(ceil(length(content) / {BLOCKS_PER_TRAINING_TEXT}) AS INT))"
+    """A pair for each half of the sample, from blocks spread evenly over each text."""
+    sizes = dict(sample.groupBy("label").count().collect())
+    of_bad, of_good = (max(1, TRAINING_BLOCKS // sizes.get(label, 1)) for label in (0, 1))
+    stride = f"greatest({BLOCK_BYTES}, CAST(ceil(length(content) / IF(label = 0, {of_bad}, {of_good})) AS INT))"
     spread = f"transform(sequence(1, length(content), {stride}), at -> substring(content, at, {BLOCK_BYTES}))"
     blocks = (
         sample.where("text != ''")
@@ -127,7 +132,8 @@ def _train_dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[Dictio
     groups = {(half, label): [] for half in (0, 1) for label in (0, 1)}
     for row in sorted(blocks.collect()):
         groups[row.half, row.label].append(bytes(row.block))
-    return [DictionaryPair(*(_dictionary(groups[half, label], dictionary_bytes) for label in (0, 1))) for half in (0, 1)]
+    built = {group: _dictionary(own, dictionary_bytes) for group, own in groups.items()}
+    return [DictionaryPair(built[half, 0], built[half, 1]) for half in (0, 1)]
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
@@ -146,14 +152,14 @@ def _calibrate(sample: DataFrame, pair: DictionaryPair) -> np.ndarray:
         return lambda texts: [meter.features(texts).tolist()]
 
     rows = sorted(map_texts(sample, start_task, "features array<double>", ["doc_id", "label", "weight"]).collect())
-    features = np.array([row.features for row in rows]).reshape(len(rows), 3)
+    features = np.array([row.features for row in rows]).reshape(len(rows), _FEATURES)
     good, weights = np.array([row.label == 1 for row in rows], bool), np.array([row.weight for row in rows])
     targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    coefficients = np.zeros(3)
+    coefficients = np.zeros(_FEATURES)
     for _ in range(_NEWTON_STEPS):
         chances = _logistic(features @ coefficients)
         gradient = features.T @ (weights * (chances - targets)) + _RIDGE * coefficients
-        curvature = (features.T * (weights * chances * (1 - chances))) @ features + _RIDGE * np.eye(3)
+        curvature = (features.T * (weights * chances * (1 - chances))) @ features + _RIDGE * np.eye(_FEATURES)
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step / max(1.0, np.abs(step).max())
     return coefficients

@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A sentence's chance of being toxic is a logistic function of its words and their first and last letters, which catch
-the forms of one stem. A document's score is the noisy-or of its sentences, ``1 - prod(1 - chance)``. Training needs
-document labels only, yet the model can point at the sentences that are to blame.
+the forms of one stem. A document's score is the noisy-or of its sentences, ``1 - (1 - leak) * prod(1 - chance)``.
+Training needs document labels only, yet the model can point at the sentences that are to blame. The leak takes up
+the labels that no sentence explains; without it they would raise the score of every long document.
 
 Spark picks the features that are common in toxic documents and reduces each training document to its hits on them.
 Only those hits reach the optimiser.
@@ -27,25 +28,27 @@ from stintworks.llm.words import Words, hash_spans, is_space, text_bytes
 from stintworks.sources.scratch import materialize, scratch_folder
 
 # Lengths in bytes of the word beginnings (positive) and endings (negative) that are features beside the whole word.
-AFFIXES = (4, 5, 6, -5)
+AFFIXES = (4, 5, 6, 7, 8, 9, -5)
 
 # A feature must be this many times as common in toxic documents as in clean ones, and occur in this many of them.
 MIN_LIFT = 3.0
 MIN_TOXIC_DOCUMENTS = 2
 
-_PRIOR_BIAS = -10.0
+_PRIOR_BIAS_AND_LEAK = (-10.0, -7.0)
 _PRIOR_STRENGTH = 0.1
+_MIN_PENALTY = 0.05
 _STEP_SIZE = 0.3
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted feature hashes with their weights, and the log-odds of a sentence that has none of them."""
+    """Sorted feature hashes with their weights, the log-odds of a sentence that has none, and those of the leak."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
 
 def train_toxicity(
@@ -53,20 +56,20 @@ def train_toxicity(
     labels: DataFrame,
     rows_per_class: int = 10_000,
     max_features: int = 8192,
-    sparsity: float = 0.25,
+    sparsity: float = 2.0,
     steps: int = 600,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean) on at most ``rows_per_class`` documents a class.
 
-    Weights are never negative, so harmless words cannot excuse an insult, and an L1 penalty of ``sparsity`` leaves the
-    blame with the few features that explain the labels. Without toxic examples every score is near 0.
+    Weights are never negative, so harmless words cannot excuse an insult. An L1 penalty, ``sparsity`` over a feature's
+    hits in toxic documents, leaves the blame with few and common features. Without toxic examples, scores are near 0.
     """
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         sample = materialize(training_sample(docs, labels, rows_per_class), f"{folder}/sample")
         features = _telling_features(sample, max_features)
         bags = _Bags(sample, features)
-    weights, bias = _fit(bags, len(features), sparsity, steps)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, bias, leak = _fit(bags, len(features), sparsity, steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
 
 def score_toxicity(
@@ -76,7 +79,7 @@ def score_toxicity(
 
     ``offending`` lists the sentences whose own chance reaches the threshold, from their first word to their last, in
     code points with the end exclusive. Only the text counts, so copies score alike. A text that is null or has no
-    word has no sentence and scores 0.
+    word has no sentence, and scores just the leak.
     """
 
     def score(texts: pa.Array):
@@ -86,7 +89,7 @@ def score_toxicity(
         chances = -np.expm1(-hazards)
         found = np.flatnonzero(chances >= sentence_threshold)
         spans = pa.StructArray.from_arrays([*sentences.spans(found), chances[found]], ["start", "end", "score"])
-        scores = 1 - np.exp(-np.bincount(sentences.owner, hazards, len(texts)))
+        scores = -np.expm1(-np.logaddexp(0, model.leak) - np.bincount(sentences.owner, hazards, len(texts)))
         return scores, as_lists(spans, sentences.owner[found], len(texts))
 
     result = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
@@ -186,27 +189,37 @@ class _Bags:
         self._sentence_of_hit, self._bag_of_sentence = np.cumsum(opens) - 1, bag_of_hit[opens]
         self._plain = table["n_sentences"].to_numpy() - np.bincount(self._bag_of_sentence, minlength=len(table))
 
-    def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
-        """The gradient of the negative log-likelihood of the labels, by each weight and then by the bias."""
+    def toxic_hits(self, n_features: int) -> np.ndarray:
+        return np.bincount(self._feature_of_hit, self._toxic[self._bag_of_sentence][self._sentence_of_hit], n_features)
+
+    def gradient(self, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+        """The gradient of the negative log-likelihood of the labels: by each weight, the bias and the leak."""
         evidence = np.bincount(self._sentence_of_hit, weights[self._feature_of_hit], len(self._bag_of_sentence))
-        hazards, plain_hazard = np.logaddexp(0, bias + evidence), np.logaddexp(0, bias)
-        totals = np.bincount(self._bag_of_sentence, hazards, len(self._plain)) + self._plain * plain_hazard
+        hazards, (plain, leaked) = np.logaddexp(0, bias + evidence), np.logaddexp(0, [bias, leak])
+        totals = np.bincount(self._bag_of_sentence, hazards, len(self._plain)) + self._plain * plain + leaked
         by_total = self._weight * np.where(self._toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_sentence = by_total[self._bag_of_sentence] * -np.expm1(-hazards)
-        by_bias = by_sentence.sum() - np.expm1(-plain_hazard) * (by_total @ self._plain)
-        return np.append(np.bincount(self._feature_of_hit, by_sentence[self._sentence_of_hit], len(weights)), by_bias)
+        by_weight = np.bincount(self._feature_of_hit, by_sentence[self._sentence_of_hit], len(weights))
+        by_bias = by_sentence.sum() - np.expm1(-plain) * (by_total @ self._plain)
+        return np.append(by_weight, [by_bias, -np.expm1(-leaked) * by_total.sum()])
+
 
+def _fit(bags: _Bags, n_features: int, sparsity: float, steps: int) -> tuple[np.ndarray, float, float]:
+    """Adam with a step size that falls to zero, and the weights clipped at zero after each step.
 
-def _fit(bags: _Bags, n_features: int, sparsity: float, steps: int) -> tuple[np.ndarray, float]:
-    """Adam with a step size that falls to zero, and the weights clipped at zero after each step."""
-    values = np.append(np.zeros(n_features), _PRIOR_BIAS)
+    The penalty comes in gradually, and the bias and leak are held at first. They would otherwise explain all labels
+    before any feature had grown.
+    """
+    penalties = np.maximum(sparsity / np.maximum(bags.toxic_hits(n_features), 1), _MIN_PENALTY)
+    values = np.append(np.zeros(n_features), _PRIOR_BIAS_AND_LEAK)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        gradient = bags.gradient(values[:-1], values[-1])
-        gradient[:-1] += sparsity
-        gradient[-1] += _PRIOR_STRENGTH * (values[-1] - _PRIOR_BIAS)
+        gradient = bags.gradient(values[:-2], *values[-2:])
+        gradient[:-2] += penalties * min(2 * step / steps, 1)
+        gradient[-2:] += _PRIOR_STRENGTH * (values[-2:] - _PRIOR_BIAS_AND_LEAK)
+        gradient[-2:] *= 3 * step > steps
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / steps) * direction
-        values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+        values[:-2] = np.maximum(values[:-2], 0)
+    return values[:-2], *values[-2:].tolist()
