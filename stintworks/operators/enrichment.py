@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from itertools import product
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import named
 from stintworks.functions.names import folder_name
-from stintworks.functions.statistics import variance
 from stintworks.operators import sectors
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_filters import IN_RACE
@@ -23,50 +21,40 @@ SECTOR_SPEEDS = tuple(f"sector{sector}_speed_avg" for sector in SECTORS)
 _SECTOR_BOUNDS = {1: ("NULL", "split1_us"), 2: ("split1_us", "split2_us"), 3: ("split2_us", "NULL")}
 
 
-def enrich_laps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Add the 17 metrics of each sector to every lap, as 51 ``sector<N>_<metric>`` columns.
+def enrich_laps(laps: DataFrame, telemetry: DataFrame, metrics: Sequence[str] = sectors.ALL_METRICS) -> DataFrame:
+    """Add the metrics of each sector to every lap, by default all 17, as 51 ``sector<N>_<metric>`` columns.
 
     Telemetry covers races only, so other laps, like sectors without samples, get nulls.
     """
     pivoted = {
         f"sector{sector}_{metric}": f"max(if(sector = {sector}, {metric}, NULL))"
         for sector in SECTORS
-        for metric in sectors.ALL_METRICS
+        for metric in metrics
     }
-    metrics = sectors.sector_metrics(sectors.segment_sectors(laps, telemetry))
-    return _join_per_version(laps, metrics, pivoted).select(*laps.columns, *pivoted)
+    samples = sectors.segment_sectors(laps, telemetry, sectors.channels_for(metrics))
+    return _join_per_version(laps, sectors.sector_metrics(samples, metrics), pivoted).select(*laps.columns, *pivoted)
 
 
-def with_sector_moments(laps: DataFrame, telemetry: DataFrame, metrics: Iterable[str]) -> DataFrame:
-    """Add to every lap the named sector metrics that are a ``<channel>_avg`` or a ``<channel>_std_dev``.
+def with_sector_speeds(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Add the three ``SECTOR_SPEEDS``, which are all that the analyses need from telemetry.
 
-    The values are those of ``enrich_laps``, but telemetry is read once instead of twice. The lap's last instant,
-    at which a sector without an end stops, need not be known beforehand: such a lap is summed instant by instant,
-    and the share of the last one is subtracted afterwards.
+    The values are those of ``enrich_laps``, from one pass over the shuffled samples instead of two. The lap's last
+    instant, at which a sector without an end stops, need not be known beforehand: such a lap is summed instant by
+    instant, and the share of the last one is subtracted afterwards.
     """
-    sums, statistics = {}, {}
-    for (sector, (start, end)), metric in product(_SECTOR_BOUNDS.items(), metrics):
-        channel = metric.removesuffix("_avg").removesuffix("_std_dev")
-        inside = f"session_time >= coalesce({start}, 0) AND coalesce(session_time < {end}, true)"
-        value = f"if({inside}, {channel}, NULL)"
-        parts = {"count": f"count({value})", "sum": f"sum({value})", "squares": f"sum({value} * {channel})"}
-        sums |= {f"{channel}_{part}_{sector}": aggregate for part, aggregate in parts.items()}
-        count, total, squares = (_sector_total(f"{channel}_{part}_{sector}", sector) for part in parts)
-        statistics[f"sector{sector}_{metric}"] = (
-            f"try_divide({total}, {count})" if metric.endswith("_avg") else f"sqrt({variance(count, total, squares)})"
-        )
+    sums, means = {}, {}
+    for sector, (start, end) in _SECTOR_BOUNDS.items():
+        speed = f"if(session_time >= coalesce({start}, 0) AND coalesce(session_time < {end}, true), speed, NULL)"
+        sums |= {f"{part}_{sector}": f"{part}({speed})" for part in ("sum", "count")}
+        total, count = (_sector_total(f"{part}_{sector}", sector) for part in ("sum", "count"))
+        means[f"sector{sector}_speed_avg"] = f"try_divide({total}, {count})"
     version = [*TELEMETRY_LAP, "split1_us", "split2_us"]
     instants = (
         sectors.join_versions(telemetry, sectors.lap_versions(laps).select(version).distinct())
         .groupBy(*version, *named(instant="if(split1_us + split2_us IS NULL, session_time, NULL)"))
         .agg(*named(**sums))
     )
-    return _join_per_version(laps, instants, statistics)
-
-
-def with_sector_speeds(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """Add the three ``SECTOR_SPEEDS``, which are all that the analyses need from telemetry."""
-    return with_sector_moments(laps, telemetry, ["speed_avg"])
+    return _join_per_version(laps, instants, means)
 
 
 def sound_seasons(calendar: DataFrame) -> DataFrame:
@@ -105,7 +93,7 @@ def _join_per_version(laps: DataFrame, details: DataFrame, aggregates: Mapping[s
     multiply laps and drops it, telemetry scans included, from any branch that reads none of its columns.
     """
     splits = named(split1_key="coalesce(split1_us, -1)", split2_key="coalesce(split2_us, -1)")
-    per_version = as_lookup(details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates))).hint("shuffle_hash")
+    per_version = as_lookup(details.groupBy(*TELEMETRY_LAP, *splits).agg(*named(**aggregates)))
     keys = {
         "event_dir": folder_name("event_name"),
         "split1_key": f"if({IN_RACE}, coalesce(sector1_session_time, -1), NULL)",

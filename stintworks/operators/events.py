@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stintworks.functions.expressions import literals, named, over
 from stintworks.functions.names import folder_name, restored_name
 from stintworks.operators.frames import consolidate
-from stintworks.partitioning import as_lookup
+from stintworks.partitioning import as_lookup, splittable
 from stintworks.schemas import EVENT, SESSION, SESSION_SLOTS
 
 EVENT_FACTS = ("country", "circuit_location", "official_event_name", "event_date", "event_format")
@@ -40,7 +40,7 @@ def rows_of_events(rows: DataFrame, calendar: DataFrame, sessions: Sequence[str]
 
 def with_event_facts(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the ``EVENT_FACTS`` of each row's event, null if it is not listed. No row is lost or multiplied."""
-    return rows.join(distinct_events(calendar.select(*EVENT, *EVENT_FACTS)), list(EVENT), "left")
+    return splittable(rows.join(distinct_events(calendar.select(*EVENT, *EVENT_FACTS)), list(EVENT), "left"))
 
 
 def scheduled_sessions(calendar: DataFrame) -> DataFrame:

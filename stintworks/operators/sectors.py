@@ -3,26 +3,28 @@
 Timing can send a lap twice with different sector ends, so the unit is the *lap version*: a race lap together with
 its two splits. A missing split leaves a sector open on that side, and a sample can then lie in several sectors.
 
-Samples are shuffled once, for a many-to-one join with their lap, and are aggregated where they land. If a lap is
-hot, adaptive execution splits it among tasks and merges their partial aggregates instead (see ``session.SETTINGS``).
+Telemetry is scanned and shuffled once, to meet its lap, and is partly aggregated where it lands. Adaptive execution
+splits a lap with very many samples among tasks, under Spark's default settings too. A lap with many versions is much
+work for few bytes, which Spark cannot see, so its samples are salted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import named, over
 from stintworks.functions.names import folder_name
 from stintworks.operators.lap_filters import IN_RACE
-from stintworks.partitioning import as_lookup
+from stintworks.partitioning import as_lookup, splittable
 from stintworks.schemas import EVENT, TELEMETRY_LAP
 
 LAP_VERSION = (*EVENT, "driver", "lap_number", "split1_us", "split2_us")
 LAP_SECTOR = (*LAP_VERSION, "sector")
 
-# The folder name follows from the event's, but Spark only keeps the join's partitioning if it is grouped by too.
 VERSION_GROUP = (*LAP_VERSION, "event_dir")
 _SECTOR_GROUP = (*VERSION_GROUP, "sector")
 
@@ -36,9 +38,15 @@ IN_SECTOR = {
 # The time that a sector's only sample is taken to last.
 LONE_SAMPLE_US = 50_000
 
-# A lap with more samples than this has its gear trace cut into slices of time.
-CROWDED_LAP_SAMPLES = 100_000
-GEAR_SLICE_US = 100_000
+# Gear traces are gathered in slices of time. Over a lap of the usual length, each slice gets this many samples.
+SAMPLES_PER_SLICE = 100_000
+_USUAL_LAP_US = 100_000_000
+
+# A lap gets one salt for every so many versions. The laps with the most versions, at most this many, are broadcast.
+VERSIONS_PER_SALT = 4
+MAX_SALTED_LAPS = 10_000
+
+CHANNELS = ("rpm", "speed", "n_gear", "throttle", "brake", "drs", "distance", "car_status")
 
 
 def _time_while(condition: str) -> str:
@@ -97,16 +105,26 @@ def lap_versions(laps: DataFrame, **aggregates: str) -> DataFrame:
     return versions.select("*", *named(event_dir=folder_name("event_name")))
 
 
-def join_versions(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
+def join_versions(telemetry: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
     """Each telemetry row beside every version of its lap."""
-    # Hashing the versions, of which no key has many, spares the samples a sort and keeps them from being broadcast.
-    return telemetry.join(as_lookup(versions).hint("shuffle_hash"), list(TELEMETRY_LAP))
+    return _join_salted(telemetry, "session_time", versions, _salt_counts(versions), how)
 
 
-def lap_samples(telemetry: DataFrame, versions: DataFrame) -> DataFrame:
-    """``join_versions`` with the lap's last instant, which ``IN_SECTOR`` reads, from a pass over the clocks."""
-    extents = telemetry.groupBy(*TELEMETRY_LAP).agg(*named(last_us="max(session_time)", lap_rows="count(*)"))
-    return join_versions(telemetry, versions.join(extents, list(TELEMETRY_LAP)))
+def lap_samples(telemetry: DataFrame, versions: DataFrame, channels: Iterable[str]) -> DataFrame:
+    """The clock and the named channels of each sample beside every version of its lap.
+
+    Adds the lap's number of samples and its last instant, which ``IN_SECTOR`` reads. Those take a first pass over the
+    shuffled samples. The values travel packed, so both passes ask for the very same shuffle and Spark runs it once.
+    """
+    packed = telemetry.select(*TELEMETRY_LAP, F.array(F.struct("session_time", *channels)).alias("reading"))
+    salts = _salt_counts(versions)
+
+    def beside(laps: DataFrame) -> DataFrame:
+        return _join_salted(packed, "reading", laps, salts).select("*", F.inline_outer("reading")).drop("reading")
+
+    extents = beside(versions.select(*TELEMETRY_LAP).distinct()).groupBy(*TELEMETRY_LAP)
+    extents = extents.agg(*named(last_us="max(session_time)", lap_rows="count(*)"))
+    return beside(versions.join(extents, list(TELEMETRY_LAP)))
 
 
 def into_sectors(samples: DataFrame) -> DataFrame:
@@ -115,13 +133,19 @@ def into_sectors(samples: DataFrame) -> DataFrame:
     return samples.select("*", *named(sector=f"explode(array({sectors}))")).where("sector IS NOT NULL")
 
 
-def segment_sectors(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+def segment_sectors(laps: DataFrame, telemetry: DataFrame, channels: Iterable[str] = CHANNELS) -> DataFrame:
     """One row for each lap version, sector and sample in it. Samples without a lap or a clock give none."""
-    return into_sectors(lap_samples(telemetry, lap_versions(laps)))
+    return into_sectors(lap_samples(telemetry, lap_versions(laps), channels))
+
+
+def channels_for(metrics: Iterable[str]) -> list[str]:
+    """The telemetry channels that these metrics read."""
+    words = {word for name in metrics for word in re.findall(r"\w+", _AGGREGATES.get(name, "n_gear"))}
+    return [channel for channel in CHANNELS if channel in words]
 
 
 def sector_metrics(
-    samples: DataFrame, metrics: Sequence[str] = ALL_METRICS, crowded_lap_samples: int = CROWDED_LAP_SAMPLES
+    samples: DataFrame, metrics: Sequence[str] = ALL_METRICS, samples_per_slice: float = SAMPLES_PER_SLICE
 ) -> DataFrame:
     """The ``sample_count`` and the named metrics of every sector in the output of ``segment_sectors``.
 
@@ -133,28 +157,44 @@ def sector_metrics(
     aggregates = {name: _AGGREGATES[name] for name in columns if name != "gear_changes"}
     if "gear_changes" not in metrics:
         return samples.groupBy(*_SECTOR_GROUP).agg(*named(**aggregates))
-    return _with_gear_changes(samples, aggregates, crowded_lap_samples).select(*_SECTOR_GROUP, *columns)
+    return _with_gear_changes(samples, aggregates, samples_per_slice).select(*_SECTOR_GROUP, *columns)
 
 
-def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], crowded_lap_samples: int) -> DataFrame:
+def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], samples_per_slice: float) -> DataFrame:
     """Aggregate each sector and count its gear changes, the one metric that depends on the order of samples.
 
-    A sector's distinct gear readings are gathered into a sorted trace. To keep traces bounded, a crowded lap gathers
-    them in extra groups, one for each slice of time, and each slice continues from the last gear of the one before.
-    The group without a slice always holds the whole sector and supplies the other aggregates.
+    The distinct gear readings of each slice of time are gathered into a sorted trace. Slices are counted back from
+    the lap's last instant, and are the shorter the more samples the lap has. Only a trace's number of runs and its two
+    ends go on to meet the other slices. The group of slice 0 also takes the whole sector, for the other aggregates.
     """
-    crowded = f"lap_rows > {crowded_lap_samples}"
-    slices = f"if({crowded}, array(NULL, session_time div {GEAR_SLICE_US}), array(NULL))"
-    reading = f"if({crowded} AND time_slice IS NULL, NULL, struct(session_time, n_gear))"
-    trace = f"sort_array(collect_set({reading})).n_gear"
-    in_slice_order = over(*_SECTOR_GROUP, order_by="time_slice")
-    shifts = "size(filter(gears, (gear, i) -> gear IS NOT NULL AND NOT gear <=> if(i = 0, gear_before, gears[i - 1])))"
+    width = f"greatest({round(samples_per_slice * _USUAL_LAP_US)}L div lap_rows, 1)"
+    trace = "sort_array(collect_set(if(time_slice = own_slice, struct(session_time, n_gear), NULL))).n_gear"
+    runs = "size(filter(gears, (gear, i) -> gear IS NOT NULL AND NOT gear <=> get(gears, i - 1)))"
+    continued = f"int(first_gear = lead(last_gear) {over(*_SECTOR_GROUP, order_by='time_slice')})"
     return (
-        samples.select("*", *named(time_slice=f"explode({slices})"))
+        samples.select("*", *named(own_slice=f"(last_us - session_time) div {width}"))
+        .select("*", *named(time_slice="explode(array_distinct(array(0L, own_slice)))"))
         .groupBy(*_SECTOR_GROUP, "time_slice")
         .agg(*named(**aggregates, gears=trace, no_gear="count_if(n_gear IS NULL)"))
-        .select("*", *named(gear_before=f"lag(try_element_at(gears, -1)) {in_slice_order}"))
-        .select("*", *named(shifts=f"sum({shifts}) {over(*_SECTOR_GROUP)}"))
-        .where("time_slice IS NULL")
-        .select("*", *named(gear_changes="if(sample_count > 1, no_gear + shifts, NULL)"))
+        .select("*", *named(runs=runs, first_gear="get(gears, 0)", last_gear="try_element_at(gears, -1)"))
+        .select("*", *named(shifts=f"runs - coalesce({continued}, 0)"))
+        .select("*", *named(gear_changes=f"if(sample_count > 1, no_gear + sum(shifts) {over(*_SECTOR_GROUP)}, NULL)"))
+        .where("time_slice = 0")
     )
+
+
+def _salt_counts(versions: DataFrame) -> DataFrame:
+    counted = versions.groupBy(*TELEMETRY_LAP).agg(*named(salts=f"int(ceil(count(*) / {VERSIONS_PER_SALT}))"))
+    return F.broadcast(counted.where("salts > 1").orderBy(F.desc("salts"), *TELEMETRY_LAP).limit(MAX_SALTED_LAPS))
+
+
+def _join_salted(samples: DataFrame, clock: str, laps: DataFrame, salts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the lap. Each sample takes one of its lap's salts, by its clock, and each row of a lap takes all."""
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(salts, list(TELEMETRY_LAP), "left").select("*", *named(salt=salt)).drop("salts")
+
+    samples = salted(samples, f"coalesce(pmod(hash({clock}), salts), 0)")
+    laps = salted(laps, "explode(sequence(0, coalesce(salts, 1) - 1))")
+    # Hashing the laps spares the samples a sort, and keeps them from being broadcast.
+    return splittable(samples.join(as_lookup(laps).hint("shuffle_hash"), [*TELEMETRY_LAP, "salt"], how).drop("salt"))

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.durations import SECOND
-from stintworks.functions.expressions import as_rows, first_label, named
+from stintworks.functions.expressions import as_rows, first_label, named, over
 from stintworks.functions.names import folder_name, restored_name
 from stintworks.functions.numbers import settled
 from stintworks.operators.frames import consolidate
-from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, VERSION_GROUP, lap_samples, lap_versions
-from stintworks.partitioning import as_lookup
-from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE
+from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, VERSION_GROUP, join_versions, lap_samples, lap_versions
+from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE, TELEMETRY_LAP
 
 _FOLDER = ["race_year", "event_dir"]
 _RACE_LAP = [*EVENT, "event_dir", "driver", "lap_number"]
@@ -41,30 +40,31 @@ def telemetry_gaps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     The levels are ``event``, ``driver``, ``lap`` and ``sector``; columns finer than the level are null.
     """
     versions = lap_versions(laps)
-    cars = telemetry.select(*TELEMETRY_FILE).distinct().select("*", *named(has_driver="true"))
-    events = telemetry.select(*_FOLDER).distinct().select("*", *named(has_event="true"))
-    empty_sectors = ", ".join(f"if(min(samples_{sector}) = 0, {sector}L, NULL)" for sector in SECTORS)
+    splits = ["split1_us", "split2_us"]
+    is_filled = {
+        1: "min(session_time) < coalesce(split1_us, max(session_time))",
+        2: "min(if(session_time < split1_us, NULL, session_time)) < coalesce(split2_us, max(session_time))",
+        3: "max(session_time) >= coalesce(split2_us, 0)",
+    }
+    empty_sectors = ", ".join(f"if({condition}, NULL, {sector}L)" for sector, condition in is_filled.items())
+    # Samples without a lap stay, with no event name, since they too show that a car and an event have telemetry.
     sampled = (
-        lap_samples(telemetry, versions)
-        .groupBy(*VERSION_GROUP)
-        .agg(*named(**{f"samples_{sector}": f"count_if({inside})" for sector, inside in IN_SECTOR.items()}))
-        .groupBy(*_RACE_LAP)
+        join_versions(telemetry, versions, "left")
+        .groupBy(*_RACE_LAP, *splits)
         .agg(*named(empty_sectors=f"array_compact(array({empty_sectors}))"))
     )
-    level = first_label(
-        {"event": "has_event IS NULL", "driver": "has_driver IS NULL", "lap": "empty_sectors IS NULL"}, "sector"
-    )
+    levels = {"event": _FOLDER, "driver": TELEMETRY_FILE, "lap": TELEMETRY_LAP}
+    level = first_label({name: f"count(empty_sectors) {over(*keys)} = 0" for name, keys in levels.items()}, "sector")
     return (
-        versions.join(sampled, _RACE_LAP, "left")
-        .where("empty_sectors IS NULL OR size(empty_sectors) > 0")
-        .join(as_lookup(cars), list(TELEMETRY_FILE), "left")
-        .join(as_lookup(events), _FOLDER, "left")
+        consolidate([sampled, versions])
+        .select("*", *named(gap_level=level))
+        .where("event_name IS NOT NULL AND (gap_level != 'sector' OR size(empty_sectors) > 0)")
         .select(
-            *named(gap_level=level),
+            "gap_level",
             *EVENT,
             *named(
-                driver="if(has_event, driver, NULL)",
-                lap_number="if(has_driver, lap_number, NULL)",
+                driver="if(gap_level = 'event', NULL, driver)",
+                lap_number="if(gap_level IN ('event', 'driver'), NULL, lap_number)",
                 sector="explode_outer(empty_sectors)",
             ),
         )
@@ -98,7 +98,7 @@ def validate_sectors(laps: DataFrame, telemetry: DataFrame, tolerance_seconds: f
         otherwise="ok",
     )
     return (
-        lap_samples(telemetry, lap_versions(laps, **timed))
+        lap_samples(telemetry, lap_versions(laps, **timed), ["distance"])
         .where("last_us IS NOT NULL")
         .groupBy(*VERSION_GROUP, *timed)
         .agg(*named(**spans, distance_excess=settled(excess)))

@@ -17,12 +17,30 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.coalesce(_ALL_PARTITIONS)
 
 
+def splittable(joined: DataFrame) -> DataFrame:
+    """Let Spark split a hot key of a join that is followed by an aggregate on the same keys.
+
+    By default it will not, since the aggregate would then need a shuffle that it could otherwise do without. This
+    gives up that saving in advance. Only partial aggregates cross the extra shuffle.
+    """
+    return joined.coalesce(_ALL_PARTITIONS)
+
+
 def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle rows by some columns into the session's full number of partitions.
 
     Adaptive execution would merge small partitions by their bytes, which is wrong where the cost is in the number
     of files that each task has to create.
     """
+    return rows.repartition(_full_partition_count(rows), *columns)
+
+
+def spread_in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """As ``spread_by``, but in even ranges, so that a hot value of the first column is shared among tasks."""
+    return rows.repartitionByRange(_full_partition_count(rows), *columns)
+
+
+def _full_partition_count(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *columns)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

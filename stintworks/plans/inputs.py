@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stintworks.operators.enrichment import with_sector_speeds
 from stintworks.operators.events import with_event_facts
+from stintworks.operators.lap_filters import LapRules, green_laps
 from stintworks.schemas import SPLIT_CLOCKS
 from stintworks.sources.csv_files import CsvTexts
 from stintworks.sources.tables import InputTables
@@ -41,6 +42,12 @@ def dated_speed_laps(tables: InputTables, *durations: str) -> DataFrame:
     return with_event_facts(speed_laps(tables, *durations), tables.raw("race_events"))
 
 
+def green_speed_laps(tables: InputTables, *durations: str) -> DataFrame:
+    """The ``dated_speed_laps`` that were driven under racing conditions. No other lap's telemetry is rolled up."""
+    green = green_laps(timed_laps(tables, *SPLIT_CLOCKS, *durations), LapRules(since=None))
+    return with_event_facts(with_sector_speeds(green, timed_samples(tables)), tables.raw("race_events"))
+
+
 def placings(tables: InputTables) -> DataFrame:
     """Typed results without their race and qualifying times."""
     return tables.typed("race_results", durations=[])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.models import lap_time, pace_effects, podium, strength
 from stintworks.models import sector_clusters as clustering
-from stintworks.operators.enrichment import with_sector_moments
+from stintworks.operators.enrichment import enrich_laps
 from stintworks.plans.inputs import dated_laps, timed_samples
 from stintworks.schemas import PIT_CLOCKS, SPLIT_CLOCKS
 from stintworks.sources.tables import InputTables
@@ -37,5 +37,5 @@ def podium_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every circuit sector in one of three kinds, learnt from speed, its spread and throttle."""
     tables = InputTables(spark, data_dir)
-    laps = with_sector_moments(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables), clustering.FEATURES.values())
+    laps = enrich_laps(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables), list(clustering.FEATURES.values()))
     return clustering.sector_clusters(laps)

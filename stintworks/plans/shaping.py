@@ -47,7 +47,7 @@ def parse_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each telemetry sample in each sector of its lap that it lies in."""
-    samples = _sector_samples(spark, data_dir).withColumnRenamed("session_time", "session_us")
+    samples = _sector_samples(spark, data_dir, ["speed", "distance"]).withColumnRenamed("session_time", "session_us")
     return samples.select(*sectors.LAP_SECTOR, "session_us", "speed", "distance")
 
 
@@ -77,10 +77,11 @@ def denormalize_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide_laps(InputTables(spark, data_dir))
 
 
-def _sector_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sector_samples(spark: SparkSession, data_dir: str, channels: list[str]) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    return sectors.segment_sectors(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables))
+    return sectors.segment_sectors(tables.typed("laps", SPLIT_CLOCKS), timed_samples(tables), channels)
 
 
 def _sector_metrics(spark: SparkSession, data_dir: str, metrics: tuple[str, ...]) -> DataFrame:
-    return sectors.sector_metrics(_sector_samples(spark, data_dir), metrics).drop("event_dir")
+    samples = _sector_samples(spark, data_dir, sectors.channels_for(metrics))
+    return sectors.sector_metrics(samples, metrics).drop("event_dir")

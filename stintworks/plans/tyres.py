@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import tyres
 from stintworks.operators.lap_filters import LapRules
-from stintworks.plans.inputs import dated_laps, dated_speed_laps
+from stintworks.plans.inputs import dated_laps, green_speed_laps
 from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.tables import InputTables
 
 
 def lap_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean race lap against the best lap of its stint."""
-    return tyres.lap_degradation(dated_speed_laps(InputTables(spark, data_dir)))
+    return tyres.lap_degradation(green_speed_laps(InputTables(spark, data_dir)))
 
 
 def compound_degradation(spark: SparkSession, data_dir: str) -> DataFrame:

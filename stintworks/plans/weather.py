@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.operators import weather
-from stintworks.plans.inputs import dated_laps, dated_speed_laps, timed_laps
+from stintworks.plans.inputs import dated_laps, green_speed_laps, timed_laps
 from stintworks.schemas import SECTOR_TIMES
 from stintworks.sources.tables import InputTables
 
@@ -13,13 +13,13 @@ from stintworks.sources.tables import InputTables
 def laps_with_session_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean race lap beside its session's overall weather."""
     tables = InputTables(spark, data_dir)
-    return weather.laps_with_session_weather(dated_speed_laps(tables, *SECTOR_TIMES), tables.typed("weather"))
+    return weather.laps_with_session_weather(green_speed_laps(tables, *SECTOR_TIMES), tables.typed("weather"))
 
 
 def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How temperatures and humidity correlate with pace at each race."""
     tables = InputTables(spark, data_dir)
-    return weather.weather_correlations(dated_speed_laps(tables, "lap_start_time"), tables.typed("weather"))
+    return weather.weather_correlations(green_speed_laps(tables, "lap_start_time"), tables.typed("weather"))
 
 
 def compound_temperature_bands(spark: SparkSession, data_dir: str) -> DataFrame:

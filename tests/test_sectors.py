@@ -88,17 +88,18 @@ def test_sprint_laps_and_laps_without_samples_get_51_nulls(enriched, stint):
     assert list(enriched[stint].values())[34:] == [None] * 51
 
 
-def test_slicing_crowded_laps_does_not_change_their_metrics(spark):
+@pytest.mark.parametrize("samples_per_slice", [0.01, 0.3])
+def test_slicing_gear_traces_does_not_change_the_metrics(spark, samples_per_slice):
     samples = sectors.segment_sectors(*random_tables(spark))
     whole = sectors.sector_metrics(samples, sectors.DERIVED_METRICS)
-    sliced = sectors.sector_metrics(samples, sectors.DERIVED_METRICS, crowded_lap_samples=24)
+    sliced = sectors.sector_metrics(samples, sectors.DERIVED_METRICS, samples_per_slice)
     assert_same_rows(rows_of(sliced), rows_of(whole))
 
 
-def test_the_single_pass_gives_the_means_and_spreads_of_the_full_enrichment(spark):
+def test_the_single_pass_gives_the_speeds_of_the_full_enrichment(spark):
     laps, telemetry = random_tables(spark)
-    columns = ["lap_number", *(f"sector{n}_speed_{part}" for n in (1, 2, 3) for part in ("avg", "std_dev"))]
-    single_pass = enrichment.with_sector_moments(laps, telemetry, ["speed_avg", "speed_std_dev"])
+    columns = ["lap_number", *enrichment.SECTOR_SPEEDS]
+    single_pass = enrichment.with_sector_speeds(laps, telemetry)
     assert_same_rows(rows_of(single_pass, *columns), rows_of(enrichment.enrich_laps(laps, telemetry), *columns))
 
 
