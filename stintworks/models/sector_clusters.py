@@ -14,7 +14,7 @@ from stintworks.sources.scratch import materialize, work_folder
 FEATURES = {"avg_speed": "speed_avg", "avg_speed_std_dev": "speed_std_dev", "avg_throttle": "throttle_avg"}
 
 CLUSTERS = 3
-MAX_PASSES = 100
+MAX_PASSES = 1000
 
 # A smaller squared distance is floating-point noise.
 _SAME_POINT = 1e-18
@@ -39,7 +39,8 @@ def sector_clusters(laps: DataFrame, unsettled_share: float = 0.005) -> DataFram
 
     Lloyd's passes start from the speed terciles, not from random points, so the result is repeatable and fits at
     least as well as those terciles. Each pass is one aggregate that returns a row for each cluster. They end once
-    at most ``unsettled_share`` of the sectors lie nearer to another cluster's mean than to their own.
+    at most ``unsettled_share`` of the sectors lie nearer to another cluster's mean than to their own; clusters
+    that never get there are an error.
     """
     sectors = materialize(sector_features(laps), work_folder(laps.sparkSession, "sector-features"))
     overall = sectors.agg(
@@ -65,6 +66,8 @@ def sector_clusters(laps: DataFrame, unsettled_share: float = 0.005) -> DataFram
         if len(centres) == len(clusters) and moved <= unsettled_share * overall.sectors:
             break
         assignment, clusters = nearest, regrouped
+    else:
+        raise ArithmeticError(f"The clusters did not settle in {MAX_PASSES} passes")
     by_speed = ", ".join(f"{cluster.number}L" for cluster in clusters)
     return points.select(*sectors.columns, *named(sector_cluster=f"array_position(array({by_speed}), {assignment})"))
 

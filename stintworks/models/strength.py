@@ -14,16 +14,16 @@ from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 # scale and keeps the strength of an unbeaten driver finite.
 PRIOR_WINS = 5
 
-# A driver's rivals in a race are described by a histogram of strengths with this many bins: exactly, up to as many.
-_FIELD_BINS = 512
+# A race's field is cut into blocks of this many drivers, so that a large one is shared among tasks.
+FIELD_BLOCK = 128
 
 
 def driver_strength_ratings(results: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The maximum-likelihood ``strength`` of each driver, within a relative ``tolerance``.
 
     Any two drivers with different places in a race make a contest, which the first wins with probability
-    ``s1 / (s1 + s2)``. Contests are never listed: a driver's chances in a race are summed over histograms of
-    the cars ahead and behind, so a pass costs one row for each result.
+    ``s1 / (s1 + s2)``. Contests are never listed: a driver's chances in a race are summed over each block of
+    its field, so a pass over normal races costs one row for each result.
     """
     spark = results.sparkSession
     with scratch_folder(spark, "strength-passes") as scratch:
@@ -35,7 +35,7 @@ def driver_strength_ratings(results: DataFrame, tolerance: float = 0.005) -> Dat
                 estimate=f"ln((sum(contests_won) + {PRIOR_WINS}) / (sum(contests - contests_won) + {PRIOR_WINS}))",
             )
         )
-        places = entries.select(*EVENT, "driver", "place")
+        places = entries.select(*EVENT, "driver", "place", "block", "last_block")
         solved = fixed_point.solve(start, lambda ratings: _improve(ratings, places), tolerance, scratch)
         ratings = solved.selectExpr("driver", "contests", "contests_won", "exp(estimate) AS strength")
         return materialize(ratings, work_folder(spark, "strength-ratings"))
@@ -53,6 +53,8 @@ def _entries(results: DataFrame) -> DataFrame:
             *named(
                 contests=f"{field} - count(*) {over(*EVENT, 'place')}",
                 contests_won=f"{field} - count(*) {over(*EVENT, order_by='place')}",
+                block=f"(row_number() {over(*EVENT, order_by='place')} - 1) div {FIELD_BLOCK}",
+                last_block=f"({field} - 1) div {FIELD_BLOCK}",
             ),
         )
         .where("contests > 0")
@@ -65,17 +67,18 @@ def _improve(ratings: DataFrame, places: DataFrame) -> DataFrame:
     This is the iteration of Newman, "Efficient Computation of Rankings from Pairwise Comparisons", 2023.
     """
 
-    def rivals(direction: str) -> str:
-        before = over(*EVENT, order_by=f"place {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        return f"histogram_numeric(estimate, {_FIELD_BINS}) {before}"
+    def surprise(outcome: str, lead: str) -> str:
+        return f"aggregate(rivals, 0e0, (total, rival) -> total + if({outcome}, 1 / (1 + exp({lead})), 0e0))"
 
-    def surprise(group: str, lead: str) -> str:
-        return f"coalesce(aggregate({group}, 0e0, (total, bin) -> total + bin.y / (1 + exp({lead}))), 0)"
-
-    surprises = named(wins=surprise("behind", "estimate - bin.x"), losses=surprise("ahead", "bin.x - estimate"))
+    surprises = named(
+        wins=surprise("place < rival.place", "estimate - rival.estimate"),
+        losses=surprise("place > rival.place", "rival.estimate - estimate"),
+    )
+    rated = places.join(ratings.select("driver", "estimate"), "driver")
+    blocks = rated.groupBy(*EVENT, "block").agg(*named(rivals="collect_list(struct(place, estimate))"))
     real = (
-        places.join(ratings.select("driver", "estimate"), "driver")
-        .select("driver", "estimate", *named(ahead=rivals("ASC"), behind=rivals("DESC")))
+        rated.select(*EVENT, "driver", "place", "estimate", *named(block="explode(sequence(0, last_block))"))
+        .join(blocks, [*EVENT, "block"])
         .select("driver", *surprises)
         .groupBy("driver")
         .agg(*named(wins="sum(wins)", losses="sum(losses)"))

@@ -11,23 +11,22 @@ import pytest
 from stintworks.models import fixed_point, lap_time, pace_effects, podium, strength
 from stintworks.models.sector_clusters import FEATURES, sector_clusters
 from stintworks.plans import models
-from tests.support import assert_same_rows, rows_of, run_sql, stint, typed, wide_laps
+from tests.support import assert_same_rows, clock, rows_of, run_sql, stint, typed, wide_laps, write_tables
 
 
-def most_likely_strengths(results):
+def most_likely_strengths(results, steps=20_000):
     """List every contest, then run the classic minorise-maximise iteration to its end."""
     places = {}
     for result in results:
         if result["abbreviation"] and result["final_position"]:
             key = (result["event_name"], result["abbreviation"])
-            places[key] = min(result["final_position"], places.get(key, 99))
+            places[key] = min(result["final_position"], places.get(key, 9999))
     contests = [(a[1], b[1]) for a, b in itertools.permutations(places, 2) if a[0] == b[0] and places[a] < places[b]]
     codes = sorted({code for contest in contests for code in contest})
     wins = np.zeros((len(codes), len(codes)))
-    for winner, loser in contests:
-        wins[codes.index(winner), codes.index(loser)] += 1
+    np.add.at(wins, tuple(np.searchsorted(codes, contests).T), 1)
     played, values = wins + wins.T, np.ones(len(codes))
-    for _ in range(20_000):
+    for _ in range(steps):
         values = (wins.sum(1) + 5) / ((played / np.add.outer(values, values)).sum(1) + 10 / (values + 1))
     return list(zip(codes, played.sum(1), wins.sum(1), values))
 
@@ -49,6 +48,14 @@ def test_strengths_maximise_the_likelihood(spark):
         assert got[3] == pytest.approx(wanted[3], rel=0.006)
 
 
+def test_strengths_are_exact_in_a_very_large_field(spark):
+    results = [{"event_name": "Open", "abbreviation": f"D{n}", "final_position": 1 + n} for n in range(600)]
+    results += [{**result, "event_name": "Return", "final_position": 1 + n * 7 % 600} for n, result in enumerate(results)]
+    ratings = rows_of(strength.driver_strength_ratings(typed(spark, "race_results", results), tolerance=1e-5))
+    expected = most_likely_strengths(results, steps=2500)
+    assert [row[3] for row in ratings] == pytest.approx([row[3] for row in expected], rel=2e-5)
+
+
 def test_pace_effects_solve_the_ridge_regression(spark):
     chance = random.Random(9)
     entries, laps = [], []
@@ -140,6 +147,26 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, throttles, c
     assert sorted(cluster for _, cluster in found) == list(range(1, clusters + 1))
 
 
+def test_a_spread_that_is_always_zero_does_not_shape_the_clusters(spark, tmp_path):
+    speeds = {f"E{n}": 100.1 * (1 + n % 3) + n / 7 for n in range(60)}
+    laps = [{"event_name": name, "sector1_session_time": clock(50), "sector2_session_time": clock(60)} for name in speeds]
+    samples = [
+        {"event_dir": name, "session_time": clock(second), "speed": speed, "throttle": 80}
+        for name, speed in speeds.items()
+        for second in range(7)
+    ]
+    clustered = models.sector_clusters(spark, write_tables(tmp_path, laps=laps, telemetry=samples))
+    assert dict(rows_of(clustered, "event_name", "sector_cluster")) == {f"E{n}": 1 + n % 3 for n in range(60)}
+
+
+def test_clusters_that_do_not_settle_are_an_error_not_a_result(spark, monkeypatch):
+    monkeypatch.setattr("stintworks.models.sector_clusters.MAX_PASSES", 1)
+    others = {"sector1_speed_std_dev": 30, "sector1_throttle_avg": 50}
+    laps = [{"event_name": f"Race {n}", "sector1_speed_avg": 2.0**n, **others} for n in range(12)]
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        sector_clusters(wide_laps(spark, laps))
+
+
 def test_estimates_that_do_not_settle_are_an_error_not_a_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fixed_point, "MAX_PASSES", 3)
     start = spark.range(4).selectExpr("id", "0e0 AS estimate")
