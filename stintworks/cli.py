@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 import argparse
+import csv
+import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from itertools import chain
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.jobs import dashboards, extract, intake, load, master_data, normalize, publish, rebuild
+from stintworks.jobs import (
+    dashboards,
+    delivery_load,
+    extract,
+    intake,
+    load,
+    master_data,
+    normalize,
+    publish,
+    race_reports,
+    rebuild,
+)
 from stintworks.operators import delivery_checks, drivers, telemetry_checks
 from stintworks.plans.catalogue import named_queries
 from stintworks.session import build_session
 from stintworks.sources import headers
 from stintworks.sources.csv_files import CsvFolder
+from stintworks.sources.scratch import materialize, work_folder
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import LAP_TABLE, SOURCE_TABLES, Warehouse
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
@@ -26,6 +43,8 @@ Command = Callable[[SparkSession, Args], DataFrame | None]
 _ARGUMENTS = {
     "tables": {"help": "folder of input tables"},
     "delivery": {"help": "folder of delivered CSV files"},
+    "lake": {"help": "folder that extract-seasons wrote"},
+    "season": {"type": int},
     "warehouse": {"help": "warehouse folder"},
     "output": {"help": "folder to write to"},
     "query": {"choices": named_queries(), "metavar": "query", "help": "one of: %(choices)s"},
@@ -35,11 +54,15 @@ _ARGUMENTS = {
     "--seasons": {"type": int, "nargs": "+", "help": "default: all"},
     "--as-of": {"type": date.fromisoformat, "help": "the day from which events are not yet past; default: today"},
     "--camel-case": {"action": "store_true", "help": "the files head their columns LapTime, not lap_time"},
+    "--headings": {"type": Path, "help": 'JSON file of other headings, such as {"laps": {"driver": "Pilot"}}'},
+    "--day": {"type": date.fromisoformat, "help": "only the races of this day"},
+    "--event": {"help": "only the races of this name"},
     "--stamp": {"help": "the last_updated of published documents; default: now"},
     "--ids": {"nargs": "+", "choices": dashboards.CATALOGUE, "metavar": "ID", "help": "default: all of %(choices)s"},
-    "--buckets": {"type": int, "help": "buckets of a new keyed table; default: one for each core"},
+    "--buckets": {"type": int, "help": "buckets for each season of a new keyed table"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'; default: catch up and stop"},
-    "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder instead of showing it"},
+    "--rows": {"type": int, "help": "print only this many rows of the result; default: all"},
+    "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder instead of printing it"},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -90,10 +113,20 @@ def _check_coverage(spark: SparkSession, args: Args) -> DataFrame:
     return telemetry_checks.circuit_coverage(tables.raw("laps"), tables.raw("telemetry"))
 
 
-@_command("verify-delivery", "delivery")
-def _verify_delivery(spark: SparkSession, args: Args) -> DataFrame:
-    """Check delivered lake files for missing columns and unreadable values."""
-    return delivery_checks.verify_lake_schema(CsvFolder(spark, args.delivery))
+@_command("export-wide-laps", "tables", "output", "--seasons")
+def _export_wide_laps(spark: SparkSession, args: Args) -> DataFrame:
+    """Write each season's enriched laps, without and with their event's facts, to a CSV lake."""
+    return extract.export_wide_laps(InputTables(spark, args.tables), args.seasons, args.output)
+
+
+@_command("verify-delivery", "delivery", "--camel-case", "--headings")
+def _verify_delivery(spark: SparkSession, args: Args) -> None:
+    """Check delivered lake files for missing columns and unreadable values, and fail if there are any."""
+    checks = delivery_checks.verify_lake_schema(CsvFolder(spark, args.delivery), _heading(args))
+    checks = materialize(checks, work_folder(spark, "delivery-checks"))
+    _hand_over(checks, args)
+    if failed := checks.where(delivery_checks.FAILED_CHECK).count():
+        raise SystemExit(f"{failed} of {checks.count()} checks failed")
 
 
 @_command("normalize", "delivery", "output")
@@ -102,11 +135,30 @@ def _normalize(spark: SparkSession, args: Args) -> DataFrame:
     return normalize.normalize_lake_durations(CsvFolder(spark, args.delivery), args.output)
 
 
-@_command("import-delivery", "delivery", "output", "--seasons", "--camel-case")
+@_command("import-delivery", "delivery", "output", "--seasons", "--camel-case", "--headings")
 def _import_delivery(spark: SparkSession, args: Args) -> DataFrame:
     """Turn delivered CSV files into a folder of input tables."""
-    heading = headers.camel_case if args.camel_case else headers.own_name
-    return intake.import_delivery(CsvFolder(spark, args.delivery), args.seasons, args.output, heading)
+    return intake.import_delivery(CsvFolder(spark, args.delivery), args.seasons, args.output, _heading(args))
+
+
+@_command("import-lake", "lake", "output", "--seasons")
+def _import_lake(spark: SparkSession, args: Args) -> DataFrame:
+    """Turn extracted seasons into a folder of input tables."""
+    return intake.import_season_lake(spark, args.lake, args.seasons, args.output)
+
+
+@_command("load-delivery", "delivery", "warehouse", "--camel-case", "--headings")
+def _load_delivery(spark: SparkSession, args: Args) -> DataFrame:
+    """Load each site's sound seasons from delivered CSV files into a wide lap table."""
+    return delivery_load.load_lake_delivery(CsvFolder(spark, args.delivery), args.warehouse, _heading(args))
+
+
+@_command("load-season", "tables", "warehouse", "season")
+def _load_season(spark: SparkSession, args: Args) -> None:
+    """Enrich one season and replace its rows in the lap table."""
+    outcome = load.load_season_laps(InputTables(spark, args.tables), args.season, args.warehouse)
+    if outcome != "loaded":
+        raise SystemExit(f"The season {args.season} was not loaded: {outcome}")
 
 
 @_command("load", "tables", "warehouse", "--seasons")
@@ -127,11 +179,11 @@ def _recluster(spark: SparkSession, args: Args) -> DataFrame:
     return load.recluster_tables(Warehouse(spark, args.warehouse))
 
 
-@_command("append", "delivery", "warehouse", "table", "--seasons")
+@_command("append", "delivery", "warehouse", "table", "--seasons", "--camel-case", "--headings")
 def _append(spark: SparkSession, args: Args) -> DataFrame:
     """Append delivered lake files to a warehouse table."""
     table = Warehouse(spark, args.warehouse).table(args.table)
-    appended = load.append_season(table, CsvFolder(spark, args.delivery), args.table, args.seasons)
+    appended = load.append_season(table, CsvFolder(spark, args.delivery), args.table, args.seasons, _heading(args))
     return load.growth_by_season(appended.before, appended.after)
 
 
@@ -148,13 +200,21 @@ def _master_data(spark: SparkSession, args: Args) -> DataFrame:
     return master_data.load_master_data(InputTables(spark, args.tables), args.output)
 
 
-@_command("analysis", "analysis", "warehouse")
+@_command("analysis", "analysis", "warehouse", "--day", "--event", "--seasons")
 def _analysis(spark: SparkSession, args: Args) -> DataFrame:
-    """Run one analysis of the catalogue on the warehouse, in reading order."""
-    inputs = dashboards.AnalysisInputs.from_warehouse(Warehouse(spark, args.warehouse))
+    """Run one analysis of the catalogue on the warehouse, or on some of its races, in reading order."""
+    chosen = dashboards.RaceChoice(args.day, args.event, args.seasons)
+    inputs = dashboards.AnalysisInputs.from_warehouse(Warehouse(spark, args.warehouse), chosen)
     return dashboards.CATALOGUE[args.analysis].run_in_order(inputs)
 
 
+@_command("race-reports", "warehouse", "output", "--ids", "--day", "--event", "--seasons")
+def _race_reports(spark: SparkSession, args: Args) -> DataFrame:
+    """Store each race's own tyre, pit-stop and weather reports."""
+    chosen = dashboards.RaceChoice(args.day, args.event, args.seasons)
+    return race_reports.store_race_reports(Warehouse(spark, args.warehouse), args.output, args.ids, chosen)
+
+
 @_command("dashboards", "warehouse", "output", "--ids")
 def _dashboards(spark: SparkSession, args: Args) -> DataFrame:
     """Store the analyses of the catalogue as tables."""
@@ -183,7 +243,7 @@ def _stream(spark: SparkSession, args: Args) -> None:
     tables, folder, buckets = InputTables(spark, args.tables), args.output, args.buckets
     match args.job:
         case "telemetry-ingest":
-            job = telemetry_ingest.ingest_telemetry(tables.stream("telemetry"), folder)
+            job = telemetry_ingest.ingest_telemetry(tables.stream("telemetry"), folder, buckets)
         case "sector-speeds":
             job = sector_speeds.track_sector_speeds(tables.stream("telemetry"), tables.typed("laps"), folder, buckets)
         case "lap-weather":
@@ -204,7 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for argument in (*arguments, "--save"):
+        for argument in (*arguments, "--rows", "--save"):
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, as_of=now.date(), stamp=now.strftime("%Y-%m-%dT%H:%M:%S"))
     return parser
@@ -215,7 +275,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stintworks").setLevel(logging.INFO)
     result = args.run(build_session(), args)
-    if result is not None and args.save:
+    if result is not None:
+        _hand_over(result, args)
+
+
+def _heading(args: Args) -> headers.Heading:
+    usual = headers.camel_case if args.camel_case else headers.own_name
+    return headers.mapped(json.loads(args.headings.read_text(encoding="utf-8")), usual) if args.headings else usual
+
+
+def _hand_over(result: DataFrame, args: Args) -> None:
+    """Save a result, or print it as CSV, fetching one partition at a time."""
+    if args.save:
         result.write.parquet(args.save)
-    elif result is not None:
-        result.show(50, truncate=40)
+        return
+    shown = result if args.rows is None else result.limit(args.rows)
+    csv.writer(sys.stdout, lineterminator="\n").writerows(chain([result.columns], shown.toLocalIterator()))

@@ -66,6 +66,13 @@ def clock_text(micros: str) -> str:
     return _formatted(micros, "%02d:%02d:%02d.%06d", parts)
 
 
+def duration_text(micros: str) -> str:
+    """``D days HH:MM:SS.ffffff``, as the timing source writes it and ``to_micros`` reads it."""
+    days, hours = f"{micros} div {24 * 60 * MINUTE}", f"{micros} div {60 * MINUTE} % 24"
+    parts = f"{days}, {hours}, {micros} div {MINUTE} % 60, {micros} div {SECOND} % 60, {micros} % {SECOND}"
+    return _formatted(micros, "%d days %02d:%02d:%02d.%06d", parts)
+
+
 def lap_time_text(seconds: str) -> str:
     """``M:SS.mmm``, as on a timing screen."""
     millis = f"bigint(rint({seconds} * 1000))"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,13 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def one_of(column: str, values: Collection[object]) -> str:
+    """Whether a column, as text, is one of these values, among which None stands for null. Never null itself."""
+    listed = literals(str(value) for value in values if value is not None)
+    found = f"string({identifier(column)}) IN ({listed})" if listed else "false"
+    return f"if({identifier(column)} IS NULL, {None in values}, {found})"
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds; a null condition does not hold."""
     branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in conditions.items())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,9 +15,19 @@ from stintworks.functions.expressions import literal, literals, named
 from stintworks.operators import drivers, pit_stops, sector_ratings, tyres, weather
 from stintworks.operators.frames import consolidate
 from stintworks.operators.lap_filters import DRY_COMPOUNDS
+from stintworks.operators.lookups import select_laps
+from stintworks.schemas import EVENT
 from stintworks.sources.warehouse import LAP_TABLE, Warehouse
 
 
+class RaceChoice(NamedTuple):
+    """The events that match everything that is given."""
+
+    day: date | None = None
+    event: str | None = None
+    seasons: Sequence[int] | None = None
+
+
 class AnalysisInputs(NamedTuple):
     """Typed tables. ``laps`` is the wide lap table and is read many times, so it should be a stored one."""
 
@@ -24,8 +36,15 @@ class AnalysisInputs(NamedTuple):
     weather: DataFrame
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> AnalysisInputs:
-        return cls(warehouse.typed(LAP_TABLE), warehouse.typed("results"), warehouse.typed("weather"))
+    def from_warehouse(cls, warehouse: Warehouse, chosen: RaceChoice = RaceChoice()) -> AnalysisInputs:
+        """The stored rows of the chosen events. Of the lap table, only their days are read."""
+        laps, results, readings = map(warehouse.typed, (LAP_TABLE, "results", "weather"))
+        if chosen == RaceChoice():
+            return cls(laps, results, readings)
+        narrowed = partial(select_laps, seasons=chosen.seasons, event=chosen.event)
+        laps = narrowed(laps, days=chosen.day or warehouse.race_days(chosen.seasons, chosen.event))
+        events = laps.select(*EVENT).distinct()
+        return cls(laps, *(narrowed(rows).join(events, list(EVENT), "semi") for rows in (results, readings)))
 
 
 class Analysis(NamedTuple):
@@ -39,8 +58,9 @@ class Analysis(NamedTuple):
     def name(self) -> str:
         return self.operator.__name__
 
-    def run(self, inputs: AnalysisInputs) -> DataFrame:
-        return self.operator(inputs.laps, *([getattr(inputs, self.second_input)] if self.second_input else []))
+    def run(self, inputs: AnalysisInputs, **options: object) -> DataFrame:
+        second = [getattr(inputs, self.second_input)] if self.second_input else []
+        return self.operator(inputs.laps, *second, **options)
 
     def run_in_order(self, inputs: AnalysisInputs) -> DataFrame:
         return self.run(inputs).orderBy(*map(F.expr, self.order))

@@ -3,31 +3,48 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintworks.concurrency import run_concurrently
-from stintworks.functions.expressions import literal, named
+from stintworks.functions.durations import duration_text, to_micros
+from stintworks.functions.expressions import literal, named, over
 from stintworks.functions.names import folder_name
-from stintworks.jobs.findings import log_findings
+from stintworks.jobs.findings import report_findings
+from stintworks.jobs.load import TIME_COLUMNS
 from stintworks.operators import events
+from stintworks.operators.enrichment import denormalize_laps, enrich_laps
 from stintworks.operators.frames import consolidate
 from stintworks.operators.lap_assignment import assign_laps
-from stintworks.schemas import CAR_FEED, EVENT, LAP_CLOCKS, RACE_EVENTS, SESSION, TABLES, TELEMETRY_FILE, TableSchema
+from stintworks.schemas import (
+    CAR_FEED,
+    EVENT,
+    LAP_CLOCKS,
+    RACE_EVENTS,
+    SECTORS,
+    SESSION,
+    TABLES,
+    TELEMETRY_FILE,
+    TableSchema,
+)
 from stintworks.sources.csv_datasets import read_dataset, replace_dataset, replace_files
-from stintworks.sources.filesystem import existing
+from stintworks.sources.filesystem import Location, existing
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
+from stintworks.sources.warehouse import LAP_TABLE
 
 log = logging.getLogger(__name__)
 
 # The datasets that are copied from an input table, with that table's name.
 COPIED_DATASETS = {"laps": "laps", "results": "race_results", "weather": "weather", "race_control": "race_control"}
 
+ENRICHED_LAPS, FINAL_LAPS = "laps_enriched", "laps_enriched_final"
+
 # The columns that analysts look at first in the master lap dataset.
 MASTER_LEAD_COLUMNS = (
     *("race_year", "event_name", "round_number", "driver", "team", "lap_number", "stint", "compound", "tyre_life"),
@@ -82,24 +99,8 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
     """
     spark = tables.spark
     datasets = lake_datasets(tables.for_seasons(seasons), as_of)
-    if seasons is None:
-        seasons = [row.race_year for row in tables.raw("race_events").select("race_year").distinct().collect()]
-    seasons = sorted(set(seasons))
-    with scratch_folder(spark, "season-datasets") as scratch:
-
-        def split(name: str) -> None:
-            rows = datasets[name].select("*", *named(season="race_year"))
-            rows.write.parquet(f"{scratch}/{name}", partitionBy="season")
-
-        def write(target: tuple[int, str]) -> None:
-            season, name = target
-            part = existing(spark, [f"{scratch}/{name}/season={season}"])
-            rows = spark.read.schema(DATASET_SCHEMAS[name]).parquet(*part)
-            replace_dataset(rows, f"{lake}/{season}/{name}", has_rows=bool(part))
-
-        # Splitting by season first reads each input once, however many seasons there are.
-        run_concurrently(spark, split, datasets)
-        run_concurrently(spark, write, product(seasons, datasets))
+    seasons = _seasons_of(tables.raw("race_events")) if seasons is None else sorted(set(seasons))
+    _write_by_season(datasets, seasons, lake, clear_stale=True)
 
     def written(name: str) -> DataFrame:
         return read_season_lake(spark, lake, name, seasons).select(*EVENT, *named(dataset=literal(name)))
@@ -111,10 +112,31 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
     )
 
 
-def read_season_lake(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int]) -> DataFrame:
-    """A dataset that ``extract_season_lake`` wrote, over those of the seasons that have it."""
-    paths = existing(spark, [f"{lake}/{season}/{dataset}" for season in seasons])
-    return read_dataset(spark, paths, DATASET_SCHEMAS[dataset])
+def read_season_lake(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int] | None) -> DataFrame:
+    """A dataset that ``extract_season_lake`` wrote, over those of the seasons, or of all, that have it."""
+    return read_dataset(spark, _season_paths(spark, lake, dataset, seasons), DATASET_SCHEMAS[dataset])
+
+
+def export_wide_laps(tables: InputTables, seasons: Sequence[int] | None, lake: str) -> DataFrame:
+    """Write the enriched laps of the given seasons, or all, to ``<lake>/<season>/laps_enriched``.
+
+    Seasons with a sound calendar also get ``laps_enriched_final``, with the event facts. Durations are written as
+    text, and the rest of the lake stays as it is. Returns figures of each dataset, measured on the written files.
+    """
+    spark, tables = tables.spark, tables.for_seasons(seasons)
+    as_text = {name: F.expr(duration_text(name)) for name in TIME_COLUMNS[LAP_TABLE]}
+    with scratch_folder(spark, "wide-laps") as scratch:
+        enriched = enrich_laps(tables.typed("laps"), tables.typed("telemetry", ["session_time"]))
+        enriched = materialize(enriched.withColumns(as_text), f"{scratch}/enriched")
+        datasets = {ENRICHED_LAPS: enriched, FINAL_LAPS: denormalize_laps(enriched, tables.raw("race_events"))}
+        filled = _write_by_season(datasets, _seasons_of(enriched), lake, clear_stale=False)
+    held_back = sorted(set(filled[ENRICHED_LAPS]) - set(filled[FINAL_LAPS]))
+    if held_back:
+        log.warning("The seasons %s have no sound calendar, and so no %s", held_back, FINAL_LAPS)
+    return consolidate(
+        _measure_wide_laps(read_dataset(spark, _season_paths(spark, lake, name, filled[name]), rows.schema), name)
+        for name, rows in datasets.items()
+    )
 
 
 def extract_all_seasons_lake(tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str) -> DataFrame:
@@ -154,7 +176,7 @@ def export_race_telemetry(
     """Cut the car feed of the races up to and including ``as_of`` into laps, and write it in time order.
 
     Each car gets one file, under ``race_year=<season>/event_dir=<event folder>/driver=<code>``. Files of other
-    cars and races stay as they are.
+    cars and races stay as they are. Cars that get none are listed as the finding ``drivers_without_samples``.
     """
     tables = tables.for_seasons(seasons)
     raced = events.past_events(tables.raw("race_events"), as_of + timedelta(days=1))
@@ -176,8 +198,7 @@ def export_race_telemetry(
         .distinct()
         .join(files, list(TELEMETRY_FILE), "anti")
     )
-    log_findings(log, "Drivers with laps but no samples", silent)
-    return TelemetryExport(files, silent)
+    return TelemetryExport(files, report_findings(silent, folder, "drivers_without_samples"))
 
 
 def read_race_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +211,67 @@ def _lap_samples(tables: InputTables, calendar: DataFrame, sessions: Sequence[st
     """The car samples of the calendar's sessions that fall within a lap."""
     samples = events.rows_of_events(tables.typed("car_feed"), calendar, sessions)
     return assign_laps(samples, tables.typed("laps", LAP_CLOCKS)).where("lap_number IS NOT NULL")
+
+
+def _seasons_of(rows: DataFrame) -> list[int]:
+    return sorted(season for (season,) in rows.select("race_year").distinct().collect())
+
+
+def _season_paths(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int] | None) -> list[str]:
+    globs = [f"{lake}/{season}/{dataset}" for season in (["[0-9]*"] if seasons is None else seasons)]
+    return [glob for glob in globs if Location(spark, glob).has_matches()]
+
+
+def _write_by_season(
+    datasets: Mapping[str, DataFrame], seasons: Sequence[int], lake: str, clear_stale: bool
+) -> dict[str, list[int]]:
+    """Write ``<lake>/<season>/<dataset>``, and return the seasons in which each dataset has rows.
+
+    With ``clear_stale``, what an earlier run left in the other seasons goes.
+    """
+    spark = next(iter(datasets.values())).sparkSession
+    with scratch_folder(spark, "season-datasets") as scratch:
+
+        def split(name: str) -> None:
+            rows = datasets[name].select("*", *named(season="race_year"))
+            rows.write.parquet(f"{scratch}/{name}", partitionBy="season")
+
+        def write(target: tuple[int, str]) -> bool:
+            season, name = target
+            part = existing(spark, [f"{scratch}/{name}/season={season}"])
+            if part or clear_stale:
+                rows = spark.read.schema(datasets[name].schema).parquet(*part)
+                replace_dataset(rows, f"{lake}/{season}/{name}", has_rows=bool(part))
+            return bool(part)
+
+        # Splitting by season first reads each input once, however many seasons there are.
+        run_concurrently(spark, split, datasets)
+        filled = run_concurrently(spark, write, product(seasons, datasets))
+    return {name: [season for season in seasons if filled[season, name]] for name in datasets}
+
+
+def _measure_wide_laps(written: DataFrame, dataset: str) -> DataFrame:
+    cells = ", ".join(f"string({name})" for name in written.columns)
+    brake_times = ", ".join(f"sector{sector}_brake_time" for sector in SECTORS)
+    per_row = named(
+        filled=f"size(filter(array({cells}), cell -> cell != ''))",
+        brake_us=f"aggregate(array_compact(array({brake_times})), bigint(NULL),"
+        f" (braked, text) -> coalesce(braked, 0) + {to_micros('text')})",
+    )
+    by_file_and_event = (
+        written.select(*EVENT, "_metadata.file_path", "_metadata.file_size", *per_row)
+        .groupBy(*EVENT, "file_path", "file_size")
+        .agg(*named(laps="count(*)", filled="sum(filled)", brake_us="sum(brake_us)"))
+        .select("*", *named(place=f"row_number() {over('file_path', order_by='event_name')}"))
+    )
+    return by_file_and_event.groupBy("race_year").agg(
+        *named(
+            dataset=literal(dataset),
+            row_count="sum(laps)",
+            column_count=f"{len(written.columns)}L",
+            event_count="count(DISTINCT event_name)",
+            filled_cells="sum(filled)",
+            brake_us="sum(brake_us)",
+            size_bytes="sum(if(place = 1, file_size, 0))",
+        )
+    )

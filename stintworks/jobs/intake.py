@@ -1,26 +1,32 @@
-"""From delivered CSV files to the input tables that every other job reads."""
+"""From CSV files, delivered or extracted, to the input tables that every other job reads.
+
+An import replaces a season of a table only if it brings rows for it. Everything else stays as it is, and a table that
+does not exist yet is created, empty if need be.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintworks.concurrency import run_concurrently
+from stintworks.functions.durations import duration_text
 from stintworks.functions.expressions import named
-from stintworks.jobs.findings import log_findings
+from stintworks.functions.names import folder_name
+from stintworks.jobs.extract import read_season_lake
+from stintworks.jobs.findings import report_findings
 from stintworks.operators.delivery_checks import unreadable_files
 from stintworks.operators.frames import consolidate, tagged
+from stintworks.operators.lap_filters import IN_RACE
 from stintworks.schemas import TABLES, TELEMETRY
+from stintworks.sources import deliveries
 from stintworks.sources.csv_files import CsvFiles
-from stintworks.sources.deliveries import lake_pattern, read_lake_table, read_telemetry_files
 from stintworks.sources.headers import Heading, own_name
-from stintworks.sources.tables import InputTables
-
-log = logging.getLogger(__name__)
+from stintworks.sources.tables import SEASON, InputTables
 
-# The kind of lake file that fills each input table.
+# The kind of lake file, or the extracted dataset, that fills each input table.
 _KINDS = {
     "race_events": "events",
     "laps": "laps",
@@ -28,31 +34,61 @@ _KINDS = {
     "weather": "weather",
     "race_control": "race_control",
 }
+_IMPORTED_TABLES = (*_KINDS, "telemetry", "car_feed")
 
 
 def import_delivery(
     delivery: CsvFiles, seasons: Sequence[int] | None, folder: str, heading: Heading = own_name
 ) -> DataFrame:
-    """Replace the input tables in a folder by the sound lake and telemetry files of the given seasons, or all.
+    """Import the sound lake and telemetry files of the given seasons, or all, into a folder of input tables.
 
-    Durations stay text, as input tables have them. Returns the stored rows of each table and season. A delivery
-    without any lake file is taken for a mistake, and does not replace existing tables.
+    Durations stay text, as input tables have them. Returns the stored rows of each table and season, and lists the
+    files that gave nothing as the finding ``unreadable_files``. A delivery without any file is taken for a mistake,
+    unless there are no tables yet.
     """
-    lake_files = delivery.files(lake_pattern(seasons=seasons)).select("file_path")
-    tables = InputTables(lake_files.sparkSession, folder)
-    if any(map(tables.exists, TABLES)) and lake_files.isEmpty():
-        raise FileNotFoundError("The delivery has no lake file to import, so the tables stay as they are")
+    patterns = (deliveries.lake_pattern(seasons=seasons), deliveries.telemetry_pattern(seasons))
+    files = consolidate(delivery.files(pattern).select("file_path") for pattern in patterns)
+    tables = InputTables(files.sparkSession, folder)
+    if any(map(tables.exists, TABLES)) and files.isEmpty():
+        raise FileNotFoundError("The delivery has no lake file or telemetry file, so the tables stay as they are")
+
     contents = {
-        name: read_lake_table(
+        name: deliveries.read_lake_table(
             delivery, kind, seasons, skip_missing=True, as_text=TABLES[name].durations, heading=heading
-        )
+        ).withColumn(SEASON, F.expr(deliveries.SEASON_OF_FILE))
         for name, kind in _KINDS.items()
     }
-    contents["telemetry"] = read_telemetry_files(delivery, seasons, as_text=TELEMETRY.durations, heading=heading)
-    run_concurrently(tables.spark, lambda name: tables.replace(name, contents[name]), contents)
-    log_findings(log, "Files passed over", unreadable_files(delivery, seasons))
+    contents["telemetry"] = deliveries.read_telemetry_files(
+        delivery, seasons, TELEMETRY.durations, heading, **{SEASON: deliveries.SEASON_OF_FILE}
+    )
+    counts = _store(contents, tables)
+    report_findings(unreadable_files(delivery, seasons, heading), folder, "unreadable_files")
+    return counts
+
+
+def import_season_lake(spark: SparkSession, lake: str, seasons: Sequence[int] | None, folder: str) -> DataFrame:
+    """Import the given seasons, or all, of what ``extract_season_lake`` wrote, so that they can be enriched and loaded.
+
+    The extracted samples become the car feed, and those of races also the telemetry, with null for the channels that
+    a car feed lacks. Returns the stored rows of each table and season.
+    """
+    contents = {name: read_season_lake(spark, lake, dataset, seasons) for name, dataset in _KINDS.items()}
+    samples = read_season_lake(spark, lake, "telemetry", seasons).withColumns(
+        {"session_time": F.expr(duration_text("session_time")), "event_dir": F.expr(folder_name("event_name"))}
+    )
+    contents |= {"car_feed": samples, "telemetry": samples.where(f"{IN_RACE} AND driver IS NOT NULL")}
+    seasoned = {name: rows.withColumn(SEASON, F.col("race_year")) for name, rows in contents.items()}
+    return _store(seasoned, InputTables(spark, folder))
+
+
+def _store(contents: Mapping[str, DataFrame], tables: InputTables) -> DataFrame:
+    def store(name: str) -> None:
+        no_rows = tables.spark.createDataFrame([], f"{TABLES[name].raw_ddl}, {SEASON} bigint").limit(0)
+        tables.replace_seasons(name, consolidate([no_rows, contents.get(name, no_rows)]))
+
+    run_concurrently(tables.spark, store, _IMPORTED_TABLES)
     return (
-        consolidate(tagged(tables.raw(name).select("race_year"), table_name=name) for name in contents)
+        consolidate(tagged(tables.raw(name).select("race_year"), table_name=name) for name in _IMPORTED_TABLES)
         .groupBy("table_name", "race_year")
         .agg(*named(row_count="count(*)"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from stintworks.concurrency import run_concurrently
 from stintworks.functions.expressions import first_label, named
 from stintworks.operators.events import distinct_events, scheduled_sessions
+from stintworks.operators.frames import nan_as_null
 from stintworks.partitioning import as_lookup
 from stintworks.schemas import EVENT, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder
@@ -31,7 +32,7 @@ def vet_results(results: DataFrame, events: DataFrame, sessions: DataFrame) -> D
 
     Rows that differ under the same session and driver are all in ``conflict``, since nothing says which is right.
     """
-    distinct = results.groupBy(results.columns).agg(*named(copies="count(*)"))
+    distinct = nan_as_null(results).groupBy(results.columns).agg(*named(copies="count(*)"))
     versions = distinct.groupBy(*_RESULT_KEY).agg(*named(versions="count(*)")).where("versions > 1")
     return (
         distinct.join(as_lookup(versions), _RESULT_KEY, "left")

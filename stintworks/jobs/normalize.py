@@ -11,7 +11,7 @@ from stintworks.functions.durations import has_day_prefix, without_day_prefix
 from stintworks.functions.expressions import first_label, named
 from stintworks.sources.csv_files import CsvFiles
 from stintworks.sources.deliveries import lake_pattern
-from stintworks.sources.scratch import materialize, work_folder
+from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.text_files import write_text_files
 
 log = logging.getLogger(__name__)
@@ -25,36 +25,34 @@ _CHANGES = f"contains(field, '0 days ') AND {without_day_prefix(_TEXT)} != {_TEX
 def normalize_lake_durations(delivery: CsvFiles, folder: str) -> DataFrame:
     """Copy every lake file that has ``0 days`` durations to ``<folder>/<output_path>``, without the prefix.
 
-    The originals are not touched, and stale copies are replaced. Returns the ``normalization_report``.
+    The originals are not touched, and stale copies are replaced. Returns one row for each lake file: its outcome,
+    records, duration columns, rewritten values and the copy's path.
     """
-    report = normalization_report(delivery)
-    report = materialize(report, work_folder(report.sparkSession, "normalization-report"))
-
     quoted = """if(name RLIKE '[,"]', concat('"', replace(name, '"', '""'), '"'), name)"""
     rewritten = f"transform(fields, field -> if({_CHANGES}, {without_day_prefix(_TEXT)}, field))"
-    headers = delivery.files(lake_pattern()).select("file_path", *named(cells=f"transform(header, name -> {quoted})"))
-    records = delivery.records(lake_pattern()).select("file_path", "position", *named(cells=rewritten))
-    # A header has no position, and so sorts before its records.
-    lines = (
-        records.unionByName(headers, allowMissingColumns=True)
-        .select("file_path", "position", *named(line="array_join(cells, ',')"))
-        .join(report.where("outcome = 'processed'"), "file_path")
-    )
-    write_text_files(lines, folder)
+    line = f"array_join(coalesce({rewritten}, transform(header, name -> {quoted})), ',')"
+
+    contents = delivery.contents(lake_pattern())
+    spark = contents.sparkSession
+    with scratch_folder(spark, "lake-contents") as scratch:
+        contents = materialize(contents, f"{scratch}/contents")
+        report = materialize(_report(contents), work_folder(spark, "normalization-report"))
+        # A header has no position, and so sorts before its records.
+        lines = contents.select("file_path", "position", *named(line=line))
+        write_text_files(lines.join(report.where("outcome = 'processed'"), "file_path"), folder)
 
     totals = report.agg(*named(**{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES})).first()
     log.log(logging.WARNING if totals.failed else logging.INFO, "Lake files by outcome: %s", totals.asDict())
     return report
 
 
-def normalization_report(delivery: CsvFiles) -> DataFrame:
-    """One row for each lake file: its outcome, records, duration columns, values to rewrite and the copy's path."""
+def _report(contents: DataFrame) -> DataFrame:
     outcome = first_label({"failed": "problem IS NOT NULL", "processed": "size(places) > 0"}, otherwise="skipped")
     columns = "array_join(filter(header, (name, place) -> array_contains(places, place)), ',')"
     copy_path = r"regexp_replace(file_path, r'\.csv\z', '_timestamp.csv')"
     return (
-        delivery.files(lake_pattern())
-        .join(_record_counts(delivery), "file_path", "left")
+        contents.where("position IS NULL")
+        .join(_record_counts(contents.where("position IS NOT NULL")), "file_path", "left")
         .select(
             "file_path",
             *named(
@@ -68,12 +66,11 @@ def normalization_report(delivery: CsvFiles) -> DataFrame:
     )
 
 
-def _record_counts(delivery: CsvFiles) -> DataFrame:
+def _record_counts(records: DataFrame) -> DataFrame:
     """For each file with records: their number, the values to rewrite, and the places of its duration columns."""
     prefixed = f"array_compact(transform(fields, (field, place) -> if({has_day_prefix(_TEXT)}, place, NULL)))"
     return (
-        delivery.records(lake_pattern())
-        .select("file_path", "fields", *named(changes=f"size(filter(fields, field -> {_CHANGES}))"))
+        records.select("file_path", "fields", *named(changes=f"size(filter(fields, field -> {_CHANGES}))"))
         # The null place stands for the record itself, so that one aggregate counts records and finds columns.
         .select("file_path", "changes", *named(place=f"explode(concat(array(NULL), {prefixed}))"))
         .groupBy("file_path")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from stintworks.functions.expressions import first_label, literal, literals, nam
 from stintworks.schemas import DURATION, LAPS
 from stintworks.sources.csv_files import CsvFiles, header_place
 from stintworks.sources.deliveries import LAKE_KINDS, broken_lake_files, lake_pattern, skipped_telemetry_files
+from stintworks.sources.headers import Heading, own_name
 
 # The columns that later jobs depend on, for each kind of lake file.
 EXPECTED_COLUMNS = {
@@ -29,14 +29,20 @@ EXPECTED_COLUMNS = {
     "weather": {"session_time": DURATION},
 }
 
+# The rows of ``verify_lake_schema`` that should stop a load.
+FAILED_CHECK = "finding != 'present' OR bad_values > 0"
 
-def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
+
+def verify_lake_schema(delivery: CsvFiles, heading: Heading = own_name) -> DataFrame:
     """For each lake file and expected column: is it there, how many values it has and how many are unreadable."""
     pattern = lake_pattern(EXPECTED_COLUMNS)
-    check = "struct('{}' AS column_name, '{}' AS expected_type)"
-    checks = {kind: ", ".join(starmap(check.format, columns.items())) for kind, columns in EXPECTED_COLUMNS.items()}
+    check = "struct('{}' AS column_name, '{}' AS expected_type, {} AS heading)"
+    checks = {
+        kind: ", ".join(check.format(name, form, literal(heading(kind, name))) for name, form in columns.items())
+        for kind, columns in EXPECTED_COLUMNS.items()
+    }
     expected = _by_kind(pattern.group(2), checks)
-    placed = f"struct(e.column_name, e.expected_type, {header_place('e.column_name')} AS place)"
+    placed = f"struct(e.column_name, e.expected_type, {header_place('e.heading')} AS place)"
     unreadable = (
         f"CASE expected_type WHEN '{DURATION}' THEN {typed_value('text', DURATION)} IS NULL"
         f" WHEN 'date' THEN {typed_value('text', 'date')} IS NULL END"
@@ -49,7 +55,7 @@ def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
         .agg(*named(filled="count(text)", bad=f"count_if(text IS NOT NULL AND {unreadable})"))
     )
     finding = first_label(
-        {"broken": "problem IS NOT NULL", "present": "array_contains(header, column_name)"}, otherwise="missing"
+        {"broken": "problem IS NOT NULL", "present": "array_contains(header, heading)"}, otherwise="missing"
     )
     return (
         delivery.files(pattern)
@@ -67,11 +73,15 @@ def verify_lake_schema(delivery: CsvFiles) -> DataFrame:
 
 
 def header_drift(
-    delivery: CsvFiles, kinds: Iterable[str] = LAKE_KINDS, seasons: Sequence[int] | None = None
+    delivery: CsvFiles,
+    kinds: Iterable[str] = LAKE_KINDS,
+    seasons: Sequence[int] | None = None,
+    heading: Heading = own_name,
 ) -> DataFrame:
     """The lake files that are broken or whose header differs from the declared one, and how it differs."""
     pattern = lake_pattern(kinds, seasons)
-    declared = _by_kind(pattern.group(2), {kind: literals(schema.types) for kind, schema in LAKE_KINDS.items()})
+    headings = {kind: literals(heading(kind, name) for name in schema.types) for kind, schema in LAKE_KINDS.items()}
+    declared = _by_kind(pattern.group(2), headings)
     return (
         delivery.files(pattern)
         .select("file_path", "problem", *named(found="if(problem IS NULL, header, NULL)", declared=declared))
@@ -88,9 +98,11 @@ def header_drift(
     )
 
 
-def unreadable_files(delivery: CsvFiles, seasons: Sequence[int] | None = None) -> DataFrame:
+def unreadable_files(
+    delivery: CsvFiles, seasons: Sequence[int] | None = None, heading: Heading = own_name
+) -> DataFrame:
     """The lake and telemetry files that the readers pass over, each with its ``problem``."""
-    return broken_lake_files(delivery, seasons).unionByName(skipped_telemetry_files(delivery, seasons))
+    return broken_lake_files(delivery, seasons).unionByName(skipped_telemetry_files(delivery, seasons, heading))
 
 
 def _by_kind(kind: str, elements: dict[str, str]) -> str:

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintworks.functions.expressions import identifier
+
 
 def consolidate(frames: Iterable[DataFrame], lead_columns: Sequence[str] = ()) -> DataFrame:
     """Stack tables by column name, keeping repeats; a column that a table lacks is null there.
@@ -26,3 +28,9 @@ def tagged(rows: DataFrame, **context: object) -> DataFrame:
     """Stamp every row with constants, such as the season, event and session it came from; they come first."""
     stamps = [F.lit(value).alias(name) for name, value in context.items()]
     return rows.drop(*context).select(*stamps, "*")
+
+
+def nan_as_null(rows: DataFrame) -> DataFrame:
+    """The same rows with null for NaN, which is what NaN means in the input tables."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.expr(f"nanvl({identifier(name)}, NULL)") for name in doubles})

@@ -135,14 +135,19 @@ def stop_count_strategies(laps: DataFrame, results: DataFrame, rules: LapRules =
 
 
 def optimal_pit_window(
-    laps: DataFrame, results: DataFrame, rules: LapRules = DEFAULT_RULES, window_laps: int = 5, min_stops: int = 5
+    laps: DataFrame,
+    results: DataFrame,
+    rules: LapRules = DEFAULT_RULES,
+    window_laps: int = 5,
+    min_stops: int = 5,
+    by_race: bool = False,
 ) -> DataFrame:
-    """Race outcomes at each circuit by the window of laps in which the first stop fell, over all seasons."""
+    """Race outcomes at each circuit by the window of laps in which the first stop fell, over all seasons or in each."""
     return (
         first_stops(laps, rules, split_by=())
         .join(_outcomes(classified_results(results, rules.since)), RACE_DRIVER)
         .select("*", *named(pit_window_start=f"first_pit_lap - pmod(first_pit_lap, {window_laps})"))
-        .groupBy("event_name", "pit_window_start")
+        .groupBy(*(EVENT if by_race else ["event_name"]), "pit_window_start")
         .agg(
             *named(
                 pit_window=f"concat('Lap ', pit_window_start, '-', pit_window_start + {window_laps - 1})",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stintworks.functions.durations import has_day_prefix, to_micros, without_day_prefix
 from stintworks.functions.expressions import as_rows, identifier, literal, named
 from stintworks.operators.events import EVENT_FACTS, distinct_events
-from stintworks.operators.frames import consolidate
+from stintworks.operators.frames import consolidate, nan_as_null
 from stintworks.operators.ranks import first_per_group
 from stintworks.schemas import EVENT
 
@@ -48,9 +48,10 @@ def parse_durations(raw: DataFrame, **columns: str) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their rows and how many of those differ; null equals null."""
+    """The keys that occur more than once, with their rows and how many of those differ; NaN and null are equal."""
     return (
-        rows.groupBy(rows.columns)
+        nan_as_null(rows)
+        .groupBy(rows.columns)
         .agg(*named(copies="count(*)"))
         .groupBy(*keys)
         .agg(*named(row_count="sum(copies)", version_count="count(*)"))

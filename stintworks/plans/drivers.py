@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.operators import drivers, sector_ratings, wet_weather
-from stintworks.plans.inputs import dated_laps, dated_speed_laps, placings, speed_laps, timed_laps
+from stintworks.operators import drivers, sector_ratings, standings, wet_weather
+from stintworks.plans.inputs import dated_laps, dated_speed_laps, green_speed_laps, placings, speed_laps, timed_laps
 from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.scratch import materialize, work_folder
 from stintworks.sources.tables import InputTables
@@ -23,12 +23,12 @@ def consistency_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_performance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver against the field in fast, medium and slow sectors, scored race by race."""
-    return sector_ratings.sector_performance_profile(dated_speed_laps(InputTables(spark, data_dir)))
+    return sector_ratings.sector_performance_profile(green_speed_laps(InputTables(spark, data_dir)))
 
 
 def season_sector_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's rating in fast, medium and slow sectors, with speeds pooled over the season."""
-    return sector_ratings.season_sector_ratings(dated_speed_laps(InputTables(spark, data_dir)))
+    return sector_ratings.season_sector_ratings(green_speed_laps(InputTables(spark, data_dir)))
 
 
 def sector_tercile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def sector_tercile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile for each driver and season: tyres, consistency, sector ratings and results."""
     tables = InputTables(spark, data_dir)
-    return drivers.driver_profile(dated_speed_laps(tables), placings(tables))
+    return drivers.driver_profile(green_speed_laps(tables), placings(tables))
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,14 @@ def wet_weather_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     laps = timed_laps(tables, "lap_start_time", *PIT_CLOCKS)
     return wet_weather.wet_weather_rating(laps, tables.typed("weather"), placings(tables))
+
+
+def championship_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drivers' and teams' championship tables after every race day."""
+    tables = InputTables(spark, data_dir)
+    return standings.championship_standings(placings(tables), tables.raw("race_events"))
+
+
+def race_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's passes made and suffered in every race, on track and in the pits."""
+    return standings.race_overtakes(InputTables(spark, data_dir).typed("laps", PIT_CLOCKS))

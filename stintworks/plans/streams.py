@@ -22,7 +22,7 @@ def stream_sector_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The speed figures of every fully timed lap's sectors, kept up as telemetry arrives."""
     tables, folder = InputTables(spark, data_dir), work_folder(spark, "sector-speeds")
     catch_up(sector_speeds.track_sector_speeds(tables.stream("telemetry"), tables.typed("laps", SPLIT_CLOCKS), folder))
-    return sector_speeds.speed_table(spark, folder).read()
+    return sector_speeds.read_speeds(spark, folder)
 
 
 def stream_lap_weather(spark: SparkSession, data_dir: str) -> DataFrame:

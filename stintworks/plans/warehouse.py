@@ -5,18 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.concurrency import run_concurrently
-from stintworks.jobs import dashboards, load, master_data, publish, rebuild
+from stintworks.functions.expressions import named
+from stintworks.jobs import dashboards, delivery_load, load, master_data, publish, rebuild
+from stintworks.jobs.race_reports import store_race_reports
 from stintworks.operators.drivers import driver_profile
 from stintworks.plans import drivers
-from stintworks.plans.inputs import dated_speed_laps, delivered_files, placings
-from stintworks.schemas import SECTOR_TIMES, SESSION
+from stintworks.plans.inputs import dated_speed_laps, delivered_files, green_speed_laps, placings
+from stintworks.schemas import EVENT, SECTOR_TIMES, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
+from stintworks.sources.stored_table import StoredTable
 from stintworks.sources.tables import InputTables
-from stintworks.sources.warehouse import SOURCE_TABLES, StoredTable, Warehouse
+from stintworks.sources.warehouse import LAP_TABLE, LAYOUTS, SOURCE_TABLES, Warehouse
 
 EARLIER_STAMP = "2025-01-01T00:00:00"
 LATEST_STAMP = "2026-01-01T00:00:00"
 
+# The lap table that the season loads start from was built on this day.
+EARLIER_LOAD = "2024-07-01"
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seasons into the four warehouse tables, and count the rows of each partition."""
@@ -71,7 +77,7 @@ def publish_driver_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the profiles as at the turns of 2025 and 2026, which both cover 2024, and read the store back."""
     tables, store = InputTables(spark, data_dir), work_folder(spark, "profiles")
     with scratch_folder(spark, "profile-rows") as scratch:
-        profiles = driver_profile(dated_speed_laps(tables), placings(tables))
+        profiles = driver_profile(green_speed_laps(tables), placings(tables))
         profiles = materialize(profiles, f"{scratch}/rows")
         publish.publish_profiles(profiles.where("race_year <= 2024"), None, EARLIER_STAMP, store)
         publish.publish_profiles(profiles.where("race_year >= 2024"), None, LATEST_STAMP, store)
@@ -98,3 +104,30 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         laps = materialize(dated_speed_laps(tables, "lap_start_time", *SECTOR_TIMES), f"{scratch}/laps")
         inputs = dashboards.AnalysisInputs(laps, tables.typed("race_results", ["race_time"]), tables.typed("weather"))
         return dashboards.refresh_dashboard_tables(inputs, work_folder(spark, "dashboards"))
+
+
+def load_season_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a lap table of mid-2024 up to date season by season, loading 2025 twice, and show how each event grew."""
+    tables, folder = InputTables(spark, data_dir), work_folder(spark, "warehouse")
+    table = Warehouse(spark, folder).table(LAP_TABLE)
+    table.replace(load.wide_laps(tables).where(f"coalesce(event_date < '{EARLIER_LOAD}', true)"), LAYOUTS[LAP_TABLE])
+    before = table.read().groupBy(*EVENT).agg(*named(rows_before="count(*)"))
+    before = materialize(before, work_folder(spark, "earlier-laps"))
+    for season in (2024, 2025, 2025):
+        load.load_season_laps(tables, season, folder)
+    after = table.read().groupBy(*EVENT, "event_date").agg(*named(rows_after="count(*)", **load.SPEED_FIGURES))
+    grown = after.join(before, list(EVENT), "left").fillna(0, ["rows_before"])
+    return grown.select(*EVENT, "event_date", "rows_before", "rows_after", *load.SPEED_FIGURES)
+
+
+def load_lake_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound seasons of every site's delivered files into a wide lap table, and report on each."""
+    delivery = delivered_files(InputTables(spark, data_dir))
+    return delivery_load.load_lake_delivery(delivery, work_folder(spark, "warehouse"))
+
+
+def race_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, store the 14 reports of every race, and count the rows of each."""
+    tables, warehouse = InputTables(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    load.store_tables(load.wide_laps(tables), tables, warehouse)
+    return store_race_reports(warehouse, work_folder(spark, "race-reports"))

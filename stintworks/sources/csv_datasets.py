@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from stintworks.functions.expressions import identifier
 from stintworks.partitioning import spread_by
-from stintworks.sources.filesystem import Location, require_replaceable
+from stintworks.sources.filesystem import Location, empty_output, require_replaceable
 
 # Inner quotes are doubled and padding is kept, so that every value but empty text survives the round trip.
 _DIALECT = {
@@ -27,14 +27,15 @@ ROWS_PER_FILE = 1_000_000
 def replace_dataset(rows: DataFrame, path: str, has_rows: bool | None = None) -> bool:
     """Replace the dataset at a path, and say whether it has rows.
 
-    Without rows nothing is created, but a dataset left by an earlier run is emptied. Pass ``has_rows`` if it is
-    known already.
+    Without rows no file is written, and none of an earlier run stays. Pass ``has_rows`` if it is known already.
     """
     if has_rows is None:
         has_rows = not rows.isEmpty()
-    if has_rows or Location(rows.sparkSession, path).exists():
-        require_replaceable(rows.sparkSession, path)
+    require_replaceable(rows.sparkSession, path)
+    if has_rows:
         _writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+    elif Location(rows.sparkSession, path).exists():
+        empty_output(rows.sparkSession, path)
     return has_rows
 
 

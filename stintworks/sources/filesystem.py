@@ -11,6 +11,7 @@ class Location:
     """A path on local disk, HDFS or an object store, resolved as Spark resolves it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -72,6 +73,13 @@ def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return [path for path in paths if Location(spark, path).exists()]
 
 
+def empty_output(spark: SparkSession, path: str) -> None:
+    """Have Spark replace its earlier output by no file at all."""
+    writer = spark.range(0).selectExpr("id", "id AS part").write.mode("overwrite").partitionBy("part")
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    writer.options(**options).parquet(path)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``FileExistsError`` if the path holds anything but Spark's output, so that a typo cannot destroy it."""
     location = Location(spark, path)

@@ -1,8 +1,8 @@
-"""The CamelCase column headings that exports of the timing feed carry, such as ``LapTime`` for ``lap_time``."""
+"""How deliveries head their columns. Exports of the timing feed use CamelCase: ``LapTime`` for ``lap_time``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 # How a delivery heads a column, given the kind of file and the column's name here.
 Heading = Callable[[str, str], str]
@@ -39,3 +39,8 @@ def own_name(_kind: str, column: str) -> str:
 def camel_case(kind: str, column: str) -> str:
     irregular = {"race_year": "Year", **_IRREGULAR[kind]}
     return irregular.get(column, "".join(word.capitalize() for word in column.split("_")))
+
+
+def mapped(headings: Mapping[str, Mapping[str, str]], otherwise: Heading = own_name) -> Heading:
+    """The caller's own headings, by kind of file and column name, such as ``{"laps": {"driver": "Pilot"}}``."""
+    return lambda kind, column: headings.get(kind, {}).get(column) or otherwise(kind, column)

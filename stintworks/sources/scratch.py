@@ -19,7 +19,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, for output that outlives the call."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.conf.get("spark.master").startswith("local"):
+        if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = _local_root().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -27,7 +27,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new working folder that is removed when the block succeeds, and kept for recovery when it fails."""
+    """A new working folder that is removed when the block succeeds, and kept for inspection when it fails."""
     path = work_folder(spark, purpose)
     folder = NewFolder(spark, path)
     yield path
@@ -42,5 +42,5 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
 
 @cache
 def _local_root() -> tempfile.TemporaryDirectory:
-    """The stand-in for shared storage in local mode; it lasts as long as the process."""
+    """The stand-in for shared storage in local mode. It goes with the process, so no job recovers from it."""
     return tempfile.TemporaryDirectory(prefix="stintworks-", ignore_cleanup_errors=True)

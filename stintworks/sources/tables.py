@@ -6,11 +6,17 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintworks.functions.durations import to_micros
 from stintworks.functions.expressions import identifier
 from stintworks.schemas import TABLES, TableSchema
-from stintworks.sources.filesystem import Location, require_replaceable
+from stintworks.sources.filesystem import Location
+from stintworks.sources.stored_table import Layout, StoredTable
+
+# Imported tables are partitioned by the season that their rows were delivered for.
+SEASON = "delivered_season"
+_BY_SEASON = Layout(partition_by=(SEASON,))
 
 
 def with_types(rows: DataFrame, schema: TableSchema) -> DataFrame:
@@ -39,7 +45,7 @@ class InputTables:
         return self if seasons is None else InputTables(self.spark, self.folder, tuple(seasons))
 
     def exists(self, name: str) -> bool:
-        return Location(self.spark, self._path(name)).exists()
+        return Location(self.spark, self._path(name)).exists() or self._stored(name).exists()
 
     def raw(self, name: str) -> DataFrame:
         """A table exactly as delivered."""
@@ -57,22 +63,33 @@ class InputTables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The raw rows of a table as a stream that picks up files as they arrive."""
-        reader = self.spark.readStream.schema(TABLES[name].raw_ddl)
+        reader = self.spark.readStream.schema(TABLES[name].raw_ddl).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a directory or a glob; as a glob, the path may also name a single file.
         return self._in_seasons(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Store raw rows as a table, under its declared columns."""
-        require_replaceable(self.spark, self._path(name))
-        rows.select(*TABLES[name].types).write.mode("overwrite").parquet(self._path(name))
+    def replace_seasons(self, name: str, rows: DataFrame) -> None:
+        """Store raw rows in the place of the seasons in their column ``SEASON``. Other seasons stay as they are."""
+        table, rows = self._stored(name), rows.select(*TABLES[name].types, SEASON)
+        if not self.exists(name):
+            table.replace(rows, _BY_SEASON)
+        elif table.exists() and table.layout == _BY_SEASON:
+            table.replace_groups(rows, [SEASON])
+        elif not rows.isEmpty():
+            earlier = InputTables(self.spark, self.folder).raw(name).withColumn(SEASON, F.col("race_year"))
+            table.replace(rows.unionByName(earlier.join(rows.select(SEASON).distinct(), SEASON, "anti")), _BY_SEASON)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _stored(self, name: str) -> StoredTable:
+        return StoredTable(self.spark, self._path(name))
+
     def _read(self, name: str, schema: TableSchema) -> DataFrame:
-        return self._in_seasons(self.spark.read.schema(schema.raw_ddl).parquet(self._path(name)))
+        table, reader = self._stored(name), self.spark.read.schema(schema.raw_ddl)
+        rows = table.read() if table.has_pending_change() else reader.parquet(table.path)
+        return self._in_seasons(rows.selectExpr(*schema.types))
 
     def _in_seasons(self, rows: DataFrame) -> DataFrame:
         if self.seasons is None or "race_year" not in rows.columns:

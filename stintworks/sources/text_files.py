@@ -5,10 +5,11 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -24,18 +25,26 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     """
     uri = Location(lines.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
 
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        """The bytes of each run of lines that belong to one file."""
+        for batch in batches:
+            runs = pc.run_end_encode(batch["output_path"])
+            for path, (start, end) in zip(runs.values.to_pylist(), pairwise([0, *runs.run_ends.to_pylist()])):
+                run = pa.ListArray.from_arrays([start, end], batch["line"].cast(pa.string()))
+                yield path, pc.binary_join(run, "")[0].as_buffer()
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["output_path"].to_pylist(), batch["line"].to_pylist()))
-        for output_path, file_rows in groupby(rows, key=itemgetter(0)):
+        for output_path, of_file in groupby(stretches(batches), key=itemgetter(0)):
             target = posixpath.join(root, output_path)
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
             filesystem.create_dir(posixpath.dirname(target))
             with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
-                for _, line in file_rows:
-                    stream.write(f"{line}\n".encode())
+                for _, content in of_file:
+                    stream.write(content)
             filesystem.move(draft, target)
         return iter(())
 
     in_order = spread_by(lines, "output_path").sortWithinPartitions("output_path", "position")
-    in_order.select("output_path", "line").mapInArrow(write_files, "output_path string").count()
+    ended = in_order.selectExpr("output_path", r"concat(line, '\n') AS line")
+    ended.mapInArrow(write_files, "output_path string").count()

@@ -20,15 +20,19 @@ PAIRS = TableSchema.of(
 )
 
 
-def match_lap_weather(laps: DataFrame, weather: DataFrame, folder: str) -> DataStreamWriter:
+def match_lap_weather(laps: DataFrame, weather: DataFrame, folder: str, salts: int = 16) -> DataStreamWriter:
     """The job that appends each pair of a clean lap and a reading of its starting minute, whichever comes first.
 
-    The file sink logs what each batch committed, so a pair is stored exactly once.
+    The file sink logs what each batch committed, so a pair is stored exactly once. A stateful join cannot adapt to a
+    hot minute, so each lap takes one of the ``salts`` and each reading all. Their number must never change for a folder.
     """
     clean = clean_laps(with_types(laps, LAPS), LapRules(since=None))
     readings = with_types(weather, WEATHER).withColumnRenamed("session_time", "reading_us")
-    pairs = clean.select("*", *named(session_minute=whole_minutes("lap_start_time"))).join(
-        readings.select("*", *named(session_minute=whole_minutes("reading_us"))), [*SESSION, "session_minute"]
+    one_salt = f"pmod(hash(driver, lap_number, lap_start_time, lap_time), {salts})"
+    all_salts = f"explode(sequence(0, {salts - 1}))"
+    pairs = clean.select("*", *named(session_minute=whole_minutes("lap_start_time"), salt=one_salt)).join(
+        readings.select("*", *named(session_minute=whole_minutes("reading_us"), salt=all_salts)),
+        [*SESSION, "session_minute", "salt"],
     )
     writer = pairs.select(*PAIRS.types).writeStream.format("parquet")
     return writer.options(path=f"{folder}/pairs", checkpointLocation=checkpoint_path(folder))

@@ -1,21 +1,26 @@
-"""Live speed figures for each lap sector."""
+"""Live speed figures for each lap sector.
+
+The job keeps no streaming state. Each batch is summed up against the laps of its own events, and added to their rows.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from stintworks.functions.expressions import named
-from stintworks.operators.sectors import LAP_SECTOR, into_sectors, lap_versions, sector_metrics
+from stintworks.functions.expressions import named, over
+from stintworks.operators.sectors import LAP_SECTOR, into_sectors, join_versions, lap_versions
 from stintworks.schemas import EVENT, TELEMETRY, TELEMETRY_LAP
+from stintworks.sources.buckets import EVENT_BUCKETS, BucketFolders, touched_buckets
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
-from stintworks.streaming.runner import upsert_changes
+from stintworks.streaming.runner import on_changes
 
-_SCHEMA = """
-    race_year bigint, event_name string, driver string, lap_number bigint, split1_us bigint, split2_us bigint,
-    sector bigint, sample_count bigint, speed_avg double, speed_max double, speed_min double
-"""
+_VERSION = "race_year bigint, event_name string, driver string, lap_number bigint, split1_us bigint, split2_us bigint"
+_SUMS = "sample_count bigint, speed_count bigint, speed_sum double, speed_max double, speed_min double"
+_EVENT_FOLDER = ("race_year", "event_dir")
 
 
 def track_sector_speeds(
@@ -24,15 +29,59 @@ def track_sector_speeds(
     """The job that upserts the sectors changed by arriving samples, against stored, typed laps.
 
     Only laps with both splits are tracked: an open sector ends with the lap's last sample, which a stream never knows.
-    The laps are read again for every batch, so pass only the seasons that are still receiving telemetry.
+    The laps are read once, now, and filed by event.
     """
+    buckets, versions = buckets or EVENT_BUCKETS, _filed_versions(laps.sparkSession, folder)
     timed = lap_versions(laps).where("split1_us IS NOT NULL AND split2_us IS NOT NULL")
-    bounds = timed.select("*", *named(last_us="bigint(NULL)"))
-    samples = with_types(telemetry, TELEMETRY).join(bounds, list(TELEMETRY_LAP))
-    speeds = sector_metrics(into_sectors(samples), ["speed_avg", "speed_max", "speed_min"]).drop("event_dir")
-    return upsert_changes(speeds, folder, speed_table(telemetry.sparkSession, folder, buckets))
+    versions.overwrite(timed.withColumn("bucket", versions.bucket_of(_EVENT_FOLDER, buckets)), TELEMETRY_LAP)
+    samples = with_types(telemetry.select(*TELEMETRY_LAP, "session_time", "speed"), TELEMETRY)
+    return on_changes(samples, folder, partial(_add_batch, folder, buckets))
+
+
+def read_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """What the job has stored: one row for each lap version and sector."""
+    mean = named(speed_avg="try_divide(speed_sum, speed_count)")
+    return _sums_table(spark, folder).read().select(*LAP_SECTOR, "sample_count", *mean, "speed_max", "speed_min")
+
+
+def _add_batch(folder: str, buckets: int, samples: DataFrame, number: int) -> None:
+    versions = _filed_versions(samples.sparkSession, folder)
+    samples = samples.persist()
+    try:
+        touched = touched_buckets(samples.withColumn("bucket", versions.bucket_of(_EVENT_FOLDER, buckets)))
+        timed = versions.read(touched).drop("bucket").select("*", *named(last_us="bigint(NULL)"))
+        sums = named(
+            sample_count="count(*)",
+            speed_count="count(speed)",
+            speed_sum="sum(speed)",
+            speed_max="max(speed)",
+            speed_min="min(speed)",
+            last_batch=f"{number}L",
+        )
+        added = into_sectors(join_versions(samples, timed)).groupBy(*LAP_SECTOR).agg(*sums)
+        _sums_table(samples.sparkSession, folder, buckets).upsert(added, _add_once)
+    finally:
+        samples.unpersist()
+
+
+def _add_once(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Add a batch's sums to the stored ones, unless those have it already because the batch has come again."""
+    totals = {name: f"sum({name})" for name in ("sample_count", "speed_count", "speed_sum")}
+    extremes = {"speed_max": "max(speed_max)", "speed_min": "min(speed_min)", "last_batch": "max(last_batch)"}
+    return (
+        stored.select("*", *named(seen="last_batch"))
+        .unionByName(added, allowMissingColumns=True)
+        .select("*", *named(counts=f"seen IS NOT NULL OR last_batch > coalesce(max(seen) {over(*LAP_SECTOR)}, -1)"))
+        .where("counts")
+        .groupBy(*LAP_SECTOR, "bucket")
+        .agg(*named(**totals, **extremes))
+    )
+
+
+def _filed_versions(spark: SparkSession, folder: str) -> BucketFolders:
+    return BucketFolders(spark, f"{folder}/lap_versions", f"{_VERSION}, event_dir string")
 
 
-def speed_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
-    """The table that the job keeps: one row for each lap version and sector."""
-    return KeyedTable(spark, f"{folder}/sector_speeds", _SCHEMA, key=LAP_SECTOR, spread_by=EVENT, buckets=buckets)
+def _sums_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
+    schema = f"{_VERSION}, sector bigint, {_SUMS}, last_batch bigint"
+    return KeyedTable(spark, f"{folder}/sector_speeds", schema, key=LAP_SECTOR, spread_by=EVENT, buckets=buckets)

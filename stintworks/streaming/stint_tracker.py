@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stintworks.functions.expressions import named
 from stintworks.operators.pit_stops import FIRST_PIT_LAP
 from stintworks.schemas import EVENT, LAPS, SESSION
+from stintworks.sources.buckets import EVENT_BUCKETS
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import upsert_changes
@@ -43,4 +44,4 @@ def track_stints(laps: DataFrame, folder: str, buckets: int | None = None) -> Da
 
 def stint_table(spark: SparkSession, folder: str, buckets: int | None = None) -> KeyedTable:
     """The table that the job keeps: one row for each session and driver."""
-    return KeyedTable(spark, f"{folder}/stints", _SCHEMA, key=_KEY, spread_by=EVENT, buckets=buckets)
+    return KeyedTable(spark, f"{folder}/stints", _SCHEMA, key=_KEY, spread_by=EVENT, buckets=buckets or EVENT_BUCKETS)

@@ -4,7 +4,8 @@ Under the job's folder, ``samples`` holds the typed samples, ``quarantine`` the
 ``reason``, and ``arrivals`` how many rows came for each car. Every batch writes its own ``batch=<n>`` folder in
 each, so a batch that comes again replaces its own output.
 
-Repeats are found in the stored table, not in streaming state, which would have to hold every sample for ever.
+Repeats are found in the stored table, not in streaming state, which would have to hold every sample for ever. The
+samples are filed by event first, so a batch opens only the folders of its own events.
 """
 
 from __future__ import annotations
@@ -12,25 +13,23 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stintworks.concurrency import run_concurrently
 from stintworks.functions.durations import to_micros
-from stintworks.functions.expressions import first_label, literals, named
+from stintworks.functions.expressions import first_label, named
 from stintworks.operators.frames import consolidate
 from stintworks.operators.ranks import first_per_group
 from stintworks.schemas import TELEMETRY, TELEMETRY_FILE, TELEMETRY_LAP
+from stintworks.sources.buckets import EVENT_BUCKETS, BucketFolders, touched_buckets
 from stintworks.sources.filesystem import existing
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import on_changes
 
 SAMPLE_KEY = [*TELEMETRY_LAP, "session_time"]
 
-# If a batch has at most this many events, the search for repeats skips the files of all others.
-MAX_FILTERED_EVENTS = 200
-
 _SCHEMAS = {
-    "samples": TELEMETRY.typed_ddl,
     "quarantine": f"{TELEMETRY.raw_ddl}, reason string",
     "arrivals": "race_year bigint, event_dir string, driver string, arrived bigint",
 }
@@ -44,31 +43,15 @@ _REASON = first_label(
 )
 
 
-def ingest_telemetry(telemetry: DataFrame, folder: str) -> DataStreamWriter:
+def ingest_telemetry(telemetry: DataFrame, folder: str, buckets: int | None = None) -> DataStreamWriter:
     """The job that stores the first good sample of each lap and instant, and quarantines bad rows."""
-    return on_changes(telemetry, folder, partial(store_batch, folder))
-
-
-def store_batch(folder: str, batch: DataFrame, number: int) -> None:
-    """Write one batch of raw rows to the three tables."""
-    good = with_types(batch, TELEMETRY).where("lap_number IS NOT NULL AND session_time IS NOT NULL")
-    samples = first_per_group(good, SAMPLE_KEY, "sample_date NULLS LAST", 1, "copy").drop("copy")
-    if number > 0:
-        samples = samples.join(_stored_before(folder, batch, number), SAMPLE_KEY, "anti").select(samples.columns)
-    outputs = {
-        "samples": samples,
-        "quarantine": batch.select("*", *named(reason=_REASON)).where("reason IS NOT NULL"),
-        "arrivals": batch.groupBy(*TELEMETRY_FILE).agg(*named(arrived="count(*)")),
-    }
-
-    def write(name: str) -> None:
-        outputs[name].write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
-
-    run_concurrently(batch.sparkSession, write, outputs)
+    return on_changes(telemetry, folder, partial(_store_batch, folder, buckets or EVENT_BUCKETS))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``samples``, ``quarantine`` or ``arrivals``, each row with the number of its ``batch``."""
+    if name == "samples":
+        return _sample_folders(spark, folder).read().drop("bucket")
     return spark.read.schema(f"{_SCHEMAS[name]}, batch bigint").parquet(*existing(spark, [f"{folder}/{name}"]))
 
 
@@ -89,7 +72,30 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     return consolidate(parts).groupBy(*TELEMETRY_FILE).agg(*counts)
 
 
-def _stored_before(folder: str, batch: DataFrame, number: int) -> DataFrame:
-    stored = read_table(batch.sparkSession, folder, "samples").where(f"batch < {number}")
-    events = [row.event_dir for row in batch.select("event_dir").distinct().take(MAX_FILTERED_EVENTS + 1)]
-    return stored.where(f"event_dir IN ({literals(events)})") if 0 < len(events) <= MAX_FILTERED_EVENTS else stored
+def _store_batch(folder: str, buckets: int, batch: DataFrame, number: int) -> None:
+    folders = _sample_folders(batch.sparkSession, folder)
+    batch = batch.withColumn("bucket", folders.bucket_of(("race_year", "event_dir"), buckets)).persist()
+    earlier = folders.read(touched_buckets(batch)).where(f"batch < {number}")
+    good = with_types(batch, TELEMETRY).where("lap_number IS NOT NULL AND session_time IS NOT NULL")
+    firsts = first_per_group(good, SAMPLE_KEY, "sample_date NULLS LAST", 1, "copy")
+    fresh = firsts.join(earlier, SAMPLE_KEY, "anti").select(*good.columns, F.lit(number).alias("batch")).persist()
+    notes = {
+        "quarantine": batch.select(*TELEMETRY.types, *named(reason=_REASON)).where("reason IS NOT NULL"),
+        "arrivals": batch.groupBy(*TELEMETRY_FILE).agg(*named(arrived="count(*)")),
+    }
+
+    def write(name: str) -> None:
+        if name in notes:
+            notes[name].write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
+        else:
+            folders.overwrite(fresh, SAMPLE_KEY, inner_folders=["batch"])
+
+    try:
+        run_concurrently(batch.sparkSession, write, ["samples", *notes])
+    finally:
+        fresh.unpersist()
+        batch.unpersist()
+
+
+def _sample_folders(spark: SparkSession, folder: str) -> BucketFolders:
+    return BucketFolders(spark, f"{folder}/samples", f"{TELEMETRY.typed_ddl}, batch bigint")

@@ -7,10 +7,16 @@ from datetime import date, datetime
 
 import pytest
 
-from stintworks.jobs import extract
+from stintworks.jobs import extract, intake, load
+from stintworks.jobs.findings import findings_table
+from stintworks.operators.enrichment import SECTOR_SPEEDS
+from stintworks.plans import plain_sql
+from stintworks.schemas import DURATION
 from stintworks.sources.csv_datasets import read_dataset
 from stintworks.sources.tables import InputTables
-from tests.support import RACE_DAY, assert_same_rows, clock, rows_of, write_tables
+from stintworks.sources.warehouse import LAP_TABLE, Warehouse
+from tests import plain_csv
+from tests.support import RACE_DAY, assert_same_rows, clock, rows_of, run_sql, write_tables
 
 AS_OF = date(2025, 1, 1)
 NEXT_SEASON = {"race_year": 2024, "event_name": "São d'Or/Sul 100%"}
@@ -71,6 +77,57 @@ def test_master_laps_are_written_only_if_there_are_any(spark, tables, tmp_path):
     assert {file.read_text().split("\n")[0] for file in path.glob("*.csv")} == {",".join(master.columns)}
 
 
+def test_a_rerun_without_rows_leaves_no_file(tables, tmp_path):
+    for seasons in ([2023], [2019]):
+        extract.export_master_laps(tables, seasons, AS_OF, str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_extracted_seasons_can_be_imported_and_loaded(spark, tmp_path):
+    clocks = {"lap_start_time": 0, "sector1_session_time": 30, "sector2_session_time": 60, "lap_end_time": 90}
+    laps = [{name: clock(second) for name, second in clocks.items()}]
+    feed = [{"session_time": clock(second), "speed": 100 + second} for second in (10, 20.5, 40, 95)]
+    tables = InputTables(spark, write_tables(tmp_path / "in", race_events=[{}], laps=laps, car_feed=feed))
+    first = rows_of(extract.extract_season_lake(tables, None, AS_OF, str(tmp_path / "lake")))
+
+    imported = InputTables(spark, str(tmp_path / "imported"))
+    intake.import_season_lake(spark, str(tmp_path / "lake"), None, imported.folder)
+    load.load_warehouse(imported, None, str(tmp_path / "warehouse"))
+    stored = Warehouse(spark, str(tmp_path / "warehouse")).typed(LAP_TABLE)
+    assert rows_of(stored, "event_date", *SECTOR_SPEEDS) == [(RACE_DAY, 115.25, 140, None)]
+    assert rows_of(extract.extract_season_lake(imported, None, AS_OF, str(tmp_path / "again"))) == first
+
+
+def test_wide_laps_read_back_as_written_and_are_measured_on_the_files(spark, rough_dir, tmp_path):
+    other = tmp_path / "2020/laps_enriched_final/part-0.csv"
+    other.parent.mkdir(parents=True)
+    other.write_text("of an earlier run")
+    report = extract.export_wide_laps(InputTables(spark, rough_dir), [2020, 2023], str(tmp_path))
+    assert other.exists()
+
+    expected = []
+    for season, dataset in [(2020, "laps_enriched"), (2023, "laps_enriched"), (2023, "laps_enriched_final")]:
+        wanted = run_sql(rough_dir, plain_sql.source("denormalize_laps" if "final" in dataset else "enrich_laps"))
+        wanted, files = wanted.filter(f"race_year = {season}"), list(tmp_path.glob(f"{season}/{dataset}/*.csv"))
+        records = [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines(True))]
+        assert list(records[0]) == wanted.columns
+        times = load.TIME_COLUMNS[LAP_TABLE]
+        read_back = [(row["event_name"], *(plain_csv.typed_value(row[name], DURATION) for name in times)) for row in records]
+        assert_same_rows(read_back, wanted.select("event_name", *times).fetchall())
+        [(braked,)] = wanted.aggregate(" + ".join(f"sum(sector{n}_brake_time)" for n in (1, 2, 3))).fetchall()
+        filled = sum(value not in (None, "") for row in wanted.fetchall() for value in row)
+        events, size = len({row["event_name"] for row in records}), sum(file.stat().st_size for file in files)
+        expected.append((season, dataset, len(records), len(wanted.columns), events, filled, braked, size))
+    assert rows_of(report) == expected
+
+
+def test_every_car_without_samples_is_listed_beside_the_files(spark, tmp_path):
+    laps = [{"driver": f"D{number}"} for number in range(25)]
+    tables = InputTables(spark, write_tables(tmp_path / "in", race_events=[{}], laps=laps))
+    extract.export_race_telemetry(tables, None, AS_OF, str(tmp_path / "out"))
+    assert findings_table(spark, str(tmp_path / "out"), "drivers_without_samples").read().count() == 25
+
+
 def test_a_folder_with_other_files_is_never_replaced(tables):
     with pytest.raises(FileExistsError):
         extract.export_master_laps(tables, None, AS_OF, tables.folder)

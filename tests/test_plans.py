@@ -5,20 +5,24 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from stintworks.operators import enrichment, sectors
+from stintworks.operators import enrichment, sectors, telemetry_checks
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_assignment import assign_laps
 from stintworks.operators.time_joins import join_latest
 from stintworks.plans.catalogue import named_queries
 from stintworks.schemas import EVENT
-from tests.support import executed_plan, rows_of, settings
+from tests.support import executed_plan, rows_of, settings, typed
+
+SPEED = ["speed_avg"]
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
-# At these limits a few thousand rows count as a skewed partition.
+# At these limits a few thousand rows count as a skewed partition. Spark is not forced to split one.
 SMALL_SKEW = {
     **NO_BROADCASTS,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
@@ -55,6 +59,25 @@ def test_analyses_read_telemetry_once_and_only_its_speed(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["enrich_laps", "segment_sectors", "validate_sectors", "telemetry_gaps"])
+def test_sector_queries_scan_telemetry_once(plan_of, name):
+    assert len(scans(plan_of(name), "telemetry")) == 1
+
+
+def test_the_telemetry_of_seasons_that_are_held_back_is_not_read(plan_of):
+    (scan,) = scans(plan_of("denormalize_laps"), "telemetry")
+    assert "In(race_year, [2021,2022,2023,2024,2025])" in scan
+
+
+def test_a_lap_with_many_versions_is_shared_among_tasks(spark):
+    laps = typed(spark, "laps", [{"sector1_session_time": number} for number in range(100)])
+    telemetry = typed(spark, "telemetry", [{"session_time": number} for number in range(1000)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = sectors.join_versions(telemetry, sectors.lap_versions(laps))
+        by_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 100_000 and max(by_task) < 33_000
+
+
 @pytest.mark.parametrize("name", ["preview_laps", "profile_columns"])
 def test_first_rows_of_a_group_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
@@ -84,13 +107,16 @@ def hot_joins(spark, tmp_path_factory):
     return {
         "event facts": lambda: with_event_facts(many, few).groupBy("race_year", "event_name", "country").max("speed"),
         "sector speeds": lambda: enrichment.with_sector_speeds(laps, telemetry),
-        "sector metrics": lambda: sectors.sector_metrics(sectors.segment_sectors(laps, telemetry), ["speed_avg"]),
+        "sector metrics": lambda: sectors.sector_metrics(sectors.segment_sectors(laps, telemetry, ["speed"]), SPEED),
+        "telemetry gaps": lambda: telemetry_checks.telemetry_gaps(laps, telemetry),
         "lap assignment": lambda: assign_laps(feed, laps).groupBy("driver").max("speed"),
         "latest reading": lambda: join_latest(feed, "session_time", laps, "lap_start_time", EVENT, ["driver"]),
     }
 
 
-@pytest.mark.parametrize("join", ["event facts", "sector speeds", "sector metrics", "lap assignment", "latest reading"])
+@pytest.mark.parametrize(
+    "join", ["event facts", "sector speeds", "sector metrics", "telemetry gaps", "lap assignment", "latest reading"]
+)
 def test_a_hot_key_is_split_among_tasks_without_changing_the_result(spark, hot_joins, join):
     with settings(spark, SMALL_SKEW):
         assert "skew=true" in executed_plan(hot_joins[join]())

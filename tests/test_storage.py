@@ -6,10 +6,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from stintworks.sources import scratch
+from stintworks.sources.buckets import BucketFolders
 from stintworks.sources.keyed_table import KeyedTable
-from stintworks.sources.warehouse import Layout, StoredTable
+from stintworks.sources.stored_table import Layout, StoredTable
 from tests.support import only_row, rows_of, settings
 
 
@@ -44,6 +46,52 @@ class TestStoredTable:
         assert table.read().dtypes == [("day", "date"), ("laps", "bigint")]
 
 
+class TestChangingAStoredTable:
+    ROWS = [(None, 2023), (None, 2024), (1, 2023), (2, 2024), (3, 2023), (3, 2024)]
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        table = StoredTable(spark, str(tmp_path / "table"))
+        table.replace(self.rows(spark, self.ROWS), Layout(partition_by=("day",), index_by=("season",)))
+        return table
+
+    @staticmethod
+    def rows(spark, rows):
+        return spark.createDataFrame(rows, "day int, season int").coalesce(1)
+
+    def test_only_the_partitions_of_a_group_are_rewritten(self, spark, table, tmp_path):
+        assert set(table.partitions_with(F.col("season") == 2024)) == {None, 2, 3}
+        untouched = set(tmp_path.glob("table/day=1/*"))
+        table.replace_groups(self.rows(spark, [(4, 2024), (4, 2024)]), ["season"])
+        assert rows_of(table.read()) == [(None, 2023), (1, 2023), (3, 2023), (4, 2024), (4, 2024)]
+        assert set(tmp_path.glob("table/day=1/*")) == untouched
+        assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["table"]
+
+    def test_rows_that_cannot_be_computed_leave_the_table_as_it_was(self, table):
+        failing = table.read().withColumn("day", F.expr("int(raise_error('made-up fault'))"))
+        for change in (lambda: table.replace(failing), lambda: table.replace_groups(failing, ["season"])):
+            with pytest.raises(Exception, match="made-up fault"):
+                change()
+            assert rows_of(table.read()) == self.ROWS
+
+    @pytest.mark.parametrize(("step", "lost"), [("_overwrite", "**/*.*"), ("_overwrite_partitions", "day=[23_]*/*")])
+    def test_a_stop_while_files_are_replaced_loses_nothing(self, spark, table, monkeypatch, step, lost):
+        def stop_half_way(*_):
+            for file in Path(table.path).glob(lost):
+                file.unlink()
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(StoredTable, step, stop_half_way)
+            if step == "_overwrite":
+                table.recluster(["season"])
+            else:
+                table.replace_groups(table.read().where("season = 2024"), ["season"])
+        assert rows_of(table.read()) == self.ROWS
+        table.append(self.rows(spark, [(5, 2025)]))
+        assert rows_of(spark.read.parquet(table.path), "day", "season") == [*self.ROWS, (5, 2025)]
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -60,8 +108,13 @@ class TestKeyedTable:
 
         self.put(KeyedTable(spark, table.path, table.schema, table.key, table.spread_by, buckets=99), [None], "new")
         assert rows_of(table.read()) == [(None, "new"), *((key, "old") for key in range(20))]
-        assert len(before) == 4
-        assert len(before - set(tmp_path.glob("bucket=*/*.parquet"))) == 1
+        assert len({file.parent for file in before}) == 4
+        assert len({file.parent for file in before - set(tmp_path.glob("bucket=*/*.parquet"))}) == 1
+
+    def test_a_hot_bucket_is_written_by_several_tasks(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), "k int, v string", key=("v", "k"), spread_by=("v",))
+        self.put(table, range(400), "hot")
+        assert len(list(tmp_path.glob("bucket=*"))) == 1 and len(list(tmp_path.glob("bucket=*/*.parquet"))) >= 4
 
     def test_a_stop_while_buckets_are_replaced_loses_nothing(self, table, tmp_path, monkeypatch):
         self.put(table, range(20), "old")
@@ -72,10 +125,12 @@ class TestKeyedTable:
             raise KeyboardInterrupt
 
         with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-            patched.setattr(KeyedTable, "_replace_buckets", stop_half_way)
+            patched.setattr(BucketFolders, "overwrite", stop_half_way)
             self.put(table, range(5, 40), "new")
-        self.put(table, range(5, 40), "new")
-        assert rows_of(table.read()) == [(key, "old" if key < 5 else "new") for key in range(40)]
+        expected = [(key, "old" if key < 5 else "new") for key in range(40)]
+        assert rows_of(table.read()) == expected
+        self.put(table, [39], "new")
+        assert rows_of(table.read()) == expected
 
 
 class TestWorkingFolders:

@@ -11,7 +11,7 @@ import pytest
 from stintworks.sources.tables import InputTables
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
 from stintworks.streaming.runner import catch_up, checkpoint_path
-from tests.support import assert_matches_sql, raw, rows_of
+from tests.support import SECOND, assert_matches_sql, clock, raw, rows_of, typed
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_telemetry_ingest(spark, rough_dir, out, run_with_a_stop):
 def test_sector_speeds(spark, rough_dir, out, run_with_a_stop):
     laps = InputTables(spark, rough_dir).typed("laps")
     run_with_a_stop(["telemetry"], lambda telemetry: sector_speeds.track_sector_speeds(telemetry, laps, out))
-    assert_matches_sql(sector_speeds.speed_table(spark, out).read(), "stream_sector_speeds", rough_dir)
+    assert_matches_sql(sector_speeds.read_speeds(spark, out), "stream_sector_speeds", rough_dir)
 
 
 def test_lap_weather(spark, rough_dir, out, run_with_a_stop):
@@ -76,3 +76,43 @@ def test_a_penalty_replaces_a_win_whenever_it_arrives(spark, tmp_path, out, pena
         raw(spark, "race_results", [result] * 2).write.mode("append").parquet(f"{arriving.folder}/race_results.parquet")
         catch_up(season_totals.track_season_totals(arriving.stream("race_results"), out))
     assert rows_of(season_totals.totals_table(spark, out).read()) == [("AAA", 2023, 1, 0, 0, 0.0, 4.0)]
+
+
+@pytest.mark.parametrize("job", ["ingest", "speeds", "stints"])
+def test_a_batch_of_one_event_needs_no_file_of_any_other(spark, tmp_path, out, job):
+    events = [f"E{number}" for number in range(12)]
+    splits = {"sector1_session_time": 10 * SECOND, "sector2_session_time": 20 * SECOND}
+    laps = typed(spark, "laps", [{"event_name": event, **splits} for event in events])
+    name, arriving = "laps" if job == "stints" else "telemetry", InputTables(spark, str(tmp_path / "in"))
+
+    def deliver(names, number):
+        samples = [{"event_dir": event, "session_time": clock(number)} for event in names]
+        rows = [{"event_name": event, "lap_number": number} for event in names] if name == "laps" else samples
+        raw(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{arriving.folder}/{name}.parquet")
+
+    deliver(events, 1)
+    start, read = {
+        "ingest": (telemetry_ingest.ingest_telemetry, lambda: telemetry_ingest.ingest_summary(spark, out)),
+        "speeds": (
+            lambda rows, folder: sector_speeds.track_sector_speeds(rows, laps, folder),
+            lambda: sector_speeds.read_speeds(spark, out),
+        ),
+        "stints": (stint_tracker.track_stints, lambda: stint_tracker.stint_table(spark, out).read()),
+    }[job]
+    running = start(arriving.stream(name), out).start()
+    try:
+        running.processAllAvailable()
+        files = Path(out).glob("*/bucket=*/**/*.parquet")
+        others = {file: file.read_bytes() for file in files if "E0" not in str(pq.ParquetFile(file).read())}
+        for file in others:
+            file.write_text("made up: damaged, so that reading it would fail")
+        deliver(["E0"], 2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert len(others) >= 11
+    for file, content in others.items():
+        assert file.read_text().startswith("made up")
+        file.write_bytes(content)
+    counted = {"ingest": "stored_samples", "speeds": "sample_count", "stints": "laps_seen"}[job]
+    assert rows_of(read(), counted) == [(1,)] * 11 + [(2,)]
