@@ -17,7 +17,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
     """At most ``rows_per_class`` documents of each class, picked by hash: ``doc_id``, ``label``, ``weight``, ``text``.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and 1 wins where they disagree. Of
-    documents that share an id, the smallest text counts. The weights, at most 1, restore the ratio of the classes.
+    documents that share an id, the smallest text counts. Copies count once, since a model would only learn them by
+    heart. The weights, at most 1, restore the ratio of the classes.
     """
     known = (
         labels.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -36,4 +37,5 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows_per_class: int) ->
         for label in (0, 1)
     )
     chosen = docs.select("doc_id", text_or_empty()).join(F.broadcast(negatives.union(positives)), "doc_id")
-    return chosen.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+    one_text_each = chosen.groupBy("doc_id", "label", "weight").agg(F.min("text").alias("text"))
+    return one_text_each.groupBy("label", "weight", "text").agg(F.min("doc_id").alias("doc_id"))

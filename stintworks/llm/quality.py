@@ -1,7 +1,8 @@
 """A quality classifier that asks which of two Zstandard dictionaries, good or bad, compresses a text better.
 
 A text is compressed in short blocks, because a long text soon becomes its own best dictionary. The bytes that the
-good dictionary saves over the bad one, divided by the text's length, go through a logistic calibration.
+good dictionary saves over the bad one, divided by the text's length, go through a logistic calibration. That also
+knows how short and how compressible the text is, since either leaves a dictionary little to save.
 
 The training sample is cut in two halves. Each half builds a pair of dictionaries that is calibrated on the other,
 so the calibration never sees a text that is in its dictionaries. The score averages the log-odds of both.
@@ -30,7 +31,7 @@ TRAINING_BLOCKS = 12_000
 
 # A text of this many bytes gets half of its score from the prior, since a few bytes saved prove little.
 _PRIOR_BYTES = 200
-_FEATURES = 4
+_FEATURES = 5
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
@@ -106,15 +107,15 @@ class _Meter:
         )
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the size difference in per cent of its length, and powers of the share left to the prior."""
+        """For each text: the size difference and the size, relative to its length, and powers of its shortness."""
         encoded = texts.cast(pa.binary()).to_pylist()
-        saved = np.array([self._bytes_saved(text) for text in encoded])
+        bad, good = (np.array([_size(text, side) for text in encoded]) for side in (self._bad, self._good))
         length = np.array([len(text) + _PRIOR_BYTES for text in encoded])
-        return np.column_stack([100 * saved / length, np.vander(_PRIOR_BYTES / length, _FEATURES - 1)])
+        return np.column_stack([100 * (bad - good) / length, 10 * good / length, np.vander(_PRIOR_BYTES / length, 3)])
 
-    def _bytes_saved(self, text: bytes) -> int:
-        blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
-        return sum(len(self._bad.compress(block)) - len(self._good.compress(block)) for block in blocks)
+
+def _size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
+    return sum(len(compressor.compress(text[at : at + BLOCK_BYTES])) for at in range(0, len(text), BLOCK_BYTES))
 
 
 def _train_dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[DictionaryPair]:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -64,10 +65,9 @@ def test_training_copes_with_missing_classes(spark, labels, low, high):
 
 
 def test_the_sample_is_bounded_and_its_weights_restore_the_classes(spark):
-    docs = documents(spark, ["text"] * 101, [*range(100), 7])
+    docs = documents(spark, [f"text {number}" for number in (1, *range(1, 101))], [*range(100), 7])
     sample = training_sample(docs, labels_of(spark, [(number, int(number < 10)) for number in range(120)]), 30)
-    classes = {(row.label, row["count"], round(row.weight, 6)) for row in sample.groupBy("label", "weight").count().collect()}
-    assert classes == {(0, 30, 1.0), (1, 10, 0.333333)}
+    assert Counter((row.label, row.weight) for row in sample.collect()) == {(0, 1.0): 30, (1, 1 / 3): 9}
 
 
 def test_folds_go_by_the_checksum_of_the_id(spark):
