@@ -29,7 +29,8 @@ MIN_BLOCK_SIZE = 3
 TARGET_PIECES = 64
 MAX_PIECES = 2 * TARGET_PIECES
 
-# Signatures without a common run of this many characters resemble each other only by chance.
+# Signatures without a common run of this many characters resemble each other only by chance. A very short one,
+# as a repetitive text gives, needs a run of a third of its length, but at least two.
 MIN_COMMON_RUN = 4
 
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
@@ -114,7 +115,8 @@ def _by_block_size(value: str) -> dict[int, str]:
 
 
 def _share_a_run(left: str, right: str) -> bool:
-    return any(left[at : at + MIN_COMMON_RUN] in right for at in range(len(left) - MIN_COMMON_RUN + 1))
+    run = max(2, min(MIN_COMMON_RUN, len(left) // 3, len(right) // 3))
+    return any(left[at : at + run] in right for at in range(len(left) - run + 1))
 
 
 def edit_distance(left: str, right: str) -> int:
