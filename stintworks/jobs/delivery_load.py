@@ -53,7 +53,8 @@ def load_lake_delivery(delivery: CsvFiles, folder: str, heading: Heading = own_n
     stored = table.read().join(sound, _PAIR, "semi").groupBy(_PAIR)
     figures = stored.agg(*named(lap_rows="count(*)", undated_laps="count_if(event_date IS NULL)", **SPEED_FIGURES))
     counts = ["lap_rows", "laps_with_speed", "undated_laps"]
-    return verdicts.join(figures, _PAIR, "left").fillna(0, counts).select(*_PAIR, "outcome", *counts, "avg_sector1_speed")
+    report = verdicts.join(figures, _PAIR, "left").fillna(0, counts)
+    return report.select(*_PAIR, "outcome", *counts, "avg_sector1_speed")
 
 
 def _verdicts(delivery: CsvFiles, heading: Heading) -> DataFrame:

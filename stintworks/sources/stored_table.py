@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from operator import and_
@@ -87,9 +88,9 @@ class StoredTable:
         if not Location(self.spark, f"{self.path}/*").has_matches():
             self._overwrite(rows, description)
             return
-        draft = NewFolder(self.spark, self._beside(uuid.uuid4().hex))
-        rows.write.parquet(f"{draft.path}/rows")
-        self._switch_to(draft, description, partitions=None)
+        with self._draft_folder() as draft:
+            rows.write.parquet(f"{draft}/rows")
+            self._switch_to({**description, "rows": f"{draft}/rows", "partitions": None})
 
     def replace_groups(self, rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None) -> None:
         """Put these rows in the place of the stored ones with the same ``keys``, or with the keys in ``groups``.
@@ -100,16 +101,16 @@ class StoredTable:
         self._finish_pending()
         description = self._description()
         (partition,) = _layout(description).partition_by
-        draft = NewFolder(self.spark, self._beside(uuid.uuid4().hex))
-        new = materialize(self._fitted(rows), f"{draft.path}/rows")
-        groups = materialize((new if groups is None else groups).select(*keys).distinct(), f"{draft.path}/groups")
+        with self._draft_folder() as draft:
+            new = materialize(self._fitted(rows), f"{draft}/rows")
+            groups = materialize((new if groups is None else groups).select(*keys).distinct(), f"{draft}/groups")
+            touched = _matching(self._index(), groups, "semi").select(partition).union(new.select(partition))
+            change = {**description, "rows": f"{draft}/rows", "partitions": _partition_names(touched, partition)}
 
-        touched = _matching(self._index(), groups, "semi").select(partition).union(new.select(partition))
-        partitions = [name for (name,) in touched.select(F.col(partition).cast("string")).distinct().collect()]
-        stored = self.read().where(_in_partitions({**description, "partitions": partitions}))
-        _matching(stored, groups, "anti").write.mode("append").parquet(f"{draft.path}/rows")
-        self._add_to_index(new, _layout(description))
-        self._switch_to(draft, description, partitions)
+            neighbours = _matching(self.read().where(_in_partitions(change)), groups, "anti")
+            neighbours.write.mode("append").parquet(change["rows"])
+            self._add_to_index(new, _layout(description))
+            self._switch_to(change)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows under the stored schema and layout.
@@ -169,10 +170,19 @@ class StoredTable:
             )
         )
 
-    def _switch_to(self, draft: NewFolder, description: dict, partitions: list[str | None] | None) -> None:
-        self._marker.write_text(json.dumps({**description, "rows": f"{draft.path}/rows", "partitions": partitions}))
+    @contextmanager
+    def _draft_folder(self) -> Iterator[str]:
+        """A new folder beside the table. It is removed afterwards, unless a pending change still needs it."""
+        draft = NewFolder(self.spark, self._beside(uuid.uuid4().hex))
+        try:
+            yield draft.path
+        finally:
+            if not self.has_pending_change():
+                draft.remove()
+
+    def _switch_to(self, change: dict) -> None:
+        self._marker.write_text(json.dumps(change))
         self._finish_pending()
-        draft.remove()
 
     def _finish_pending(self) -> None:
         change = self._pending()
@@ -195,8 +205,7 @@ class StoredTable:
     def _overwrite_partitions(self, rows: DataFrame, layout: Layout, partitions: list[str | None]) -> None:
         (column,) = layout.partition_by
         _writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        filled = {name for (name,) in rows.select(F.col(column).cast("string")).distinct().collect()}
-        for name in set(partitions) - filled:
+        for name in set(partitions) - set(_partition_names(rows, column)):
             empty_output(self.spark, f"{self.path}/{column}={name or _NULL_PARTITION}")
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
@@ -268,6 +277,10 @@ def _layout(description: dict) -> Layout:
     return Layout(**{part: tuple(columns) for part, columns in description["layout"].items()})
 
 
+def _partition_names(rows: DataFrame, column: str) -> list[str | None]:
+    return [name for (name,) in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
 def _in_partitions(change: dict) -> Column:
     return F.expr(one_of(*_layout(change).partition_by, change["partitions"]))
 

@@ -24,7 +24,7 @@ def match_lap_weather(laps: DataFrame, weather: DataFrame, folder: str, salts: i
     """The job that appends each pair of a clean lap and a reading of its starting minute, whichever comes first.
 
     The file sink logs what each batch committed, so a pair is stored exactly once. A stateful join cannot adapt to a
-    hot minute, so each lap takes one of the ``salts`` and each reading all. Their number must never change for a folder.
+    hot minute, so each lap takes one of the ``salts`` and each reading all. Never change their number for a folder.
     """
     clean = clean_laps(with_types(laps, LAPS), LapRules(since=None))
     readings = with_types(weather, WEATHER).withColumnRenamed("session_time", "reading_us")

@@ -104,12 +104,18 @@ def test_each_sound_season_of_a_site_is_loaded_from_its_own_files(spark, tmp_pat
     def loaded(files, heading=own_name):
         return rows_of(load_lake_delivery(delivery(spark, files), str(tmp_path), heading))
 
-    refused = [("b", 2024, "bad_calendar"), ("c", 2023, "bad_laps"), ("d", 2023, "bad_calendar"), ("e", 2023, "bad_laps")]
+    refused = [
+        ("b", 2024, "bad_calendar"),
+        ("c", 2023, "bad_laps"),
+        ("d", 2023, "bad_calendar"),
+        ("e", 2023, "bad_laps"),
+    ]
     expected = [("a", 2023, "loaded", 4, 2, 2, 210), ("b", 2023, "loaded", 1, 1, 0, 100)]
     expected += [(*pair, 0, 0, 0, None) for pair in refused]
     assert loaded(whole(own_name)) == loaded(whole(RENAMED), RENAMED) == expected
     assert rows_of(findings_table(spark, str(tmp_path), "refused_seasons").read()) == refused
-    assert rows_of(findings_table(spark, str(tmp_path), "skipped_telemetry_files").read(), "problem") == [("no_header",)]
+    skipped = findings_table(spark, str(tmp_path), "skipped_telemetry_files").read()
+    assert rows_of(skipped, "problem") == [("no_header",)]
 
     loaded({**files_of("a", 2023, laps=[LAP]), **files_of("b", 2023, laps=[LAP] * 3, events=[EVENT])})
     stored = Warehouse(spark, str(tmp_path)).table(DELIVERED_LAPS).read()

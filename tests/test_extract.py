@@ -112,7 +112,9 @@ def test_wide_laps_read_back_as_written_and_are_measured_on_the_files(spark, rou
         records = [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines(True))]
         assert list(records[0]) == wanted.columns
         times = load.TIME_COLUMNS[LAP_TABLE]
-        read_back = [(row["event_name"], *(plain_csv.typed_value(row[name], DURATION) for name in times)) for row in records]
+        read_back = [
+            (row["event_name"], *(plain_csv.typed_value(row[name], DURATION) for name in times)) for row in records
+        ]
         assert_same_rows(read_back, wanted.select("event_name", *times).fetchall())
         [(braked,)] = wanted.aggregate(" + ".join(f"sum(sector{n}_brake_time)" for n in (1, 2, 3))).fetchall()
         filled = sum(value not in (None, "") for row in wanted.fetchall() for value in row)

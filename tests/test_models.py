@@ -14,8 +14,8 @@ from stintworks.plans import models
 from tests.support import assert_same_rows, clock, rows_of, run_sql, stint, typed, wide_laps, write_tables
 
 
-def most_likely_strengths(results, steps=20_000):
-    """List every contest, then run the classic minorise-maximise iteration to its end."""
+def most_likely_strengths(results):
+    """List every contest, then solve for the most likely log-strengths by Newton's method."""
     places = {}
     for result in results:
         if result["abbreviation"] and result["final_position"]:
@@ -25,10 +25,13 @@ def most_likely_strengths(results, steps=20_000):
     codes = sorted({code for contest in contests for code in contest})
     wins = np.zeros((len(codes), len(codes)))
     np.add.at(wins, tuple(np.searchsorted(codes, contests).T), 1)
-    played, values = wins + wins.T, np.ones(len(codes))
-    for _ in range(steps):
-        values = (wins.sum(1) + 5) / ((played / np.add.outer(values, values)).sum(1) + 10 / (values + 1))
-    return list(zip(codes, played.sum(1), wins.sum(1), values))
+    played, logs = wins + wins.T, np.zeros(len(codes))
+    for _ in range(30):
+        chances, against_prior = 1 / (1 + np.exp(logs - logs[:, None])), 1 / (1 + np.exp(-logs))
+        slope = wins.sum(1) + 5 - (played * chances).sum(1) - 10 * against_prior
+        spread = played * chances * chances.T
+        logs += np.linalg.solve(np.diag(spread.sum(1) + 10 * against_prior * (1 - against_prior)) - spread, slope)
+    return list(zip(codes, played.sum(1), wins.sum(1), np.exp(logs)))
 
 
 def test_strengths_maximise_the_likelihood(spark):
@@ -50,9 +53,9 @@ def test_strengths_maximise_the_likelihood(spark):
 
 def test_strengths_are_exact_in_a_very_large_field(spark):
     results = [{"event_name": "Open", "abbreviation": f"D{n}", "final_position": 1 + n} for n in range(600)]
-    results += [{**result, "event_name": "Return", "final_position": 1 + n * 7 % 600} for n, result in enumerate(results)]
+    results += [{**row, "event_name": "Return", "final_position": 1 + n * 7 % 600} for n, row in enumerate(results)]
     ratings = rows_of(strength.driver_strength_ratings(typed(spark, "race_results", results), tolerance=1e-5))
-    expected = most_likely_strengths(results, steps=2500)
+    expected = most_likely_strengths(results)
     assert [row[3] for row in ratings] == pytest.approx([row[3] for row in expected], rel=2e-5)
 
 
@@ -149,7 +152,8 @@ def test_there_are_as_many_clusters_as_distinct_points_allow(spark, throttles, c
 
 def test_a_spread_that_is_always_zero_does_not_shape_the_clusters(spark, tmp_path):
     speeds = {f"E{n}": 100.1 * (1 + n % 3) + n / 7 for n in range(60)}
-    laps = [{"event_name": name, "sector1_session_time": clock(50), "sector2_session_time": clock(60)} for name in speeds]
+    splits = {"sector1_session_time": clock(50), "sector2_session_time": clock(60)}
+    laps = [{"event_name": name, **splits} for name in speeds]
     samples = [
         {"event_dir": name, "session_time": clock(second), "speed": speed, "throttle": 80}
         for name, speed in speeds.items()

@@ -1,4 +1,4 @@
-"""Named queries, from raw tables, on cases small enough to work out by hand. Each has rows on both sides of its limits."""
+"""Named queries, from raw tables, on cases worked out by hand, with rows on both sides of each limit."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from stintworks.plans.catalogue import named_queries
-from tests.support import RACE, RACE_DAY, SECOND, assert_same_rows, clock, rows_of, write_tables
+from tests.support import RACE, RACE_DAY, SECOND, clock, rows_of, write_tables
 
 EVENT = RACE["event_name"]
 OTHER = {"event_name": "Other"}
@@ -94,7 +94,10 @@ class TestTyres:
     def test_exact_paces_keep_fractions_and_slow_laps(self, answer):
         laps = run_of([90.25, 200.75], tyre_life=1, track_status=3) + run_of([30.5], tyre_life=None, track_status=4)
         laps += run_of([99], compound="WET") + run_of([99], deleted=None) + [{"lap_time": "NaT", "tyre_life": 7}]
-        assert answer("driver_tyre_pace", laps) == [("AAA", "Alpha", "SOFT", None, 30.5), ("AAA", "Alpha", "SOFT", 1, 145.5)]
+        assert answer("driver_tyre_pace", laps) == [
+            ("AAA", "Alpha", "SOFT", None, 30.5),
+            ("AAA", "Alpha", "SOFT", 1, 145.5),
+        ]
         assert answer("driver_green_pace", laps) == [("AAA", 2, 145.5)]
 
 
@@ -110,7 +113,8 @@ class TestPitStops:
 
     def test_strategies_count_stops_podiums_and_points_places(self, answer):
         laps = [{"driver": code, "stint": stints} for code, stints in zip("ABCDEF", (1, 2, 3, 4, 5, 2))]
-        results = [finish("A", 3, 5, 15), finish("B", 4, 4, 12), finish("C", 10), finish("D", 11, 1), finish("E", 1, 2, 25)]
+        results = [finish("A", 3, 5, 15), finish("B", 4, 4, 12), finish("C", 10)]
+        results += [finish("D", 11, 1), finish("E", 1, 2, 25)]
         assert answer("stop_count_strategies", laps, race_results=[*results, finish("F", None)]) == [
             ("0-Stop", 1, 3, 5, 2, 15, 1, 1, 3),
             ("1-Stop", 1, 4, 4, 0, 12, 0, 1, 4),
@@ -130,7 +134,8 @@ class TestPitStops:
 class TestWeather:
     def test_a_lap_gets_the_weather_of_its_whole_session(self, answer):
         laps = run_of([90.9], sector1_time=clock(29.9), sector2_time="NaT", speeds=[200]) + run_of([181], lap_number=2)
-        weather = [{"track_temp": 30, "air_temp": 20, "rainfall": False}, {"track_temp": 30.5}, {"track_temp": 9, **SPRINT}]
+        weather = [{"track_temp": 30, "air_temp": 20, "rainfall": False}, {"track_temp": 30.5}]
+        weather += [{"track_temp": 9, **SPRINT}]
         lap = ("AAA", "Alpha", 1, "SOFT", 1, 90, 29, None, None, 200, None, None)
         assert answer("laps_with_session_weather", laps, weather=weather) == [
             (*lap, 30.3, 20, None, None, None, 30, 30.5, 0)
@@ -199,8 +204,12 @@ class TestSpeeds:
     def test_each_lap_weighs_the_same(self, answer):
         laps = [{"speeds": [100]}, {"lap_number": 2, "speeds": [100.125]}, {"driver": "BBB", **SPRINT}, OTHER]
         assert answer("driver_event_speed", laps) == [("AAA", 100.0625), ("BBB", None)]
-        results = [finish("AAA", 1, full_name="Ann"), finish("AAA", 2, full_name="Ann"), finish("AAA", 2), finish("BBB", 1)]
-        assert answer("wins_with_speed", laps, race_results=results) == [("AAA", None, 0, 100.06), ("AAA", "Ann", 2, 100.06)]
+        results = [finish("AAA", 1, full_name="Ann"), finish("AAA", 2, full_name="Ann")]
+        results += [finish("AAA", 2), finish("BBB", 1)]
+        assert answer("wins_with_speed", laps, race_results=results) == [
+            ("AAA", None, 0, 100.06),
+            ("AAA", "Ann", 2, 100.06),
+        ]
 
     def test_ratings_turn_at_their_limits(self, answer):
         # The means are 200, 150 and 149. The first two spreads are 10, so the scores are the gaps over ten.
@@ -278,9 +287,9 @@ class TestChecks:
         ]
 
     def test_a_duration_column_has_the_exact_prefix(self, answer):
-        laps = [{"lap_time": " 0 days x", "team": "0 Days 00:00:01"}, {"lap_time": "1 days 00:00:01", "team": "0 days "}]
+        laps = [{"lap_time": " 0 days x", "team": "0 Days x"}, {"lap_time": "1 days 00:00:01", "team": "0 days "}]
         found = {row[1]: row[2:] for row in answer("detect_duration_columns", laps) if row[0] == "laps"}
-        assert [found[name] for name in ("lap_time", "team", "pit_in_time")] == [(2, 1, True), (2, 0, False), (0, 0, False)]
+        assert (found["lap_time"], found["team"], found["pit_in_time"]) == ((2, 1, True), (2, 0, False), (0, 0, False))
 
     def test_a_preview_has_ten_laps_with_nulls_last(self, answer):
         laps = [{"lap_number": None}, *run_of([91, 92] + [93] * 8), *run_of([90]), {"driver": None}, OTHER]
@@ -301,4 +310,5 @@ class TestChecks:
         assert by_status == {"green_only": 1, "green_or_yellow": 2, "below_4": 3, "green_bit": 3, "no_stop_bits": 4}
         by_circuit = [rows[name, "green_only", "by_circuit"] for name in ("Harbour Highland", "Highland", "harbour")]
         by_cap = [rows["harbour", "green_only", cap] for cap in ("cap_150", "cap_180")]
-        assert_same_rows(by_circuit + by_cap, [(12, 2, 75), (12, 6, 102), (12, 4, 90.25), (12, 8, 111.625), (12, 10, 122.4)])
+        assert by_circuit == [(12, 2, 75), (12, 6, 102), (12, 4, 90.25)]
+        assert by_cap == [(12, 8, 111.625), (12, 10, 122.4)]

@@ -42,7 +42,7 @@ def test_standings_carry_absent_entrants_and_split_ties_by_wins(spark):
 def test_passes_need_both_cars_on_both_laps_in_swapped_order(spark):
     # On lap 2 C passes both others while A is in the pits. On lap 3 A and B draw level, and C misses lap 4.
     places = {"A": {1: 1, 2: 2, 3: 2, 4: 1, 5: 1}, "B": {1: 2, 2: 3, 3: 2, 4: None}, "C": {1: 3, 2: 1, 3: 1, 5: 3}}
-    laps = [{"driver": car, "lap_number": n, "lap_position": place} for car in places for n, place in places[car].items()]
+    laps = [{"driver": car, "lap_number": n, "lap_position": at} for car in places for n, at in places[car].items()]
     laps += [{"driver": "A", "lap_number": 2, "lap_position": 9, "pit_in_time": 1}, {"driver": "D"}, {"driver": None}]
     assert rows_of(race_overtakes(typed(spark, "laps", laps * 2)).drop("race_year", "event_name")) == [
         ("A", 0, 0, 0, 1, -1),
