@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from stintworks.llm.arrays import expand
 from stintworks.llm.frames import store
 from stintworks.llm.hilbert import Curves
-from stintworks.partitioning import as_lookup
+from stintworks.partitioning import as_lookup, splittable
 from stintworks.sources.scratch import scratch_folder, work_folder
 
 log = logging.getLogger(__name__)
@@ -151,7 +151,7 @@ def _search_windows(index: DataFrame, window: int, k: int, block_rows: int) -> D
     touched = f"sequence(greatest(rank - {window}, 0) DIV {block_rows}, (rank + {window - 1}) DIV {block_rows})"
     rows = placed.selectExpr("*", f"explode(IF(is_query, {touched}, array(rank DIV {block_rows}))) AS block")
     copies = rows.where("is_query").groupBy("curve", "block").agg(F.expr(f"ceil(count(*) / {block_rows}) AS copies"))
-    rows = rows.join(as_lookup(copies), ["curve", "block"]).selectExpr(
+    rows = splittable(rows.join(as_lookup(copies), ["curve", "block"])).selectExpr(
         "*", "explode(IF(is_query, array(pmod(xxhash64(id), copies)), sequence(0, copies - 1))) AS copy"
     )
 

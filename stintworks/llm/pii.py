@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import literal, literals
 from stintworks.llm.frames import restore_row, store, text_or_empty, whole_row
-from stintworks.partitioning import as_lookup
+from stintworks.partitioning import as_lookup, splittable
 from stintworks.sources.scratch import scratch_folder, work_folder
 
 # The patterns of the protected entities. The look-behinds and possessive repeats change no match: they keep Java's
@@ -72,12 +72,13 @@ class DisclosureRules:
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """Every row with its ``text`` sanitised, and the ``spans`` of the original that were replaced.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points; they are sorted by kind, as in ``KINDS``,
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are sorted as in ``KINDS``,
     and then by start. An entity becomes its kind, such as ``[EMAIL]``. Each kind is matched on its own, leftmost first,
     and a match that fails its check is dropped whole, so spans of different kinds can overlap.
 
-    A text without entities, a null one too, is left as it is and has no spans. Repeated rows count as further
-    documents, and all stay. Other columns pass through, except that one named ``spans`` is replaced.
+    A text without entities, a null or empty one too, is left as it is and has no spans. Texts of any length are
+    searched whole. Repeated rows count as further documents, and all stay. Other columns, null or not, pass through,
+    except that one named ``spans`` is replaced. An empty table stays empty.
     """
     rows = _sanitised_rows(docs, rules)
     return restore_row(rows, text=F.col("text"), spans=F.col("spans"))
@@ -107,7 +108,7 @@ def _findings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     with scratch_folder(spark, "personal-data") as folder:
         entities = store(_entities(searched), f"{folder}/entities")
         mentions = store(_mentions(entities, rules), f"{folder}/mentions")
-        exposed = searched.join(mentions, "digest", "left_semi").dropDuplicates(["digest"])
+        exposed = splittable(searched.join(mentions, "digest", "left_semi")).dropDuplicates(["digest"])
         terms = _matches(exposed, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
         terms = store(_placed(terms).select("digest", "term", *_PLACE), f"{folder}/terms")
         frequencies = store(_document_frequencies(texts), f"{folder}/frequencies")
@@ -216,6 +217,7 @@ def _revealing_terms(
 def _by_text(spans: DataFrame) -> DataFrame:
     """Gather each text's spans. One that lies inside earlier ones needs no edit, and is dropped if it is a term."""
     order = "byte_start, byte_end DESC, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    edit = "IF(byte_end > covered, (covered, byte_start, replacement), NULL)"
     listed = "sort_array(collect_list(struct(rank, start, end, kind)))"
     return (
         spans.withColumn("rank", F.expr(f"array_position(array({literals(KINDS)}), kind)"))
@@ -224,7 +226,7 @@ def _by_text(spans: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.expr(f"transform({listed}, s -> named_struct('kind', s.kind, 'start', s.start, 'end', s.end)) AS spans"),
-            F.expr("sort_array(collect_list(IF(byte_end > covered, (covered, byte_start, replacement), NULL))) AS edits"),
+            F.expr(f"sort_array(collect_list({edit})) AS edits"),
             F.max("byte_end").alias("edited_bytes"),
         )
     )
