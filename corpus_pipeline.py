@@ -5,11 +5,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.llm import bpe, jaccard_join, mixing, pii, quality, queries
 from stintworks.llm.frames import store
+from stintworks.session import build_session
 from stintworks.sources.scratch import scratch_folder, work_folder
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in earlier:
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
         return store(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled token ids.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

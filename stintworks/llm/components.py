@@ -24,10 +24,18 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         edges = store(edges.distinct(), f"{folder}/edges-{number}")
         if _are_stars(edges):
             return edges
-        lowered = edges.join(_lowest(edges, "root"), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
-        edges = lowered.join(_lowest(lowered, "node"), "node").selectExpr(
-            "IF(root = lowest, node, root) AS node", "lowest AS root"
-        )
+        edges = _small_star(_large_star(edges))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its smallest one."""
+    return edges.join(_lowest(edges, "root"), "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Every node keeps only its smallest neighbour, and hands its other smaller ones on to that."""
+    joined = edges.join(_lowest(edges, "node"), "node")
+    return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
 
 
 def _lowest(edges: DataFrame, key: str) -> DataFrame:

@@ -40,7 +40,8 @@ _ROLLING_BASE = np.uint32(0x9E3779B1)
 def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and the ``fingerprint`` of the whole text, for every row.
 
-    Equal texts have equal fingerprints, of at most about 270 characters. A null or empty text has ``3::``.
+    Equal texts have equal fingerprints, of at most about 270 characters. A null or empty text has ``3::``. Kept
+    columns may be null, one named ``fingerprint`` is replaced, and an empty table stays empty.
     """
     return map_texts(docs, lambda: lambda texts: [_fingerprints(texts)], "fingerprint string", keep)
 

@@ -11,7 +11,8 @@ divide nothing. The first pivots are therefore found through shared shingles, wi
 
 Words are separated by ASCII white space, A to Z count as lower case, and shingles are compared by 64-bit hashes. A
 text of fewer words than a shingle is one shingle. A null or blank text, or a row with a null ``doc_id``, is linked with
-nothing. Rows that share an id are one document, linked through any of its texts.
+nothing. Rows that share an id are one document, linked through any of its texts. Texts of any length count whole,
+a similarity exactly at the threshold links, other columns are ignored, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -46,8 +46,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool
     """Repeat each row at the ``rate`` of its ``source``, and shuffle the result.
 
     If ``numbered``, adds ``copy_number``, from 0, and ``shuffle_key``, by which the rows are sorted; they replace
-    columns of those names. Rows with nulls or empty texts are drawn like any other. Rows that agree in id and text
-    get the same draw.
+    columns of those names. Rows with nulls and texts of any length are drawn like any other. Rows that agree in id
+    and text get the same draw, and their copies tie in the order. An empty table stays empty.
     """
     own = [f"own_{place}" for place in range(len(docs.columns))]
     rows = docs.select("*", "source", F.xxhash64("doc_id", "text", F.lit(seed))).toDF(*own, "source", "draw")

@@ -71,7 +71,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns and ``score``, the chance that the whole text is good, for every row.
 
-    Only the text counts, so copies score alike. A null text is empty, and scores as the shortest texts do.
+    Only the text counts, so copies score alike. A null text is empty, and scores as the shortest texts do. Kept
+    columns may be null, one named ``score`` is replaced, and an empty table stays empty.
     """
 
     def start_task():

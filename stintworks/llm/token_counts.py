@@ -54,7 +54,11 @@ class UnigramVocabulary:
 
 
 def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and ``n_tokens`` for every row. A null or empty text has 0; time is linear in the length."""
+    """The ``keep`` columns and ``n_tokens`` for every row, repeated ones too.
+
+    A null or empty text has 0 tokens, and a long one takes time in proportion. Kept columns may be null, one named
+    ``n_tokens`` is replaced, and an empty table stays empty.
+    """
 
     def start_task():
         count_word = lru_cache(_CACHED_WORDS)(_Viterbi(vocabulary).count)

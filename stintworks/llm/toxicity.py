@@ -79,7 +79,8 @@ def score_toxicity(
 
     ``offending`` lists the sentences whose own chance reaches the threshold, from their first word to their last, in
     code points with the end exclusive. Only the text counts, so copies score alike. A text that is null or has no
-    word has no sentence, and scores just the leak.
+    word has no sentence, and scores just the leak. Kept columns may be null, one that is named like a result is
+    replaced, and an empty table stays empty.
     """
 
     def score(texts: pa.Array):

@@ -23,7 +23,7 @@ def outputs(spark, tmp_path_factory) -> dict[str, list]:
     """The rows after each stage. Every third of the first 150 texts is junk, and the address is made up."""
     texts = corpus(1, 150)
     texts += [texts[1], texts[2] + " One more.", prose(random.Random(2), 20) + " Ask tq@example.org.", *ODD_TEXTS]
-    rows = [(number, text, "en", "web" if number % 5 else None, text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(n, text, "en", "web" if n % 5 else None, len(text or "")) for n, text in enumerate(texts)]
     rows += [rows[4], (None, prose(random.Random(3), 3000), None, None, None)]
     folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), rows, [(n, int(n % 3 > 0)) for n in range(150)])
 

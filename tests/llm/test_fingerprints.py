@@ -32,7 +32,8 @@ def test_a_text_resembles_its_first_half_across_block_sizes(spark):
     text = "".join(random.Random(2).choices("etaoinshr ", k=200_000))
     whole, half, start = fingerprints_of(spark, [text, text[: len(text) // 2], text[:500]])
     assert int(whole.split(":")[0]) == 2 * int(half.split(":")[0])
-    across, reverse, incompatible, missing = likenesses(spark, [(whole, half), (half, whole), (whole, start), (whole, None)])
+    pairs = [(whole, half), (half, whole), (whole, start), (whole, None)]
+    across, reverse, incompatible, missing = likenesses(spark, pairs)
     assert across == reverse > 0.5
     assert (incompatible, missing) == (0, None)
 

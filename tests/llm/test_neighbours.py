@@ -35,7 +35,8 @@ def test_recall_holds_for_queries_outside_the_calibration(spark):
     points[1000:2000] = points[1000]
     rows = search(spark, points, calibration_queries=50, block_rows=40)
     assert recall(points, rows) >= 0.9
-    assert [row.score for row in rows] == pytest.approx([math.dist(*points[[row.query_id, row.vec_id]]) for row in rows])
+    distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(distances)
     assert sorted(rows) == sorted(rows, key=lambda row: (row.query_id, row.score, row.vec_id))
     assert [row.vec_id for row in sorted(rows) if row.query_id == 1500] == list(range(1000, 1010))
 
@@ -51,7 +52,7 @@ def test_vectors_with_few_intrinsic_dimensions_need_narrow_windows(spark, caplog
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, -1.0]), (4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    vectors = with_columns_named(table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(odd, 10)]), "rank", "id", "score")
+    vectors = with_columns_named(table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(odd, 10)]), "rank", "id")
     rows = nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id >= 10")).collect()
     assert sorted(map(tuple, rows)) == [(1, 1, 4, 0.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]
 
