@@ -35,12 +35,12 @@ _PARCELS = "route bigint, settled boolean, payload binary"
 class BucketJob:
     """The steps of a grouping.
 
-    ``emit`` turns a slice of documents into entries, which have an integer column ``bucket``. ``combine`` runs before
+    ``emit`` turns a slice of the input into entries, which have an integer column ``bucket``. ``combine`` runs before
     every shuffle and keeps a hot key from flooding its bucket: it returns the results that are already settled among
     some entries, and the entries that must still travel. ``finish`` turns a whole bucket into results.
     """
 
-    emit: Callable[[pa.RecordBatch], pa.Table]
+    emit: Callable[[pa.RecordBatch | pa.Table], pa.Table]
     combine: Callable[[pa.Table], tuple[pa.Table, pa.Table]]
     finish: Callable[[pa.Table], pa.Table]
     buckets: int
@@ -52,37 +52,54 @@ def bucket_count(docs: DataFrame, entry_bytes: float, bucket_bytes: int = BUCKET
     return max(math.ceil(entry_bytes / bucket_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def group_by_bucket(docs: DataFrame, job: BucketJob, fan_out: int = FAN_OUT) -> DataFrame:
-    """Run a job over documents that have a non-null ``text``, and return all of its results."""
-    result = to_arrow_schema(StructType.fromDDL(job.result))
+def group_by_bucket(docs: DataFrame, *jobs: BucketJob, fan_out: int = FAN_OUT) -> DataFrame:
+    """Run a job over documents that have a non-null ``text``, and return all of its results.
+
+    Each further job groups the results of the one before, which then never become rows either.
+    """
+    first_stride = _strides(jobs[0], fan_out)[0]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in _buffered(jobs[0].emit(part) for batch in batches for part in text_slices(batch)):
+            yield from _parcels(entries, jobs[0], first_stride).to_batches()
+
+    # Parcels depend on the order of the rows, so it must be the same when a lost task runs again.
+    rows = docs.sortWithinPartitions(*docs.columns).mapInArrow(send, _PARCELS)
+    for job, following in pairwise([*jobs, None]):
+        rows = _deliver(rows, job, following, fan_out)
+    return rows
+
+
+def _strides(job: BucketJob, fan_out: int) -> list[int]:
+    """For each shuffle, how many neighbouring buckets share a route."""
     strides = [1]
     while strides[0] * fan_out < job.buckets:
         strides.insert(0, strides[0] * fan_out)
+    return strides
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _buffered(job.emit(part) for batch in batches for part in text_slices(batch)):
-            yield from _parcels(entries, job, strides[0]).to_batches()
+
+def _deliver(parcels: DataFrame, job: BucketJob, following: BucketJob | None, fan_out: int) -> DataFrame:
+    """Bring each bucket together and finish it. Returns the results, or the parcels of the following job."""
+    result = to_arrow_schema(StructType.fromDDL(job.result))
 
     def relay_by(stride: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda parcels: pa.concat_tables(
-            [
-                _settled_again(parcels, job, stride),
-                *(_parcels(entries, job, stride) for entries in _buffered(_opened(parcels, settled=False))),
-            ]
-        )
-
-    def receive(parcels):
-        results, entries = list(_opened(parcels, settled=True)), list(_opened(parcels, settled=False))
+        def relay(arrived):
+            onward = (_parcels(entries, job, stride) for entries in _buffered(_opened(arrived, settled=False)))
+            return pa.concat_tables([_settled_again(arrived, job, stride), *onward])
+
+        return relay
+
+    def receive(arrived):
+        results, entries = list(_opened(arrived, settled=True)), list(_opened(arrived, settled=False))
         if entries:
             results.append(job.finish(pa.concat_tables(entries)))
-        return pa.concat_tables([table.cast(result) for table in results])
+        found = pa.concat_tables([table.cast(result) for table in results])
+        return _parcels(following.emit(found), following, _strides(following, fan_out)[0]) if following else found
 
-    # Parcels depend on the order of the rows, so it must be the same when a lost task runs again.
-    parcels = docs.sortWithinPartitions(*docs.columns).mapInArrow(send, _PARCELS)
-    for stride, finer in pairwise(strides):
+    for stride, finer in pairwise(_strides(job, fan_out)):
         salted = parcels.withColumn("salt", F.pmod(F.xxhash64("payload"), F.lit(stride)))
         parcels = salted.groupBy("route", "salt").applyInArrow(relay_by(finer), _PARCELS)
-    return parcels.groupBy("route").applyInArrow(receive, job.result)
+    return parcels.groupBy("route").applyInArrow(receive, _PARCELS if following else job.result)
 
 
 def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:

@@ -7,15 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stintworks.llm.arrays import as_lists, expand, first_occurrences, offsets_of, run_starts
+from stintworks.llm.arrays import as_lists, expand, first_occurrences, mix, offsets_of, run_starts
 from stintworks.llm.frames import total_text_bytes
 from stintworks.llm.parcels import BucketJob, bucket_count, group_by_bucket
-from stintworks.llm.words import PhraseHasher, Words
+from stintworks.llm.words import BYTES_PER_WORD, PhraseHasher, Words
 
-# An entry takes 16 bytes, and prose has a word in about every six.
-_ENTRY_BYTES_PER_TEXT_BYTE = 16 / 6
+_ENTRY_BYTES = 16
+_CREDITS = "doc_id bigint, n_shared bigint"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
@@ -40,7 +39,7 @@ def shared_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, neither null. A shingle travels as 32 bits beside its bucket number, so a few
     in ten thousand look shared by chance. None that is shared is missed.
     """
-    buckets = bucket_count(docs, total_text_bytes(docs) * _ENTRY_BYTES_PER_TEXT_BYTE)
+    buckets = bucket_count(docs, _ENTRY_BYTES * total_text_bytes(docs) / BYTES_PER_WORD)
 
     def emit(rows: pa.RecordBatch) -> pa.Table:
         sets = shingle_sets(rows["text"].cast(pa.string()), width)
@@ -48,14 +47,28 @@ def shared_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
         bucket, holder = ((hashes >> 32) % buckets).astype(np.int32), rows["doc_id"].take(sets.value_parent_indices())
         return pa.table({"bucket": bucket, "key": hashes.astype(np.uint32), "doc_id": holder})
 
-    job = BucketJob(emit, _credit, lambda entries: _credit(entries)[0], buckets, "doc_id bigint, n_shared bigint")
-    return group_by_bucket(docs, job).groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    def by_document(credits: pa.Table) -> pa.Table:
+        bucket = mix(credits["doc_id"].to_numpy()) % np.uint64(buckets)
+        return credits.append_column("bucket", [bucket.astype(np.int32)])
+
+    find = BucketJob(emit, _credit, lambda entries: _credit(entries)[0], buckets, _CREDITS)
+    total = BucketJob(by_document, _add_up_early, _add_up, buckets, _CREDITS)
+    return group_by_bucket(docs, find, total)
 
 
 def _credit(entries: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Credit the holders of repeated shingles, and keep one entry of each shingle, with no holder if it was credited."""
+    """Credit the holders of repeated shingles, and keep one entry of each shingle; a credited one has no holder."""
     codes, _ = pd.factorize(entries["bucket"].to_numpy().astype(np.int64) << 32 | entries["key"].to_numpy())
     repeated = (np.bincount(codes) > 1)[codes]
     credited = pc.value_counts(entries["doc_id"].filter(repeated).drop_null())
     anonymous = entries.set_column(2, "doc_id", pc.if_else(repeated, None, entries["doc_id"]))
     return pa.table(credited.flatten(), ["doc_id", "n_shared"]), anonymous.filter(first_occurrences(codes))
+
+
+def _add_up_early(credits: pa.Table) -> tuple[pa.Table, pa.Table]:
+    sums = credits.group_by(["bucket", "doc_id"], use_threads=False).aggregate([("n_shared", "sum")])
+    return credits[:0], sums.rename_columns({"n_shared_sum": "n_shared"})
+
+
+def _add_up(credits: pa.Table) -> pa.Table:
+    return _add_up_early(credits)[1].select(["doc_id", "n_shared"])

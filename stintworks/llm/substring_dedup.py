@@ -28,7 +28,7 @@ from stintworks.llm.arrays import as_lists, expand, find_sorted, first_occurrenc
 from stintworks.llm.frames import map_texts, store, text_or_empty, text_slices, total_text_bytes
 from stintworks.llm.parcels import BUCKET_BYTES, BucketJob, bucket_count, group_by_bucket
 from stintworks.llm.suffix_tree import repeated_windows
-from stintworks.llm.words import PhraseHasher, Words
+from stintworks.llm.words import BYTES_PER_WORD, PhraseHasher, Words
 from stintworks.sources.scratch import work_folder
 
 ANCHOR_WORDS = 5
@@ -79,8 +79,8 @@ class _Partitioning:
 def _repeated_spans(rows: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     # An anchor lasts for half as many windows as it has places in one, so each word is in this many contexts.
     overlap = 1 + (window - 1) * 2 / (window - _prefix_lengths(window)[0] + 2)
-    # At about six bytes a word, no group should take more than an eighth of a bucket.
-    group_windows = max(1, int(bucket_bytes / 8 / (6 * overlap)))
+    # No group should take more than an eighth of a bucket.
+    group_windows = max(1, int(bucket_bytes / 8 / (BYTES_PER_WORD * overlap)))
     buckets = bucket_count(rows, overlap * total_text_bytes(rows), bucket_bytes)
     plan = _Partitioning(window, _frequent_prefixes(rows, window, group_windows), buckets)
     job = BucketJob(

@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from stintworks.llm.arrays import expand, mix, offsets_of
 
+# What a word of prose takes with its space. It serves to size tasks only.
+BYTES_PER_WORD = 6
+
 # Any odd number serves as the base of the phrase hash; this is 2**64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 

@@ -9,22 +9,31 @@ from stintworks.llm.words import Words
 from tests.llm.corpora import documents
 
 
-@pytest.mark.parametrize("fan_out", [3, 100])
-def test_each_bucket_arrives_whole_over_any_number_of_shuffles(spark, fan_out):
+def summing(column: str, buckets: int, settled_from: int) -> BucketJob:
+    """A job that adds up a column's values by their remainder, but lets large values pass as they are."""
+
     def emit(rows):
-        ids = rows["doc_id"].to_numpy()
-        return pa.table({"bucket": ids % 20, "total": ids})
+        values = rows[column].to_numpy()
+        return pa.table({"bucket": values % buckets, "total": values})
 
     def combine(entries):
-        early = entries["total"].to_numpy() >= 100
+        early = entries["total"].to_numpy() >= settled_from
         return entries.filter(early), entries.filter(~early)
 
     def finish(entries):
         return pa.table({"bucket": np.unique(entries["bucket"]), "total": [np.sum(entries["total"].to_numpy())]})
 
-    job = BucketJob(emit, combine, finish, 20, "bucket long, total long")
-    results = sorted(map(tuple, group_by_bucket(documents(spark, [""] * 102), job, fan_out).collect()))
-    assert results == sorted([(bucket, 5 * bucket + 200) for bucket in range(20)] + [(0, 100), (1, 101)])
+    return BucketJob(emit, combine, finish, buckets, "bucket long, total long")
+
+
+@pytest.mark.parametrize("fan_out", [3, 100])
+def test_each_bucket_arrives_whole_over_any_number_of_shuffles(spark, fan_out):
+    def results(*jobs):
+        return sorted(map(tuple, group_by_bucket(documents(spark, [""] * 102), *jobs, fan_out=fan_out).collect()))
+
+    first = summing("doc_id", 20, settled_from=100)
+    assert results(first) == sorted([(bucket, 5 * bucket + 200) for bucket in range(20)] + [(0, 100), (1, 101)])
+    assert results(first, summing("total", 10, settled_from=10**6)) == [(0, 2550), (1, 101), (5, 2500)]
 
 
 def test_word_hashes_depend_on_every_byte_and_on_nothing_else():
