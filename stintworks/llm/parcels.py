@@ -11,7 +11,7 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,7 @@ from stintworks.llm.arrays import run_starts
 from stintworks.llm.frames import text_slices
 
 FAN_OUT = 4096
-BUCKET_BYTES = 16 << 20
 
-_BUFFER_BYTES = 24 << 20
 _PARCELS = "route bigint, settled boolean, payload binary"
 
 
@@ -37,17 +35,19 @@ class BucketJob:
 
     ``emit`` turns a slice of the input into entries, which have an integer column ``bucket``. ``combine`` runs before
     every shuffle and keeps a hot key from flooding its bucket: it returns the results that are already settled among
-    some entries, and the entries that must still travel. ``finish`` turns a whole bucket into results.
+    some entries, and the entries that must still travel. ``finish`` turns a whole bucket into results. A task holds
+    about ``bucket_bytes`` of entries at a time.
     """
 
     emit: Callable[[pa.RecordBatch | pa.Table], pa.Table]
     combine: Callable[[pa.Table], tuple[pa.Table, pa.Table]]
     finish: Callable[[pa.Table], pa.Table]
     buckets: int
+    bucket_bytes: int
     result: str
 
 
-def bucket_count(docs: DataFrame, entry_bytes: float, bucket_bytes: int = BUCKET_BYTES) -> int:
+def bucket_count(docs: DataFrame, entry_bytes: float, bucket_bytes: int) -> int:
     """Enough buckets for entries of this total size to fit in memory one bucket at a time, and to busy every task."""
     return max(math.ceil(entry_bytes / bucket_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -60,7 +60,7 @@ def group_by_bucket(docs: DataFrame, *jobs: BucketJob, fan_out: int = FAN_OUT) -
     first_stride = _strides(jobs[0], fan_out)[0]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in _buffered(jobs[0].emit(part) for batch in batches for part in text_slices(batch)):
+        for entries in _buffered((jobs[0].emit(part) for batch in batches for part in text_slices(batch)), jobs[0]):
             yield from _parcels(entries, jobs[0], first_stride).to_batches()
 
     # Parcels depend on the order of the rows, so it must be the same when a lost task runs again.
@@ -71,11 +71,9 @@ def group_by_bucket(docs: DataFrame, *jobs: BucketJob, fan_out: int = FAN_OUT) -
 
 
 def _strides(job: BucketJob, fan_out: int) -> list[int]:
-    """For each shuffle, how many neighbouring buckets share a route."""
-    strides = [1]
-    while strides[0] * fan_out < job.buckets:
-        strides.insert(0, strides[0] * fan_out)
-    return strides
+    """For each shuffle, how many neighbouring buckets share a route. All shuffles fan out equally."""
+    shuffles = next(number for number in count(1) if fan_out**number >= job.buckets)
+    return [math.ceil(job.buckets ** (1 / shuffles)) ** power for power in reversed(range(shuffles))]
 
 
 def _deliver(parcels: DataFrame, job: BucketJob, following: BucketJob | None, fan_out: int) -> DataFrame:
@@ -84,7 +82,7 @@ def _deliver(parcels: DataFrame, job: BucketJob, following: BucketJob | None, fa
 
     def relay_by(stride: int) -> Callable[[pa.Table], pa.Table]:
         def relay(arrived):
-            onward = (_parcels(entries, job, stride) for entries in _buffered(_opened(arrived, settled=False)))
+            onward = (_parcels(entries, job, stride) for entries in _buffered(_opened(arrived, settled=False), job))
             return pa.concat_tables([_settled_again(arrived, job, stride), *onward])
 
         return relay
@@ -102,12 +100,12 @@ def _deliver(parcels: DataFrame, job: BucketJob, following: BucketJob | None, fa
     return parcels.groupBy("route").applyInArrow(receive, _PARCELS if following else job.result)
 
 
-def _buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+def _buffered(tables: Iterable[pa.Table], job: BucketJob) -> Iterator[pa.Table]:
     held, size = [], 0
     for table in filter(len, tables):
         held.append(table)
         size += table.nbytes
-        if size >= _BUFFER_BYTES:
+        if size >= 1.5 * job.bucket_bytes:
             yield pa.concat_tables(held)
             held, size = [], 0
     if held:

@@ -14,6 +14,7 @@ from stintworks.llm.parcels import BucketJob, bucket_count, group_by_bucket
 from stintworks.llm.words import BYTES_PER_WORD, PhraseHasher, Words
 
 _ENTRY_BYTES = 16
+_BUCKET_BYTES = 8 << 20
 _CREDITS = "doc_id bigint, n_shared bigint"
 
 
@@ -39,7 +40,7 @@ def shared_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, neither null. A shingle travels as 32 bits beside its bucket number, so a few
     in ten thousand look shared by chance. None that is shared is missed.
     """
-    buckets = bucket_count(docs, _ENTRY_BYTES * total_text_bytes(docs) / BYTES_PER_WORD)
+    buckets = bucket_count(docs, _ENTRY_BYTES * total_text_bytes(docs) / BYTES_PER_WORD, _BUCKET_BYTES)
 
     def emit(rows: pa.RecordBatch) -> pa.Table:
         sets = shingle_sets(rows["text"].cast(pa.string()), width)
@@ -51,8 +52,8 @@ def shared_shingle_counts(docs: DataFrame, width: int) -> DataFrame:
         bucket = mix(credits["doc_id"].to_numpy()) % np.uint64(buckets)
         return credits.append_column("bucket", [bucket.astype(np.int32)])
 
-    find = BucketJob(emit, _credit, lambda entries: _credit(entries)[0], buckets, _CREDITS)
-    total = BucketJob(by_document, _add_up_early, _add_up, buckets, _CREDITS)
+    find = BucketJob(emit, _credit, lambda entries: _credit(entries)[0], buckets, _BUCKET_BYTES, _CREDITS)
+    total = BucketJob(by_document, _add_up_early, _add_up, buckets, _BUCKET_BYTES, _CREDITS)
     return group_by_bucket(docs, find, total)
 
 

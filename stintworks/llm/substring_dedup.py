@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import as_lists, expand, find_sorted, first_occurrences, run_starts
 from stintworks.llm.frames import map_texts, store, text_or_empty, text_slices, total_text_bytes
-from stintworks.llm.parcels import BUCKET_BYTES, BucketJob, bucket_count, group_by_bucket
+from stintworks.llm.parcels import BucketJob, bucket_count, group_by_bucket
 from stintworks.llm.suffix_tree import repeated_windows
 from stintworks.llm.words import BYTES_PER_WORD, PhraseHasher, Words
 from stintworks.sources.scratch import work_folder
@@ -43,15 +43,16 @@ _PROBES_PER_FULL_GROUP = 256
 _ROW_KEY = ["row_id", "row_hash"]
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, bucket_bytes: int = 16 << 20) -> DataFrame:
     """Remove every word that lies in a run of ``window`` words that also starts anywhere else, in any document.
 
     Words are separated by ASCII white space and compared exactly. All occurrences go, the first one too. For every
     row, returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` (words joined by single spaces) and ``repeats``,
     the maximal removed stretches as word positions with the end exclusive.
 
-    A null text has no words. A repeated row is a repeat like any other, and ids may be null or repeated. Other columns
-    are ignored. ``bucket_bytes`` sets the memory of a task, and never changes the result.
+    A null or blank text has no words, and a long one counts whole. A repeated row is a repeat like any other, and ids
+    may be null or repeated. Other columns are ignored, and an empty table stays empty. ``bucket_bytes`` sets the memory
+    of a task, and never changes the result; the larger it is, the larger the corpus that one shuffle can divide.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
@@ -88,6 +89,7 @@ def _repeated_spans(rows: DataFrame, window: int, bucket_bytes: int) -> DataFram
         combine=_merge_equal_contexts,
         finish=lambda suffixes: _search_subtrees(suffixes, window),
         buckets=buckets,
+        bucket_bytes=bucket_bytes,
         result="row_id bigint, row_hash int, start int, end int",
     )
     return group_by_bucket(rows, job)

@@ -23,7 +23,7 @@ def summing(column: str, buckets: int, settled_from: int) -> BucketJob:
     def finish(entries):
         return pa.table({"bucket": np.unique(entries["bucket"]), "total": [np.sum(entries["total"].to_numpy())]})
 
-    return BucketJob(emit, combine, finish, buckets, "bucket long, total long")
+    return BucketJob(emit, combine, finish, buckets, 1 << 20, "bucket long, total long")
 
 
 @pytest.mark.parametrize("fan_out", [3, 100])
