@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from stintworks.llm import token_counts
 from stintworks.llm.queries import SCORED_PIECES_FILE, tokenizer_path
 from stintworks.llm.token_counts import UnigramVocabulary, count_tokens
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named, words
 
 
 def library_tokenizer(vocabulary: UnigramVocabulary) -> Tokenizer:
@@ -31,6 +33,15 @@ def test_counts_equal_the_librarys(spark):
     assert counts == [len(tokenizer.encode(text or "").ids) for text in texts]
 
 
+def test_short_texts_count_as_in_sentencepiece_run_as_a_unigram_model():
+    # The appended bytes set the model's type to unigram. Its single-precision sums are exact only for short texts.
+    path, chance = tokenizer_path(SCORED_PIECES_FILE), random.Random(2)
+    library = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
+    count = token_counts._Viterbi(UnigramVocabulary.from_sentencepiece(path)).count
+    texts = [words(chance, 8) for _ in range(300)]
+    assert [sum(map(count, text)) for text in texts] == [len(library.encode(" ".join(text))) for text in texts]
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0, -0.1]), min_size=1),
