@@ -9,8 +9,14 @@ Heading = Callable[[str, str], str]
 
 # The headings that do not follow from the column's name, for each kind of file.
 _IRREGULAR = {
-    "events": {"circuit_location": "Location"},
-    "laps": {"lap_end_time": "Time", "speed_fl": "SpeedFL", "speed_st": "SpeedST", "lap_position": "Position"},
+    "events": {"circuit_location": "Location", "api_support": "F1ApiSupport"},
+    "laps": {
+        "lap_end_time": "Time",
+        "speed_fl": "SpeedFL",
+        "speed_st": "SpeedST",
+        "lap_position": "Position",
+        "is_filled_in": "FastF1Generated",
+    },
     "results": {"final_position": "Position", "race_time": "Time", "finish_status": "Status", "laps_done": "Laps"},
     "weather": {"session_time": "Time"},
     "race_control": {
