@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -28,8 +27,9 @@ from stintworks.llm.frames import map_texts
 WORD_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-# Each task remembers the counts of this many words.
-_CACHED_WORDS = 1 << 18
+# Each task remembers the counts of up to this many words of up to this length.
+_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_LENGTH = 32
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, keep: Sequence[
     """
 
     def start_task():
-        count_word = lru_cache(_CACHED_WORDS)(_Viterbi(vocabulary).count)
+        count_word = _KnownCounts(_Viterbi(vocabulary)).__getitem__
 
         def count(texts: pa.Array):
             return [[sum(map(count_word, _words(text))) for text in texts.to_pylist()]]
@@ -108,3 +108,18 @@ class _Viterbi:
             best.append(top)
             counts.append(count)
         return counts[-1]
+
+
+class _KnownCounts(dict):
+    """The count of each word, worked out when it is first asked for."""
+
+    def __init__(self, viterbi: _Viterbi):
+        self._viterbi = viterbi
+
+    def __missing__(self, word: str) -> int:
+        count = self._viterbi.count(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = count
+        return count
