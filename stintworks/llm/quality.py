@@ -11,6 +11,7 @@ so the calibration never sees a text that is in its dictionaries. The score aver
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ COMPRESSION_LEVEL = 3
 
 # The dictionaries of a class are built from about this many blocks, shared equally among its sampled texts.
 TRAINING_BLOCKS = 12_000
+_MIN_TRAINING_BLOCKS = 8
+_MIN_TRAINING_BLOCK_BYTES = 16
 
 # A text of this many bytes gets half of its score from the prior, since a few bytes saved prove little.
 _PRIOR_BYTES = 200
@@ -139,11 +142,12 @@ def _train_dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[Dictio
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
-    try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of blocks; they then serve as the dictionary themselves.
-        return b"".join(blocks)[:size]
+    """The trainer refuses a handful of blocks, and can crash on tiny ones. Those serve as the dictionary themselves."""
+    usable = [block for block in blocks if len(block) >= _MIN_TRAINING_BLOCK_BYTES]
+    if len(usable) >= _MIN_TRAINING_BLOCKS:
+        with suppress(zstandard.ZstdError):
+            return zstandard.train_dictionary(size, usable, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+    return b"".join(blocks)[:size]
 
 
 def _calibrate(sample: DataFrame, pair: DictionaryPair) -> np.ndarray:

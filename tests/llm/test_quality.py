@@ -64,6 +64,12 @@ def test_training_copes_with_missing_classes(spark, labels, low, high):
     assert score_quality(documents(spark, []), model).count() == 0
 
 
+def test_training_copes_with_texts_of_one_character(spark):
+    docs = documents(spark, "abcdefghijklmnopqrstuvwxyz0123456")
+    model = train_quality(docs, labels_of(spark, [(number, number % 2) for number in range(33)]))
+    assert all(0 <= row.score <= 1 for row in score_quality(docs, model).collect())
+
+
 def test_the_sample_is_bounded_and_its_weights_restore_the_classes(spark):
     docs = documents(spark, [f"text {number}" for number in (1, *range(1, 101))], [*range(100), 7])
     sample = training_sample(docs, labels_of(spark, [(number, int(number < 10)) for number in range(120)]), 30)
