@@ -4,8 +4,8 @@ The symbols of all distinct words in a slice of texts lie in one flat array. Eac
 pairs by binary search in the sorted pair keys, and merges the lowest-ranked pair of every word at once. Finished
 words leave the array.
 
-Only the normalizer and the pre-tokenizer come from the ``tokenizers`` library, because their results depend on its
-Unicode tables. Ids and decoded texts equal that library's.
+Ids and decoded texts equal those of the ``tokenizers`` library. Beyond the Latin letters, where versions of Unicode
+differ, text is therefore normalised and cut into words by that library's own rules.
 """
 
 from __future__ import annotations
@@ -14,24 +14,38 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
-from stintworks.llm.arrays import as_lists, find_sorted, offsets_of, run_starts
+from stintworks.llm.arrays import as_lists, find_sorted, run_starts
 from stintworks.llm.frames import map_texts
-from stintworks.llm.words import Words
+from stintworks.llm.words import Words, text_bytes
 
 # Large slices pay, because a word is encoded once in each.
 _SLICE_BYTES = 4 << 20
 _IDS_PER_DECODING_STEP = 1 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
+# The steps before the merges that are supported; only the pattern of the split is the tokenizer's own.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_SPLIT = {"type": "Split", "behavior": "Removed", "invert": True}
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+
+# Normalising these characters is just lower-casing them, in every version of Unicode.
+_PLAIN_LATIN = re.compile("[!-~¡-ɏ]*")
+
 
 @dataclass(frozen=True)
 class BpeModel:
@@ -43,7 +57,7 @@ class BpeModel:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
-    text_rules: str
+    word_pattern: str
 
     @classmethod
     def from_file(cls, path: str) -> BpeModel:
@@ -69,21 +83,29 @@ class BpeModel:
             pair_keys=keys[ranks],
             pair_ranks=np.append(ranks, np.int32(_NO_MERGE)),
             merged_ids=merged.copy(),
-            text_rules=_text_rules(spec),
+            word_pattern=spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"],
         )
 
 
-def encode(docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and the token ``ids`` of the whole text, for every row.
+def encode(docs: DataFrame, model: BpeModel, keep: Sequence[str] = ("doc_id",), and_decode: bool = False) -> DataFrame:
+    """The ``keep`` columns and the token ``ids`` of the whole text, for every row; optionally also those ``decoded``.
 
-    No special token is added, but one that is spelt out in the text gets its id. A null or blank text has no ids.
+    No special token is added, but one that is spelt out in the text gets its id. A null or blank text has no ids,
+    and a long one is never truncated. Equal pairs merge from the left. Repeated rows all stay, kept columns may be
+    null, one that is named like a result is replaced, and an empty table stays empty.
     """
 
     def start_task():
-        encoder = _Encoder(model)
-        return lambda texts: [encoder.encode(texts)]
+        encoder, tokens = _Encoder(model), _token_table(model.tokens)
+
+        def encode_slice(texts: pa.Array):
+            ids = encoder.encode(texts)
+            return [ids, _joined(ids, tokens)] if and_decode else [ids]
+
+        return encode_slice
 
-    return map_texts(docs, start_task, "ids array<int>", keep, slice_bytes=_SLICE_BYTES)
+    result = "ids array<int>, decoded string" if and_decode else "ids array<int>"
+    return map_texts(docs, start_task, result, keep, slice_bytes=_SLICE_BYTES)
 
 
 def decode(ids: Column | str, model: BpeModel) -> Column:
@@ -95,7 +117,7 @@ def decode(ids: Column | str, model: BpeModel) -> Column:
 
     @F.arrow_udf("string")
     def join_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array([*token_list, None], pa.string())
+        tokens = _token_table(token_list)
         for lists in batches:
             ends = np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy(), dtype=np.int64)
             firsts = np.flatnonzero(run_starts(ends // _IDS_PER_DECODING_STEP))
@@ -105,6 +127,11 @@ def decode(ids: Column | str, model: BpeModel) -> Column:
     return join_tokens(ids)
 
 
+def _token_table(tokens: Sequence[str | None]) -> pa.Array:
+    """The tokens by id, and then a null that stands for every unknown id."""
+    return pa.array([*tokens, None], pa.string())
+
+
 def _joined(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
     numbers, unknown = lists.flatten().fill_null(-1).to_numpy(), len(tokens) - 1
     found = tokens.take(np.where((numbers >= 0) & (numbers < unknown), numbers, unknown))
@@ -113,52 +140,62 @@ def _joined(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
 
 
 class _Encoder:
-    """Encodes each distinct chunk, a stretch of text between ASCII white space, once in a slice."""
+    """Encodes each distinct chunk, a stretch of text between ASCII white space, and each distinct word once a slice."""
 
     def __init__(self, model: BpeModel):
         self._model = model
-        rules = tokenizers.Tokenizer.from_str(model.text_rules)
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
+        self._find_words = regex.compile(model.word_pattern).findall
+        self._split = _splitter(model.word_pattern).pre_tokenize_str
+        self._normalize = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         longest_first = sorted(model.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._inner_ids, self._final_ids = self._character_ids(""), self._character_ids(model.word_end)
+        ids = {token: number for number, token in enumerate(model.tokens)}
+        self._inner_ids, self._final_ids = (
+            np.array([ids.get(character + suffix, -1) for character in _byte_characters()], np.int32)
+            for suffix in ("", model.word_end)
+        )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks = Words.between_spaces(texts)
         coded = chunks.strings().dictionary_encode()
-        per_chunk = self._encode_chunks(coded.dictionary.to_pylist()).take(coded.indices)
-        return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
+        return _concatenated(self._encode_chunks(coded.dictionary.to_pylist()).take(coded.indices), chunks.offsets)
 
     def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        words, word_counts, specials = [], [], {}
+        words, offsets, special_ids = [], [0], []
         for chunk in chunks:
-            before = len(words)
             for place, part in enumerate(self._specials.split(chunk)):
                 if place % 2:
-                    # A special token is a word of one symbol, whose id is filled in below.
-                    specials[len(words)] = self._model.special_ids[part]
-                    words.append(" ")
+                    words.append(None)
+                    special_ids.append([self._model.special_ids[part]])
+                elif _PLAIN_LATIN.fullmatch(part):
+                    words += self._find_words(part.lower())
                 else:
                     words += [word for word, _ in self._split(self._normalize(part))]
-            word_counts.append(len(words) - before)
-
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        finals = offsets_of(lengths)[1:] - 1
-        symbols = self._inner_ids.take(characters, mode="clip")
-        symbols[finals] = self._final_ids.take(characters[finals], mode="clip")
-        symbols[finals[list(specials)]] = list(specials.values())
-        word_of_symbol = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
-        ids, word_of_id = _merge_rounds(symbols[symbols >= 0], word_of_symbol[symbols >= 0], self._model)
-        return as_lists(ids, np.repeat(np.arange(len(chunks)), word_counts)[word_of_id], len(chunks))
-
-    def _character_ids(self, suffix: str) -> np.ndarray:
-        """By code point, the id of the token that is this character and the suffix; -1 if none, also in last place."""
-        ids = {ord(token[0]): number for number, token in enumerate(self._model.tokens) if token and token[1:] == suffix}
-        table = np.full(max(ids, default=0) + 2, -1, np.int32)
-        table[list(ids)] = list(ids.values())
-        return table
+            offsets.append(len(words))
+
+        coded = pa.array(words, pa.string()).dictionary_encode()
+        encoded = self._encode_words(coded.dictionary)
+        choices = coded.indices.fill_null(-1).to_numpy().copy()
+        choices[choices < 0] = len(encoded) + np.arange(len(special_ids))
+        return _concatenated(pa.concat_arrays([encoded, pa.array(special_ids, encoded.type)]).take(choices), offsets)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(words, terminator="")
+        symbols, finals = self._inner_ids[data], offsets[1:] - 1
+        symbols[finals] = self._final_ids[data[finals]]
+        word_of_symbol = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
+        return as_lists(*_merge_rounds(symbols[symbols >= 0], word_of_symbol[symbols >= 0], self._model), len(words))
+
+
+def _concatenated(lists: pa.ListArray, offsets: Sequence[int]) -> pa.ListArray:
+    """Join the lists from each offset up to the next."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
+def _byte_characters() -> list[str]:
+    """The character that stands for each byte in a token: its own if that is visible, else the next from U+0100 on."""
+    spare = map(chr, count(0x100))
+    return [chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(spare) for byte in range(256)]
 
 
 def _merge_rounds(symbols: np.ndarray, words: np.ndarray, model: BpeModel) -> tuple[np.ndarray, np.ndarray]:
@@ -203,10 +240,8 @@ def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts.astype(np.int64) << 32 | rights
 
 
-def _text_rules(spec: dict) -> str:
-    """A tokenizer that has the normalizer and pre-tokenizer of this one, and no vocabulary."""
-    rules = {name: spec[name] for name in ("normalizer", "pre_tokenizer")}
-    return json.dumps({"version": "1.0", "model": {"type": "BPE", "vocab": {}, "merges": []}, **rules})
+def _splitter(pattern: str) -> pre_tokenizers.Split:
+    return pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
 
 
 def _require_supported(spec: dict) -> None:
@@ -219,7 +254,10 @@ def _require_supported(spec: dict) -> None:
     used |= {name for name in token_options for token in spec["added_tokens"] if token[name]}
     if used:
         raise ValueError(f"Unsupported tokenizer options: {', '.join(sorted(used))}")
-    splitter = tokenizers.Tokenizer.from_str(_text_rules(spec)).pre_tokenizer
-    drops_spaces = splitter and [word for word, _ in splitter.pre_tokenize_str("a b\nc")] == ["a", "b", "c"]
-    if not drops_spaces or any(re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
+    steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    splits_to_bytes = len(steps) == 2 and _SPLIT.items() <= steps[0].items() and _BYTE_LEVEL.items() <= steps[1].items()
+    if (spec["normalizer"] or {}).get("normalizers") != _NORMALIZERS or not splits_to_bytes:
+        raise ValueError("Expected a tokenizer that composes, lower-cases, splits by a pattern and works on bytes")
+    words = [word for word, _ in _splitter(steps[0]["pattern"]["Regex"]).pre_tokenize_str("a b\n! 1")]
+    if words != ["a", "b", "!", "1"] or any(re.search(r"\s", token["content"]) for token in spec["added_tokens"]):
         raise ValueError("Expected a tokenizer that splits at white space and drops it")

@@ -81,11 +81,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of the text that those decode to."""
     model = bpe.BpeModel.from_file(tokenizer_path(BPE_FILE))
-    return bpe.encode(read_table(spark, data_dir, "documents"), model).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), model, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

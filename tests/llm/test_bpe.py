@@ -25,6 +25,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, model):
         "aaa aaaa aaaaa !!!!!!! ....... hahahahaha",
         prose(chance, 3000),
         "".join(chance.choices("etaoinshr", k=5000)),
+        " ".join(f"{character} a{character}b 1{character}!" for character in characters[:0x400]),
         *("".join(chance.choices(characters, k=40)) for _ in range(100)),
         *("".join(chance.choices(tricky, k=30)) for _ in range(200)),
     ]
@@ -47,7 +48,8 @@ def test_decoding_skips_what_is_no_token(spark, model):
     assert [row[0] for row in lists.select(decode("ids", model)).collect()] == ["", "", "! !</w>"]
 
 
-def test_an_empty_table_stays_empty(spark, model):
+def test_tables_without_rows_or_without_words(spark, model):
+    assert list(map(tuple, encode(documents(spark, [None]), model, and_decode=True).collect())) == [(0, [], "")]
     assert encode(documents(spark, []), model).select(decode("ids", model)).collect() == []
 
 
