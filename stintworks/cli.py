@@ -9,10 +9,10 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintworks.jobs import (
     dashboards,
@@ -61,7 +61,7 @@ _ARGUMENTS = {
     "--ids": {"nargs": "+", "choices": dashboards.CATALOGUE, "metavar": "ID", "help": "default: all of %(choices)s"},
     "--buckets": {"type": int, "help": "buckets for each season of a new keyed table"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'; default: catch up and stop"},
-    "--rows": {"type": int, "help": "print only this many rows of the result; default: all"},
+    "--rows": {"type": int, "default": 1000, "help": "how many rows of the result to print; default: %(default)s"},
     "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder instead of printing it"},
 }
 
@@ -121,10 +121,10 @@ def _export_wide_laps(spark: SparkSession, args: Args) -> DataFrame:
 
 @_command("verify-delivery", "delivery", "--camel-case", "--headings")
 def _verify_delivery(spark: SparkSession, args: Args) -> None:
-    """Check delivered lake files for missing columns and unreadable values, and fail if there are any."""
+    """Check delivered lake files for missing columns and unreadable values, list failures first, and fail on any."""
     checks = delivery_checks.verify_lake_schema(CsvFolder(spark, args.delivery), _heading(args))
     checks = materialize(checks, work_folder(spark, "delivery-checks"))
-    _hand_over(checks, args)
+    _hand_over(checks.orderBy(F.expr(delivery_checks.FAILED_CHECK).desc(), "file_path", "column_name"), args)
     if failed := checks.where(delivery_checks.FAILED_CHECK).count():
         raise SystemExit(f"{failed} of {checks.count()} checks failed")
 
@@ -285,9 +285,11 @@ def _heading(args: Args) -> headers.Heading:
 
 
 def _hand_over(result: DataFrame, args: Args) -> None:
-    """Save a result, or print it as CSV, fetching one partition at a time."""
+    """Save a result whole, or print its first rows as CSV and say if there are more."""
     if args.save:
         result.write.parquet(args.save)
         return
-    shown = result if args.rows is None else result.limit(args.rows)
-    csv.writer(sys.stdout, lineterminator="\n").writerows(chain([result.columns], shown.toLocalIterator()))
+    rows = result.take(args.rows + 1)
+    csv.writer(sys.stdout, lineterminator="\n").writerows([result.columns, *rows[: args.rows]])
+    if len(rows) > args.rows:
+        print(f"There are more than these {args.rows} rows. Use --rows, or --save for all.", file=sys.stderr)

@@ -33,6 +33,13 @@ def test_a_command_shows_its_report(tables, tmp_path, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_shortened_listing_says_so(tables, capsys):
+    cli.main(["query", "null_audit", tables, "--rows", "2"])
+    printed = capsys.readouterr()
+    assert len(printed.out.splitlines()) == 3 and "more than these 2 rows" in printed.err
+
+
 def test_a_stream_catches_up_and_stops(spark, tables, tmp_path):
     cli.main(["stream", "season-totals", tables, str(tmp_path), "--buckets", "2"])
     assert rows_of(totals_table(spark, str(tmp_path)).read(), "driver_code", "wins") == [("AAA", 1)]

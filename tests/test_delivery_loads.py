@@ -1,7 +1,11 @@
-"""Deliveries that are partial, broken or headed differently. All files are made up for the tests."""
+"""Deliveries that are partial, broken or headed differently. The small files are made up for the tests."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from statistics import mean
+
+import pyarrow.parquet as pq
 import pytest
 
 from stintworks import cli
@@ -9,12 +13,15 @@ from stintworks.jobs import intake, load
 from stintworks.jobs.delivery_load import DELIVERED_LAPS, load_lake_delivery
 from stintworks.jobs.findings import findings_table
 from stintworks.operators import delivery_checks
+from stintworks.plans import warehouse
 from stintworks.sources.csv_files import CsvTexts
+from stintworks.sources.deliveries import LAKE_KINDS, TELEMETRY_RECORD
 from stintworks.sources.headers import camel_case, mapped, own_name
 from stintworks.sources.stored_table import StoredTable
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import Warehouse
-from tests.support import raw, rows_of, typed
+from tests import plain_csv
+from tests.support import assert_same_rows, raw, rows_of, typed
 
 RENAMED = mapped({"laps": {"driver": "Pilot", "is_filled_in": "Added"}, "telemetry": {"speed": "km/h"}}, camel_case)
 
@@ -121,3 +128,43 @@ def test_each_sound_season_of_a_site_is_loaded_from_its_own_files(spark, tmp_pat
     stored = Warehouse(spark, str(tmp_path)).table(DELIVERED_LAPS).read()
     assert rows_of(stored.groupBy("site", "race_year").count()) == [("a", 2023, 4), ("b", 2023, 3)]
     assert len(stored.drop("site").columns) == 90
+
+
+def records_of(text, schema, required):
+    header, _ = plain_csv.parse(text) or ([], [])
+    records = plain_csv.typed_records(text, schema) if set(required) <= set(header) else []
+    return [dict(zip(schema.types, record)) for record in records]
+
+
+def loaded_by_hand(site, season, files):
+    """The report on one site's season, file by file."""
+    texts = {kind: files.get(f"{site}/lake/{season}/{kind}_{season}.csv", "") for kind in ("laps", "events")}
+    laps = records_of(texts["laps"], LAKE_KINDS["laps"], COLUMNS["laps"][:3])
+    calendar = records_of(texts["events"], LAKE_KINDS["events"], COLUMNS["events"])
+    days = [(event["event_name"], event["event_date"]) for event in calendar if event["event_name"]]
+    if not laps or not calendar or len(dict(days)) < len(days):
+        return site, season, "bad_calendar" if laps else "bad_laps", 0, 0, 0, None
+
+    with_speed, first_sectors = 0, []
+    for lap in (lap for lap in laps if lap["session_name"] == "Race" and lap["event_name"] and lap["lap_number"]):
+        folder = lap["event_name"].replace(" ", "_").replace("/", "_")
+        text = files.get(f"{site}/telemetry/{season}/{folder}/telemetry_{lap['driver']}.csv", "")
+        samples = records_of(text, TELEMETRY_RECORD, COLUMNS["telemetry"][:2])
+        samples = [row for row in samples if row["lap_number"] == lap["lap_number"] and row["session_time"] is not None]
+        with_speed += any(row["speed"] is not None for row in samples)
+        end = lap["sector1_session_time"] or max((row["session_time"] for row in samples), default=0)
+        speeds = [row["speed"] for row in samples if row["session_time"] < end and row["speed"] is not None]
+        first_sectors += [mean(speeds)] if speeds else []
+    undated = sum(dict(days).get(lap["event_name"]) is None for lap in laps)
+    return site, season, "loaded", len(laps), with_speed, undated, mean(first_sectors) if first_sectors else None
+
+
+def test_the_sample_delivery_loads_as_it_does_by_hand(spark, data_root):
+    by_pair = defaultdict(dict)
+    for row in pq.read_table(f"{data_root}/sf0.01/lake_files.parquet").to_pylist():
+        path = row["file_path"]
+        if match := plain_csv.LAKE_FILE.fullmatch(path) or plain_csv.TELEMETRY_FILE.fullmatch(path):
+            by_pair[path.split("/")[0], int(match[1])][path] = row["file_text"]
+    expected = [loaded_by_hand(*pair, files) for pair, files in by_pair.items()]
+    assert any(row[4] for row in expected)
+    assert_same_rows(rows_of(warehouse.load_lake_delivery(spark, f"{data_root}/sf0.01")), expected)
