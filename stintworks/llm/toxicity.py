@@ -11,7 +11,7 @@ Only those hits reach the optimiser.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,10 @@ AFFIXES = (4, 5, 6, 7, 8, 9, -5)
 MIN_LIFT = 3.0
 MIN_TOXIC_DOCUMENTS = 2
 
+# Each training step hides this share of the sentences. An insult that mostly comes with others would otherwise be left
+# without weight, and be missed where it stands alone.
+SENTENCE_DROPOUT = 0.3
+
 _PRIOR_BIAS_AND_LEAK = (-10.0, -7.0)
 _PRIOR_STRENGTH = 0.1
 _MIN_PENALTY = 0.05
@@ -193,34 +197,51 @@ class _Bags:
     def toxic_hits(self, n_features: int) -> np.ndarray:
         return np.bincount(self._feature_of_hit, self._toxic[self._bag_of_sentence][self._sentence_of_hit], n_features)
 
-    def gradient(self, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        """The gradient of the negative log-likelihood of the labels: by each weight, the bias and the leak."""
-        evidence = np.bincount(self._sentence_of_hit, weights[self._feature_of_hit], len(self._bag_of_sentence))
+    def gradient(self, values: np.ndarray, dropout: float, random: np.random.Generator) -> np.ndarray:
+        """The gradient of the negative log-likelihood of the labels by the weights, the bias and the leak."""
+        weights, (bias, leak) = values[:-2], values[-2:]
+        shown = random.random(len(self._bag_of_sentence)) >= dropout
+        evidence = shown * np.bincount(self._sentence_of_hit, weights[self._feature_of_hit], len(shown))
         hazards, (plain, leaked) = np.logaddexp(0, bias + evidence), np.logaddexp(0, [bias, leak])
         totals = np.bincount(self._bag_of_sentence, hazards, len(self._plain)) + self._plain * plain + leaked
         by_total = self._weight * np.where(self._toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_sentence = by_total[self._bag_of_sentence] * -np.expm1(-hazards)
+        by_sentence = shown * by_total[self._bag_of_sentence] * -np.expm1(-hazards)
         by_weight = np.bincount(self._feature_of_hit, by_sentence[self._sentence_of_hit], len(weights))
         by_bias = by_sentence.sum() - np.expm1(-plain) * (by_total @ self._plain)
         return np.append(by_weight, [by_bias, -np.expm1(-leaked) * by_total.sum()])
 
 
 def _fit(bags: _Bags, n_features: int, sparsity: float, steps: int) -> tuple[np.ndarray, float, float]:
-    """Adam with a step size that falls to zero, and the weights clipped at zero after each step.
+    """The weights, the bias and the leak.
 
-    The penalty comes in gradually, and the bias and leak are held at first. They would otherwise explain all labels
-    before any feature had grown.
+    The penalty comes in gradually, and the bias and leak are held at first, since they would otherwise explain all
+    labels before any feature had grown. Those two are fitted once more at the end, with no sentence hidden.
     """
     penalties = np.maximum(sparsity / np.maximum(bags.toxic_hits(n_features), 1), _MIN_PENALTY)
-    values = np.append(np.zeros(n_features), _PRIOR_BIAS_AND_LEAK)
+    is_weight, random = np.arange(n_features + 2) < n_features, np.random.default_rng(0)
+
+    def gradient(values: np.ndarray, dropout: float, penalty_share: float) -> np.ndarray:
+        pulls = np.append(penalty_share * penalties, _PRIOR_STRENGTH * (values[-2:] - _PRIOR_BIAS_AND_LEAK))
+        return bags.gradient(values, dropout, random) + pulls
+
+    def learning(values: np.ndarray, progress: float) -> np.ndarray:
+        return gradient(values, SENTENCE_DROPOUT, min(2 * progress, 1)) * (is_weight | (progress > 1 / 3))
+
+    def calibrating(values: np.ndarray, _progress: float) -> np.ndarray:
+        return gradient(values, 0, 0) * ~is_weight
+
+    learnt = _descend(np.append(np.zeros(n_features), _PRIOR_BIAS_AND_LEAK), learning, steps)
+    calibrated = _descend(learnt, calibrating, steps // 6)
+    return calibrated[:-2], *calibrated[-2:].tolist()
+
+
+def _descend(values: np.ndarray, gradient: Callable[[np.ndarray, float], np.ndarray], steps: int) -> np.ndarray:
+    """Adam with a step size that falls to zero, and the weights clipped at zero after each step."""
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        gradient = bags.gradient(values[:-2], *values[-2:])
-        gradient[:-2] += penalties * min(2 * step / steps, 1)
-        gradient[-2:] += _PRIOR_STRENGTH * (values[-2:] - _PRIOR_BIAS_AND_LEAK)
-        gradient[-2:] *= 3 * step > steps
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
+        slope = gradient(values, step / steps)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.95 * square + 0.05 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-8)
-        values -= _STEP_SIZE * (1 - step / steps) * direction
+        values = values - _STEP_SIZE * (1 - step / steps) * direction
         values[:-2] = np.maximum(values[:-2], 0)
-    return values[:-2], *values[-2:].tolist()
+    return values
