@@ -177,6 +177,7 @@ def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], sample
         .groupBy(*_SECTOR_GROUP, "time_slice")
         .agg(*named(**aggregates, gears=trace, no_gear="count_if(n_gear IS NULL)"))
         .select("*", *named(runs=runs, first_gear="get(gears, 0)", last_gear="try_element_at(gears, -1)"))
+        .repartition(*TELEMETRY_LAP)
         .select("*", *named(shifts=f"runs - coalesce({continued}, 0)"))
         .select("*", *named(gear_changes=f"if(sample_count > 1, no_gear + sum(shifts) {over(*_SECTOR_GROUP)}, NULL)"))
         .where("time_slice = 0")
