@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 
 from stintworks.llm.components import connected_components
 from stintworks.llm.frames import map_texts, restore_row, store, text_or_empty, whole_row
+from stintworks.llm.id_filters import drop_listed, keep_listed
 from stintworks.llm.region_join import SET_OVERHEAD, JoinRules, join_regions
 from stintworks.llm.shingles import shared_shingle_counts, shingle_sets
 from stintworks.partitioning import as_lookup
 from stintworks.sources.scratch import scratch_folder, work_folder
 
+_ID = ["doc_id"]
+
 
 @dataclass(frozen=True)
 class SimilarPairs:
@@ -49,7 +52,9 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75, **di
     """
     spark = docs.sparkSession
     with scratch_folder(spark, "jaccard") as folder:
-        members, links = _join(docs, width, JoinRules(_as_fraction(threshold), True, **division), folder)
+        sizes, copies, links = _join(docs, width, JoinRules(_as_fraction(threshold), True, **division), folder)
+        classes = copies.groupBy(_ID).agg(F.min("class_id").alias("class_id"))
+        members = sizes.join(classes, _ID, "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
         links = links.where("doc_id != other_id").selectExpr(
             "least(doc_id, other_id) AS class_id", "greatest(doc_id, other_id) AS other_class_id"
         )
@@ -59,54 +64,42 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.75, **di
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.75, **division: int) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
     with scratch_folder(docs.sparkSession, "jaccard") as folder:
-        members, links = _join(docs, width, JoinRules(_as_fraction(threshold), False, **division), folder)
-        roots = connected_components(links, folder).withColumnRenamed("node", "class_id")
-        groups = members.join(roots, "class_id", "left").selectExpr(
-            "doc_id", "n_shingles", "coalesce(root, class_id) AS component_id"
-        )
+        sizes, copies, links = _join(docs, width, JoinRules(_as_fraction(threshold), False, **division), folder)
+        roots = connected_components(links.union(copies), folder).withColumnRenamed("node", "doc_id")
+        groups = sizes.join(roots, _ID, "left").selectExpr(*sizes.columns, "coalesce(root, doc_id) AS component_id")
         return store(groups, work_folder(docs.sparkSession, "near-duplicates"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows, unchanged, of the document with the smallest id in each group, and the rows that have no id."""
     surplus = near_duplicate_groups(docs, width, threshold).where("doc_id != component_id")
-    return restore_row(docs.select(whole_row(), "doc_id").join(surplus, "doc_id", "left_anti"))
+    return restore_row(drop_listed(docs.select(whole_row(), "doc_id"), surplus, "doc_id"))
 
 
-def _join(docs: DataFrame, width: int, rules: JoinRules, folder: str) -> tuple[DataFrame, DataFrame]:
+def _join(docs: DataFrame, width: int, rules: JoinRules, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The size of every row's set, the class of each document that may have a link, and the links between classes."""
     if width < 1:
         raise ValueError("A shingle needs at least one word")
-    rows = _screened(docs.select(F.col("doc_id").cast("long"), text_or_empty()), width, rules.threshold, folder)
-    candidates = rows.where("is_candidate")
+    docs = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+    sizes = map_texts(docs, lambda: lambda texts: [shingle_sets(texts, width).value_lengths()], "n_shingles long", _ID)
+    sizes = store(sizes, f"{folder}/sizes")
+    candidates = _candidate_sets(docs, sizes, width, rules.threshold, folder)
     sets = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
     sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()), f"{folder}/sets")
+    copies = candidates.join(sets.selectExpr("digest", "doc_id AS class_id"), "digest").select("doc_id", "class_id")
 
     regions = store(_first_regions(sets, rules.threshold), f"{folder}/first-regions")
-    links = join_regions(regions, sets.drop("digest"), rules, folder)
-    copies = candidates.join(sets.selectExpr("digest", "doc_id AS class_id"), "digest")
-    if not rules.every_link:
-        return rows.selectExpr("doc_id", "n_shingles", "doc_id AS class_id"), links.union(copies["doc_id", "class_id"])
-    alone = rows.where("NOT is_candidate").selectExpr("doc_id", "n_shingles", "doc_id AS class_id")
-    return alone.union(copies.select(*alone.columns)), links
-
-
-def _screened(docs: DataFrame, width: int, threshold: Fraction, folder: str) -> DataFrame:
-    """Every row's number of shingles and, if it is a candidate for a link, its set with a 128-bit digest."""
-    shared = store(shared_shingle_counts(docs.where("doc_id IS NOT NULL"), width), f"{folder}/shared")
-    rows = map_texts(
-        docs.join(shared, "doc_id", "left"),
-        lambda: lambda texts: [shingle_sets(texts, width)],
-        "shingles array<bigint>",
-        keep=["doc_id", "n_shared"],
-    ).withColumn("n_shingles", F.size("shingles").cast("long"))
-    rows = rows.withColumn("is_candidate", F.expr(f"({_reaches('n_shared', threshold)}) IS TRUE")).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "is_candidate",
-        "IF(is_candidate, shingles, NULL) AS shingles",
-        "IF(is_candidate, struct(xxhash64(shingles), xxhash64(n_shingles, shingles)), NULL) AS digest",
-    )
-    return store(rows, f"{folder}/rows")
+    return sizes, copies, join_regions(regions, sets.drop("digest"), rules, folder)
+
+
+def _candidate_sets(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fraction, folder: str) -> DataFrame:
+    """The sets, each with a 128-bit digest, of the documents that share enough shingles to have a link."""
+    shared = shared_shingle_counts(docs.where("doc_id IS NOT NULL"), width)
+    ids = store(sizes.join(shared, _ID).where(_reaches("n_shared", threshold)).select(_ID), f"{folder}/candidate-ids")
+    chosen = keep_listed(docs, ids, "doc_id")
+    sets = map_texts(chosen, lambda: lambda texts: [shingle_sets(texts, width)], "shingles array<bigint>", _ID)
+    digest = F.expr("struct(xxhash64(shingles), xxhash64(size(shingles), shingles))")
+    return store(sets.where("size(shingles) > 0").withColumn("digest", digest), f"{folder}/candidates")
 
 
 def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stintworks.llm.components import local_components
 from stintworks.llm.frames import store
+from stintworks.llm.id_filters import keep_listed
 from stintworks.llm.voronoi import Voronoi, links_between, links_within
 from stintworks.partitioning import as_lookup
 
@@ -79,7 +80,7 @@ def _cut(members: DataFrame, sets: DataFrame, rules: JoinRules) -> DataFrame:
     rows = (
         members.selectExpr(*columns, "0 AS pivot", "array(pmod(xxhash64(set_id), blocks)) AS targets")
         .union(pivots.selectExpr(*columns, "pivot", "sequence(0, blocks - 1) AS targets"))
-        .join(sets, "set_id")
+        .join(keep_listed(sets, members, "set_id"), "set_id")
         .selectExpr(*columns, "pivot", "doc_id", "shingles", "explode(targets) AS block")
     )
 
@@ -99,17 +100,21 @@ def _place(block: pa.Table, rules: JoinRules) -> pa.Table:
     shingles = block["shingles"].combine_chunks()
     cells = Voronoi(shingles[:n_sets], shingles[n_sets:], rules.threshold)
 
-    group = np.arange(len(block))
+    group, cell_of = np.arange(len(block)), np.arange(len(block) - n_sets)
     if not rules.every_link:
+        # Pivots that are linked with each other share one cell, so that a visitor of several travels only once.
+        cell_of = local_components(len(cell_of), *links_within(shingles[n_sets:], rules.threshold).T)
         member, pivot = np.nonzero(cells.linked)
-        group = local_components(len(block), member, n_sets + pivot)
-    visitor, visited = np.nonzero(cells.visits & (group[:n_sets, None] != group[n_sets:]))
+        group = local_components(len(block), member, n_sets + cell_of[pivot])
+    homes = np.where(cells.home >= 0, cell_of[cells.home], _OUTER)
+    visitor, pivot = np.nonzero(cells.visits & (group[:n_sets, None] != group[n_sets + cell_of]))
+    visitor, visited = np.unique([visitor, cell_of[pivot]], axis=1)
     linked = np.flatnonzero(group != np.arange(len(block)))
 
     rows = np.concatenate([np.arange(n_sets), visitor, linked])
     placed = block.select(["region", "load", "set_id", "weight", "doc_id"]).take(rows)
     return (
-        placed.append_column("cell", [np.concatenate([cells.home, visited, np.full(len(linked), _LINK)])])
+        placed.append_column("cell", [np.concatenate([homes, visited, np.full(len(linked), _LINK)])])
         .append_column("home", [np.arange(len(rows)) < n_sets])
         .append_column("other_id", block["doc_id"].take(group[rows]))
     )
