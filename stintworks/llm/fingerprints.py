@@ -10,7 +10,7 @@ in common.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,21 @@ _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz
 _ROLLING_BASE = np.uint32(0x9E3779B1)
 
 
-def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), against: str | None = None) -> DataFrame:
     """The ``keep`` columns and the ``fingerprint`` of the whole text, for every row.
 
+    If ``against`` names a column of fingerprints, such as those of earlier versions, adds the ``likeness`` to them.
+
     Equal texts have equal fingerprints, of at most about 270 characters. A null or empty text has ``3::``. Kept
-    columns may be null, one named ``fingerprint`` is replaced, and an empty table stays empty.
+    columns may be null, one that is named like a result is replaced, and an empty table stays empty.
     """
-    return map_texts(docs, lambda: lambda texts: [_fingerprints(texts)], "fingerprint string", keep)
+
+    def compute(texts: pa.Array, *others: pa.Array):
+        own = _fingerprints(texts)
+        return own, *(_likenesses(own, other) for other in others)
+
+    result = "fingerprint string, likeness double" if against else "fingerprint string"
+    return map_texts(docs, lambda: compute, result, keep, arguments=[against] if against else [])
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
@@ -52,13 +60,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     It is the share of both signatures that needs no insertion or deletion, at the better of their common block sizes.
     Equal fingerprints give 1, and those with no block size in common 0.
     """
-
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for lefts, rights in batches:
-            yield pa.array(map(_likeness, lefts.to_pylist(), rights.to_pylist()), pa.float64())
-
-    return compare(left, right)
+    return F.arrow_udf(_likenesses, "double")(left, right)
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
@@ -100,6 +102,10 @@ def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cuts: np
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(characters[written]))
 
 
+def _likenesses(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+    return pa.array(map(_likeness, lefts.to_pylist(), rights.to_pylist()), pa.float64())
+
+
 def _likeness(left: str | None, right: str | None) -> float | None:
     if left is None or right is None:
         return None

@@ -28,6 +28,14 @@ def test_likeness_falls_as_more_is_edited(spark):
     assert inserted > 0.9 and 0.3 < halved < 0.75
 
 
+def test_texts_are_compared_with_their_earlier_fingerprints(spark):
+    text = prose(random.Random(5), 50)
+    (earlier,) = fingerprints_of(spark, [text])
+    rows = [(0, text, earlier), (1, "Something else.", earlier), (2, text, None)]
+    compared = fingerprint(spark.createDataFrame(rows, "doc_id long, text string, was string"), against="was")
+    assert [row.likeness for row in compared.collect()] == [1, 0, None]
+
+
 def test_a_text_resembles_its_first_half_across_block_sizes(spark):
     text = "".join(random.Random(2).choices("etaoinshr ", k=200_000))
     whole, half, start = fingerprints_of(spark, [text, text[: len(text) // 2], text[:500]])
