@@ -83,10 +83,12 @@ def _join(docs: DataFrame, width: int, rules: JoinRules, folder: str) -> tuple[D
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     sizes = map_texts(docs, lambda: lambda texts: [shingle_sets(texts, width).value_lengths()], "n_shingles long", _ID)
     sizes = store(sizes, f"{folder}/sizes")
-    candidates = _candidate_sets(docs, sizes, width, rules.threshold, folder)
-    sets = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
-    sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()), f"{folder}/sets")
-    copies = candidates.join(sets.selectExpr("digest", "doc_id AS class_id"), "digest").select("doc_id", "class_id")
+    with scratch_folder(docs.sparkSession, "jaccard-candidates") as short_lived:
+        candidates = _candidate_sets(docs, sizes, width, rules.threshold, short_lived)
+        sets = candidates.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"))
+        sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()), f"{folder}/sets")
+        copies = candidates.join(sets.selectExpr("digest", "doc_id AS class_id"), "digest")
+        copies = store(copies.select("doc_id", "class_id"), f"{folder}/copies")
 
     regions = store(_first_regions(sets, rules.threshold), f"{folder}/first-regions")
     return sizes, copies, join_regions(regions, sets.drop("digest"), rules, folder)
