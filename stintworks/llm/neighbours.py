@@ -2,7 +2,8 @@
 
 Several Hilbert curves each put the vectors in an order in which near vectors tend to be close. Spark range-partitions
 each order to rank it. A query's candidates are the vectors within a window of ranks around its own key on any curve.
-They are reranked by their true distance where they lie, and the best of all curves are merged.
+They are reranked by their true distance where they lie. The curves are searched one after another, each merging its
+finds into the best so far, so the cluster holds one shuffled copy of the vectors however many curves there are.
 
 How wide a window must be depends on the data, so it is measured: a bounded sample of the queries is searched by brute
 force, and the window is made wide enough to hold the target share of their true neighbours. Vectors with few intrinsic
@@ -12,6 +13,7 @@ dimensions need a sliver of each curve. Vectors that fill many dimensions evenly
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -25,14 +27,16 @@ from pyspark.sql import functions as F
 from stintworks.llm.arrays import expand
 from stintworks.llm.frames import store
 from stintworks.llm.hilbert import Curves
-from stintworks.partitioning import as_lookup, splittable
+from stintworks.partitioning import splittable
 from stintworks.sources.scratch import scratch_folder, work_folder
 
 log = logging.getLogger(__name__)
 
 _QUERIES_PER_PRODUCT = 128
+_VECTORS_PER_PRODUCT = 2048
 _PAIRS_PER_STEP = 4096
 _HITS = "query_id long, vec_id long, score double"
+_NO_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ class SearchSettings:
     """The shape of the index, the bounds of its samples and the size of a task.
 
     The curves are fitted on ``fit_rows`` vectors and the window on ``calibration_queries`` queries. Every vector is
-    indexed. A task compares at most about ``block_rows`` queries with as many vectors.
+    indexed. A task holds vectors with at most ``block_values`` components in all, and about as many of queries.
     """
 
     curves: int = 8
@@ -49,7 +53,7 @@ class SearchSettings:
     min_window: int = 32
     fit_rows: int = 4096
     calibration_queries: int = 256
-    block_rows: int = 2048
+    block_values: int = 1 << 22
     seed: int = 0
 
 
@@ -66,19 +70,34 @@ def nearest_neighbours(
     the most common length. Of rows that share an id, the smallest vector counts. Without rows the result is empty.
     """
     spark = vectors.sparkSession
+    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)
     with scratch_folder(spark, "neighbours") as folder:
+        index = _build_index(vectors, queries, settings, f"{folder}/index")
+        if index is None:
+            return best
+        window, block_rows = _calibrated_window(index, k, settings), _block_rows(index, settings.block_values)
+        placed = _in_blocks(index, window, block_rows)
+        demand = placed.where("is_query").groupBy("curve", "block")
+        copies = store(demand.agg(F.ceil(F.count("*") / block_rows).alias("copies")), f"{folder}/copies")
+        for curve in range(settings.curves):
+            hits = _search_blocks(placed.where(F.col("curve") == curve), copies, k, window)
+            path = f"{folder}/best-{curve}" if curve + 1 < settings.curves else work_folder(spark, "nearest")
+            best = store(_best(hits.union(best.drop("rank")), k), path)
+        return best
+
+
+def _build_index(vectors: DataFrame, queries: DataFrame, settings: SearchSettings, path: str) -> DataFrame | None:
+    """Store the usable vectors and queries with their ``ranks`` on all curves; None if there is nothing to search."""
+    with scratch_folder(vectors.sparkSession, "curves") as folder:
         points = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
         points = store(points, f"{folder}/points")
         length = points.where("NOT is_query").agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
         points = points.where(F.size("vector") == length)
         if points.where("is_query").isEmpty():
-            return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-
+            return None
         sample = _matrix(_sample(points.where("NOT is_query"), settings.fit_rows)["vector"])
         curves = Curves.fit(sample, settings.curves, settings.dimensions, settings.seed)
-        index = store(points.join(_ranks(points, curves, folder), ["is_query", "id"]), f"{folder}/index")
-        hits = _search_windows(index, _calibrated_window(index, k, settings), k, settings.block_rows)
-        return store(_best(hits, k), work_folder(spark, "nearest"))
+        return store(points.join(_ranks(points, curves, folder), ["is_query", "id"]), path)
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:
@@ -142,30 +161,50 @@ def _calibrated_window(index: DataFrame, k: int, settings: SearchSettings) -> in
     return window
 
 
-def _search_windows(index: DataFrame, window: int, k: int, block_rows: int) -> DataFrame:
-    """Cut each curve into blocks of ranks, and send each query to the blocks that its window touches.
+def _block_rows(index: DataFrame, block_values: int) -> int:
+    """The longest blocks that fit a task and still busy all tasks. The longer they are, the fewer copies travel."""
+    n_points, length = index.agg(F.count("*"), F.max(F.size("vector"))).first()
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(block_values // length, math.ceil(n_points / tasks)))
 
-    A block that too many queries want is copied, and each copy takes a share of them.
-    """
+
+def _in_blocks(index: DataFrame, window: int, block_rows: int) -> DataFrame:
+    """Cut each curve into blocks of ranks. A vector lies in one, and a query in all that its window touches."""
     placed = index.selectExpr("is_query", "id", "vector", "posexplode(ranks) AS (curve, rank)")
     touched = f"sequence(greatest(rank - {window}, 0) DIV {block_rows}, (rank + {window - 1}) DIV {block_rows})"
-    rows = placed.selectExpr("*", f"explode(IF(is_query, {touched}, array(rank DIV {block_rows}))) AS block")
-    copies = rows.where("is_query").groupBy("curve", "block").agg(F.expr(f"ceil(count(*) / {block_rows}) AS copies"))
-    rows = splittable(rows.join(as_lookup(copies), ["curve", "block"])).selectExpr(
+    return placed.selectExpr("*", f"explode(IF(is_query, {touched}, array(rank DIV {block_rows}))) AS block")
+
+
+def _search_blocks(placed: DataFrame, copies: DataFrame, k: int, window: int) -> DataFrame:
+    """A block that too many queries want is copied, and each copy takes a share of them."""
+    rows = splittable(placed.join(copies, ["curve", "block"])).selectExpr(
         "*", "explode(IF(is_query, array(pmod(xxhash64(id), copies)), sequence(0, copies - 1))) AS copy"
     )
 
     def search_block(block):
-        return _nearest(block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"])), k, window)
+        return _search_block(block, k, window)
 
     return rows.groupBy("curve", "block", "copy").applyInArrow(search_block, _HITS)
 
 
+def _search_block(block: pa.Table, k: int, window: int) -> pa.Table:
+    """Walk along a block, and compare each stretch of its vectors with just the queries whose windows touch that."""
+    block = block.sort_by("rank")
+    queries, vectors = block.filter(block["is_query"]), block.filter(pc.invert(block["is_query"]))
+    origins, ranks = queries["rank"].to_numpy(), vectors["rank"].to_numpy()
+    best = _NO_HITS
+    for start in range(0, len(vectors), _VECTORS_PER_PRODUCT):
+        end = min(start + _VECTORS_PER_PRODUCT, len(vectors))
+        first, last = np.searchsorted(origins, [ranks[start] - window, ranks[end - 1] + window], "right")
+        best = _closest(pa.concat_tables([best, _nearest(queries[first:last], vectors[start:end], k, window)]), k)
+    return best
+
+
 def _nearest(queries: pa.Table, vectors: pa.Table, k: int, window: int | None = None) -> pa.Table:
     """Each query's ``k`` nearest among these vectors, or among those of them whose ``rank`` is in its window."""
-    hits = [pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
     if not len(vectors):
-        return hits[0]
+        return _NO_HITS
+    hits = [_NO_HITS]
     ids, matrix = vectors["id"].to_numpy(), _matrix(vectors["vector"])
     for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
         batch = queries.slice(start, _QUERIES_PER_PRODUCT)
@@ -177,11 +216,16 @@ def _nearest(queries: pa.Table, vectors: pa.Table, k: int, window: int | None =
         query, vector = _shortlist(points, matrix, allowed, k)
         steps = np.array_split(np.arange(len(query)), len(query) // _PAIRS_PER_STEP + 1)
         scores = np.concatenate([np.linalg.norm(points[query[step]] - matrix[vector[step]], axis=1) for step in steps])
-        best = np.lexsort((ids[vector], scores, query))[expand(np.bincount(query))[1] < k]
-        hits.append(pa.table({"query_id": query_ids[query[best]], "vec_id": ids[vector[best]], "score": scores[best]}))
+        hits.append(_closest(pa.table([query_ids[query], ids[vector], scores], schema=_NO_HITS.schema), k))
     return pa.concat_tables(hits)
 
 
+def _closest(hits: pa.Table, k: int) -> pa.Table:
+    hits = hits.sort_by([(column, "ascending") for column in ("query_id", "score", "vec_id")])
+    _, place = expand(np.unique(hits["query_id"].to_numpy(), return_counts=True)[1])
+    return hits.filter(place < k)
+
+
 def _shortlist(points: np.ndarray, matrix: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that may be among the ``k`` nearest, by a matrix product and a margin for its rounding."""
     squares = (points**2).sum(axis=1)[:, None] + (matrix**2).sum(axis=1)

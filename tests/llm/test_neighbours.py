@@ -5,8 +5,10 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from stintworks.llm import neighbours
 from stintworks.llm.hilbert import hilbert_keys
 from stintworks.llm.neighbours import SearchSettings, nearest_neighbours
 from tests.llm.corpora import with_columns_named
@@ -33,7 +35,7 @@ def recall(points: np.ndarray, rows) -> float:
 def test_recall_holds_for_queries_outside_the_calibration(spark):
     points = np.random.default_rng(1).standard_normal((3000, 48))
     points[1000:2000] = points[1000]
-    rows = search(spark, points, calibration_queries=50, block_rows=40)
+    rows = search(spark, points, calibration_queries=50, block_values=40 * 48)
     assert recall(points, rows) >= 0.9
     distances = [math.dist(points[row.query_id], points[row.vec_id]) for row in rows]
     assert [row.score for row in rows] == pytest.approx(distances)
@@ -49,6 +51,24 @@ def test_vectors_with_few_intrinsic_dimensions_need_narrow_windows(spark, caplog
     assert caplog.records[-1].args[0] < 50
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 100])
+def test_a_block_is_searched_to_the_very_edges_of_each_window(monkeypatch, window):
+    monkeypatch.setattr(neighbours, "_VECTORS_PER_PRODUCT", 7)
+    points = np.random.default_rng(3).integers(0, 4, (81, 2)).astype(float)
+    ids = np.arange(81)
+    # Vectors hold the ranks 0 to 39, and a query stands at every rank up to 40.
+    ranks = np.where(ids < 40, ids, ids - 40)
+    block = pa.table({"is_query": ids >= 40, "id": ids, "vector": points.tolist(), "rank": ranks}).take(ids[::-1].copy())
+    found = neighbours._search_block(block, 3, window)
+
+    def nearest(query):
+        seen = range(max(ranks[query] - window, 0), min(ranks[query] + window, 40))
+        return sorted(seen, key=lambda other: (((points[query] - points[other]) ** 2).sum(), other))[:3]
+
+    expected = [(query, other) for query in range(40, 81) for other in nearest(query)]
+    assert list(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist())) == expected
+
+
 def test_unusable_rows_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, -1.0]), (4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
