@@ -13,7 +13,6 @@ dimensions need a sliver of each curve. Vectors that fill many dimensions evenly
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -75,7 +74,8 @@ def nearest_neighbours(
         index = _build_index(vectors, queries, settings, f"{folder}/index")
         if index is None:
             return best
-        window, block_rows = _calibrated_window(index, k, settings), _block_rows(index, settings.block_values)
+        window = _calibrated_window(index, k, settings)
+        block_rows = _block_rows(index, window, settings.block_values)
         placed = _in_blocks(index, window, block_rows)
         demand = placed.where("is_query").groupBy("curve", "block")
         copies = store(demand.agg(F.ceil(F.count("*") / block_rows).alias("copies")), f"{folder}/copies")
@@ -161,11 +161,10 @@ def _calibrated_window(index: DataFrame, k: int, settings: SearchSettings) -> in
     return window
 
 
-def _block_rows(index: DataFrame, block_values: int) -> int:
-    """The longest blocks that fit a task and still busy all tasks. The longer they are, the fewer copies travel."""
-    n_points, length = index.agg(F.count("*"), F.max(F.size("vector"))).first()
-    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(block_values // length, math.ceil(n_points / tasks)))
+def _block_rows(index: DataFrame, window: int, block_values: int) -> int:
+    """Blocks are as long as a window reaches, so that a query goes to about three, provided that they fit a task."""
+    length = index.select(F.size("vector")).first()[0]
+    return max(1, min(max(window, _VECTORS_PER_PRODUCT), block_values // length))
 
 
 def _in_blocks(index: DataFrame, window: int, block_rows: int) -> DataFrame:
