@@ -114,11 +114,7 @@ def _findings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
         frequencies = store(_document_frequencies(texts), f"{folder}/frequencies")
 
         revealing = _revealing_terms(terms, mentions, frequencies, texts.count(), rules)
-        replacements = (
-            mentions.join(store(revealing, f"{folder}/revealing"), "entity")
-            .groupBy("digest", "term")
-            .agg(F.expr(f"IF(every(generalised), concat(min(stem), '*'), {literal(REMOVED)}) AS replacement"))
-        )
+        replacements = _replacements(terms, mentions, store(revealing, f"{folder}/revealing"))
         spans = entities.selectExpr("digest", "kind", *_PLACE, "concat('[', upper(kind), ']') AS replacement").union(
             terms.join(replacements, ["digest", "term"]).selectExpr("digest", literal(TERM), *_PLACE, "replacement")
         )
@@ -188,6 +184,10 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return terms.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
+def _co_occurrences(terms: DataFrame, mentions: DataFrame) -> DataFrame:
+    return as_lookup(terms.select("digest", "term").distinct()).join(mentions, "digest")
+
+
 def _revealing_terms(
     terms: DataFrame, mentions: DataFrame, frequencies: DataFrame, n_documents: int, rules: DisclosureRules
 ) -> DataFrame:
@@ -199,8 +199,7 @@ def _revealing_terms(
     stems = frequencies.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
     limit = f"{rules.max_disclosure} * ln({n_documents} / n_entity)"
     together = (
-        as_lookup(terms.select("digest", "term").distinct())
-        .join(mentions, "digest")
+        _co_occurrences(terms, mentions)
         .groupBy("entity", "n_entity", "term")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
         .where(F.col("texts") >= rules.min_texts)
@@ -214,6 +213,19 @@ def _revealing_terms(
     )
 
 
+def _replacements(terms: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+    """What stands in for a term in each text where it reveals an entity. A stem must be safe for all that it reveals.
+
+    A text meets only its own terms: an address in a common footer has very many texts and very many revealing terms.
+    """
+    return (
+        _co_occurrences(terms.join(revealing.select("term"), "term", "left_semi"), mentions)
+        .join(revealing, ["entity", "term"])
+        .groupBy("digest", "term")
+        .agg(F.expr(f"IF(every(generalised), concat(min(stem), '*'), {literal(REMOVED)}) AS replacement"))
+    )
+
+
 def _by_text(spans: DataFrame) -> DataFrame:
     """Gather each text's spans. One that lies inside earlier ones needs no edit, and is dropped if it is a term."""
     order = "byte_start, byte_end DESC, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from stintworks.llm import pii
 from stintworks.llm.pii import DisclosureRules, redact, sanitise
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_columns_named
 
@@ -65,6 +66,22 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     assert found == ["[REMOVED] [IP] !", "Vexmoor [IP] !"]
 
 
+def test_a_common_address_does_not_pair_its_texts_with_all_of_its_terms(spark, monkeypatch):
+    made, replacements = [], pii._replacements
+
+    def counted(*tables):
+        rows = replacements(*tables)
+        made.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(pii, "_replacements", counted)
+    # A third of the texts share one address, and each of 100 names stands beside it in three of them.
+    footers = [f"{number // 3:03}name{'!?;'[number % 3]} desk@example.org" for number in range(300)]
+    rows = by_id(redact(documents(spark, footers + ["desk example org"] * 600)))
+    assert [rows[number].text for number in range(300)] == [f"[REMOVED]{mark} [EMAIL]" for mark in "!?;"] * 100
+    assert made == [300]
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     long_runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + "@"]
     cases = [(text, text) for text in [*ODD_TEXTS, *long_runs]] + [
