@@ -15,17 +15,18 @@ BITMAP_WORDS = 1 << 21
 
 def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is listed."""
-    maybe, _ = _divide(rows, listed, key)
+    maybe, _ = screen(rows, listed, key)
     return maybe.join(listed.select(key), key, "left_semi")
 
 
 def drop_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is null or not listed."""
-    maybe, others = _divide(rows, listed, key)
+    maybe, others = screen(rows, listed, key)
     return others.unionByName(maybe.join(listed.select(key), key, "left_anti"))
 
 
-def _divide(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be listed, and those whose key is certainly not, without shuffling either."""
     hashed = f"xxhash64(CAST({key} AS BIGINT))"
     word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS}) AS word", f"shiftleft(1L, CAST({hashed} & 63 AS INT))"
     bitmap = listed.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))

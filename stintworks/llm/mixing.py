@@ -2,7 +2,7 @@
 
 A source's repetition rate is the size that it should have in the mix over the size that it has. Each of its documents
 draws a number of copies from the Poisson distribution with that mean, by inverting the distribution at a hash of the
-document. No draw depends on another, or on how the rows are partitioned, so a retried task repeats its work exactly.
+document. No draw depends on how the rows are partitioned, so a retried task repeats its work exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.llm.arrays import run_starts
+from stintworks.llm.frames import store
+from stintworks.llm.id_filters import screen
 from stintworks.sources.scratch import materialize, work_folder
 
 # Copies are generated in runs of this length, so that no row holds a list of all its copies.
@@ -46,15 +48,16 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool
     """Repeat each row at the ``rate`` of its ``source``, and shuffle the result.
 
     If ``numbered``, adds ``copy_number``, from 0, and ``shuffle_key``, by which the rows are sorted; they replace
-    columns of those names. Rows with nulls and texts of any length are drawn like any other. Rows that agree in id
-    and text get the same draw, and their copies tie in the order. An empty table stays empty.
+    columns of those names. Rows with nulls and texts of any length are drawn like any other. Each repeat of a row
+    gets a draw and places in the order of its own. An empty table stays empty.
     """
     own = [f"own_{place}" for place in range(len(docs.columns))]
     rows = docs.select("*", "source", F.xxhash64("doc_id", "text", F.lit(seed))).toDF(*own, "source", "draw")
     rates = rates.select(F.col("source").alias("rated_source"), F.col("rate").cast("double"))
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / float(2**52)
     mixed = (
-        rows.join(rates, F.expr("source <=> rated_source"))
+        _with_distinct_draws(rows)
+        .join(rates, F.expr("source <=> rated_source"))
         .withColumn("copies", _quantile(uniform, "rate"))
         .withColumn("first", F.expr(f"explode(IF(copies > 0, sequence(0, copies - 1, {_COPIES_PER_RUN}), NULL))"))
         .withColumn("number", F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, copies) - 1))"))
@@ -81,6 +84,24 @@ def poisson_quantile(levels: np.ndarray, mean: float) -> np.ndarray:
     return counts[np.searchsorted(cumulative, levels * cumulative[-1])]
 
 
+def _with_distinct_draws(rows: DataFrame) -> DataFrame:
+    """Draw again for rows that share a ``draw``, which would all stay or go together and be sorted by one task.
+
+    The new draw is a hash of the whole row and its number among its equals. Those are numbered partition by
+    partition, so that no task sees them all.
+    """
+    folder = work_folder(rows.sparkSession, "shared-draws")
+    shared = store(rows.groupBy("draw").count().where("count > 1"), f"{folder}/draws")
+    twins, others = screen(rows, shared, "draw")
+    content = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    twins = store(twins.withColumns({"draw": content, "part": F.spark_partition_id()}), f"{folder}/rows")
+    before = F.expr("sum(count) OVER (PARTITION BY draw ORDER BY part) - count")
+    offsets = twins.groupBy("draw", "part").count().withColumn("before", before)
+    number = F.expr("before + row_number() OVER (PARTITION BY draw, part ORDER BY draw)")
+    redrawn = twins.join(offsets, ["draw", "part"]).withColumn("draw", F.xxhash64("draw", number))
+    return others.union(redrawn.select(rows.columns))
+
+
 def _quantile(level: Column, mean: str) -> Column:
     @F.arrow_udf("bigint")
     def invert_poisson(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

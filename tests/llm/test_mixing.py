@@ -46,11 +46,22 @@ def test_odd_rows_are_drawn_like_any_other(spark):
     mixed = mix_sources(docs, source_rates(docs, {None: 1, "a": 1, "b": 6}, epochs=8)).collect()
     copies = Counter(row.source for row in mixed)
     assert (copies[None], copies["a"]) == pytest.approx((4002, 4002), rel=0.06)
-    assert copies["b"] % 2 == 0 and copies["b"] > 0
+    assert sum(row.source == "b" and row.copy_number == 0 for row in mixed) == 2
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
     assert sorted(row.copy_number for row in mixed if row.source == "a") == list(range(copies["a"]))
     assert {(row.rate, row.row, row.size) for row in mixed} == {("mine", "mine", "mine")}
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_drawn_repeat_by_repeat(spark):
+    columns = ("IF(id % 3 = 0, NULL, id) AS doc_id", "'text' AS text", "IF(id % 3 = 0, 'hot', 'rest') AS source")
+    docs = spark.range(9000).selectExpr(*columns, "map('tag', 1) AS tags")
+    rates = source_rates(docs, {"hot": 1, "rest": 1})
+    rows = mix_sources(docs, rates).collect()
+    assert Counter(row.source for row in rows) == pytest.approx({"hot": 4500, "rest": 4500}, rel=0.05)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    assert rows == mix_sources(docs.repartition(5), rates).collect()
+
+
 def test_nothing_comes_of_no_rows_or_no_weights(spark, docs):
     empty = spark.createDataFrame([], COLUMNS)
     assert mix_sources(empty, source_rates(empty)).collect() == []
