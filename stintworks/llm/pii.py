@@ -10,6 +10,10 @@ of the entity's information, which is all of it if the term never occurs without
 together and that share reaches a threshold, the term is generalised to its first letters, provided that those are too
 common to reach the threshold themselves. Otherwise it is removed.
 
+Every entity is tested, however rare. But one meeting is thin evidence: any rare word would seem to disclose all of the
+entities in its text. A thin share is therefore drawn down towards what all equally rare terms together disclose of the
+entity's kind. That is much where such terms stand only beside, say, addresses, and little where they are everywhere.
+
 The work is keyed by a digest of the text, so copies are examined once and ids do not matter.
 """
 
@@ -60,12 +64,13 @@ _PLACE = ("start", "end", "byte_start", "byte_end")
 class DisclosureRules:
     """When a term reveals an entity, and how many letters of it a generalisation keeps.
 
-    The two must occur together in ``min_texts`` different texts, since any rare word would otherwise seem to reveal
-    the entities of the one text that it is in.
+    Each document that holds both, a copy too, is one point of evidence, and each different text after the first is one
+    more. The pair's own share weighs as its points to ``full_evidence``, and that of the kind makes up the rest. A term
+    that is spelt out in an entity of its text, as a name in an address, is not there by chance and has full weight.
     """
 
     max_disclosure: float = 0.95
-    min_texts: int = 3
+    full_evidence: int = 3
     stem_length: int = 3
 
 
@@ -107,13 +112,17 @@ def _findings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     searched = texts.where(_MAY_HOLD_ENTITY).selectExpr(_DIGEST, "text")
     with scratch_folder(spark, "personal-data") as folder:
         entities = store(_entities(searched), f"{folder}/entities")
-        mentions = store(_mentions(entities, rules), f"{folder}/mentions")
+        mentions = store(_mentions(entities), f"{folder}/mentions")
         exposed = splittable(searched.join(mentions, "digest", "left_semi")).dropDuplicates(["digest"])
         terms = _matches(exposed, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
         terms = store(_placed(terms).select("digest", "term", *_PLACE), f"{folder}/terms")
         frequencies = store(_document_frequencies(texts), f"{folder}/frequencies")
 
-        revealing = _revealing_terms(terms, mentions, frequencies, texts.count(), rules)
+        n_documents = texts.count()
+        vocabulary = store(_vocabulary(terms, entities, frequencies), f"{folder}/vocabulary")
+        by_kind = store(_kind_disclosures(vocabulary, mentions, frequencies, n_documents), f"{folder}/kinds")
+        disclosures = _disclosures(vocabulary, mentions, by_kind, n_documents, rules)
+        revealing = _revealing_terms(disclosures, frequencies, n_documents, rules)
         replacements = _replacements(terms, mentions, store(revealing, f"{folder}/revealing"))
         spans = entities.selectExpr("digest", "kind", *_PLACE, "concat('[', upper(kind), ']') AS replacement").union(
             terms.join(replacements, ["digest", "term"]).selectExpr("digest", literal(TERM), *_PLACE, "replacement")
@@ -150,46 +159,95 @@ def _placed(matches: DataFrame) -> DataFrame:
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    """The valid matches in each distinct text, with the number of its ``copies`` and a hash of the entity."""
+    """The valid matches in each distinct text, with the number of its ``copies``, and the entity's hash and value."""
     matches = _matches(texts, PATTERNS)
     identity = "CASE kind WHEN 'email' THEN lower(value) WHEN 'ip' THEN value ELSE digits END"
     return (
         _placed(matches.groupBy(*matches.columns).agg(F.count("*").alias("copies")))
         .withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
         .where(_IS_VALID)
-        .selectExpr("digest", "copies", "kind", *_PLACE, f"xxhash64(kind, {identity}) AS entity")
+        .selectExpr("digest", "copies", "kind", *_PLACE, f"xxhash64(kind, {identity}) AS entity", "value")
     )
 
 
-def _mentions(entities: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Which texts hold the entities that occur in enough of them, and ``n_entity``, the documents with the entity.
+def _mentions(entities: DataFrame) -> DataFrame:
+    """Which texts hold each entity, and ``n_entity``, the documents with the entity.
 
-    Entities that occur in just the same texts have the same statistics, and one stands for all. A list of thousands
-    of addresses is thus not paired with each of its words.
+    Entities of a kind that occur in just the same texts have the same statistics, and one stands for all. A list of
+    thousands of addresses is thus not paired with each of its words.
     """
-    mentions = entities.select("digest", "copies", "entity").distinct()
-    supported = (
-        mentions.groupBy("entity")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), F.expr("bit_xor(xxhash64(digest)) AS set"))
-        .where(F.col("texts") >= rules.min_texts)
-        .groupBy("set", "n_entity")
+    mentions = entities.select("digest", "copies", "kind", "entity").distinct()
+    representatives = (
+        mentions.groupBy("kind", "entity")
+        .agg(F.sum("copies").alias("n_entity"), F.expr("bit_xor(xxhash64(digest)) AS set"))
+        .groupBy("kind", "set", "n_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    return mentions.join(supported.drop("set"), "entity")
+    return mentions.join(representatives.select("entity", "n_entity"), "entity")
+
+
+def _distinct_terms(column: str) -> str:
+    words = f"array_distinct(regexp_extract_all({column}, {literal(_TERM_PATTERN)}, 0))"
+    return f"explode(array_distinct(transform({words}, word -> lower(word)))) AS term"
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
-    words = f"array_distinct(regexp_extract_all(text, {literal(_TERM_PATTERN)}, 0))"
-    terms = texts.selectExpr(f"explode(array_distinct(transform({words}, word -> lower(word)))) AS term")
-    return terms.groupBy("term").agg(F.count("*").alias("n_term"))
+    return texts.selectExpr(_distinct_terms("text")).groupBy("term").agg(F.count("*").alias("n_term"))
+
+
+def _vocabulary(terms: DataFrame, entities: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The distinct terms of each text, with ``n_term`` and whether they are ``spelt`` out in one of its entities."""
+    return (
+        terms.selectExpr("digest", "term", "false AS spelt")
+        .union(entities.selectExpr("digest", _distinct_terms("value"), "true"))
+        .groupBy("digest", "term")
+        .agg(F.max("spelt").alias("spelt"))
+        .join(frequencies, "term")
+    )
 
 
 def _co_occurrences(terms: DataFrame, mentions: DataFrame) -> DataFrame:
     return as_lookup(terms.select("digest", "term").distinct()).join(mentions, "digest")
 
 
+def _share(n_protected: str, n_documents: int) -> str:
+    """PMI over information content. It is null for what every document holds, which has no information."""
+    return f"1 + try_divide(ln(n_both / n_term), ln({n_documents} / {n_protected}))"
+
+
+def _kind_disclosures(
+    vocabulary: DataFrame, mentions: DataFrame, frequencies: DataFrame, n_documents: int
+) -> DataFrame:
+    """``of_kind``, the share that the average term of ``n_term`` documents discloses of each kind of entity."""
+    holders = mentions.select("digest", "copies", "kind").distinct()
+    return (
+        vocabulary.join(holders, "digest")
+        .groupBy("kind", "n_term")
+        .agg(F.sum("copies").alias("meetings"))
+        .join(frequencies.groupBy("n_term").agg(F.count("*").alias("terms")), "n_term")
+        .join(F.broadcast(holders.groupBy("kind").agg(F.sum("copies").alias("n_kind"))), "kind")
+        .withColumn("n_both", F.expr("meetings / terms"))
+        .selectExpr("kind", "n_term", f"greatest(0, coalesce({_share('n_kind', n_documents)}, 1)) AS of_kind")
+    )
+
+
+def _disclosures(
+    vocabulary: DataFrame, mentions: DataFrame, by_kind: DataFrame, n_documents: int, rules: DisclosureRules
+) -> DataFrame:
+    """The smoothed ``disclosure`` of every entity by every term that it meets."""
+    weight = f"IF(spelt, 1, least(1, (n_both + texts - 1) / {rules.full_evidence}))"
+    return (
+        vocabulary.join(mentions, "digest")
+        .groupBy("entity", "kind", "n_entity", "term", "n_term")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.max("spelt").alias("spelt"))
+        .join(F.broadcast(by_kind), ["kind", "n_term"])
+        .withColumn("own", F.expr(_share("n_entity", n_documents)))
+        .selectExpr("entity", "n_entity", "term", f"own - (1 - {weight}) * greatest(0, own - of_kind) AS disclosure")
+    )
+
+
 def _revealing_terms(
-    terms: DataFrame, mentions: DataFrame, frequencies: DataFrame, n_documents: int, rules: DisclosureRules
+    disclosures: DataFrame, frequencies: DataFrame, n_documents: int, rules: DisclosureRules
 ) -> DataFrame:
     """The terms that disclose too much of each entity, and whether their ``stem`` may stand in for them.
 
@@ -198,15 +256,8 @@ def _revealing_terms(
     stem = F.substring("term", 1, rules.stem_length).alias("stem")
     stems = frequencies.groupBy(stem).agg(F.max("n_term").alias("n_stem"))
     limit = f"{rules.max_disclosure} * ln({n_documents} / n_entity)"
-    together = (
-        _co_occurrences(terms, mentions)
-        .groupBy("entity", "n_entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= rules.min_texts)
-    )
     return (
-        together.join(frequencies, "term")
-        .where(f"n_entity < {n_documents} AND ln(n_both / n_term) + ln({n_documents} / n_entity) >= {limit}")
+        disclosures.where(F.col("disclosure") >= rules.max_disclosure)
         .select("entity", "n_entity", "term", stem)
         .join(as_lookup(stems), "stem")
         .selectExpr("entity", "term", "stem", f"stem != term AND ln({n_documents} / n_stem) < {limit} AS generalised")

@@ -36,7 +36,7 @@ def test_entities_equal_the_plain_patterns(spark):
     parts = [*"@.+- _a1é🏁\n", "25", "256", "007", "1.2.", "b.c", "(555) ", "+1 ", "1234", CARD, "x@y.z"]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "999.1.2.3.4", "0001.2.3.255", f"{CARD} 1", "+1234567", "+12345678", "+1234567890123456"]
-    rows = by_id(sanitise(documents(spark, texts), DisclosureRules(min_texts=10**6)))
+    rows = by_id(sanitise(documents(spark, texts), DisclosureRules(max_disclosure=2)))
     assert [list(map(tuple, rows[number].spans)) for number in range(len(texts))] == list(map(entity_spans, texts))
     assert {span.kind for row in rows.values() for span in row.spans} == {"email", "ip", "card", "phone"}
 
@@ -54,10 +54,35 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         ("term", "Theodora"),
         ("term", "Xyzzy"),
     ]
-    assert {rows[number].text for number in range(3, 8)} == {"Quillon is at [EMAIL]"}
+    assert {rows[number].text for number in range(3, 8)} == {"[REMOVED] is at [EMAIL]"}
     assert [(rows[8 + number].text, rows[8 + number].spans) for number in range(30)] == [(text, []) for text in clean]
 
 
+def test_an_entity_of_one_text_is_judged_with_its_kind(spark):
+    # Words of one document stand only beside addresses here, and words of two documents mostly elsewhere.
+    texts = ["Quillon is at solo@example.org", "Brevik is at desk@example.org"] + ["Lunch is at noon@example.org"] * 2
+    clean = [f"word{number} is at hand" for number in range(20)] * 2
+    rows = by_id(redact(documents(spark, texts + clean)))
+    assert [rows[number].text for number in range(4)] == ["[REMOVED] is at [EMAIL]"] * 2 + ["Lunch is at [EMAIL]"] * 2
+
+
+def test_rare_entities_are_protected_where_rare_words_are_everywhere(spark):
+    cases = [
+        ("Quillon is at quillon@example.org", "[REMOVED] is at [EMAIL]"),
+        *[(f"Brevik is at 10.0.0.7{mark}", f"[REMOVED] is at [IP]{mark}") for mark in "!?"],
+        *[("Vexmoor is at +1 555 0100 200", "[REMOVED] is at [PHONE]")] * 3,
+        ("Lunch is at noon@example.org", "Lunch is at [EMAIL]"),
+    ]
+    clean = [f"one{number} two{number // 2} three{number // 3} is at hand" for number in range(60)]
+    rows = by_id(redact(documents(spark, [text for text, _ in cases] + clean)))
+    assert [rows[number].text for number in range(len(rows))] == [text for _, text in cases] + clean
+
+
+def test_common_words_stay_where_every_text_holds_an_address(spark):
+    texts = [f"{number:03}name is at box{number}@example.org" for number in range(20)]
+    assert {row.text for row in redact(documents(spark, texts)).collect()} == {"[REMOVED] is at [EMAIL]"}
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 48 documents, 3 hold the address and 6 the term: it discloses log(8) / log(16) = 0.75 of it.
     texts = [f"Vexmoor 10.0.0.1 {mark}" for mark in "!?;"] + ["vexmoor"] * 3 + ["other"] * 42
