@@ -18,16 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintworks.llm.arrays import expand, offsets_of, run_starts
+from stintworks.llm.arrays import mix, offsets_of, run_starts
 from stintworks.llm.frames import map_texts
 from stintworks.llm.words import hash_spans, text_bytes
 
 ROLLING_BYTES = 7
 MIN_BLOCK_SIZE = 3
 
-# The block size aims at no more than this many pieces. Should there be twice as many, the last one takes the rest.
+# The block size aims at no more than this many pieces. A text that has more gets a longer signature.
 TARGET_PIECES = 64
-MAX_PIECES = 2 * TARGET_PIECES
 
 # Signatures without a common run of this many characters resemble each other only by chance. A very short one,
 # as a repetitive text gives, needs a run of a third of its length, but at least two.
@@ -42,8 +41,9 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), against: str
 
     If ``against`` names a column of fingerprints, such as those of earlier versions, adds the ``likeness`` to them.
 
-    Equal texts have equal fingerprints, of at most about 270 characters. A null or empty text has ``3::``. Kept
-    columns may be null, one that is named like a result is replaced, and an empty table stays empty.
+    Equal texts have equal fingerprints, mostly of about 100 characters or fewer, but longer where a frequent word ends
+    a piece. A null or empty text has ``3::``. Kept columns may be null, one that is named like a result is replaced,
+    and an empty table stays empty.
     """
 
     def compute(texts: pa.Array, *others: pa.Array):
@@ -91,17 +91,28 @@ def _rolling_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray, owner: np.ndarray):
-    """One character for each piece of each text. A character that repeats is written once."""
-    _, place = expand(np.bincount(owner, minlength=len(starts)))
-    cuts, filled = cuts[place < MAX_PIECES - 1], ends > starts
+    """One character for each piece of each text. A character or a run of pieces that repeats is written once."""
+    filled = ends > starts
     piece_starts, piece_ends = (np.sort(np.concatenate([cuts, bounds[filled]])) for bounds in (starts, ends))
-    characters = _ALPHABET[hash_spans(data, piece_starts, piece_ends) >> np.uint64(58)]
+    hashes = hash_spans(data, piece_starts, piece_ends)
     text_of_piece = np.searchsorted(starts, piece_starts, "right") - 1
+    new = _new_pieces(text_of_piece, hashes)
+    text_of_piece, characters = text_of_piece[new], _ALPHABET[hashes[new] >> np.uint64(58)]
     written = run_starts(text_of_piece, characters)
     offsets = offsets_of(np.bincount(text_of_piece[written], minlength=len(starts))).astype(np.int32)
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(characters[written]))
 
 
+def _new_pieces(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the pieces that their text has not yet had after the same piece.
+
+    A repeated line with several cuts would otherwise fill the signature, and outweigh the rest of the text.
+    """
+    steps = hashes + np.where(run_starts(owner), np.uint64(0), mix(np.roll(hashes, 1)))
+    order = np.argsort(steps, kind="stable")
+    return np.sort(order[run_starts(steps[order], owner[order])])
+
+
 def _likenesses(lefts: pa.Array, rights: pa.Array) -> pa.Array:
     return pa.array(map(_likeness, lefts.to_pylist(), rights.to_pylist()), pa.float64())
 

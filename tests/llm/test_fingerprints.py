@@ -53,6 +53,20 @@ def test_the_end_of_a_long_or_repetitive_text_counts(spark):
     assert max(map(len, prints)) < 270
 
 
+def test_the_prose_after_a_repetitive_opening_counts_whole(spark):
+    chance = random.Random(6)
+    body, other = (prose(chance, 400)[:17_000] for _ in range(2))
+    bodies = (body, f"{body[:9000]}#{body[9001:]}", other)
+    # At this length each of these words ends a piece, so the openings repeat one piece, two pieces and none.
+    openings = ("gisafe " * 300, "gisafe lozuru " * 150, "".join(f"gisafe {number} " for number in range(140)))
+    prints = [fingerprints_of(spark, [opening + text for text in bodies]) for opening in openings]
+    touched, replaced = (likenesses(spark, [(row[0], row[version]) for row in prints]) for version in (1, 2))
+    assert all(0.95 < value < 1 for value in touched)
+    assert replaced[:2] == [0, 0] and replaced[2] < touched[2]
+    _, fine, coarse = fingerprints_of(spark, [body])[0].split(":")
+    assert all(f"{fine[1:]}:" in row[0] and row[0].endswith(coarse[1:]) for row in prints)
+
+
 def test_a_fingerprint_depends_on_its_own_text_alone(spark):
     chance = random.Random(4)
     texts = [*ODD_TEXTS, *(prose(chance, size) for size in range(1, 30))] * 3
