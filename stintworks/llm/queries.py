@@ -12,8 +12,21 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintworks.llm import bpe, jaccard_join, mixing, neighbours, pii, quality, substring_dedup, token_counts, toxicity
+from stintworks.llm import (
+    bpe,
+    collocations,
+    jaccard_join,
+    mixing,
+    neighbours,
+    pieces,
+    pii,
+    quality,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 from stintworks.llm.labels import in_fold
+from stintworks.llm.piece_model import PieceModel
 
 BPE_FILE = "word_bpe_49k.json"
 SCORED_PIECES_FILE = "piece_bpe_32k.model"
@@ -89,6 +102,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of SentencePiece ids of each document, with digests of them and of the text that they decode to."""
+    model = PieceModel.from_file(tokenizer_path(SCORED_PIECES_FILE))
+    return pieces.encode(read_table(spark, data_dir, "documents"), model, and_decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words, among those that occur ten times or more."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The quality classifier, trained on these documents with the folder's labels."""
     return quality.train_quality(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_HELD_OUT))

@@ -6,6 +6,7 @@ import hashlib
 
 import duckdb
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stintworks.llm import queries
@@ -27,7 +28,7 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.repeated_passages])
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.repeated_passages, queries.top_collocations])
 def test_query_equals_its_plain_sql(spark, tables, query):
     with duckdb.connect() as database:
         database.read_parquet(f"{tables}/documents.parquet").create_view("documents")
@@ -66,3 +67,12 @@ def test_token_digests_equal_the_librarys(spark, tables, texts):
         for doc_id, ids in encoded
     ]
     assert sorted(map(tuple, queries.bpe_round_trip(spark, tables).collect())) == sorted(expected)
+
+
+def test_piece_digests_equal_the_librarys(spark, tables, texts):
+    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.SCORED_PIECES_FILE))
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids)))
+        for doc_id, ids in zip(texts, library.encode(list(texts.values())))
+    ]
+    assert sorted(map(tuple, queries.piece_round_trip(spark, tables).collect())) == sorted(expected)
