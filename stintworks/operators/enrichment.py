@@ -7,17 +7,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintworks.functions.expressions import named
+from stintworks.functions.expressions import as_rows, identifier, named
 from stintworks.functions.names import folder_name
 from stintworks.operators import sectors
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_filters import IN_RACE
 from stintworks.operators.schema_checks import require_schema
 from stintworks.partitioning import as_lookup
-from stintworks.schemas import EVENT, RACE_EVENTS, SECTORS, TELEMETRY_LAP
+from stintworks.schemas import EVENT, LAPS, RACE_EVENTS, SECTORS, TELEMETRY_LAP, TableSchema
 
 SECTOR_SPEEDS = tuple(f"sector{sector}_speed_avg" for sector in SECTORS)
 
+# The 90 columns of the lap table.
+WIDE_LAPS = TableSchema(
+    {
+        **LAPS.types,
+        **{f"sector{sector}_{metric}": kind for sector in SECTORS for metric, kind in sectors.METRIC_TYPES.items()},
+        **{fact: RACE_EVENTS.types[fact] for fact in EVENT_FACTS},
+    }
+)
+
 _SECTOR_BOUNDS = {1: ("NULL", "split1_us"), 2: ("split1_us", "split2_us"), 3: ("split2_us", "NULL")}
 
 
@@ -26,13 +35,32 @@ def enrich_laps(laps: DataFrame, telemetry: DataFrame, metrics: Sequence[str] =
 
     Telemetry covers races only, so other laps, like sectors without samples, get nulls.
     """
-    pivoted = {
-        f"sector{sector}_{metric}": f"max(if(sector = {sector}, {metric}, NULL))"
-        for sector in SECTORS
-        for metric in metrics
-    }
-    samples = sectors.segment_sectors(laps, telemetry, sectors.channels_for(metrics))
-    return _join_per_version(laps, sectors.sector_metrics(samples, metrics), pivoted).select(*laps.columns, *pivoted)
+    samples = sectors.lap_samples(telemetry, sectors.lap_versions(laps), sectors.channels_for(metrics))
+    return with_sector_metrics(laps, samples, metrics)
+
+
+def with_sector_metrics(laps: DataFrame, samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """As ``enrich_laps``, given the ``lap_samples`` of these laps."""
+    measured = sectors.sector_metrics(sectors.into_sectors(samples), metrics)
+    pivoted = {f"sector{n}": f"first(struct({', '.join(metrics)})) FILTER (WHERE sector = {n})" for n in SECTORS}
+    flat = (f"{sector}.{metric} AS {sector}_{metric}" for sector in pivoted for metric in metrics)
+    return _join_per_version(laps, measured, pivoted).selectExpr(*map(identifier, laps.columns), *flat)
+
+
+def metrics_by_sector(enriched: DataFrame) -> DataFrame:
+    """The reverse of the enrichment's pivot: three rows for each version of a race lap, with its ``lap_rows``."""
+    metrics = [f"sector{sector}_{metric}" for sector in SECTORS for metric in sectors.ALL_METRICS]
+    by_sector = as_rows(
+        {"sector": f"{n}L", "lap_rows": "lap_rows", **{metric: f"sector{n}_{metric}" for metric in sectors.ALL_METRICS}}
+        for n in SECTORS
+    )
+    splits = named(split1_us="sector1_session_time", split2_us="sector2_session_time")
+    return (
+        enriched.where(IN_RACE)
+        .groupBy(*EVENT, "driver", "lap_number", *splits)
+        .agg(*named(lap_rows="count(*)", **{column: f"max({column})" for column in metrics}))
+        .select(*sectors.LAP_VERSION, by_sector)
+    )
 
 
 def with_sector_speeds(laps: DataFrame, telemetry: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 Timing can send a lap twice with different sector ends, so the unit is the *lap version*: a race lap together with
 its two splits. A missing split leaves a sector open on that side, and a sample can then lie in several sectors.
 
-Telemetry is scanned and shuffled once, to meet its lap, and is partly aggregated where it lands. Adaptive execution
-splits a lap with very many samples among tasks, under Spark's default settings too. A lap with many versions is much
-work for few bytes, which Spark cannot see, so its samples are salted.
+Telemetry is scanned and shuffled once, meets its lap in a merge join that can spill, and is partly aggregated where it
+lands. Adaptive execution splits a lap with very many samples among tasks, under Spark's default settings too. A lap
+with many versions is much work for few bytes, which Spark cannot see, so its samples are salted. Such laps are looked
+for, in one small job over the laps, when the join is built.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from stintworks.functions.expressions import named, over
 from stintworks.functions.names import folder_name
 from stintworks.operators.lap_filters import IN_RACE
-from stintworks.partitioning import as_lookup, splittable
-from stintworks.schemas import EVENT, TELEMETRY_LAP
+from stintworks.partitioning import as_lookup, full_partition_count, splittable
+from stintworks.schemas import DURATION, EVENT, TELEMETRY_LAP
 
 LAP_VERSION = (*EVENT, "driver", "lap_number", "split1_us", "split2_us")
 LAP_SECTOR = (*LAP_VERSION, "sector")
@@ -28,6 +30,9 @@ LAP_SECTOR = (*LAP_VERSION, "sector")
 VERSION_GROUP = (*LAP_VERSION, "event_dir")
 _SECTOR_GROUP = (*VERSION_GROUP, "sector")
 
+# Spark sorts by the first key alone wherever that differs, so a hash before the season and event makes sorting cheap.
+_SORT_KEY = f"xxhash64({', '.join(TELEMETRY_LAP)})"
+
 # A sector without an end stops just short of the lap's last sample; one without a start begins with the lap.
 IN_SECTOR = {
     1: "session_time < coalesce(split1_us, last_us)",
@@ -42,9 +47,11 @@ LONE_SAMPLE_US = 50_000
 SAMPLES_PER_SLICE = 100_000
 _USUAL_LAP_US = 100_000_000
 
-# A lap gets one salt for every so many versions. The laps with the most versions, at most this many, are broadcast.
+# A lap gets at least one salt for every so many versions, until it has several for each shuffle partition. Laps are
+# hashed into a fixed number of classes, and all laps of a class get the salts that the most demanding one needs.
 VERSIONS_PER_SALT = 4
-MAX_SALTED_LAPS = 10_000
+SALT_CLASSES = 1 << 14
+_SALTS_PER_PARTITION = 16
 
 CHANNELS = ("rpm", "speed", "n_gear", "throttle", "brake", "drs", "distance", "car_status")
 
@@ -92,6 +99,13 @@ PEDAL_TIMES = ("throttle_100_time", "brake_time", "throttle_time", "coasting_tim
 DERIVED_METRICS = (*PEDAL_TIMES, "drs_percentage", "gear_changes", "distance_sector")
 ALL_METRICS = (*BASIC_METRICS, *MODE_METRICS, *DERIVED_METRICS)
 
+METRIC_TYPES = {
+    **dict.fromkeys(ALL_METRICS, "double"),
+    **dict.fromkeys(("n_gear_max", "n_gear_min", "n_gear_mode", "gear_changes"), "bigint"),
+    **dict.fromkeys(PEDAL_TIMES, DURATION),
+    "status_mode": "string",
+}
+
 
 def lap_versions(laps: DataFrame, **aggregates: str) -> DataFrame:
     """One row for each version of a race lap, with its ``event_dir`` and any aggregates over its rows."""
@@ -115,6 +129,7 @@ def lap_samples(telemetry: DataFrame, versions: DataFrame, channels: Iterable[st
 
     Adds the lap's number of samples and its last instant, which ``IN_SECTOR`` reads. Those take a first pass over the
     shuffled samples. The values travel packed, so both passes ask for the very same shuffle and Spark runs it once.
+    A ``LapStore`` has both figures ready, and gives the same rows without that pass or the shuffle.
     """
     packed = telemetry.select(*TELEMETRY_LAP, F.array(F.struct("session_time", *channels)).alias("reading"))
     salts = _salt_counts(versions)
@@ -156,7 +171,7 @@ def sector_metrics(
     columns = ["sample_count", *metrics]
     aggregates = {name: _AGGREGATES[name] for name in columns if name != "gear_changes"}
     if "gear_changes" not in metrics:
-        return samples.groupBy(*_SECTOR_GROUP).agg(*named(**aggregates))
+        return samples.groupBy(*named(sort_key=_SORT_KEY), *_SECTOR_GROUP).agg(*named(**aggregates)).drop("sort_key")
     return _with_gear_changes(samples, aggregates, samples_per_slice).select(*_SECTOR_GROUP, *columns)
 
 
@@ -167,35 +182,45 @@ def _with_gear_changes(samples: DataFrame, aggregates: Mapping[str, str], sample
     the lap's last instant, and are the shorter the more samples the lap has. Only a trace's number of runs and its two
     ends go on to meet the other slices. The group of slice 0 also takes the whole sector, for the other aggregates.
     """
+    group = ("sort_key", *_SECTOR_GROUP)
     width = f"greatest({round(samples_per_slice * _USUAL_LAP_US)}L div lap_rows, 1)"
     trace = "sort_array(collect_set(if(time_slice = own_slice, struct(session_time, n_gear), NULL))).n_gear"
     runs = "size(filter(gears, (gear, i) -> gear IS NOT NULL AND NOT gear <=> get(gears, i - 1)))"
-    continued = f"int(first_gear = lead(last_gear) {over(*_SECTOR_GROUP, order_by='time_slice')})"
+    continued = f"int(first_gear = lead(last_gear) {over(*group, order_by='time_slice')})"
     return (
-        samples.select("*", *named(own_slice=f"(last_us - session_time) div {width}"))
+        samples.select("*", *named(sort_key=_SORT_KEY, own_slice=f"(last_us - session_time) div {width}"))
         .select("*", *named(time_slice="explode(array_distinct(array(0L, own_slice)))"))
-        .groupBy(*_SECTOR_GROUP, "time_slice")
+        .groupBy(*group, "time_slice")
         .agg(*named(**aggregates, gears=trace, no_gear="count_if(n_gear IS NULL)"))
         .select("*", *named(runs=runs, first_gear="get(gears, 0)", last_gear="try_element_at(gears, -1)"))
         .repartition(*TELEMETRY_LAP)
         .select("*", *named(shifts=f"runs - coalesce({continued}, 0)"))
-        .select("*", *named(gear_changes=f"if(sample_count > 1, no_gear + sum(shifts) {over(*_SECTOR_GROUP)}, NULL)"))
+        .select("*", *named(gear_changes=f"if(sample_count > 1, no_gear + sum(shifts) {over(*group)}, NULL)"))
         .where("time_slice = 0")
     )
 
 
-def _salt_counts(versions: DataFrame) -> DataFrame:
-    counted = versions.groupBy(*TELEMETRY_LAP).agg(*named(salts=f"int(ceil(count(*) / {VERSIONS_PER_SALT}))"))
-    return F.broadcast(counted.where("salts > 1").orderBy(F.desc("salts"), *TELEMETRY_LAP).limit(MAX_SALTED_LAPS))
+def _salt_counts(versions: DataFrame) -> str:
+    """An expression for the number of salts of a row's lap, a power of two."""
+    salt_class = f"pmod(hash({', '.join(TELEMETRY_LAP)}), {SALT_CLASSES})"
+    needed = f"least(max(count) / {VERSIONS_PER_SALT}, {_SALTS_PER_PARTITION * full_partition_count(versions)})"
+    crowded = (
+        versions.groupBy(*TELEMETRY_LAP)
+        .count()
+        .where(f"count > {VERSIONS_PER_SALT}")
+        .groupBy(*named(salt_class=salt_class))
+        .agg(*named(salts=f"shiftleft(1, int(ceil(log2({needed}))))"))
+    )
+    classes = defaultdict(list)
+    for row in sorted(crowded.collect()):
+        classes[row.salts].append(str(row.salt_class))
+    choices = [f"if({salt_class} IN ({', '.join(listed)}), {salts}, NULL)" for salts, listed in classes.items()]
+    return f"coalesce({', '.join([*choices, '1'])})"
 
 
-def _join_salted(samples: DataFrame, clock: str, laps: DataFrame, salts: DataFrame, how: str = "inner") -> DataFrame:
+def _join_salted(samples: DataFrame, clock: str, laps: DataFrame, salts: str, how: str = "inner") -> DataFrame:
     """Join on the lap. Each sample takes one of its lap's salts, by its clock, and each row of a lap takes all."""
-
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(salts, list(TELEMETRY_LAP), "left").select("*", *named(salt=salt)).drop("salts")
-
-    samples = salted(samples, f"coalesce(pmod(hash({clock}), salts), 0)")
-    laps = salted(laps, "explode(sequence(0, coalesce(salts, 1) - 1))")
-    # Hashing the laps spares the samples a sort, and keeps them from being broadcast.
-    return splittable(samples.join(as_lookup(laps).hint("shuffle_hash"), [*TELEMETRY_LAP, "salt"], how).drop("salt"))
+    samples = samples.select("*", *named(salted=f"{_SORT_KEY} ^ pmod(hash({clock}), {salts})"))
+    laps = laps.select("*", *named(salted=f"explode(transform(sequence(0, {salts} - 1), salt -> {_SORT_KEY} ^ salt))"))
+    # Left to its estimates, Spark would broadcast the samples of a small table.
+    return splittable(samples.join(as_lookup(laps).hint("merge"), ["salted", *TELEMETRY_LAP], how).drop("salted"))

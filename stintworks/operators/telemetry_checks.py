@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.durations import SECOND
-from stintworks.functions.expressions import as_rows, first_label, named, over
+from stintworks.functions.expressions import as_rows, first_label, literal, named
 from stintworks.functions.names import folder_name, restored_name
 from stintworks.functions.numbers import settled
 from stintworks.operators.frames import consolidate
 from stintworks.operators.sectors import IN_SECTOR, LAP_VERSION, VERSION_GROUP, join_versions, lap_samples, lap_versions
-from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE, TELEMETRY_LAP
+from stintworks.partitioning import as_lookup
+from stintworks.schemas import EVENT, SECTORS, TELEMETRY_FILE
 
 _FOLDER = ["race_year", "event_dir"]
 _RACE_LAP = [*EVENT, "event_dir", "driver", "lap_number"]
+_GAP_LEVELS = {"event": _FOLDER, "driver": TELEMETRY_FILE, "lap": _RACE_LAP}
 
 
 def circuit_coverage(laps: DataFrame, telemetry: DataFrame, season: int | None = None) -> DataFrame:
@@ -46,32 +50,49 @@ def telemetry_gaps(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
         2: "min(if(session_time < split1_us, NULL, session_time)) < coalesce(split2_us, max(session_time))",
         3: "max(session_time) >= coalesce(split2_us, 0)",
     }
-    empty_sectors = ", ".join(f"if({condition}, NULL, {sector}L)" for sector, condition in is_filled.items())
     # Samples without a lap stay, with no event name, since they too show that a car and an event have telemetry.
     sampled = (
         join_versions(telemetry, versions, "left")
         .groupBy(*_RACE_LAP, *splits)
+        .agg(*named(**{f"fills_{sector}": f"({condition}) IS TRUE" for sector, condition in is_filled.items()}))
+    )
+    empty_sectors = ", ".join(f"if(bool_and(fills_{sector}), NULL, {sector}L)" for sector in SECTORS)
+    covered = (
+        sampled.select("*", _places())
+        .groupBy("level", "place")
         .agg(*named(empty_sectors=f"array_compact(array({empty_sectors}))"))
     )
-    levels = {"event": _FOLDER, "driver": TELEMETRY_FILE, "lap": TELEMETRY_LAP}
-    level = first_label({name: f"count(empty_sectors) {over(*keys)} = 0" for name, keys in levels.items()}, "sector")
+    is_missing = {level: f"bool_or(level = '{level}' AND empty_sectors IS NULL)" for level in _GAP_LEVELS}
     return (
-        consolidate([sampled, versions])
-        .select("*", *named(gap_level=level))
-        .where("event_name IS NOT NULL AND (gap_level != 'sector' OR size(empty_sectors) > 0)")
+        versions.select(*_RACE_LAP)
+        .distinct()
+        .select("*", _places())
+        .join(as_lookup(covered), ["level", "place"], "left")
+        .groupBy(*_RACE_LAP)
+        .agg(*named(gap_level=first_label(is_missing, "sector"), sectors="max(if(level = 'lap', empty_sectors, NULL))"))
+        .where("gap_level != 'sector' OR size(sectors) > 0")
         .select(
             "gap_level",
             *EVENT,
             *named(
                 driver="if(gap_level = 'event', NULL, driver)",
                 lap_number="if(gap_level IN ('event', 'driver'), NULL, lap_number)",
-                sector="explode_outer(empty_sectors)",
+                sector="explode_outer(sectors)",
             ),
         )
         .distinct()
     )
 
 
+def _places() -> Column:
+    """A lap's row once for each ``level``, with the keys of that level as its ``place``."""
+
+    def place(keys: Sequence[str]) -> str:
+        return "struct(" + ", ".join(f"if({key in keys}, {key}, NULL) AS {key}" for key in _RACE_LAP) + ")"
+
+    return as_rows({"level": literal(level), "place": place(keys)} for level, keys in _GAP_LEVELS.items())
+
+
 def validate_sectors(laps: DataFrame, telemetry: DataFrame, tolerance_seconds: float = 5) -> DataFrame:
     """Compare the time that each sector's samples span with its timed length, and add up the sectors' distances.
 

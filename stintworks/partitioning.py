@@ -32,15 +32,16 @@ def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution would merge small partitions by their bytes, which is wrong where the cost is in the number
     of files that each task has to create.
     """
-    return rows.repartition(_full_partition_count(rows), *columns)
+    return rows.repartition(full_partition_count(rows), *columns)
 
 
 def spread_in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     """As ``spread_by``, but in even ranges, so that a hot value of the first column is shared among tasks."""
-    return rows.repartitionByRange(_full_partition_count(rows), *columns)
+    return rows.repartitionByRange(full_partition_count(rows), *columns)
 
 
-def _full_partition_count(rows: DataFrame) -> int:
+def full_partition_count(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges any."""
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
