@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.operators import pit_stops, race_control, sketches
+from stintworks.operators import pit_plans, pit_stops, race_control, sketches
 from stintworks.plans.inputs import dated_laps, placings
 from stintworks.schemas import PIT_CLOCKS
 from stintworks.sources.tables import InputTables
@@ -66,3 +66,8 @@ def safety_car_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safety-car periods with the laps begun and the stops made under each."""
     tables = InputTables(spark, data_dir)
     return race_control.safety_car_periods(tables.raw("race_control"), tables.typed("laps", PIT_CLOCKS))
+
+
+def plan_pit_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's fastest tyre plan with one, two and three stops, by its measured degradation and pit-lane time."""
+    return pit_plans.plan_pit_strategies(dated_laps(InputTables(spark, data_dir), *PIT_CLOCKS))

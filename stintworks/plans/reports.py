@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintworks.operators import reports, sketches
+from stintworks.operators import mini_sectors, reports, sketches
 from stintworks.plans.inputs import dated_speed_laps, placings, speed_laps, timed_laps
 from stintworks.sources.tables import InputTables
 
@@ -75,3 +75,8 @@ def driver_green_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated speed terciles, median and top-end speed of each driver and season."""
     return sketches.speed_quantiles(InputTables(spark, data_dir).typed("telemetry", durations=[]))
+
+
+def mini_sector_pace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's time through each twentieth of the track, against the fastest driver of the race there."""
+    return mini_sectors.mini_sector_pace(InputTables(spark, data_dir).typed("telemetry", ["lap_elapsed"]))

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stintworks.operators import enrichment, sectors, telemetry_checks
+from stintworks.operators import enrichment, mini_sectors, sectors, telemetry_checks
 from stintworks.operators.events import EVENT_FACTS, with_event_facts
 from stintworks.operators.lap_assignment import assign_laps
 from stintworks.operators.time_joins import join_latest
@@ -60,8 +60,15 @@ def test_analyses_read_telemetry_once_and_only_its_speed(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["enrich_laps", "segment_sectors", "validate_sectors", "telemetry_gaps"])
-def test_sector_queries_scan_telemetry_once(plan_of, name):
-    assert len(scans(plan_of(name), "telemetry")) == 1
+def test_sector_queries_scan_telemetry_once_and_can_spill(plan_of, name):
+    plan = plan_of(name)
+    assert len(scans(plan, "telemetry")) == 1
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+    assert name != "telemetry_gaps" or "Window" not in plan
+
+
+def test_lap_assignment_gathers_no_periods(plan_of):
+    assert "collect_" not in plan_of("assign_laps")
 
 
 def test_the_telemetry_of_seasons_that_are_held_back_is_not_read(plan_of):
@@ -78,6 +85,17 @@ def test_a_lap_with_many_versions_is_shared_among_tasks(spark):
     assert sum(by_task) == 100_000 and max(by_task) < 33_000
 
 
+def test_any_number_of_laps_with_many_versions_are_shared_among_tasks(spark):
+    lap = ["2023L AS race_year", "'Test' AS event_dir", "'AAA' AS driver", "id % 12000 AS lap_number"]
+    versions = spark.range(5 * 12_000).selectExpr(*lap, "id AS split1_us")
+    telemetry = spark.range(8 * 12_000).selectExpr(*lap, "id div 12000 AS session_time")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = sectors.join_versions(telemetry, versions).select("lap_number", F.spark_partition_id()).distinct()
+        shared = tasks.groupBy("lap_number").count().where("count > 1").count()
+    # The two salts of one lap in eight fall to the same task.
+    assert shared > 0.85 * 12_000
+
+
 @pytest.mark.parametrize("name", ["preview_laps", "profile_columns"])
 def test_first_rows_of_a_group_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
@@ -109,13 +127,25 @@ def hot_joins(spark, tmp_path_factory):
         "sector speeds": lambda: enrichment.with_sector_speeds(laps, telemetry),
         "sector metrics": lambda: sectors.sector_metrics(sectors.segment_sectors(laps, telemetry, ["speed"]), SPEED),
         "telemetry gaps": lambda: telemetry_checks.telemetry_gaps(laps, telemetry),
+        "mini-sectors": lambda: mini_sectors.mini_sector_pace(
+            telemetry.selectExpr("*", "session_time AS lap_elapsed", "session_time / 55000 AS relative_distance")
+        ),
         "lap assignment": lambda: assign_laps(feed, laps).groupBy("driver").max("speed"),
         "latest reading": lambda: join_latest(feed, "session_time", laps, "lap_start_time", EVENT, ["driver"]),
     }
 
 
 @pytest.mark.parametrize(
-    "join", ["event facts", "sector speeds", "sector metrics", "telemetry gaps", "lap assignment", "latest reading"]
+    "join",
+    [
+        "event facts",
+        "sector speeds",
+        "sector metrics",
+        "telemetry gaps",
+        "mini-sectors",
+        "lap assignment",
+        "latest reading",
+    ],
 )
 def test_a_hot_key_is_split_among_tasks_without_changing_the_result(spark, hot_joins, join):
     with settings(spark, SMALL_SKEW):
