@@ -11,3 +11,13 @@ def folder_name(event_name: str) -> str:
 def restored_name(event_dir: str) -> str:
     """A best guess at the event name. Slashes and underscores are lost, so join on folder names, not on this."""
     return f"replace({event_dir}, '_', ' ')"
+
+
+def percent_decoded(path: str) -> str:
+    """A path without its ``%`` escapes. A plus sign stays what it is."""
+    return f"url_decode(replace({path}, '+', '%2B'))"
+
+
+def partition_text(folder: str) -> str:
+    """The text for which Spark wrote this value into the name of a ``key=value`` folder; null counts as empty."""
+    return f"if({folder} = '__HIVE_DEFAULT_PARTITION__', '', {percent_decoded(folder)})"

@@ -1,17 +1,18 @@
-"""Extraction: the racing sessions of past events, written as CSV for the tools downstream."""
+"""Extraction: the racing sessions of past events, written as CSV for the tools downstream.
+
+Every export takes a ``heading``, which is asked with the dataset's name. A failed one leaves the earlier rows readable.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintworks.concurrency import run_concurrently
 from stintworks.functions.durations import duration_text, to_micros
 from stintworks.functions.expressions import literal, named, over
 from stintworks.functions.names import folder_name
@@ -32,8 +33,8 @@ from stintworks.schemas import (
     TELEMETRY_FILE,
     TableSchema,
 )
-from stintworks.sources.csv_datasets import read_dataset, replace_dataset, replace_files
-from stintworks.sources.filesystem import Location, existing
+from stintworks.sources.csv_datasets import CsvLake, replace_files
+from stintworks.sources.headers import Heading, headings_of, own_name
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import LAP_TABLE
@@ -43,7 +44,7 @@ log = logging.getLogger(__name__)
 # The datasets that are copied from an input table, with that table's name.
 COPIED_DATASETS = {"laps": "laps", "results": "race_results", "weather": "weather", "race_control": "race_control"}
 
-ENRICHED_LAPS, FINAL_LAPS = "laps_enriched", "laps_enriched_final"
+ENRICHED_LAPS, FINAL_LAPS, MASTER_LAPS = "laps_enriched", "laps_enriched_final", "master_laps"
 
 # The columns that analysts look at first in the master lap dataset.
 MASTER_LEAD_COLUMNS = (
@@ -92,7 +93,9 @@ def lake_datasets(tables: InputTables, as_of: date) -> dict[str, DataFrame]:
     }
 
 
-def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_of: date, lake: str) -> DataFrame:
+def extract_season_lake(
+    tables: InputTables, seasons: Sequence[int] | None, as_of: date, lake: str, heading: Heading = own_name
+) -> DataFrame:
     """Write ``<lake>/<season>/<dataset>`` for the given seasons, or all in the calendar, replacing only those.
 
     Returns the rows and events of every season and dataset, counted from the written files.
@@ -100,7 +103,7 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
     spark = tables.spark
     datasets = lake_datasets(tables.for_seasons(seasons), as_of)
     seasons = _seasons_of(tables.raw("race_events")) if seasons is None else sorted(set(seasons))
-    _write_by_season(datasets, seasons, lake, clear_stale=True)
+    CsvLake(spark, lake).write_seasons(datasets, heading, clear=seasons)
 
     def written(name: str) -> DataFrame:
         return read_season_lake(spark, lake, name, seasons).select(*EVENT, *named(dataset=literal(name)))
@@ -114,43 +117,44 @@ def extract_season_lake(tables: InputTables, seasons: Sequence[int] | None, as_o
 
 def read_season_lake(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int] | None) -> DataFrame:
     """A dataset that ``extract_season_lake`` wrote, over those of the seasons, or of all, that have it."""
-    return read_dataset(spark, _season_paths(spark, lake, dataset, seasons), DATASET_SCHEMAS[dataset])
+    return CsvLake(spark, lake).read(dataset, DATASET_SCHEMAS[dataset], seasons)
 
 
-def export_wide_laps(tables: InputTables, seasons: Sequence[int] | None, lake: str) -> DataFrame:
+def export_wide_laps(
+    tables: InputTables, seasons: Sequence[int] | None, lake: str, heading: Heading = own_name
+) -> DataFrame:
     """Write the enriched laps of the given seasons, or all, to ``<lake>/<season>/laps_enriched``.
 
     Seasons with a sound calendar also get ``laps_enriched_final``, with the event facts. Durations are written as
     text, and the rest of the lake stays as it is. Returns figures of each dataset, measured on the written files.
     """
-    spark, tables = tables.spark, tables.for_seasons(seasons)
+    spark, tables, target = tables.spark, tables.for_seasons(seasons), CsvLake(tables.spark, lake)
     as_text = {name: F.expr(duration_text(name)) for name in TIME_COLUMNS[LAP_TABLE]}
     with scratch_folder(spark, "wide-laps") as scratch:
         enriched = enrich_laps(tables.typed("laps"), tables.typed("telemetry", ["session_time"]))
         enriched = materialize(enriched.withColumns(as_text), f"{scratch}/enriched")
         datasets = {ENRICHED_LAPS: enriched, FINAL_LAPS: denormalize_laps(enriched, tables.raw("race_events"))}
-        filled = _write_by_season(datasets, _seasons_of(enriched), lake, clear_stale=False)
+        filled = target.write_seasons(datasets, heading)
     held_back = sorted(set(filled[ENRICHED_LAPS]) - set(filled[FINAL_LAPS]))
     if held_back:
         log.warning("The seasons %s have no sound calendar, and so no %s", held_back, FINAL_LAPS)
     return consolidate(
-        _measure_wide_laps(read_dataset(spark, _season_paths(spark, lake, name, filled[name]), rows.schema), name)
-        for name, rows in datasets.items()
+        _measure_wide_laps(target.read(name, rows.schema, filled[name]), name) for name, rows in datasets.items()
     )
 
 
-def extract_all_seasons_lake(tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str) -> DataFrame:
+def extract_all_seasons_lake(
+    tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str, heading: Heading = own_name
+) -> DataFrame:
     """Write ``<folder>/<dataset>`` over all the seasons together, replacing the earlier output.
 
     Returns, for every session that was scheduled or delivered anything, its rows in each written dataset.
     """
-    spark = tables.spark
-    datasets = lake_datasets(tables.for_seasons(seasons), as_of)
-    filled = run_concurrently(spark, lambda name: replace_dataset(datasets[name], f"{folder}/{name}"), datasets)
+    lake = CsvLake(tables.spark, folder)
+    lake.write(lake_datasets(tables.for_seasons(seasons), as_of), heading, clear=True)
 
     def written(name: str) -> DataFrame:
-        paths = [f"{folder}/{name}"] if filled[name] else []
-        return read_dataset(spark, paths, DATASET_SCHEMAS[name]).select(*SESSION, *named(dataset=literal(name)))
+        return lake.read(name, DATASET_SCHEMAS[name]).select(*SESSION, *named(dataset=literal(name)))
 
     counts = {column: f"count_if(dataset = {literal(name)})" for column, name in _SESSION_COUNTS.items()}
     return (
@@ -160,28 +164,38 @@ def extract_all_seasons_lake(tables: InputTables, seasons: Sequence[int] | None,
     )
 
 
-def export_master_laps(tables: InputTables, seasons: Sequence[int] | None, as_of: date, path: str) -> DataFrame:
-    """Write the unchanged laps of all past races, tagged with their event's number, as one dataset; return them."""
-    tables = tables.for_seasons(seasons)
+def export_master_laps(
+    tables: InputTables, seasons: Sequence[int] | None, as_of: date, path: str, heading: Heading = own_name
+) -> DataFrame:
+    """Write the unchanged laps of all past races, tagged with their event's number, as one dataset; return them.
+
+    If there are none, that is logged, and any earlier output stays.
+    """
+    tables, lake = tables.for_seasons(seasons), CsvLake(tables.spark, path)
+    lake.folder.require_own()
     past = events.distinct_events(events.past_events(tables.raw("race_events"), as_of))
     laps = tables.raw("laps").where("session_name = 'Race'").drop("session_name")
     master = consolidate([laps.join(past.select(*EVENT, "round_number"), list(EVENT))], MASTER_LEAD_COLUMNS)
-    replace_dataset(master, path)
+    if not lake.write({MASTER_LAPS: master}, heading):
+        log.warning("No race lap qualifies, so nothing was written to %s", path)
     return master
 
 
 def export_race_telemetry(
-    tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str
+    tables: InputTables, seasons: Sequence[int] | None, as_of: date, folder: str, heading: Heading = own_name
 ) -> TelemetryExport:
     """Cut the car feed of the races up to and including ``as_of`` into laps, and write it in time order.
 
     Each car gets one file, under ``race_year=<season>/event_dir=<event folder>/driver=<code>``. Files of other
     cars and races stay as they are. Cars that get none are listed as the finding ``drivers_without_samples``.
+    A ``TelemetryFolder`` reads the files back.
     """
     tables = tables.for_seasons(seasons)
     raced = events.past_events(tables.raw("race_events"), as_of + timedelta(days=1))
     in_folder = named(event_dir=folder_name("event_name"))
     samples = _lap_samples(tables, raced, ["Race"]).where("driver IS NOT NULL").select("*", *in_folder)
+    samples = samples.drop("event_name", "session_name")
+    headings = headings_of("telemetry", samples.drop(*TELEMETRY_FILE).columns, heading)
     contents = named(
         sample_count="count(*)",
         lap_count="count(DISTINCT lap_number)",
@@ -189,8 +203,8 @@ def export_race_telemetry(
         last_us="max(session_time)",
     )
     with scratch_folder(tables.spark, "race-samples") as scratch:
-        samples = materialize(samples.drop("event_name", "session_name"), f"{scratch}/samples")
-        replace_files(samples, folder, TELEMETRY_FILE, order_by="session_time")
+        samples = materialize(samples, f"{scratch}/samples")
+        replace_files(samples, folder, TELEMETRY_FILE, "session_time", headings)
         files = materialize(samples.groupBy(*TELEMETRY_FILE).agg(*contents), work_folder(tables.spark, "race-files"))
     silent = (
         events.rows_of_events(tables.raw("laps").where("driver IS NOT NULL"), raced, ["Race"])
@@ -201,12 +215,6 @@ def export_race_telemetry(
     return TelemetryExport(files, report_findings(silent, folder, "drivers_without_samples"))
 
 
-def read_race_telemetry(spark: SparkSession, folder: str) -> DataFrame:
-    """The samples that ``export_race_telemetry`` wrote, with season, event folder and driver taken from the path."""
-    columns = _LAP_SAMPLES.without("event_name", "session_name").typed_ddl
-    return read_dataset(spark, folder, f"{columns}, event_dir string")
-
-
 def _lap_samples(tables: InputTables, calendar: DataFrame, sessions: Sequence[str]) -> DataFrame:
     """The car samples of the calendar's sessions that fall within a lap."""
     samples = events.rows_of_events(tables.typed("car_feed"), calendar, sessions)
@@ -217,39 +225,6 @@ def _seasons_of(rows: DataFrame) -> list[int]:
     return sorted(season for (season,) in rows.select("race_year").distinct().collect())
 
 
-def _season_paths(spark: SparkSession, lake: str, dataset: str, seasons: Sequence[int] | None) -> list[str]:
-    globs = [f"{lake}/{season}/{dataset}" for season in (["[0-9]*"] if seasons is None else seasons)]
-    return [glob for glob in globs if Location(spark, glob).has_matches()]
-
-
-def _write_by_season(
-    datasets: Mapping[str, DataFrame], seasons: Sequence[int], lake: str, clear_stale: bool
-) -> dict[str, list[int]]:
-    """Write ``<lake>/<season>/<dataset>``, and return the seasons in which each dataset has rows.
-
-    With ``clear_stale``, what an earlier run left in the other seasons goes.
-    """
-    spark = next(iter(datasets.values())).sparkSession
-    with scratch_folder(spark, "season-datasets") as scratch:
-
-        def split(name: str) -> None:
-            rows = datasets[name].select("*", *named(season="race_year"))
-            rows.write.parquet(f"{scratch}/{name}", partitionBy="season")
-
-        def write(target: tuple[int, str]) -> bool:
-            season, name = target
-            part = existing(spark, [f"{scratch}/{name}/season={season}"])
-            if part or clear_stale:
-                rows = spark.read.schema(datasets[name].schema).parquet(*part)
-                replace_dataset(rows, f"{lake}/{season}/{name}", has_rows=bool(part))
-            return bool(part)
-
-        # Splitting by season first reads each input once, however many seasons there are.
-        run_concurrently(spark, split, datasets)
-        filled = run_concurrently(spark, write, product(seasons, datasets))
-    return {name: [season for season in seasons if filled[season, name]] for name in datasets}
-
-
 def _measure_wide_laps(written: DataFrame, dataset: str) -> DataFrame:
     cells = ", ".join(f"string({name})" for name in written.columns)
     brake_times = ", ".join(f"sector{sector}_brake_time" for sector in SECTORS)

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Trust the order of bucketed files, so that a merge join of them needs no sort.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The streaming jobs drop no late row, so their state grows and belongs on disk rather than in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

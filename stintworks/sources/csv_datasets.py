@@ -1,15 +1,24 @@
-"""CSV datasets as the extraction jobs write them: a folder of UTF-8 part files, each with the header."""
+"""CSV as the export jobs write it: datasets of UTF-8 part files, each with the header, in a versioned lake."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from stintworks.concurrency import run_concurrently
 from stintworks.functions.expressions import identifier
+from stintworks.operators.frames import consolidate
 from stintworks.partitioning import spread_by
-from stintworks.sources.filesystem import Location, empty_output, require_replaceable
+from stintworks.sources.filesystem import Location
+from stintworks.sources.headers import Heading, headings_of, own_name
+from stintworks.sources.versions import Change, VersionedFolder
 
 # Inner quotes are doubled and padding is kept, so that every value but empty text survives the round trip.
 _DIALECT = {
@@ -23,37 +32,153 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split when it is read, so files are kept to a size that suits one task.
 ROWS_PER_FILE = 1_000_000
 
+_HEADER_BYTES = 1 << 16
+_SEASON = "_season"
 
-def replace_dataset(rows: DataFrame, path: str, has_rows: bool | None = None) -> bool:
-    """Replace the dataset at a path, and say whether it has rows.
 
-    Without rows no file is written, and none of an earlier run stays. Pass ``has_rows`` if it is known already.
-    """
-    if has_rows is None:
-        has_rows = not rows.isEmpty()
-    require_replaceable(rows.sparkSession, path)
-    if has_rows:
-        _writer(rows).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
-    elif Location(rows.sparkSession, path).exists():
-        empty_output(rows.sparkSession, path)
-    return has_rows
+class Dataset(NamedTuple):
+    """A folder of part files, relative to its lake, and the heading of each column. Without a season, it has all."""
+
+    name: str
+    season: int | None
+    folder: str
+    headings: dict[str, str]
+
+
+@dataclass(frozen=True)
+class CsvLake:
+    """Datasets under ``<dataset>/<version>`` or ``<season>/<dataset>/<version>``.
 
+    All datasets of one write become current together, and only once all are complete. If it fails, the lake is as it
+    was. Other tools find the current folders in the last file under ``_manifests``.
+    """
 
-def replace_files(rows: DataFrame, path: str, keys: Sequence[str], order_by: str) -> None:
-    """Write one sorted file for each key, under ``key=value`` folders. Files of other keys stay as they are."""
-    in_order = spread_by(rows, *keys).sortWithinPartitions(*keys, order_by)
-    _writer(in_order).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path)
+    spark: SparkSession
+    path: str
+
+    @property
+    def folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
+
+    def write(self, datasets: Mapping[str, DataFrame], heading: Heading = own_name, clear: bool = False) -> list[str]:
+        """Replace datasets as wholes, and return the names of those with rows.
+
+        Nothing is written for a dataset without rows. Its earlier version stays, unless it is to be ``clear``-ed.
+        """
+
+        def write_whole(change: Change, name: str, headings: dict[str, str]) -> list[Dataset]:
+            if datasets[name].isEmpty():
+                return []
+            folder = f"{name}/{change.version}"
+            _write_parts(_writer(datasets[name], headings), change.new_folder(folder).path)
+            return [Dataset(name, None, folder, headings)]
+
+        return [dataset.name for dataset in self._commit(datasets, heading, write_whole, [None] if clear else [])]
+
+    def write_seasons(
+        self, datasets: Mapping[str, DataFrame], heading: Heading = own_name, clear: Collection[int] = ()
+    ) -> dict[str, list[int]]:
+        """Replace each dataset in the seasons for which it has rows, in one pass over them, and return those seasons.
+
+        In the seasons to ``clear``, the earlier version also goes where there are no rows.
+        """
+
+        def write_by_season(change: Change, name: str, headings: dict[str, str]) -> list[Dataset]:
+            draft, rows = change.new_folder(f"_{change.version}-{name}"), datasets[name]
+            _write_parts(_writer(rows.withColumn(_SEASON, rows.race_year), headings).partitionBy(_SEASON), draft.path)
+            written = []
+            for partition in draft.matches_below(f"{_SEASON}=*"):
+                season = int(partition.partition("=")[2])
+                written.append(Dataset(name, season, f"{season}/{name}/{change.version}", headings))
+                change.new_folder(written[-1].folder, moved_from=f"{draft.path}/{partition}")
+            draft.remove()
+            return written
+
+        written = self._commit(datasets, heading, write_by_season, clear)
+        return {name: sorted(dataset.season for dataset in written if dataset.name == name) for name in datasets}
+
+    def datasets(self, name: str, seasons: Collection[int] | None = None) -> list[Dataset]:
+        """The current folders of a dataset, in some seasons or all. One whose files have gone is left out."""
+        listed = (dataset for dataset in _listed(self.folder.current()) if dataset.name == name)
+        chosen = (dataset for dataset in listed if seasons is None or dataset.season in seasons)
+        return [dataset for dataset in chosen if self._part_files(dataset).has_matches()]
+
+    def header(self, dataset: Dataset) -> list[str]:
+        """The headings as they stand in the files."""
+        file = Location(self.spark, f"{self.path}/{dataset.folder}/{self._part_files(dataset).last_match()}")
+        return next(csv.reader(io.StringIO(file.read_start(_HEADER_BYTES), newline="")), [])
+
+    def read(
+        self,
+        name: str,
+        schema: StructType | str,
+        seasons: Collection[int] | None = None,
+        heading: Heading | None = None,
+    ) -> DataFrame:
+        """A dataset under the column names of a schema, bound by these headings or those that it was written with.
+
+        Further columns are ignored. One that the files lack raises ``ValueError``.
+        """
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        alike = defaultdict(list)
+        for dataset in self.datasets(name, seasons):
+            headings = headings_of(name, schema.names, heading) if heading else dataset.headings
+            header = self.header(dataset)
+            if missing := [column for column in schema.names if headings.get(column) not in header]:
+                raise ValueError(f"{self.path}/{dataset.folder} has no headings for the columns {missing}")
+            alike[tuple(header), tuple(map(headings.get, schema.names))].append(f"{self.path}/{dataset.folder}")
+        groups = alike or {(tuple(schema.names),) * 2: []}
+        return consolidate(self._scan(paths, schema, *binding) for binding, paths in groups.items())
+
+    def _scan(self, paths: list[str], schema: StructType, header: Sequence[str], headings: Sequence[str]) -> DataFrame:
+        types = {heading: field.dataType for heading, field in zip(headings, schema)}
+        in_files = StructType([StructField(heading, types.get(heading, StringType())) for heading in header])
+        rows = self.spark.read.schema(in_files).options(multiLine="true", **_DIALECT).csv(paths)
+        return rows.selectExpr(*(f"{identifier(old)} AS {identifier(new)}" for old, new in zip(headings, schema.names)))
+
+    def _commit(
+        self,
+        datasets: Mapping[str, DataFrame],
+        heading: Heading,
+        write: Callable[[Change, str, dict[str, str]], list[Dataset]],
+        clear: Collection[int | None],
+    ) -> list[Dataset]:
+        headings = {name: headings_of(name, rows.columns, heading) for name, rows in datasets.items()}
+        with self.folder.change() as change:
+            outcomes = run_concurrently(self.spark, lambda name: write(change, name, headings[name]), datasets)
+            written, earlier = [dataset for some in outcomes.values() for dataset in some], _listed(change.base)
+            replaced = {(name, season) for name in datasets for season in clear}
+            replaced |= {(dataset.name, dataset.season) for dataset in written}
+            current = [dataset for dataset in earlier if (dataset.name, dataset.season) not in replaced] + written
+            if current != earlier:
+                entries = [dataset._asdict() for dataset in current]
+                change.commit((dataset.folder for dataset in current), datasets=entries)
+        return written
+
+    def _part_files(self, dataset: Dataset) -> Location:
+        return Location(self.spark, f"{self.path}/{dataset.folder}/part-*")
+
+
+def replace_files(rows: DataFrame, path: str, keys: Sequence[str], order_by: str, headings: Mapping[str, str]) -> None:
+    """Write one sorted file for each key, under ``key=value`` folders. Files of other keys stay as they are.
+
+    Spark puts the new files in place only when all are complete, so a run that fails before then changes nothing.
+    """
+    writer = _writer(spread_by(rows, *keys).sortWithinPartitions(*keys, order_by), headings)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path)
 
 
-def read_dataset(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
-    """Read back what ``replace_dataset`` or ``replace_files`` wrote from rows of this schema."""
-    return spark.read.schema(schema).options(multiLine="true", **_DIALECT).csv(paths)
+def _listed(manifest: dict | None) -> list[Dataset]:
+    return [Dataset(**entry) for entry in manifest["datasets"]] if manifest else []
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
+def _writer(rows: DataFrame, headings: Mapping[str, str]) -> DataFrameWriter:
     def spelt(name: str, kind: str) -> str:
-        column = identifier(name)
-        return f"initcap(string({column})) AS {column}" if kind == "boolean" else column
+        value = f"initcap(string({identifier(name)}))" if kind == "boolean" else identifier(name)
+        return f"{value} AS {identifier(headings.get(name, name))}"
+
+    return rows.selectExpr(*(spelt(name, kind) for name, kind in rows.dtypes)).write.options(**_DIALECT)
+
 
-    as_text = rows.selectExpr(*(spelt(name, kind) for name, kind in rows.dtypes))
-    return as_text.write.mode("overwrite").options(**_DIALECT)
+def _write_parts(writer: DataFrameWriter, new_folder: str) -> None:
+    writer.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).csv(new_folder)

@@ -16,9 +16,14 @@ class Location:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
-    def uri(self) -> str:
-        """The full, percent-encoded address, scheme included."""
-        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+    def qualified(self) -> str:
+        """The full path, scheme included."""
+        return self._fs.makeQualified(self._path).toString()
+
+    @property
+    def arrow_uri(self) -> str:
+        """The full, percent-encoded address, as PyArrow takes it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     @property
     def absolute_path(self) -> str:
@@ -32,6 +37,16 @@ class Location:
         """Whether anything matches the path, taken as a glob."""
         return bool(self._fs.globStatus(self._path))
 
+    def last_match(self) -> str | None:
+        """The name that sorts last among those that match the path, taken as a glob."""
+        matches = self._fs.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
+
+    def matches_below(self, glob: str) -> list[str]:
+        """The paths in this folder that match a glob, relative to it."""
+        matches, depth = self._fs.globStatus(self._path.suffix(f"/{glob}")) or (), glob.count("/") + 1
+        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+
     def size_bytes(self) -> int:
         """The total length of the files at or under the path."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -46,9 +61,26 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size_bytes: int) -> str:
+        """The beginning of a file of any size."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readNBytes(size_bytes)).decode(errors="replace")
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         """Create or replace a small file."""
-        stream = self._fs.create(self._path, True)
+        self._write(text, overwrite=True)
+
+    def write_new_text(self, text: str) -> None:
+        """Create a small file, or fail if there is one."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._write(text, overwrite=False)
+
+    def _write(self, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(self._path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:
@@ -56,13 +88,18 @@ class Location:
 
 
 class NewFolder(Location):
-    """A folder that is created here, and so is the only kind that may be removed again."""
+    """A folder that is created here, and so is the only kind that may be removed again.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It starts empty, or as a draft that the same job has just written and that is ``moved_from`` there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, moved_from: str | None = None):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self._fs.mkdirs(self._path)
+        self._fs.mkdirs(self._path.getParent() if moved_from else self._path)
+        if moved_from and not self._fs.rename(Location(spark, moved_from)._path, self._path):
+            raise OSError(f"{moved_from} could not be moved to {path}")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
@@ -71,19 +108,3 @@ class NewFolder(Location):
 def existing(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Those of the paths that exist. Given a schema, Spark reads an empty list of paths as an empty table."""
     return [path for path in paths if Location(spark, path).exists()]
-
-
-def empty_output(spark: SparkSession, path: str) -> None:
-    """Have Spark replace its earlier output by no file at all."""
-    writer = spark.range(0).selectExpr("id", "id AS part").write.mode("overwrite").partitionBy("part")
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    writer.options(**options).parquet(path)
-
-
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise ``FileExistsError`` if the path holds anything but Spark's output, so that a typo cannot destroy it."""
-    location = Location(spark, path)
-    if not location.exists() or Location(spark, f"{path}/{{_SUCCESS,_temporary,_table.json,part-*}}").has_matches():
-        return
-    if location.size_bytes() > 0:
-        raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced")

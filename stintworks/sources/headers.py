@@ -1,10 +1,11 @@
-"""How deliveries head their columns. Exports of the timing feed use CamelCase: ``LapTime`` for ``lap_time``."""
+"""How CSV files head their columns. Exports of the timing feed use CamelCase: ``LapTime`` for ``lap_time``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 
-# How a delivery heads a column, given the kind of file and the column's name here.
+# How a file heads a column, given its kind or dataset and the column's name here.
 Heading = Callable[[str, str], str]
 
 # The headings that do not follow from the column's name, for each kind of file.
@@ -37,16 +38,37 @@ _IRREGULAR = {
     },
 }
 
+# The column that says when a row of a lap, result, weather or message table happened.
+_TIMES = ("lap_end_time", "race_time", "session_time", "sent_at")
+
 
 def own_name(_kind: str, column: str) -> str:
     return column
 
 
 def camel_case(kind: str, column: str) -> str:
-    irregular = {"race_year": "Year", **_IRREGULAR[kind]}
-    return irregular.get(column, "".join(word.capitalize() for word in column.split("_")))
+    """The headings of the timing feed. Every dataset of laps, such as ``laps_enriched``, is headed like ``laps``."""
+    return _IRREGULAR.get("laps" if "laps" in kind.split("_") else kind, {}).get(column) or _joined_up(column)
+
+
+def capitalised(_kind: str, column: str) -> str:
+    """CamelCase by rule, the same in every dataset: the season is ``Year``, and a row's own time is ``Time``."""
+    return "Time" if column in _TIMES else _joined_up(column)
 
 
 def mapped(headings: Mapping[str, Mapping[str, str]], otherwise: Heading = own_name) -> Heading:
     """The caller's own headings, by kind of file and column name, such as ``{"laps": {"driver": "Pilot"}}``."""
     return lambda kind, column: headings.get(kind, {}).get(column) or otherwise(kind, column)
+
+
+def headings_of(kind: str, columns: Iterable[str], heading: Heading) -> dict[str, str]:
+    """The heading of each column. Raises ``ValueError`` if two would share one, whatever its case."""
+    headings = {column: heading(kind, column) for column in columns}
+    uses = Counter(text.lower() for text in headings.values())
+    if clashing := {column: text for column, text in headings.items() if uses[text.lower()] > 1}:
+        raise ValueError(f"Columns of {kind} would have the same heading: {clashing}")
+    return headings
+
+
+def _joined_up(column: str) -> str:
+    return "Year" if column == "race_year" else "".join(word.capitalize() for word in column.split("_"))

@@ -1,162 +1,151 @@
-"""Parquet tables that are partitioned and clustered, and that a failed or stopped change never damages."""
+"""Parquet tables that are partitioned, clustered and indexed, and that a failed or stopped change never damages."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stintworks.functions.expressions import identifier, literal, named, one_of, over
-from stintworks.sources.filesystem import Location, NewFolder, empty_output, require_replaceable
-from stintworks.sources.scratch import materialize
-
-ROWS_PER_FILE = 5_000_000
-
-# The folder name that Spark gives the partition of null.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """Partition columns become folders. Cluster columns order the rows, so that Parquet statistics skip most.
-
-    A small side table notes in which partitions the values of the index columns occur.
-    """
-
-    partition_by: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    index_by: tuple[str, ...] = ()
-
-
-PLAIN = Layout()
+from stintworks.functions.expressions import identifier, literal, named, over
+from stintworks.sources.file_manifest import parquet_footers
+from stintworks.sources.filesystem import Location
+from stintworks.sources.table_version import DATA_FILE, PLAIN, Layout, TableVersion
+from stintworks.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A Parquet table in a folder, with its schema and layout noted beside the data once a load is complete.
+    """A Parquet table in a ``VersionedFolder``. Every change writes its rows once and takes effect as a whole.
 
-    Rows that replace others are first written in full beside the table, and then marked as pending. Only then is the
-    table touched. If that step is stopped, readers take the pending rows, and the next change finishes the work.
-    There must be one writer at a time.
+    A change may bring a *ledger*, a side table such as a record of the files loaded so far. It takes the place of the
+    earlier ledger in the same step as the rows, so the two always agree. Of two writers that overlap, the second to
+    finish fails.
     """
 
     spark: SparkSession
     path: str
 
-    def exists(self) -> bool:
-        return self._note.exists() or self.has_pending_change()
-
-    def has_pending_change(self) -> bool:
-        return self._pending() is not None
+    @property
+    def folder(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
 
     @property
     def schema(self) -> StructType:
-        return _schema(self._description())
+        return self._current().schema
 
     @property
     def layout(self) -> Layout:
-        return _layout(self._description())
+        return self._current().layout
+
+    def exists(self) -> bool:
+        return self.folder.current() is not None
 
     def read(self) -> DataFrame:
-        """The rows stored now. The files are listed once, so keep the result for repeated lookups."""
-        description = self._description()
-        if "rows" not in description:
-            return self._read(self.path, description)
-        pending = self._read(description["rows"], description)
-        if description["partitions"] is None:
-            return pending
-        return self._read(self.path, description).where(~_in_partitions(description)).union(pending)
+        """The rows stored now, whatever changes later. The files are listed once, so keep the result for reuse."""
+        return self._current().read()
+
+    def lookup(self, condition: Column) -> DataFrame:
+        """The rows that meet a condition on the index and partition columns. No other file is listed or opened."""
+        table = self._current()
+        files = table.index().where(condition).select(DATA_FILE).distinct().collect()
+        return table.read(sorted(file for (file,) in files)).where(condition)
+
+    def index(self) -> DataFrame:
+        """The values of the index and partition columns that each data file holds, with their numbers of rows."""
+        return self._current().index()
 
     def partitions_with(self, condition: Column) -> list:
-        """The values of the partition column under which rows may lie that meet a condition on the index columns."""
-        found = self._index().where(condition).select(*self.layout.partition_by).distinct()
+        """The values of the partition column under which rows lie that meet a condition on the index columns."""
+        found = self.index().where(condition).select(*self.layout.partition_by).distinct()
         return [value for (value,) in found.collect()]
 
-    def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> None:
-        """Store these rows, and only these. They may come from this table."""
-        self._finish_pending()
-        require_replaceable(self.spark, self.path)
-        description = {"schema": rows.schema.jsonValue(), "layout": asdict(layout)}
-        if not Location(self.spark, f"{self.path}/*").has_matches():
-            self._overwrite(rows, description)
-            return
-        with self._draft_folder() as draft:
-            rows.write.parquet(f"{draft}/rows")
-            self._switch_to({**description, "rows": f"{draft}/rows", "partitions": None})
+    def ledger(self, columns: str) -> DataFrame:
+        """The ledger that was last committed; empty if there is none, or no table."""
+        folder = (self.folder.current() or {}).get("ledger")
+        return self.spark.read.schema(columns).parquet(*([f"{self.path}/{folder}"] if folder else []))
 
-    def replace_groups(self, rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None) -> None:
+    def create(self, schema: StructType, layout: Layout = PLAIN) -> None:
+        """Start an empty table, unless there is a table already."""
+        self.folder.require_own()
+        with self.folder.change() as change:
+            if change.base is None:
+                TableVersion(self.spark, self.path, schema, layout).commit(change)
+
+    def replace(self, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Store these rows, and only these, with an empty ledger. They may come from this table."""
+        self.folder.require_own()
+        with self.folder.change() as change:
+            TableVersion(self.spark, self.path, rows.schema, layout).with_rows(change, rows).commit(change)
+
+    def replace_groups(
+        self, rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None, ledger: DataFrame | None = None
+    ) -> None:
         """Put these rows in the place of the stored ones with the same ``keys``, or with the keys in ``groups``.
 
-        The table must have one partition column, and the keys must be that or index columns. Only the partitions that
-        hold such rows, old or new, are read and rewritten.
+        A file that holds only such rows is dropped unread, and one that also holds others is rewritten without them.
+        The index finds those files if it has the keys.
         """
-        self._finish_pending()
-        description = self._description()
-        (partition,) = _layout(description).partition_by
-        with self._draft_folder() as draft:
-            new = materialize(self._fitted(rows), f"{draft}/rows")
-            groups = materialize((new if groups is None else groups).select(*keys).distinct(), f"{draft}/groups")
-            touched = _matching(self._index(), groups, "semi").select(partition).union(new.select(partition))
-            change = {**description, "rows": f"{draft}/rows", "partitions": _partition_names(touched, partition)}
-
-            neighbours = _matching(self.read().where(_in_partitions(change)), groups, "anti")
-            neighbours.write.mode("append").parquet(change["rows"])
-            self._add_to_index(new, _layout(description))
-            self._switch_to(change)
+        with self.folder.change() as change:
+            old = self._version(change.base)
+            new = old.with_rows(change, _fitted(rows, old.schema))
+            group = F.struct(*keys)
+            groups = (new.read([change.version]) if groups is None else groups).select(group.alias("_group")).distinct()
+            files = (
+                old.index(keys)
+                .join(groups, group == F.col("_group"), "left")
+                .groupBy(DATA_FILE)
+                .agg(*named(is_hit="count(_group) > 0", is_shared="count(_group) < count(*)"))
+                .where("is_hit")
+                .collect()
+            )
+            if shared := [file[DATA_FILE] for file in files if file.is_shared]:
+                new = new.with_rows(change, old.read(shared).join(groups, group == F.col("_group"), "anti"), "-rest")
+            new.without_files({file[DATA_FILE] for file in files}).with_ledger(change, ledger).commit(change)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         """Add rows under the stored schema and layout.
 
         Columns bind by name: absent ones are null, unknown ones are dropped, and so is a value that does not fit.
         """
-        self._finish_pending()
-        fitted, layout = self._fitted(rows), self.layout
-        self._add_to_index(fitted, layout)
-        _writer(fitted, layout).mode("append").parquet(self.path)
+        with self.folder.change() as change:
+            old = self._version(change.base)
+            old.with_rows(change, _fitted(rows, old.schema)).with_ledger(change, ledger).commit(change)
 
     def recluster(self, cluster_by: Sequence[str]) -> None:
-        """Rewrite the table in a new order."""
-        unknown = set(cluster_by) - set(self.schema.names)
-        if unknown:
-            raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
-        self.replace(self.read(), replace(self.layout, cluster_by=tuple(cluster_by)))
+        """Rewrite the table in a new order, as one data folder. The ledger stays."""
+        with self.folder.change() as change:
+            old = self._version(change.base)
+            if unknown := set(cluster_by) - set(old.schema.names):
+                raise ValueError(f"{self.path} has no columns {sorted(unknown)}")
+            emptied = replace(old, layout=replace(old.layout, cluster_by=tuple(cluster_by)), parts={})
+            emptied.with_rows(change, old.read()).commit(change)
 
     def size_bytes(self) -> int:
-        """The space that the table's folder takes."""
-        return Location(self.spark, self.path).size_bytes()
+        """The space that the current rows take."""
+        return sum(Location(self.spark, f"{self.path}/{path}").size_bytes() for path in self._current().live_paths())
 
     def stats(self) -> DataFrame:
-        """One row with the table's layout and the rows, number and bytes of its data files."""
-        layout = self.layout
-        return (
-            self._with_files()
-            .groupBy("file_path", "file_size")
-            .agg(*named(file_rows="count(*)"))
-            .agg(
-                *named(
-                    partition_columns=literal(",".join(layout.partition_by)),
-                    cluster_columns=literal(",".join(layout.cluster_by)),
-                    row_count="coalesce(sum(file_rows), 0)",
-                    file_count="count(*)",
-                    size_bytes="coalesce(sum(file_size), 0)",
-                )
-            )
+        """One row with the table's layout and the rows, number and bytes of its data files, from their footers."""
+        table = self._current()
+        figures = named(
+            partition_columns=literal(",".join(table.layout.partition_by)),
+            cluster_columns=literal(",".join(table.layout.cluster_by)),
+            row_count="coalesce(sum(row_count), 0)",
+            file_count="count(*)",
+            size_bytes="coalesce(sum(size_bytes), 0)",
         )
+        return parquet_footers(table.files(), self.path).where("row_count > 0").agg(*figures)
 
     def check_order(self, cluster_by: Sequence[str]) -> DataFrame:
         """Measure the files against an expected order; ``rows_out_of_order`` is 0 if each of them follows it."""
-        # The window spans one file, which holds at most ROWS_PER_FILE rows.
+        key = f"struct({', '.join(cluster_by)})"
+        # The window spans one file, whose number of rows is limited when it is written.
         return (
-            self._with_files()
-            .select("file_path", "file_size", "row_index", *named(key=f"struct({', '.join(cluster_by)})"))
+            self.read()
+            .select("_metadata.file_path", "_metadata.file_size", "_metadata.row_index", *named(key=key))
             .select("*", *named(key_before=f"lag(key) {over('file_path', order_by='row_index')}"))
             .agg(
                 *named(
@@ -170,136 +159,19 @@ class StoredTable:
             )
         )
 
-    @contextmanager
-    def _draft_folder(self) -> Iterator[str]:
-        """A new folder beside the table. It is removed afterwards, unless a pending change still needs it."""
-        draft = NewFolder(self.spark, self._beside(uuid.uuid4().hex))
-        try:
-            yield draft.path
-        finally:
-            if not self.has_pending_change():
-                draft.remove()
-
-    def _switch_to(self, change: dict) -> None:
-        self._marker.write_text(json.dumps(change))
-        self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        change = self._pending()
-        if change is None:
-            return
-        rows = self._read(change["rows"], change)
-        if change["partitions"] is None:
-            self._overwrite(rows, change)
-        else:
-            self._overwrite_partitions(rows, _layout(change), change["partitions"])
-        self._marker.write_text("")
-
-    def _overwrite(self, rows: DataFrame, description: dict) -> None:
-        layout = _layout(description)
-        _writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        if layout.index_by:
-            self._add_to_index(self._read(self.path, description), layout)
-        self._note.write_text(json.dumps({part: description[part] for part in ("schema", "layout")}))
-
-    def _overwrite_partitions(self, rows: DataFrame, layout: Layout, partitions: list[str | None]) -> None:
-        (column,) = layout.partition_by
-        _writer(rows, layout).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for name in set(partitions) - set(_partition_names(rows, column)):
-            empty_output(self.spark, f"{self.path}/{column}={name or _NULL_PARTITION}")
-
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"try_cast({identifier(field.name) if field.name in present else 'NULL'}"
-                f" AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
-                for field in self.schema
-            )
-        )
-
-    def _index(self) -> DataFrame:
-        """Index values beside their partitions. It may name partitions that no longer hold them."""
-        layout, schema = self.layout, self.schema
-        columns = [*layout.index_by, *layout.partition_by]
-        if not layout.index_by or self.has_pending_change():
-            return self.read().select(columns)
-        return self.spark.read.schema(StructType([schema[name] for name in columns])).parquet(self._index_path)
-
-    def _add_to_index(self, rows: DataFrame, layout: Layout) -> None:
-        if layout.index_by:
-            entries = rows.select(*layout.index_by, *layout.partition_by).distinct()
-            entries.write.mode("append").parquet(self._index_path)
-
-    @property
-    def _index_path(self) -> str:
-        return f"{self.path}/_index/entries"
-
-    @property
-    def _note(self) -> Location:
-        return Location(self.spark, f"{self.path}/_table.json")
-
-    @property
-    def _marker(self) -> Location:
-        return Location(self.spark, self._beside("pending"))
-
-    def _beside(self, suffix: str) -> str:
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return f"{parent}{slash}_{name}.{suffix}"
-
-    def _pending(self) -> dict | None:
-        try:
-            return json.loads(self._marker.read_text() or "null")
-        except json.JSONDecodeError:
-            # The stop came while the marker was being written, and so before the table was touched.
-            return None
-
-    def _description(self) -> dict:
-        description = self._pending() or json.loads(self._note.read_text() or "null")
-        if description is None:
-            raise FileNotFoundError(f"{self.path} holds no completely loaded table")
-        return description
-
-    def _read(self, path: str, description: dict) -> DataFrame:
-        schema = _schema(description)
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows if rows.columns == schema.names else rows.select(schema.names)
-
-    def _with_files(self) -> DataFrame:
-        return self.read().select("*", "_metadata.file_path", "_metadata.file_size", "_metadata.row_index")
-
-
-def _schema(description: dict) -> StructType:
-    return StructType.fromJson(description["schema"])
-
-
-def _layout(description: dict) -> Layout:
-    return Layout(**{part: tuple(columns) for part, columns in description["layout"].items()})
-
-
-def _partition_names(rows: DataFrame, column: str) -> list[str | None]:
-    return [name for (name,) in rows.select(F.col(column).cast("string")).distinct().collect()]
-
-
-def _in_partitions(change: dict) -> Column:
-    return F.expr(one_of(*_layout(change).partition_by, change["partitions"]))
-
+    def _current(self) -> TableVersion:
+        return self._version(self.folder.current())
 
-def _matching(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    return rows.join(groups, reduce(and_, (rows[key].eqNullSafe(groups[key]) for key in groups.columns)), how)
+    def _version(self, manifest: dict | None) -> TableVersion:
+        return TableVersion.from_manifest(self.spark, self.path, manifest)
 
 
-def _writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
-    if layout.partition_by:
-        # Rebalancing gives a partition one writer, unless it is so large that it needs several.
-        rows = rows.hint("rebalance", *layout.partition_by)
-        rows = rows.sortWithinPartitions(*layout.partition_by, *layout.cluster_by)
-    elif layout.cluster_by:
-        # Ranges are cut within a key too, by the task that a row comes from, so a hot key fills several files.
-        rows = (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(*layout.cluster_by, "_origin")
-            .drop("_origin")
-            .sortWithinPartitions(*layout.cluster_by)
+def _fitted(rows: DataFrame, schema: StructType) -> DataFrame:
+    present = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"try_cast({identifier(field.name) if field.name in present else 'NULL'}"
+            f" AS {field.dataType.simpleString()}) AS {identifier(field.name)}"
+            for field in schema
         )
-    return rows.write.partitionBy(*layout.partition_by).option("maxRecordsPerFile", ROWS_PER_FILE)
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -12,7 +13,8 @@ from stintworks.functions.durations import to_micros
 from stintworks.functions.expressions import identifier
 from stintworks.schemas import TABLES, TableSchema
 from stintworks.sources.filesystem import Location
-from stintworks.sources.stored_table import Layout, StoredTable
+from stintworks.sources.stored_table import StoredTable
+from stintworks.sources.table_version import Layout
 
 # Imported tables are partitioned by the season that their rows were delivered for.
 SEASON = "delivered_season"
@@ -62,12 +64,20 @@ class InputTables:
         return with_types(self._read(name, schema.without(*unused)), schema)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The raw rows of a table as a stream that picks up files as they arrive."""
+        """The raw rows of a table as a stream that picks up files as they arrive.
+
+        Files that an import had replaced by the time the stream was defined are passed over.
+        """
         reader = self.spark.readStream.schema(TABLES[name].raw_ddl).option("recursiveFileLookup", "true")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a directory or a glob; as a glob, the path may also name a single file.
-        return self._in_seasons(reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        rows, table = reader.parquet(f"{self.folder}/{{{name}.parquet}}"), self._stored(name)
+        if table.exists():
+            present = self.spark.read.schema(table.schema).parquet(table.path, recursiveFileLookup=True).inputFiles()
+            replaced = [posixpath.join(*file.split("/")[-2:]) for file in set(present) - set(table.read().inputFiles())]
+            rows = rows.where(~F.substring_index("_metadata.file_path", "/", -2).isin(replaced))
+        return self._in_seasons(rows)
 
     def replace_seasons(self, name: str, rows: DataFrame) -> None:
         """Store raw rows in the place of the seasons in their column ``SEASON``. Other seasons stay as they are."""
@@ -88,7 +98,7 @@ class InputTables:
 
     def _read(self, name: str, schema: TableSchema) -> DataFrame:
         table, reader = self._stored(name), self.spark.read.schema(schema.raw_ddl)
-        rows = table.read() if table.has_pending_change() else reader.parquet(table.path)
+        rows = table.read() if table.exists() else reader.parquet(table.path)
         return self._in_seasons(rows.selectExpr(*schema.types))
 
     def _in_seasons(self, rows: DataFrame) -> DataFrame:

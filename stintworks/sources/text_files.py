@@ -23,7 +23,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     Executors stream the lines, so no file is ever held whole. A file appears under its name only when it is
     complete, replacing any earlier one, which makes retried and speculative tasks harmless.
     """
-    uri = Location(lines.sparkSession, folder).uri.replace("s3a://", "s3://", 1)
+    uri = Location(lines.sparkSession, folder).arrow_uri
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         """The bytes of each run of lines that belong to one file."""

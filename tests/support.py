@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -105,6 +106,19 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Write texts under their relative paths."""
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
+def files_of(frame: DataFrame) -> set[Path]:
+    """The local files that a query's scans list."""
+    return {Path(unquote(urlparse(uri).path)) for uri in frame.inputFiles()}
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, of the named columns or all."""
     table = (frame.select(*columns) if columns else frame).toArrow()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+import logging
+import shutil
 from datetime import date, datetime
 
 import pytest
@@ -12,11 +14,15 @@ from stintworks.jobs.findings import findings_table
 from stintworks.operators.enrichment import SECTOR_SPEEDS
 from stintworks.plans import plain_sql
 from stintworks.schemas import DURATION
-from stintworks.sources.csv_datasets import read_dataset
+from stintworks.sources import headers
+from stintworks.sources.csv_datasets import CsvLake
+from stintworks.sources.csv_files import CsvFolder
 from stintworks.sources.tables import InputTables
+from stintworks.sources.telemetry_folder import TelemetryFolder
+from stintworks.sources.versions import Change
 from stintworks.sources.warehouse import LAP_TABLE, Warehouse
 from tests import plain_csv
-from tests.support import RACE_DAY, assert_same_rows, clock, rows_of, run_sql, write_tables
+from tests.support import RACE_DAY, assert_same_rows, clock, files_of, rows_of, run_sql, write_tables
 
 AS_OF = date(2025, 1, 1)
 NEXT_SEASON = {"race_year": 2024, "event_name": "São d'Or/Sul 100%"}
@@ -64,7 +70,7 @@ def test_season_lake_round_trips_and_replaces_one_season_at_a_time(spark, tables
 def test_all_seasons_lake_leaves_out_datasets_without_rows(tables, tmp_path):
     report = extract.extract_all_seasons_lake(tables, [2024], AS_OF, str(tmp_path))
     assert rows_of(report) == [(*NEXT_SEASON.values(), "Race", True, 1, 0, 0, 0, 3)]
-    assert {path.name for path in tmp_path.iterdir()} == {"events", "sessions", "laps", "telemetry"}
+    assert {path.name for path in tmp_path.iterdir()} == {"_manifests", "events", "sessions", "laps", "telemetry"}
 
 
 def test_master_laps_are_written_only_if_there_are_any(spark, tables, tmp_path):
@@ -73,13 +79,62 @@ def test_master_laps_are_written_only_if_there_are_any(spark, tables, tmp_path):
     assert not path.exists()
     extract.export_master_laps(tables, None, AS_OF, str(path))
     master = extract.export_master_laps(tables, [2023], AS_OF, str(path))
-    assert_same_rows(rows_of(read_dataset(spark, str(path), master.schema)), rows_of(master))
-    assert {file.read_text().split("\n")[0] for file in path.glob("*.csv")} == {",".join(master.columns)}
-
-
-def test_a_rerun_without_rows_leaves_no_file(tables, tmp_path):
-    for seasons in ([2023], [2019]):
-        extract.export_master_laps(tables, seasons, AS_OF, str(tmp_path))
+    written = CsvLake(spark, str(path)).read(extract.MASTER_LAPS, master.schema)
+    assert_same_rows(rows_of(written), rows_of(master))
+    assert {file.read_text().split("\n")[0] for file in files_of(written)} == {",".join(master.columns)}
+
+
+def test_a_rerun_without_laps_says_so_and_leaves_the_master_laps_alone(tables, tmp_path, caplog):
+    extract.export_master_laps(tables, [2023], AS_OF, str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    with caplog.at_level(logging.WARNING):
+        extract.export_master_laps(tables, [2019], AS_OF, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before and "No race lap qualifies" in caplog.text
+
+
+def export_wide_laps(tables, seasons, _as_of, lake, heading):
+    return extract.export_wide_laps(tables, seasons, lake, heading)
+
+
+@pytest.mark.parametrize(
+    ("export", "dataset"),
+    [
+        (extract.extract_season_lake, "laps"),
+        (extract.extract_all_seasons_lake, "laps"),
+        (extract.export_master_laps, extract.MASTER_LAPS),
+        (export_wide_laps, extract.ENRICHED_LAPS),
+    ],
+)
+def test_an_export_takes_the_callers_headings_and_outlives_failed_reruns(
+    spark, tables, tmp_path, monkeypatch, export, dataset
+):
+    lake, columns = CsvLake(spark, str(tmp_path / "lake")), "team string, speed_i1 double, race_year bigint"
+    heading = headers.mapped({dataset: {"team": 'Écurie, "officielle".'}}, headers.camel_case)
+    export(tables, [2023], AS_OF, lake.path, heading)
+    (written,) = lake.datasets(dataset)
+    assert {'Écurie, "officielle".', "Year", "SpeedST"} < set(lake.header(written))
+    rows, files = rows_of(lake.read(dataset, columns)), snapshot(tmp_path)
+    assert {(text, 0.1 + 0.2, 2023) for text in AWKWARD_TEXTS} < set(rows)
+
+    damaged = shutil.copytree(tables.folder, tmp_path / "damaged")
+    (damaged / "laps.parquet").write_text("made up: not Parquet")
+    with pytest.raises(Exception, match="laps.parquet"):
+        export(InputTables(spark, str(damaged)), [2023], AS_OF, lake.path, heading)
+
+    def stop(*_, **__):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Change, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        export(tables, None, AS_OF, lake.path, heading)
+    assert rows_of(lake.read(dataset, columns)) == rows and snapshot(tmp_path) == files
+
+
+def test_two_columns_may_not_share_a_heading(tables, tmp_path):
+    clashing = headers.mapped({"laps": {"team": "DRIVER"}, "telemetry": {"rpm": "speed"}})
+    for export in (extract.extract_all_seasons_lake, extract.export_race_telemetry):
+        with pytest.raises(ValueError, match="same heading"):
+            export(tables, None, AS_OF, str(tmp_path), clashing)
     assert list(tmp_path.iterdir()) == []
 
 
@@ -108,7 +163,7 @@ def test_wide_laps_read_back_as_written_and_are_measured_on_the_files(spark, rou
     expected = []
     for season, dataset in [(2020, "laps_enriched"), (2023, "laps_enriched"), (2023, "laps_enriched_final")]:
         wanted = run_sql(rough_dir, plain_sql.source("denormalize_laps" if "final" in dataset else "enrich_laps"))
-        wanted, files = wanted.filter(f"race_year = {season}"), list(tmp_path.glob(f"{season}/{dataset}/*.csv"))
+        wanted, files = wanted.filter(f"race_year = {season}"), list(tmp_path.glob(f"{season}/{dataset}/*/*.csv"))
         records = [row for file in files for row in csv.DictReader(file.read_text("utf-8").splitlines(True))]
         assert list(records[0]) == wanted.columns
         times = load.TIME_COLUMNS[LAP_TABLE]
@@ -144,7 +199,8 @@ def test_each_car_gets_one_file_in_time_order(spark, tables, tmp_path):
     for file in files:
         times = [row["session_time"] for row in csv.DictReader(file.read_text().splitlines())]
         assert times == ["10000000", "20000000", "30000000"]
-    keys = extract.read_race_telemetry(spark, str(tmp_path)).select("race_year", "event_dir", "driver").distinct()
+    samples = TelemetryFolder(CsvFolder(spark, str(tmp_path))).samples()
+    keys = samples.select("race_year", "event_dir", "driver").distinct()
     assert rows_of(keys) == [(2023, "Test_Grand_Prix", "AAA"), (2024, "São_d'Or_Sul_100%", "AAA")]
 
     other_race = snapshot(tmp_path / "race_year=2024")

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from stintworks.sources import scratch
 from stintworks.sources.buckets import BucketFolders
 from stintworks.sources.keyed_table import KeyedTable
-from stintworks.sources.stored_table import Layout, StoredTable
-from tests.support import only_row, rows_of, settings
+from stintworks.sources.stored_table import StoredTable
+from stintworks.sources.table_version import Layout
+from stintworks.sources.versions import Change
+from tests.support import executed_plan, files_of, only_row, rows_of, settings
 
 
 class TestStoredTable:
@@ -25,7 +27,7 @@ class TestStoredTable:
         table.recluster(["code"])
         order, stats = only_row(table.check_order(["code"])), only_row(table.stats())
         assert (order["rows_out_of_order"], order["key_count"], stats["cluster_columns"]) == (0, 12, "code")
-        assert order["size_bytes"] == stats["size_bytes"] == sum(f.stat().st_size for f in tmp_path.glob("*.parquet"))
+        assert order["size_bytes"] == stats["size_bytes"] == sum(f.stat().st_size for f in files_of(table.read()))
         assert rows_of(table.read()) == rows_of(rows)
 
         with pytest.raises(ValueError, match="typo"):
@@ -36,7 +38,7 @@ class TestStoredTable:
         with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             rows = spark.range(0, 4_000, numPartitions=8).selectExpr("'hot' AS code")
             StoredTable(spark, str(tmp_path)).replace(rows, Layout(cluster_by=("code",)))
-        assert len(list(tmp_path.glob("*.parquet"))) >= 4
+        assert len(list(tmp_path.glob("*/*.parquet"))) >= 4
 
     def test_an_empty_partitioned_table_keeps_its_schema(self, spark, tmp_path):
         table = StoredTable(spark, str(tmp_path))
@@ -45,6 +47,14 @@ class TestStoredTable:
         table.replace(spark.createDataFrame([], "day date, laps bigint"), Layout(partition_by=("day",)))
         assert table.read().dtypes == [("day", "date"), ("laps", "bigint")]
 
+    def test_statistics_come_from_the_footers_of_the_current_files(self, spark, tmp_path):
+        table, rows = StoredTable(spark, str(tmp_path / "é 100%")), spark.range(90).selectExpr("id", "id % 3 AS day")
+        table.replace(rows, Layout(partition_by=("day",)))
+        table.replace_groups(rows.where("id IN (1, 4)"), ["day"])
+        assert "FileScan" not in executed_plan(table.stats())
+        size = sum(file.stat().st_size for file in files_of(table.read()))
+        assert rows_of(table.stats()) == [("day", "", 62, 3, size)]
+
 
 class TestChangingAStoredTable:
     ROWS = [(None, 2023), (None, 2024), (1, 2023), (2, 2024), (3, 2023), (3, 2024)]
@@ -59,13 +69,35 @@ class TestChangingAStoredTable:
     def rows(spark, rows):
         return spark.createDataFrame(rows, "day int, season int").coalesce(1)
 
-    def test_only_the_partitions_of_a_group_are_rewritten(self, spark, table, tmp_path):
+    def test_only_the_files_of_a_group_are_rewritten(self, spark, table):
         assert set(table.partitions_with(F.col("season") == 2024)) == {None, 2, 3}
-        untouched = set(tmp_path.glob("table/day=1/*"))
+        before = files_of(table.read())
         table.replace_groups(self.rows(spark, [(4, 2024), (4, 2024)]), ["season"])
         assert rows_of(table.read()) == [(None, 2023), (1, 2023), (3, 2023), (4, 2024), (4, 2024)]
-        assert set(tmp_path.glob("table/day=1/*")) == untouched
-        assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["table"]
+        assert [file.parent.name for file in before & files_of(table.read())] == ["day=1"]
+        assert table.partitions_with(F.col("season") == 2024) == [4]
+
+    def test_a_lookup_lists_only_the_files_that_hold_its_value(self, spark, table):
+        table.append(self.rows(spark, [(2, None), (5, 2023)]))
+        found = table.lookup(F.expr("season = 2023 AND day > 1"))
+        assert rows_of(found) == [(3, 2023), (5, 2023)] and len(files_of(found)) == 2
+        table.replace_groups(self.rows(spark, [(6, None)]), ["season"])
+        assert rows_of(table.lookup(F.expr("season IS NULL"))) == [(6, None)]
+
+    def test_a_replacement_is_written_once_and_running_queries_keep_their_rows(self, spark, table):
+        running = table.read()
+        table.replace(self.rows(spark, [(9, 2025)]))
+        assert rows_of(running) == self.ROWS and rows_of(table.read()) == [(9, 2025)]
+        written = {file for file in Path(table.path).rglob("*.parquet") if "_index" not in file.parts}
+        assert written == files_of(running) | files_of(table.read())
+        assert set(map(Path, table.folder.superseded())) == {file.parents[1] for file in files_of(running)}
+
+    def test_of_two_writers_that_overlap_the_second_fails(self, spark, table):
+        with pytest.raises(FileExistsError), table.folder.change() as slower:
+            draft = slower.new_folder(slower.version)
+            table.append(self.rows(spark, [(5, 2025)]))
+            slower.commit([slower.version])
+        assert rows_of(table.read()) == [*self.ROWS, (5, 2025)] and not draft.exists()
 
     def test_rows_that_cannot_be_computed_leave_the_table_as_it_was(self, table):
         failing = table.read().withColumn("day", F.expr("int(raise_error('made-up fault'))"))
@@ -74,22 +106,21 @@ class TestChangingAStoredTable:
                 change()
             assert rows_of(table.read()) == self.ROWS
 
-    @pytest.mark.parametrize(("step", "lost"), [("_overwrite", "**/*.*"), ("_overwrite_partitions", "day=[23_]*/*")])
-    def test_a_stop_while_files_are_replaced_loses_nothing(self, spark, table, monkeypatch, step, lost):
-        def stop_half_way(*_):
-            for file in Path(table.path).glob(lost):
-                file.unlink()
+    @pytest.mark.parametrize("step", ["recluster", "replace_groups", "append"])
+    def test_a_writer_that_is_killed_while_it_commits_changes_nothing(self, spark, table, monkeypatch, step):
+        def die_half_way(change, *_, **__):
+            table.folder.manifest_file(change.number).write_text('{"made up": "a manifest cut sh')
             raise KeyboardInterrupt
 
+        rows = self.rows(spark, [(7, 2024)])
+        arguments = {"recluster": [["season"]], "replace_groups": [rows, ["season"]], "append": [rows]}
         with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-            patched.setattr(StoredTable, step, stop_half_way)
-            if step == "_overwrite":
-                table.recluster(["season"])
-            else:
-                table.replace_groups(table.read().where("season = 2024"), ["season"])
+            patched.setattr(Change, "commit", die_half_way)
+            patched.setattr(Change, "discard", lambda _: None)
+            getattr(table, step)(*arguments[step])
         assert rows_of(table.read()) == self.ROWS
         table.append(self.rows(spark, [(5, 2025)]))
-        assert rows_of(spark.read.parquet(table.path), "day", "season") == [*self.ROWS, (5, 2025)]
+        assert rows_of(table.read()) == [*self.ROWS, (5, 2025)]
 
 
 class TestKeyedTable:
@@ -132,6 +163,24 @@ class TestKeyedTable:
         self.put(table, [39], "new")
         assert rows_of(table.read()) == expected
 
+    def test_tombstones_empty_whole_buckets_even_after_a_stop(self, spark, table, monkeypatch):
+        self.put(table, [None, *range(20)], "old")
+        comparison = table.compare(spark.createDataFrame([(None, "old"), (1, None), (99, "new")], table.schema))
+        comparison = scratch.materialize(comparison, scratch.work_folder(spark, "comparison"))
+        outcomes = dict(rows_of(comparison, "k", "outcome"))
+        assert outcomes == {**dict.fromkeys(range(20), "removed"), None: "unchanged", 1: "changed", 99: "added"}
+
+        def stop(*_):
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(BucketFolders, "overwrite_with_nothing", stop)
+            table.apply(comparison)
+        expected = [(None, "old"), (1, None), (99, "new")]
+        assert rows_of(table.read()) == expected
+        table.apply(comparison)
+        assert rows_of(spark.read.parquet(table.path), "k", "v") == expected
+
 
 class TestWorkingFolders:
     @staticmethod
