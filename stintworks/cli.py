@@ -17,22 +17,27 @@ from pyspark.sql import functions as F
 from stintworks.jobs import (
     dashboards,
     delivery_load,
+    enrich,
     extract,
     intake,
+    lake_load,
     load,
     master_data,
     normalize,
     publish,
     race_reports,
     rebuild,
+    sync,
 )
-from stintworks.operators import delivery_checks, drivers, telemetry_checks
+from stintworks.operators import delivery_checks, drivers, load_checks, lookups, telemetry_checks
 from stintworks.plans.catalogue import named_queries
 from stintworks.session import build_session
 from stintworks.sources import headers
 from stintworks.sources.csv_files import CsvFolder
+from stintworks.sources.lap_store import LapStore
 from stintworks.sources.scratch import materialize, work_folder
 from stintworks.sources.tables import InputTables
+from stintworks.sources.versions import VersionedFolder
 from stintworks.sources.warehouse import LAP_TABLE, SOURCE_TABLES, Warehouse
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
 from stintworks.streaming.runner import catch_up
@@ -43,7 +48,10 @@ Command = Callable[[SparkSession, Args], DataFrame | None]
 _ARGUMENTS = {
     "tables": {"help": "folder of input tables"},
     "delivery": {"help": "folder of delivered CSV files"},
-    "lake": {"help": "folder that extract-seasons wrote"},
+    "lake": {"help": "folder that an export wrote"},
+    "files": {"help": "folder of exported or delivered telemetry files"},
+    "store": {"help": "folder of a lap store"},
+    "folder": {"help": "folder of a stored table, a lake or a lap store"},
     "season": {"type": int},
     "warehouse": {"help": "warehouse folder"},
     "output": {"help": "folder to write to"},
@@ -57,9 +65,14 @@ _ARGUMENTS = {
     "--headings": {"type": Path, "help": 'JSON file of other headings, such as {"laps": {"driver": "Pilot"}}'},
     "--day": {"type": date.fromisoformat, "help": "only the races of this day"},
     "--event": {"help": "only the races of this name"},
+    "--country": {"help": "only the races in this country"},
+    "--driver": {"help": "only the laps of this driver code"},
+    "--once": {"action": "store_true", "help": "pass over files that an earlier run with --once has appended"},
+    "--changes-only": {"action": "store_true", "help": "restamp only what differs, and remove withdrawn profiles"},
+    "--timing-only": {"action": "store_true", "help": "replace the laps, and leave the stored samples as they are"},
     "--stamp": {"help": "the last_updated of published documents; default: now"},
     "--ids": {"nargs": "+", "choices": dashboards.CATALOGUE, "metavar": "ID", "help": "default: all of %(choices)s"},
-    "--buckets": {"type": int, "help": "buckets for each season of a new keyed table"},
+    "--buckets": {"type": int, "help": "buckets of a lap store, or for each season of a new keyed table"},
     "--every": {"help": "keep running at this interval, such as '30 seconds'; default: catch up and stop"},
     "--rows": {"type": int, "default": 1000, "help": "how many rows of the result to print; default: %(default)s"},
     "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder instead of printing it"},
@@ -82,28 +95,94 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
     return named_queries()[args.query](spark, args.tables)
 
 
-@_command("extract-seasons", "tables", "output", "--seasons", "--as-of")
+@_command("extract-seasons", "tables", "output", "--seasons", "--as-of", "--camel-case", "--headings")
 def _extract_seasons(spark: SparkSession, args: Args) -> DataFrame:
     """Extract past races and sprints into a CSV lake with one folder for each season."""
-    return extract.extract_season_lake(InputTables(spark, args.tables), args.seasons, args.as_of, args.output)
+    tables = InputTables(spark, args.tables)
+    return extract.extract_season_lake(tables, args.seasons, args.as_of, args.output, _heading(args))
 
 
-@_command("extract-all", "tables", "output", "--seasons", "--as-of")
+@_command("extract-all", "tables", "output", "--seasons", "--as-of", "--camel-case", "--headings")
 def _extract_all(spark: SparkSession, args: Args) -> DataFrame:
     """Extract past races and sprints into one CSV dataset for each table."""
-    return extract.extract_all_seasons_lake(InputTables(spark, args.tables), args.seasons, args.as_of, args.output)
+    tables = InputTables(spark, args.tables)
+    return extract.extract_all_seasons_lake(tables, args.seasons, args.as_of, args.output, _heading(args))
 
 
-@_command("export-laps", "tables", "output", "--seasons", "--as-of")
+@_command("export-laps", "tables", "output", "--seasons", "--as-of", "--camel-case", "--headings")
 def _export_laps(spark: SparkSession, args: Args) -> DataFrame:
     """Write the laps of all past races as one CSV dataset."""
-    return extract.export_master_laps(InputTables(spark, args.tables), args.seasons, args.as_of, args.output)
+    tables = InputTables(spark, args.tables)
+    return extract.export_master_laps(tables, args.seasons, args.as_of, args.output, _heading(args))
 
 
-@_command("export-telemetry", "tables", "output", "--seasons", "--as-of")
+@_command("export-telemetry", "tables", "output", "--seasons", "--as-of", "--camel-case", "--headings")
 def _export_telemetry(spark: SparkSession, args: Args) -> DataFrame:
     """Cut the car feed into laps and write one CSV file for each car and race."""
-    return extract.export_race_telemetry(InputTables(spark, args.tables), args.seasons, args.as_of, args.output).files
+    tables = InputTables(spark, args.tables)
+    return extract.export_race_telemetry(tables, args.seasons, args.as_of, args.output, _heading(args)).files
+
+
+@_command("export-lake", "tables", "output", "--seasons", "--camel-case", "--headings")
+def _export_lake(spark: SparkSession, args: Args) -> None:
+    """Write the wide laps, results, weather and race control of each season to a CSV lake."""
+    lake_load.export_lake(InputTables(spark, args.tables), args.seasons, args.output, _heading(args))
+
+
+@_command("load-lake", "lake", "warehouse", "--seasons")
+def _load_lake(spark: SparkSession, args: Args) -> DataFrame:
+    """Load the four warehouse tables from what export-lake wrote, under the headings that it used."""
+    return lake_load.load_lake(spark, args.seasons, args.lake, args.warehouse).columns
+
+
+@_command("enrich-files", "tables", "files", "output", "--seasons", "--camel-case", "--headings")
+def _enrich_files(spark: SparkSession, args: Args) -> DataFrame:
+    """Enrich the laps from a folder of per-driver telemetry files, and store them."""
+    tables = InputTables(spark, args.tables)
+    enriched = enrich.enrich_from_files(tables, args.seasons, args.files, args.output, _heading(args))
+    return load_checks.laps_per_season(enriched.laps)
+
+
+@_command("store-telemetry", "tables", "store", "--seasons", "--buckets", "--timing-only")
+def _store_telemetry(spark: SparkSession, args: Args) -> None:
+    """Store laps and telemetry in buckets by lap, for enriching them again and again."""
+    tables = InputTables(spark, args.tables).for_seasons(args.seasons)
+    if args.timing_only:
+        LapStore(spark, args.store).replace_laps(tables.typed("laps"))
+    else:
+        enrich.store_telemetry(tables, args.store, args.buckets)
+
+
+@_command("enrich-stored", "store")
+def _enrich_stored(spark: SparkSession, args: Args) -> DataFrame:
+    """Enrich the laps of a lap store."""
+    return enrich.enrich_stored_laps(LapStore(spark, args.store))
+
+
+@_command("check-timing", "tables", "output", "--seasons")
+def _check_timing(spark: SparkSession, args: Args) -> DataFrame:
+    """Check each race lap's clocks and speed traps against its telemetry."""
+    return enrich.cross_check_timing(InputTables(spark, args.tables).for_seasons(args.seasons), args.output)
+
+
+@_command("sync", "delivery", "output", "--camel-case", "--headings")
+def _sync(spark: SparkSession, args: Args) -> DataFrame:
+    """Bring six typed tables in step with a complete delivery, loading only the files that have changed."""
+    return sync.sync_lake_files(CsvFolder(spark, args.delivery), args.output, _heading(args))
+
+
+@_command("laps", "warehouse", "--seasons", "--event", "--country", "--driver")
+def _laps(spark: SparkSession, args: Args) -> DataFrame:
+    """Look up laps, opening only the files that hold the season, event or country."""
+    table = Warehouse(spark, args.warehouse).table(LAP_TABLE)
+    return lookups.select_laps(table, seasons=args.seasons, event=args.event, country=args.country, driver=args.driver)
+
+
+@_command("superseded", "folder")
+def _superseded(spark: SparkSession, args: Args) -> None:
+    """List the folders of earlier versions, which can be removed once no query reads them any more."""
+    for path in VersionedFolder(spark, args.folder).superseded():
+        print(path)
 
 
 @_command("check-coverage", "tables", "--seasons")
@@ -113,10 +192,10 @@ def _check_coverage(spark: SparkSession, args: Args) -> DataFrame:
     return telemetry_checks.circuit_coverage(tables.raw("laps"), tables.raw("telemetry"))
 
 
-@_command("export-wide-laps", "tables", "output", "--seasons")
+@_command("export-wide-laps", "tables", "output", "--seasons", "--camel-case", "--headings")
 def _export_wide_laps(spark: SparkSession, args: Args) -> DataFrame:
     """Write each season's enriched laps, without and with their event's facts, to a CSV lake."""
-    return extract.export_wide_laps(InputTables(spark, args.tables), args.seasons, args.output)
+    return extract.export_wide_laps(InputTables(spark, args.tables), args.seasons, args.output, _heading(args))
 
 
 @_command("verify-delivery", "delivery", "--camel-case", "--headings")
@@ -179,11 +258,11 @@ def _recluster(spark: SparkSession, args: Args) -> DataFrame:
     return load.recluster_tables(Warehouse(spark, args.warehouse))
 
 
-@_command("append", "delivery", "warehouse", "table", "--seasons", "--camel-case", "--headings")
+@_command("append", "delivery", "warehouse", "table", "--seasons", "--once", "--camel-case", "--headings")
 def _append(spark: SparkSession, args: Args) -> DataFrame:
     """Append delivered lake files to a warehouse table."""
-    table = Warehouse(spark, args.warehouse).table(args.table)
-    appended = load.append_season(table, CsvFolder(spark, args.delivery), args.table, args.seasons, _heading(args))
+    table, delivery = Warehouse(spark, args.warehouse).table(args.table), CsvFolder(spark, args.delivery)
+    appended = load.append_season(table, delivery, args.table, args.seasons, _heading(args), args.once)
     return load.growth_by_season(appended.before, appended.after)
 
 
@@ -222,11 +301,13 @@ def _dashboards(spark: SparkSession, args: Args) -> DataFrame:
     return dashboards.refresh_dashboard_tables(inputs, args.output, args.ids)
 
 
-@_command("publish", "warehouse", "output", "--seasons", "--stamp", "--buckets")
+@_command("publish", "warehouse", "output", "--seasons", "--stamp", "--buckets", "--changes-only")
 def _publish(spark: SparkSession, args: Args) -> DataFrame:
     """Upsert driver profiles from the warehouse into a store of JSON documents."""
     warehouse = Warehouse(spark, args.warehouse)
     profiles = drivers.driver_profile(warehouse.typed(LAP_TABLE), warehouse.typed("results"))
+    if args.changes_only:
+        return publish.publish_profile_changes(profiles, args.seasons, args.stamp, args.output, args.buckets)
     publish.publish_profiles(profiles, args.seasons, args.stamp, args.output, args.buckets)
     return publish.read_profiles(spark, args.output)
 

@@ -1,7 +1,7 @@
 """The queries as plain DuckDB SQL: the shortest statement of each result, with no thought for scale.
 
 ``sql/<query>.sql`` reads the input tables under their names. A line ``-- uses: a, b`` names the files of
-``sql/shared`` that it builds on, and those may use others in turn.
+``sql/shared`` that it builds on, and those may use others in turn. ``a as t`` lets a step stand in for the table ``t``.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def _steps(sql: str) -> dict[str, str]:
     steps: dict[str, str] = {}
     for line in sql.splitlines():
         if line.startswith(_USES):
-            for name in line.removeprefix(_USES).replace(",", " ").split():
+            for step in line.removeprefix(_USES).split(","):
+                name, _, alias = step.strip().partition(" as ")
                 text = (_FOLDER / "shared" / f"{name}.sql").read_text(encoding="utf-8")
-                steps |= {**_steps(text), name: text}
+                steps |= {**_steps(text), alias or name: text}
     return steps

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintworks.jobs import enrich
 from stintworks.operators import lap_filters, load_checks, quality, sketches, telemetry_checks
 from stintworks.operators.frames import consolidate, tagged
 from stintworks.plans.inputs import dated_laps, timed_laps, timed_samples
 from stintworks.schemas import EVENT, LAP, SECTOR_TIMES, SESSION, SPLIT_CLOCKS
+from stintworks.sources.scratch import work_folder
 from stintworks.sources.tables import InputTables
 
 
@@ -99,3 +101,8 @@ def preview_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def laps_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps of each season."""
     return load_checks.laps_per_season(InputTables(spark, data_dir).raw("laps"))
+
+
+def cross_check_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's laps with clocks out of order, samples outside their lap, and speed traps beyond the telemetry."""
+    return enrich.cross_check_timing(InputTables(spark, data_dir), work_folder(spark, "timing-checks"))

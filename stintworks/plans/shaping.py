@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stintworks.jobs import enrich
 from stintworks.jobs.load import wide_laps
 from stintworks.operators import enrichment, events, lap_assignment, quality, sectors
 from stintworks.plans.inputs import AS_OF, timed_samples
 from stintworks.schemas import LAP, LAP_CLOCKS, LAPS, SPLIT_CLOCKS, TELEMETRY_LAP
+from stintworks.sources.scratch import work_folder
 from stintworks.sources.tables import InputTables
 
 
@@ -72,6 +74,12 @@ def enrich_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich_laps(tables.typed("laps"), timed_samples(tables))
 
 
+def enrich_stored_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store laps and telemetry in buckets by lap, and enrich every lap from there without shuffling a sample."""
+    store = enrich.store_telemetry(InputTables(spark, data_dir), work_folder(spark, "lap-store"))
+    return enrich.enrich_stored_laps(store)
+
+
 def denormalize_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90-column lap table: the enriched laps of sound seasons with their event's facts."""
     return wide_laps(InputTables(spark, data_dir))

@@ -14,6 +14,7 @@ from stintworks.plans.inputs import dated_speed_laps, delivered_files, green_spe
 from stintworks.schemas import EVENT, SECTOR_TIMES, SESSION
 from stintworks.sources.scratch import materialize, scratch_folder, work_folder
 from stintworks.sources.stored_table import StoredTable
+from stintworks.sources.table_version import FILE_ROWS
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import LAP_TABLE, LAYOUTS, SOURCE_TABLES, Warehouse
 
@@ -23,6 +24,12 @@ LATEST_STAMP = "2026-01-01T00:00:00"
 # The lap table that the season loads start from was built on this day.
 EARLIER_LOAD = "2024-07-01"
 
+_WEATHER_FIGURES = {
+    "event_count": "count(DISTINCT event_name)",
+    "avg_track_temp": "avg(track_temp)",
+    "max_session_us": "max(session_time)",
+}
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all seasons into the four warehouse tables, and count the rows of each partition."""
@@ -58,13 +65,29 @@ def append_season(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, weather = InputTables(spark, data_dir), StoredTable(spark, work_folder(spark, "weather"))
     weather.replace(tables.typed("weather"))
     appended = load.append_season(weather, delivered_files(tables), "weather")
-    return load.growth_by_season(
-        appended.before,
-        appended.after,
-        event_count="count(DISTINCT event_name)",
-        avg_track_temp="avg(track_temp)",
-        max_session_us="max(session_time)",
+    return load.growth_by_season(appended.before, appended.after, **_WEATHER_FIGURES)
+
+
+def append_files_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the weather files of 2024 and then all of them, keeping a ledger so that none is added twice."""
+    tables, weather = InputTables(spark, data_dir), StoredTable(spark, work_folder(spark, "weather"))
+    weather.replace(tables.typed("weather"))
+    before = weather.read()
+    for seasons in ([2024], None):
+        load.append_season(weather, delivered_files(tables), "weather", seasons, once=True)
+    return load.growth_by_season(before, weather.read(), **_WEATHER_FIGURES)
+
+
+def lap_index_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lap table, and say from its index alone which days, events and laps each country's lookup reads."""
+    table = Warehouse(spark, work_folder(spark, "warehouse")).table(LAP_TABLE)
+    table.replace(load.wide_laps(InputTables(spark, data_dir)), LAYOUTS[LAP_TABLE])
+    figures = named(
+        day_count="count(DISTINCT event_date)",
+        event_count="count(DISTINCT race_year, event_name)",
+        lap_rows=f"sum({FILE_ROWS})",
     )
+    return table.index().groupBy("country").agg(*figures)
 
 
 def load_master_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ def tables(tmp_path_factory):
         ("check-coverage {tables} --seasons 2023", "laps_only"),
         ("export-laps {tables} {out} --as-of 2024-01-01", "Test Grand Prix"),
         ("master-data {tables} {out}", "loaded"),
+        ("check-timing {tables} {out}", "Test Grand Prix,AAA,1,0"),
+        ("enrich-files {tables} {tables} {out}", "2023,1"),
     ],
 )
 @pytest.mark.usefixtures("spark")
