@@ -137,9 +137,8 @@ def lap_samples(telemetry: DataFrame, versions: DataFrame, channels: Iterable[st
     def beside(laps: DataFrame) -> DataFrame:
         return _join_salted(packed, "reading", laps, salts).select("*", F.inline_outer("reading")).drop("reading")
 
-    extents = beside(versions.select(*TELEMETRY_LAP).distinct()).groupBy(*TELEMETRY_LAP)
-    extents = extents.agg(*named(last_us="max(session_time)", lap_rows="count(*)"))
-    return beside(versions.join(extents, list(TELEMETRY_LAP)))
+    extents = named(last_us="max(session_time)", lap_rows="count(*)")
+    return beside(beside(versions).groupBy(*versions.columns).agg(*extents))
 
 
 def into_sectors(samples: DataFrame) -> DataFrame:
@@ -220,7 +219,8 @@ def _salt_counts(versions: DataFrame) -> str:
 
 def _join_salted(samples: DataFrame, clock: str, laps: DataFrame, salts: str, how: str = "inner") -> DataFrame:
     """Join on the lap. Each sample takes one of its lap's salts, by its clock, and each row of a lap takes all."""
-    samples = samples.select("*", *named(salted=f"{_SORT_KEY} ^ pmod(hash({clock}), {salts})"))
+    # A key that might be null would get a filter of its own, which would parse each clock a second time.
+    samples = samples.select("*", *named(salted=f"{_SORT_KEY} ^ coalesce(pmod(hash({clock}), {salts}), 0)"))
     laps = laps.select("*", *named(salted=f"explode(transform(sequence(0, {salts} - 1), salt -> {_SORT_KEY} ^ salt))"))
     # Left to its estimates, Spark would broadcast the samples of a small table.
     return splittable(samples.join(as_lookup(laps).hint("merge"), ["salted", *TELEMETRY_LAP], how).drop("salted"))
