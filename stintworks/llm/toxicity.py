@@ -56,12 +56,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    rows_per_class: int = 10_000,
-    max_features: int = 8192,
-    sparsity: float = 2.0,
-    steps: int = 600,
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = 10_000, sparsity: float = 2.0, steps: int = 600
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``label``: 1 toxic, 0 clean) on at most ``rows_per_class`` documents a class.
 
@@ -70,7 +65,7 @@ def train_toxicity(
     """
     with scratch_folder(docs.sparkSession, "toxicity") as folder:
         sample = materialize(training_sample(docs, labels, rows_per_class), f"{folder}/sample")
-        features = _telling_features(sample, max_features)
+        features = _telling_features(sample)
         bags = _Bags(sample, features)
     weights, bias, leak = _fit(bags, len(features), sparsity, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
@@ -83,8 +78,8 @@ def score_toxicity(
 
     ``offending`` lists the sentences whose own chance reaches the threshold, from their first word to their last, in
     code points with the end exclusive. Only the text counts, so copies score alike. A text that is null or has no
-    word has no sentence, and scores just the leak. Kept columns may be null, one that is named like a result is
-    replaced, and an empty table stays empty.
+    word has no sentence, and scores just the leak. Of a long text, every sentence counts. Kept columns may be null, one
+    that is named like a result is replaced, and an empty table stays empty.
     """
 
     def score(texts: pa.Array):
@@ -156,22 +151,20 @@ def _affix_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length
     return mix(hash_spans(data, *span) + np.uint64(length % 2**64))
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features that tell most clearly for toxicity, sorted by hash."""
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """All features of the sample that tell for toxicity, sorted by hash."""
     sizes = dict(sample.groupBy("label").count().collect())
     listed = map_texts(
         sample, lambda: lambda texts: [_Sentences(texts).features_by_text()], "features array<bigint>", ["label"]
     )
     lift = (F.col("toxic") / (sizes.get(1, 0) + 1)) / ((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
-    best = (
+    telling = (
         listed.select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (lift >= MIN_LIFT))
-        .orderBy((F.col("toxic") * F.log(lift)).desc(), "feature")
-        .limit(max_features)
     )
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 class _Bags:
