@@ -11,8 +11,8 @@ so the calibration never sees a text that is in its dictionaries. The score aver
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import suppress
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,14 @@ from stintworks.sources.scratch import materialize, scratch_folder
 BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 3
 
-# The dictionaries of a class are built from about this many blocks, shared equally among its sampled texts.
-TRAINING_BLOCKS = 12_000
+# One task trains on about this many blocks. A class with more is shared among tasks, which each fill part of its
+# dictionary.
+BLOCKS_PER_TRAINER = 1 << 15
+
+# The least that the trainer works with.
 _MIN_TRAINING_BLOCKS = 8
 _MIN_TRAINING_BLOCK_BYTES = 16
+_MIN_DICTIONARY_BYTES = 1024
 
 # A text of this many bytes gets half of its score from the prior, since a few bytes saved prove little.
 _PRIOR_BYTES = 200
@@ -122,32 +126,44 @@ def _size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
     return sum(len(compressor.compress(text[at : at + BLOCK_BYTES])) for at in range(0, len(text), BLOCK_BYTES))
 
 
+def training_blocks(sample: DataFrame) -> DataFrame:
+    """Every ``block`` of every text of the sample, with its ``half`` and ``label``."""
+    blocks = f"transform(sequence(1, length(content), {BLOCK_BYTES}), at -> substring(content, at, {BLOCK_BYTES}))"
+    contents = sample.where("text != ''").selectExpr("half", "label", "CAST(text AS BINARY) AS content")
+    return contents.selectExpr("half", "label", f"explode({blocks}) AS block")
+
+
 def _train_dictionaries(sample: DataFrame, dictionary_bytes: int) -> list[DictionaryPair]:
-    """A pair for each half of the sample, from blocks spread evenly over each text."""
-    sizes = dict(sample.groupBy("label").count().collect())
-    of_bad, of_good = (max(1, TRAINING_BLOCKS // sizes.get(label, 1)) for label in (0, 1))
-    stride = f"greatest({BLOCK_BYTES}, CAST(ceil(length(content) / IF(label = 0, {of_bad}, {of_good})) AS INT))"
-    spread = f"transform(sequence(1, length(content), {stride}), at -> substring(content, at, {BLOCK_BYTES}))"
-    blocks = (
-        sample.where("text != ''")
-        .selectExpr("half", "label", "CAST(text AS BINARY) AS content")
-        .selectExpr("half", "label", f"explode({spread}) AS block")
-        .selectExpr("xxhash64(block) AS draw", "half", "label", "block")
+    """A pair for each half of the sample. Only the dictionaries reach the driver."""
+    blocks = training_blocks(sample)
+    trainers = blocks.groupBy("half", "label").agg(F.ceil(F.count("*") / BLOCKS_PER_TRAINER).alias("trainers"))
+
+    def train(key, share):
+        half, label, n_trainers, trainer = (part.as_py() for part in key)
+        own = share.sort_by("draw")["block"].to_pylist()
+        content = _dictionary(own, max(dictionary_bytes // n_trainers, _MIN_DICTIONARY_BYTES))
+        return pa.table({"half": [half], "label": [label], "trainer": [trainer], "content": [content]})
+
+    parts = sorted(
+        blocks.join(F.broadcast(trainers), ["half", "label"])
+        .selectExpr("*", "xxhash64(block) AS draw", "pmod(xxhash64(block), trainers) AS trainer")
+        .groupBy("half", "label", "trainers", "trainer")
+        .applyInArrow(train, "half bigint, label bigint, trainer bigint, content binary")
+        .collect()
     )
-    groups = {(half, label): [] for half in (0, 1) for label in (0, 1)}
-    for row in sorted(blocks.collect()):
-        groups[row.half, row.label].append(bytes(row.block))
-    built = {group: _dictionary(own, dictionary_bytes) for group, own in groups.items()}
-    return [DictionaryPair(built[half, 0], built[half, 1]) for half in (0, 1)]
+
+    def joined(half: int, label: int) -> bytes:
+        # All that follows the first part's tables counts as content.
+        return b"".join(part.content for part in parts if (part.half, part.label) == (half, label))
+
+    return [DictionaryPair(joined(half, 0), joined(half, 1)) for half in (0, 1)]
 
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
-    """The trainer refuses a handful of blocks, and can crash on tiny ones. Those serve as the dictionary themselves."""
-    usable = [block for block in blocks if len(block) >= _MIN_TRAINING_BLOCK_BYTES]
-    if len(usable) >= _MIN_TRAINING_BLOCKS:
-        with suppress(zstandard.ZstdError):
-            return zstandard.train_dictionary(size, usable, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
-    return b"".join(blocks)[:size]
+    """The trainer refuses a handful of blocks, and can crash on tiny ones, so those are repeated until they suffice."""
+    filled = [block * ceil(_MIN_TRAINING_BLOCK_BYTES / len(block)) for block in blocks]
+    filled *= ceil(_MIN_TRAINING_BLOCKS / len(filled))
+    return zstandard.train_dictionary(size, filled, k=200, d=6, split_point=1.0, level=COMPRESSION_LEVEL).as_bytes()
 
 
 def _calibrate(sample: DataFrame, pair: DictionaryPair) -> np.ndarray:

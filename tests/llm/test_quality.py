@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pytest
+import zstandard
 
+from stintworks.llm import quality
 from stintworks.llm.labels import in_fold, training_sample
 from stintworks.llm.quality import keep_good, score_quality, train_quality
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_columns_named, words
@@ -70,6 +73,39 @@ def test_training_copes_with_texts_of_one_character(spark):
     assert all(0 <= row.score <= 1 for row in score_quality(docs, model).collect())
 
 
+def test_every_block_of_a_long_text_reaches_the_trainer(spark):
+    text = prose(random.Random(6), 2000) + "é"
+    sample = documents(spark, [text, ""]).selectExpr("text", "0 AS half", "1 AS label")
+    assert b"".join(row.block for row in quality.training_blocks(sample).collect()) == text.encode()
+
+
+def test_dictionaries_that_several_tasks_trained_tell_the_classes_apart(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCKS_PER_TRAINER", 30)
+    labels = labels_of(spark, [(number, int(number % 3 > 0)) for number in range(300)])
+    model = train_quality(documents(spark, corpus(1, 300)), labels)
+    scores = by_id(score_quality(documents(spark, corpus(2, 90)), model))
+    assert all(abs(scores[number].score - (number % 3 > 0)) < 0.3 for number in range(90))
+
+
+def test_scores_equal_those_of_plain_compression(spark, model):
+    def size(data: bytes, dictionary: bytes) -> int:
+        options = {"write_content_size": False, "write_dict_id": False}
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        return sum(len(compressor.compress(data[at : at + 1024])) for at in range(0, len(data), 1024))
+
+    def score(data: bytes) -> float:
+        log_odds, length = 0.0, len(data) + 200
+        for pair, weights in zip(model.pairs, model.calibrations):
+            bad, good = size(data, pair.bad), size(data, pair.good)
+            features = [100 * (bad - good) / length, 10 * good / length, (200 / length) ** 2, 200 / length, 1]
+            log_odds += weights @ features
+        return 1 / (1 + math.exp(-log_odds / 2))
+
+    texts = corpus(7, 9) + ODD_TEXTS
+    scores = [row.score for row in score_quality(documents(spark, texts), model).collect()]
+    assert scores == pytest.approx([score((text or "").encode()) for text in texts])
+
+
 def test_the_sample_is_bounded_and_its_weights_restore_the_classes(spark):
     docs = documents(spark, [f"text {number}" for number in (1, *range(1, 101))], [*range(100), 7])
     sample = training_sample(docs, labels_of(spark, [(number, int(number < 10)) for number in range(120)]), 30)

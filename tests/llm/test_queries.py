@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from stintworks.llm import queries
+from stintworks.llm.labels import in_fold
 from tests.llm.corpora import by_id
 from tests.llm.test_pii import entity_spans
 
@@ -48,6 +51,17 @@ def test_each_class_is_recognised_in_the_held_out_fold(spark, data_root, query,
     assert said_yes[1] > 0.95 and said_yes[0] < 0.1
 
 
+@pytest.mark.parametrize(
+    ("query", "held_out"),
+    [(queries.toxicity_scores, queries.TOXICITY_HELD_OUT), (queries.quality_scores, queries.QUALITY_HELD_OUT)],
+)
+def test_flipping_the_held_out_labels_changes_no_score(spark, tables, tmp_path, query, held_out):
+    flipped = {name: F.abs(F.col(name) - in_fold(*held_out).cast("int")) for name in ("toxic", "quality")}
+    queries.read_table(spark, tables, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(Path(tables, "documents.parquet").resolve())
+    assert sorted(query(spark, str(tmp_path)).collect()) == sorted(query(spark, tables).collect())
+
+
 def test_personal_data_is_summarised_by_kind(spark, tables, texts):
     rows = by_id(queries.personal_data(spark, tables))
     assert rows.keys() == texts.keys()
