@@ -33,8 +33,8 @@ from stintworks.sources.scratch import work_folder
 
 ANCHOR_WORDS = 5
 
-# At most this many prefixes, the most frequent, are made longer. Their hashes are sent to every task.
-MAX_LONGER_PREFIXES = 1 << 20
+# Tasks are told in which of so many classes of hashes a prefix is too frequent. All of such a class are made longer.
+PREFIX_CLASSES = 1 << 22
 
 # The sizes of the groups are estimated from evenly spaced windows, this many of which make a group too large.
 _PROBES_PER_FULL_GROUP = 256
@@ -129,7 +129,7 @@ class _Windows:
 
 
 def _frequent_prefixes(rows: DataFrame, window: int, group_windows: int) -> np.ndarray:
-    """The sorted hashes of the prefixes that about ``group_windows`` windows or more would have."""
+    """The sorted classes of the prefixes that about ``group_windows`` windows or more would have."""
     spacing = max(1, group_windows // _PROBES_PER_FULL_GROUP)
     lengths = _prefix_lengths(window)
 
@@ -143,8 +143,8 @@ def _frequent_prefixes(rows: DataFrame, window: int, group_windows: int) -> np.n
                 yield pa.record_batch({"prefix": windows.hash(starts, length).view(np.int64)})
 
     counts = rows.select("text").mapInArrow(probe_prefixes, "prefix bigint").groupBy("prefix").count()
-    frequent = counts.where(F.col("count") * spacing >= group_windows).orderBy(F.desc("count"), "prefix")
-    return np.sort(frequent.limit(MAX_LONGER_PREFIXES).toArrow()["prefix"].to_numpy().view(np.uint64))
+    frequent = counts.where(F.col("count") * spacing >= group_windows).select(F.pmod("prefix", PREFIX_CLASSES))
+    return np.sort(frequent.distinct().toArrow()[0].to_numpy().view(np.uint64))
 
 
 def _suffixes(rows: pa.RecordBatch, plan: _Partitioning) -> pa.Table:
@@ -154,7 +154,7 @@ def _suffixes(rows: pa.RecordBatch, plan: _Partitioning) -> pa.Table:
     starts = windows.anchors(shortest)
     prefixes, pending = windows.hash(starts, shortest), np.arange(len(starts))
     for length in longer:
-        pending = pending[find_sorted(plan.too_frequent, prefixes[pending]) >= 0]
+        pending = pending[find_sorted(plan.too_frequent, prefixes[pending] % np.uint64(PREFIX_CLASSES)) >= 0]
         starts[pending] = windows.making_room(pending, starts[pending], length)
         prefixes[pending] = windows.hash(starts[pending], length)
 
