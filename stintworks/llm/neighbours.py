@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -65,39 +66,47 @@ def nearest_neighbours(
     double precision, and ties go to the smaller id. A query never finds the vector with its own id, and gets all others
     if there are at most ``k``.
 
-    A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component, or is not of
-    the most common length. Of rows that share an id, the smallest vector counts. Without rows the result is empty.
+    A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite component. Each
+    length of vector is searched apart. Of rows that share an id, the smallest vector counts. Without rows the result is
+    empty.
     """
     spark = vectors.sparkSession
-    best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)
     with scratch_folder(spark, "neighbours") as folder:
-        index = _build_index(vectors, queries, settings, f"{folder}/index")
-        if index is None:
-            return best
-        window = _calibrated_window(index, k, settings)
-        block_rows = _block_rows(index, window, settings.block_values)
-        placed = _in_blocks(index, window, block_rows)
-        demand = placed.where("is_query").groupBy("curve", "block")
-        copies = store(demand.agg(F.ceil(F.count("*") / block_rows).alias("copies")), f"{folder}/copies")
-        for curve in range(settings.curves):
-            hits = _search_blocks(placed.where(F.col("curve") == curve), copies, k, window)
-            path = f"{folder}/best-{curve}" if curve + 1 < settings.curves else work_folder(spark, "nearest")
-            best = store(_best(hits.union(best.drop("rank")), k), path)
-        return best
-
-
-def _build_index(vectors: DataFrame, queries: DataFrame, settings: SearchSettings, path: str) -> DataFrame | None:
-    """Store the usable vectors and queries with their ``ranks`` on all curves; None if there is nothing to search."""
+        indexes = _build_indexes(vectors, queries, settings, folder)
+        found = [_search(index, k, settings, f"{folder}/search-{length}") for length, index in indexes.items()]
+        return store(reduce(DataFrame.union, found), work_folder(spark, "nearest")) if found else _no_result(vectors)
+
+
+def _no_result(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double").limit(0)
+
+
+def _search(index: DataFrame, k: int, settings: SearchSettings, folder: str) -> DataFrame:
+    window = _calibrated_window(index, k, settings)
+    block_rows = _block_rows(index, window, settings.block_values)
+    placed = _in_blocks(index, window, block_rows)
+    demand = placed.where("is_query").groupBy("curve", "block")
+    copies = store(demand.agg(F.ceil(F.count("*") / block_rows).alias("copies")), f"{folder}/copies")
+    best = _no_result(index)
+    for curve in range(settings.curves):
+        hits = _search_blocks(placed.where(F.col("curve") == curve), copies, k, window)
+        best = store(_best(hits.union(best.drop("rank")), k), f"{folder}/best-{curve}")
+    return best
+
+
+def _build_indexes(vectors: DataFrame, queries: DataFrame, settings: SearchSettings, path: str) -> dict[int, DataFrame]:
+    """For each length that both sides have, store the usable vectors and queries with their ``ranks`` on all curves."""
     with scratch_folder(vectors.sparkSession, "curves") as folder:
-        points = _usable(vectors, is_query=False).union(_usable(queries, is_query=True))
-        points = store(points, f"{folder}/points")
-        length = points.where("NOT is_query").agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-        points = points.where(F.size("vector") == length)
-        if points.where("is_query").isEmpty():
-            return None
-        sample = _matrix(_sample(points.where("NOT is_query"), settings.fit_rows)["vector"])
-        curves = Curves.fit(sample, settings.curves, settings.dimensions, settings.seed)
-        return store(points.join(_ranks(points, curves, folder), ["is_query", "id"]), path)
+        usable = store(_usable(vectors, is_query=False).union(_usable(queries, is_query=True)), f"{folder}/points")
+        sides = usable.groupBy(F.size("vector")).agg(F.expr("min(is_query) != max(is_query) AS has_both"))
+        indexes = {}
+        for length, _ in sides.where("has_both").collect():
+            points = usable.where(F.size("vector") == length)
+            sample = _matrix(_sample(points.where("NOT is_query"), settings.fit_rows)["vector"])
+            curves = Curves.fit(sample, settings.curves, settings.dimensions, settings.seed)
+            ranked = points.join(_ranks(points, curves, f"{folder}/{length}"), ["is_query", "id"])
+            indexes[length] = store(ranked, f"{path}/index-{length}")
+        return indexes
 
 
 def _usable(rows: DataFrame, is_query: bool) -> DataFrame:

@@ -58,7 +58,8 @@ def test_a_block_is_searched_to_the_very_edges_of_each_window(monkeypatch, windo
     ids = np.arange(81)
     # Vectors hold the ranks 0 to 39, and a query stands at every rank up to 40.
     ranks = np.where(ids < 40, ids, ids - 40)
-    block = pa.table({"is_query": ids >= 40, "id": ids, "vector": points.tolist(), "rank": ranks}).take(ids[::-1].copy())
+    block = pa.table({"is_query": ids >= 40, "id": ids, "vector": points.tolist(), "rank": ranks})
+    block = block.take(ids[::-1].copy())
     found = neighbours._search_block(block, 3, window)
 
     def nearest(query):
@@ -77,6 +78,12 @@ def test_unusable_rows_take_no_part(spark):
     assert sorted(map(tuple, rows)) == [(1, 1, 4, 0.0), (1, 2, 2, 1.0), (1, 3, 3, 1.0)]
 
 
+def test_vectors_of_each_length_are_searched_apart(spark):
+    vectors = table(spark, [(1, [1.0]), (2, [2.0]), (3, [4.0]), (4, [1.0, 0.0]), (5, [1.0, 3.0])])
+    rows = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 4)"), settings=SearchSettings(curves=1)).collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, 2, 1.0), (1, 2, 3, 3.0), (4, 1, 5, 3.0)]
+
+
 @pytest.mark.parametrize(("n_vectors", "n_queries"), [(0, 0), (0, 1), (1, 0), (1, 1)])
 def test_without_candidates_or_queries_nothing_is_found(spark, n_vectors, n_queries):
     vectors, queries = (table(spark, [(1, [1.0, 2.0])] * count) for count in (n_vectors, n_queries))
