@@ -3,14 +3,20 @@
 A rolling hash of the last seven bytes cuts a text into pieces, and each piece gives one character of a signature. An
 edit changes only the pieces that it touches, so related texts have signatures a small edit distance apart.
 
-A fingerprint reads ``block size:signature:signature at twice the block size``. The block size is the mean length of a
-piece, and doubles with the length of the text. Texts up to twice as long as each other thus always have a block size
-in common.
+A fingerprint reads ``block size:signature:signature at twice the block size:digest of the text``. The block size is the
+mean length of a piece, and doubles with the length of the text. Texts up to twice as long as each other thus always
+have a block size in common.
+
+A repetitive text has few different contexts, and perhaps none that cuts it. While its last signature is too short to
+tell anything, one at half the block size is added before the digest, down to single bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,10 @@ MIN_BLOCK_SIZE = 3
 
 # The block size aims at no more than this many pieces. A text that has more gets a longer signature.
 TARGET_PIECES = 64
+MIN_PIECES = 8
+
+# The likeness of different texts stays at or below this, even if their signatures agree.
+NEARLY_EQUAL = 0.999
 
 # Signatures without a common run of this many characters resemble each other only by chance. A very short one,
 # as a repetitive text gives, needs a run of a third of its length, but at least two.
@@ -34,6 +44,7 @@ MIN_COMMON_RUN = 4
 
 _ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
 _ROLLING_BASE = np.uint32(0x9E3779B1)
+_WELL_FORMED = re.compile(r"[1-9][0-9]{0,17}(?::[A-Za-z0-9+/]*){2,}:[0-9a-f]{16}")
 
 
 def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), against: str | None = None) -> DataFrame:
@@ -41,9 +52,9 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), against: str
 
     If ``against`` names a column of fingerprints, such as those of earlier versions, adds the ``likeness`` to them.
 
-    Equal texts have equal fingerprints, mostly of about 100 characters or fewer, but longer where a frequent word ends
-    a piece. A null or empty text has ``3::``. Kept columns may be null, one that is named like a result is replaced,
-    and an empty table stays empty.
+    Just equal texts have equal fingerprints, mostly of about 120 characters or fewer, but longer where a frequent word
+    ends a piece. A null text is empty, and has empty signatures. Kept columns may be null, one that is named like a
+    result is replaced, and an empty table stays empty.
     """
 
     def compute(texts: pa.Array, *others: pa.Array):
@@ -55,29 +66,59 @@ def fingerprint(docs: DataFrame, keep: Sequence[str] = ("doc_id",), against: str
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """How alike two fingerprints are, from 0 to 1; null if either is null.
+    """How alike two fingerprints are, from 0 to 1; null if either is null or no fingerprint.
 
-    It is the share of both signatures that needs no insertion or deletion, at the better of their common block sizes.
-    Equal fingerprints give 1, and those with no block size in common 0.
+    It is the share of both signatures that needs no insertion or deletion, at the better of the two smallest block
+    sizes that they have in common. Only equal texts give 1, and those with no block size in common give 0.
     """
     return F.arrow_udf(_likenesses, "double")(left, right)
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    # The gap after each text keeps the rolling hash from reaching into the text before.
-    data, offsets = text_bytes(texts, "\0" * ROLLING_BYTES)
-    starts, ends = offsets[:-1], offsets[1:] - ROLLING_BYTES
     needed = np.maximum(pc.utf8_length(texts).to_numpy() / (MIN_BLOCK_SIZE * TARGET_PIECES), 1)
     block_sizes = MIN_BLOCK_SIZE << np.ceil(np.log2(needed)).astype(np.int64)
-
-    rolling = _rolling_hashes(data)
-    cuts = np.flatnonzero(rolling < np.repeat((2**32 // block_sizes).astype(np.uint32), np.diff(offsets))) + 1
-    owner = np.searchsorted(starts, cuts, "right") - 1
-    inside = (cuts > starts[owner]) & (cuts < ends[owner])
-    cuts, owner = cuts[inside], owner[inside]
-    coarse = rolling[cuts - 1] < 2**31 // block_sizes[owner]
-    signatures = [_signatures(data, starts, ends, cuts[kept], owner[kept]) for kept in (slice(None), coarse)]
-    return pc.binary_join_element_wise(pa.array(block_sizes).cast(pa.string()), *signatures, ":")
+    cutter = _Cutter(texts)
+    finest = cutter.signatures(block_sizes)
+    fields = [[str(size), *both] for size, *both in zip(block_sizes, finest, cutter.signatures(2 * block_sizes))]
+
+    thin = np.arange(len(texts))
+    while (goes_on := np.array([0 < len(signature) < MIN_PIECES for signature in finest]) & (block_sizes > 1)).any():
+        thin, block_sizes = thin[goes_on], block_sizes[goes_on] // 2
+        finest = _Cutter(texts.take(thin)).signatures(block_sizes)
+        for text, signature in zip(thin, finest):
+            fields[text].append(signature)
+    digests = (hashlib.blake2b(text.as_buffer(), digest_size=8).hexdigest() for text in texts)
+    return pa.array([":".join([*own, digest]) for own, digest in zip(fields, digests)], pa.string())
+
+
+class _Cutter:
+    """A slice of texts with the rolling hash at each byte."""
+
+    def __init__(self, texts: pa.Array):
+        # The gap after each text keeps the rolling hash from reaching into the text before.
+        self._data, self._offsets = text_bytes(texts, "\0" * ROLLING_BYTES)
+        self._rolling = _rolling_hashes(self._data)
+
+    def signatures(self, block_sizes: np.ndarray) -> list[str]:
+        """One character for each piece of each text. A run of pieces that repeats is written once.
+
+        So is a repeated character, unless the pieces are single bytes.
+        """
+        starts, ends = self._offsets[:-1], self._offsets[1:] - ROLLING_BYTES
+        triggers = np.repeat((2**32 // block_sizes - 1).astype(np.uint32), np.diff(self._offsets))
+        cuts = np.flatnonzero(self._rolling <= triggers) + 1
+        owner = np.searchsorted(starts, cuts, "right") - 1
+        cuts, filled = cuts[(cuts > starts[owner]) & (cuts < ends[owner])], ends > starts
+        piece_starts, piece_ends = (np.sort(np.concatenate([cuts, bounds[filled]])) for bounds in (starts, ends))
+
+        hashes = hash_spans(self._data, piece_starts, piece_ends)
+        owner = np.searchsorted(starts, piece_starts, "right") - 1
+        new = _new_pieces(owner, hashes)
+        owner, characters = owner[new], _ALPHABET[hashes[new] >> np.uint64(58)]
+        written = run_starts(owner, characters) | (block_sizes[owner] == 1)
+        offsets = offsets_of(np.bincount(owner[written], minlength=len(starts))).tolist()
+        joined = characters[written].tobytes().decode()
+        return [joined[start:end] for start, end in pairwise(offsets)]
 
 
 def _rolling_hashes(data: np.ndarray) -> np.ndarray:
@@ -90,19 +131,6 @@ def _rolling_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _signatures(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, cuts: np.ndarray, owner: np.ndarray):
-    """One character for each piece of each text. A character or a run of pieces that repeats is written once."""
-    filled = ends > starts
-    piece_starts, piece_ends = (np.sort(np.concatenate([cuts, bounds[filled]])) for bounds in (starts, ends))
-    hashes = hash_spans(data, piece_starts, piece_ends)
-    text_of_piece = np.searchsorted(starts, piece_starts, "right") - 1
-    new = _new_pieces(text_of_piece, hashes)
-    text_of_piece, characters = text_of_piece[new], _ALPHABET[hashes[new] >> np.uint64(58)]
-    written = run_starts(text_of_piece, characters)
-    offsets = offsets_of(np.bincount(text_of_piece[written], minlength=len(starts))).astype(np.int32)
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(characters[written]))
-
-
 def _new_pieces(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The places of the pieces that their text has not yet had after the same piece.
 
@@ -118,18 +146,19 @@ def _likenesses(lefts: pa.Array, rights: pa.Array) -> pa.Array:
 
 
 def _likeness(left: str | None, right: str | None) -> float | None:
-    if left is None or right is None:
+    if not (_WELL_FORMED.fullmatch(left or "") and _WELL_FORMED.fullmatch(right or "")):
         return None
     if left == right:
         return 1.0
     ours, theirs = _by_block_size(left), _by_block_size(right)
-    pairs = [(ours[size], theirs[size]) for size in ours.keys() & theirs.keys()]
-    return max((1 - edit_distance(a, b) / (len(a) + len(b)) for a, b in pairs if _share_a_run(a, b)), default=0.0)
+    pairs = [(ours[size], theirs[size]) for size in sorted(ours.keys() & theirs.keys())[:2]]
+    shares = (1 - edit_distance(a, b) / (len(a) + len(b)) for a, b in pairs if _share_a_run(a, b))
+    return min(max(shares, default=0.0), NEARLY_EQUAL)
 
 
 def _by_block_size(value: str) -> dict[int, str]:
-    block_size, fine, coarse = value.split(":")
-    return {int(block_size): fine, 2 * int(block_size): coarse}
+    block_size, fine, coarse, *finer, _ = value.split(":")
+    return {2 * int(block_size) >> halvings: signature for halvings, signature in enumerate([coarse, fine, *finer])}
 
 
 def _share_a_run(left: str, right: str) -> bool:

@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
+from itertools import groupby
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from stintworks.llm.fingerprints import edit_distance, fingerprint, likeness
+from stintworks.llm.words import hash_spans
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_columns_named
 
 
@@ -17,6 +22,51 @@ def likenesses(spark, pairs) -> list[float]:
     return [row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(likeness("a", "b")).collect()]
 
 
+def plain_signature(data: bytes, block_size: int) -> str:
+    """Byte by byte, as the method is usually described."""
+    pieces, padded, start = [], bytes(6) + data, 0
+    for end in range(1, len(data) + 1):
+        rolling = 1
+        for byte in padded[end - 1 : end + 6]:
+            rolling = (rolling + byte) * 0x9E3779B1 % 2**32
+        if rolling < 2**32 // block_size or end == len(data):
+            pieces.append(data[start:end])
+            start = end
+    characters = []
+    for _, piece in dict.fromkeys(zip([None, *pieces], pieces)):
+        hashed = int(hash_spans(np.frombuffer(piece, np.uint8), np.array([0]), np.array([len(piece)]))[0])
+        characters.append(base64.b64encode(hashed.to_bytes(8, "big")).decode()[0])
+    return "".join(characters if block_size == 1 else (character for character, _ in groupby(characters)))
+
+
+def plain_fingerprint(text: str) -> str:
+    data, size = text.encode(), 3
+    while 64 * size < len(text):
+        size *= 2
+    fields = [str(size), finest := plain_signature(data, size), plain_signature(data, 2 * size)]
+    while 0 < len(finest) < 8 and size > 1:
+        size //= 2
+        fields.append(finest := plain_signature(data, size))
+    return ":".join([*fields, hashlib.blake2b(data, digest_size=8).hexdigest()])
+
+
+def test_repetitive_texts_resemble_their_edits_and_not_each_other(spark):
+    chance = random.Random(7)
+    units = {"".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=chance.randint(2, 9))) + " " for _ in range(200)}
+    texts = [(unit * 10_000)[:10_000] for unit in (*sorted(units), "=", prose(chance, 1) + " ")]
+    prints = fingerprints_of(spark, texts)
+    edited = fingerprints_of(spark, [f"{text[:5000]}#{text[5001:]}" for text in texts])
+    near, unrelated = (likenesses(spark, list(zip(prints, others))) for others in (edited, prints[97:] + prints[:97]))
+    assert len(set(prints)) == len(texts)
+    assert 0.5 < min(near) and max(near) < 1 and np.mean(near) > 0.75
+    assert max(unrelated) < 0.6 and np.mean(unrelated) < 0.1
+
+
+def test_what_is_no_fingerprint_has_no_likeness(spark):
+    (sound,) = fingerprints_of(spark, ["Some text."])
+    assert likenesses(spark, [("", sound), (sound, "3:A"), ("x:::", "x:::")]) == [None] * 3
+
+
 def test_likeness_falls_as_more_is_edited(spark):
     chance = random.Random(1)
     text, other = prose(chance, 90), prose(chance, 90)
@@ -63,8 +113,8 @@ def test_the_prose_after_a_repetitive_opening_counts_whole(spark):
     touched, replaced = (likenesses(spark, [(row[0], row[version]) for row in prints]) for version in (1, 2))
     assert all(0.95 < value < 1 for value in touched)
     assert replaced[:2] == [0, 0] and replaced[2] < touched[2]
-    _, fine, coarse = fingerprints_of(spark, [body])[0].split(":")
-    assert all(f"{fine[1:]}:" in row[0] and row[0].endswith(coarse[1:]) for row in prints)
+    _, fine, coarse, _ = fingerprints_of(spark, [body])[0].split(":")
+    assert all(f"{fine[1:]}:" in row[0] and row[0].split(":")[2].endswith(coarse[1:]) for row in prints)
 
 
 def test_a_fingerprint_depends_on_its_own_text_alone(spark):
@@ -74,7 +124,8 @@ def test_a_fingerprint_depends_on_its_own_text_alone(spark):
     docs = with_columns_named(documents(spark, texts, [None] * len(texts)), "fingerprint")
     pairs = {(row.text, row.fingerprint) for row in fingerprint(docs, keep=docs.columns).collect()}
     assert len(pairs) == len(set(texts))
-    assert {(None, "3::"), ("", "3::")} <= pairs
+    assert pairs == {(text, plain_fingerprint(text or "")) for text in texts}
+    assert plain_fingerprint("").startswith("3:::")
     assert fingerprints_of(spark, []) == []
 
 
