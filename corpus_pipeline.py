@@ -1,6 +1,8 @@
 """From raw documents to shuffled token ids: filter, deduplicate, sanitise, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All stages
+work on whole texts of any length and pass an empty table on. All but the last keep further columns, whatever their
+names.
 """
 
 from __future__ import annotations
@@ -17,27 +19,42 @@ from stintworks.sources.scratch import scratch_folder, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null and empty texts are scored like any short text."""
+    """Drop the documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any short text, and repeated rows all stay or all go.
+    """
     return quality.keep_good(docs, queries.quality_model(docs, sf_dir), queries.DECISION_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies. Rows without words or without an id all stay."""
+    """Keep the smallest id of each group of exact and near copies.
+
+    Rows without words or without an id all stay, and so does every row that is repeated under a kept id.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and count ``n_chars`` anew. A null text stays null."""
+    """Replace personal data and the terms that reveal it, and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle whole rows until each source, null included, has a share that follows the root of its size."""
+    """Repeat and shuffle whole rows until each source, null included, has a share that follows the root of its size.
+
+    Each repeat of an input row draws its own number of copies.
+    """
     return mixing.mix_sources(docs, mixing.source_rates(docs), numbered=False)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row's text into ``ids`` and count them in ``n_tokens``. A null text has none."""
+    """Turn each row's text, repeated or not, into ``ids`` and count them in ``n_tokens``.
+
+    A null or empty text has none. Of the other columns, only ``doc_id``, ``lang`` and ``source`` stay.
+    """
     model = bpe.BpeModel.from_file(queries.tokenizer_path(queries.BPE_FILE))
     encoded = bpe.encode(docs, model, keep=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
