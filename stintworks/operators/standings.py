@@ -58,8 +58,10 @@ def race_overtakes(laps: DataFrame) -> DataFrame:
     """The passes that each driver made and suffered in each race, on track and through the pit lane.
 
     A pass is two cars swapping their order from the end of one lap to the end of the next. It is a pit pass if either
-    was in the pit lane on that lap. Rows of the same lap are merged first, each column taking its least value. Pairs of
-    cars are never listed: each car is counted against the distinct moves that the field made on its lap.
+    was in the pit lane on that lap. Rows of the same lap are merged first, each column taking its least value.
+
+    Pairs of cars are never listed. The order before a lap is halved again and again, as in a merge sort, so any two
+    cars are parted exactly once. Running counts in the order after the lap then give the swaps between two halves.
     """
     lap_before = f"lag(struct(lap_number, after)) {over(*EVENT, 'driver', order_by='lap_number')}"
     moves = (
@@ -69,22 +71,25 @@ def race_overtakes(laps: DataFrame) -> DataFrame:
         .select("*", *named(previous=lap_before))
         .select("*", *named(before="if(previous.lap_number = lap_number - 1, previous.after, NULL)"))
     )
-    fields = (
-        moves.groupBy(*EVENT, "lap_number", "before", "after", "pitted")
-        .agg(*named(cars="count(*)"))
-        .groupBy(*EVENT, "lap_number")
-        .agg(*named(field="collect_list(struct(before, after, pitted, cars))"))
+    lap = (*EVENT, "lap_number")
+    halves = (
+        moves.select("*", *named(place=f"dense_rank() {over(*lap, order_by='before')} - 1"))
+        .select("*", *named(levels=f"length(bin(max(place) {over(*lap)}))"))
+        .select("*", *named(level="explode(sequence(0, levels - 1))"))
+        .select("*", *named(was_behind="if(before IS NULL OR after IS NULL, NULL, bit_get(place, level) = 1)"))
     )
-    places = {"track": "NOT (pitted OR rival.pitted)", "pit": "(pitted OR rival.pitted)"}
-    swaps = {
-        "made": "before > rival.before AND after < rival.after",
-        "suffered": "before < rival.before AND after > rival.after",
-    }
-    counts = {
-        f"{place}_passes_{side}": f"sum(aggregate(field, 0L, (n, rival) -> n + if({where} AND {swap}, rival.cars, 0)))"
-        for place, where in places.items()
-        for side, swap in swaps.items()
-    }
+    part = (*lap, "level", "shiftright(place, level + 1)")
+    # For each side of a pass: its own half, the other, and the order in which rivals that it did not swap with lead.
+    sides = {"made": ("was_behind", "NOT was_behind", "after"), "suffered": ("NOT was_behind", "was_behind", "-after")}
+
+    def swaps(side: str, rival: str) -> str:
+        own, other, order = sides[side]
+        rivals = f"count_if({other} AND {rival})"
+        return f"if({own}, {rivals} {over(*part)} - {rivals} {over(*part, order_by=order)}, 0)"
+
+    on_track = {side: f"if(pitted, 0, {swaps(side, 'NOT pitted')})" for side in sides}
+    counts = {f"track_passes_{side}": on_track[side] for side in sides}
+    counts |= {f"pit_passes_{side}": f"{swaps(side, 'true')} - {on_track[side]}" for side in sides}
     net = "track_passes_made + pit_passes_made - track_passes_suffered - pit_passes_suffered"
-    by_driver = moves.join(as_lookup(fields), [*EVENT, "lap_number"]).groupBy(*EVENT, "driver")
-    return by_driver.agg(*named(**counts)).select("*", *named(net_overtakes=net))
+    by_driver = halves.select(*EVENT, "driver", *named(**counts)).groupBy(*EVENT, "driver")
+    return by_driver.agg(*named(**{name: f"sum({name})" for name in counts})).select("*", *named(net_overtakes=net))

@@ -67,8 +67,9 @@ def test_sector_queries_scan_telemetry_once_and_can_spill(plan_of, name):
     assert name != "telemetry_gaps" or "Window" not in plan
 
 
-def test_lap_assignment_gathers_no_periods(plan_of):
-    assert "collect_" not in plan_of("assign_laps")
+@pytest.mark.parametrize("name", ["assign_laps", "race_overtakes"])
+def test_no_group_is_gathered_into_an_array(plan_of, name):
+    assert "collect_" not in plan_of(name)
 
 
 def test_the_telemetry_of_seasons_that_are_held_back_is_not_read(plan_of):
