@@ -81,7 +81,8 @@ def load_lake(
             table.replace(rows, LAYOUTS[name] if name == LAP_TABLE else PLAIN)
         elif table.read().dtypes != rows.dtypes:
             # It was loaded with its durations as text, so the seasons that stay are converted too.
-            table.replace(rows.unionByName(warehouse.typed(name).where(~is_loaded)), table.layout)
+            staying = warehouse.typed(name).where(~is_loaded.eqNullSafe(True))
+            table.replace(rows.unionByName(staying), table.layout)
         elif found[name]:
             table.replace_groups(rows, ["race_year"])
         return _measure(table.read().where(is_loaded), name, _header_of_season(source, name, found[name], heading))

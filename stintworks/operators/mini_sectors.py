@@ -52,11 +52,10 @@ def mini_sector_pace(telemetry: DataFrame, count: int = MINI_SECTORS) -> DataFra
 
 def _deciding_samples(telemetry: DataFrame, count: int) -> DataFrame:
     """Each lap with the first of its ``samples`` between any two marks, and those just before them, in order."""
-    samples = (
-        telemetry.where("lap_number IS NOT NULL AND abs(relative_distance) < double('inf')")
-        .select(*TELEMETRY_LAP, *named(sample="struct(lap_elapsed AS time, relative_distance AS distance)"))
-        .where("sample.time IS NOT NULL")
-    )
+    # A filter on the time would be pushed down to the scan, and parse each one a second time.
+    if_timed = "explode(if(lap_elapsed IS NULL, NULL, array((lap_elapsed AS time, relative_distance AS distance))))"
+    placed = telemetry.where("lap_number IS NOT NULL AND abs(relative_distance) < double('inf')")
+    samples = placed.select(*TELEMETRY_LAP, *named(sample=if_timed))
     nearest = f"rint(least(sample.distance, 1) * {count})"
     firsts = (
         samples.where("sample.distance >= 0")

@@ -35,6 +35,22 @@ def test_a_command_shows_its_report(tables, tmp_path, capsys, arguments, shown):
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("commands", "shown"),
+    [
+        ("export-lake {tables} {out}/a --camel-case; load-lake {out}/a {out}/b; laps {out}/b --seasons 2023", "AAA"),
+        ("store-telemetry {tables} {out} --buckets 2; enrich-stored {out}", "AAA"),
+        ("export-laps {tables} {out}; export-laps {tables} {out}; superseded {out}", "master_laps/v000001-"),
+    ],
+)
+@pytest.mark.usefixtures("spark")
+def test_a_command_reads_what_others_wrote(tables, tmp_path, capsys, commands, shown):
+    for command in commands.split(";"):
+        capsys.readouterr()
+        cli.main([argument.format(tables=tables, out=tmp_path) for argument in command.split()])
+    assert shown in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_shortened_listing_says_so(tables, capsys):
     cli.main(["query", "null_audit", tables, "--rows", "2"])

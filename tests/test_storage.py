@@ -13,8 +13,9 @@ from stintworks.sources.buckets import BucketFolders
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.stored_table import StoredTable
 from stintworks.sources.table_version import Layout
+from stintworks.sources.tables import SEASON, InputTables
 from stintworks.sources.versions import Change
-from tests.support import executed_plan, files_of, only_row, rows_of, settings
+from tests.support import executed_plan, files_of, only_row, raw, rows_of, settings
 
 
 class TestStoredTable:
@@ -123,6 +124,16 @@ class TestChangingAStoredTable:
         assert rows_of(table.read()) == [*self.ROWS, (5, 2025)]
 
 
+def test_a_stream_over_an_imported_table_passes_over_replaced_files(spark, tmp_path):
+    tables = InputTables(spark, str(tmp_path / "tables"))
+    for readings in ([(2022, 1.0), (2023, 2.0)], [(2023, 3.0)]):
+        rows = raw(spark, "weather", [{"race_year": season, "air_temp": degrees} for season, degrees in readings])
+        tables.replace_seasons("weather", rows.withColumn(SEASON, rows.race_year))
+    copy = tables.stream("weather").writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    copy.trigger(availableNow=True).start(str(tmp_path / "copy")).awaitTermination()
+    assert rows_of(spark.read.parquet(str(tmp_path / "copy")), "race_year", "air_temp") == [(2022, 1.0), (2023, 3.0)]
+
+
 class TestKeyedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
