@@ -27,21 +27,23 @@ def mine_collocations(
 ) -> DataFrame:
     """The ``top`` collocations of each ``lang``, as ``score_phrases`` gives them, with their ``rank`` from 1.
 
-    Ties go to the more frequent phrase, then to the first in byte order. ``frequent_phrases`` says what words are, and
-    what becomes of nulls, long texts, repeated rows, other columns and an empty table.
+    Ties go to the more frequent phrase, then to the first in byte order. ``n`` is the number of words of the language.
+    ``frequent_phrases`` says what words are, and what becomes of nulls, long texts, repeated rows, other columns and an
+    empty table.
     """
     spark = docs.sparkSession
     with scratch_folder(spark, "phrase-counts") as folder:
-        ranked = _best(score_phrases(frequent_phrases(docs, folder, plan), absorbed_percent), top)
-        return store(ranked, work_folder(spark, "collocations"))
+        phrases = frequent_phrases(docs, folder, plan)
+        totals = phrases.where("n_words = 0").select("lang", *named(n="count"))
+        best = _best(score_phrases(phrases, absorbed_percent), top).join(totals, "lang")
+        return store(best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), work_folder(spark, "phrases"))
 
 
 def score_phrases(phrases: DataFrame, absorbed_percent: int = 50) -> DataFrame:
-    """Score the ``frequent_phrases`` of two words or more: ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
+    """Score the ``frequent_phrases`` of two words or more: ``lang``, ``phrase``, ``a``, ``l``, ``r`` and ``score``.
 
-    The score is that of the weakest cut, the earliest if they tie, in whole millionths and computed exactly. ``n`` is
-    the number of words of the language. A phrase is left out if a longer frequent one around it accounts for
-    ``absorbed_percent`` of its occurrences or more.
+    The score is that of the weakest cut, the earliest if they tie, in whole millionths and computed exactly. A phrase
+    is left out if a longer frequent one around it accounts for ``absorbed_percent`` of its occurrences or more.
     """
     longer = phrases.where("n_words > 1").withColumn("words", F.split("phrase", " "))
 
@@ -68,8 +70,7 @@ def score_phrases(phrases: DataFrame, absorbed_percent: int = 50) -> DataFrame:
         .agg(*named(l="max(if(side = 0, count, NULL))", r="max(if(side = 1, count, NULL))"))
         .groupBy("lang", "phrase", "a")
         .agg(*named(weakest=f"min(struct({score} AS score, cut, l, r))"))
-        .join(phrases.where("n_words = 0").select("lang", *named(n="count")), "lang")
-        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+        .select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
     )
 
 
@@ -77,9 +78,8 @@ def _exact(count: str) -> str:
     return f"CAST({count} AS DECIMAL(19, 0))"
 
 
-def _best(scored: DataFrame, top: int) -> DataFrame:
-    ranked = scored
+def _best(ranked: DataFrame, top: int) -> DataFrame:
     for groups in _TOURNAMENT:
         rank = f"bigint(row_number() {over('lang', f'pmod(hash(phrase), {groups})', order_by=_ORDER)})"
         ranked = ranked.withColumn("rank", F.expr(rank)).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", *scored.columns[1:])
+    return ranked
