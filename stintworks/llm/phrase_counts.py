@@ -15,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stintworks.functions.expressions import named
 from stintworks.llm.arrays import mix
 from stintworks.llm.frames import store, text_or_empty, text_slices
 from stintworks.llm.words import Words, hash_spans, is_space, text_bytes
@@ -37,10 +39,18 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 _IS_BREAK = np.isin(np.arange(256), list(BREAKS))
 _IN_WORD = ~_IS_BREAK & ~is_space(np.arange(256))
-_COUNTERS = "lang string, phrase string, n_words tinyint, since tinyint, count bigint"
 _NEVER = np.iinfo(np.int8).max
 _SLICE_BYTES = 4 << 20
 
+# Spark merges counters far faster by one binary key than by its four parts: a byte for the step since which the phrase
+# is counted, a byte for its number of words, the phrase, and after a line feed the language.
+_COUNTERS = "key binary, count bigint"
+_KEY_PARTS = {
+    "lang": r"regexp_extract(string(substr(key, 3)), r'(?s)\n(.*)')",
+    "phrase": r"substring_index(string(substr(key, 3)), '\n', 1)",
+    "n_words": "ascii(string(substr(key, 2, 1)))",
+}
+
 
 @dataclass(frozen=True)
 class CountingPlan:
@@ -80,27 +90,31 @@ def frequent_phrases(docs: DataFrame, folder: str, plan: CountingPlan = Counting
 
     known_since = np.full(plan.filter_slots, _NEVER, np.int8)
     active, earlier = spark.createDataFrame([], _COUNTERS).limit(0), None
-    step, end = 0, plan.shards
+    step, end, retired = 0, plan.shards, []
+    is_wanted = F.expr(f"count >= {plan.min_count} OR substr(key, 2, 1) = X'00'")
     while step < end:
         shared, current = spark.sparkContext.broadcast(known_since), NewFolder(spark, f"{working.path}/step-{step}")
         counted = _count_shard(shards.where(F.col("shard") == step % plan.shards), shared, step, plan)
-        merged = active.union(counted).groupBy("lang", "phrase", "n_words", "since").agg(F.sum("count").alias("count"))
-        is_complete = F.col("since") + plan.shards - 1 == step
-        is_wanted = (F.col("count") >= plan.min_count) | (F.col("n_words") == 0)
-        counters = store(merged.where(~is_complete | is_wanted), f"{current.path}/counters")
+        merged = active.union(counted).groupBy("key").agg(F.sum("count").alias("count"))
+        step += 1
+        goes_on = F.col("key") >= F.lit(bytes([max(step - plan.shards + 1, 0)]))
+        counters = store(merged.where(goes_on | is_wanted), f"{current.path}/counters")
         shared.destroy()
         if earlier:
             earlier.remove()
+        active, earlier = counters.where(goes_on), current
 
-        counters.where(is_complete).drop("since").write.mode("append").parquet(f"{folder}/phrases")
-        active, earlier, step = counters.where(~is_complete), current, step + 1
-        slots = _slots_of(counters.where(is_wanted & F.col("n_words").between(1, plan.max_words - 1)), plan)
+        frequent = counters.where(is_wanted).select(*named(**_KEY_PARTS), "count", goes_on.alias("goes_on"))
+        frequent = store(frequent, f"{working.path}/frequent-{step}")
+        retired.append(frequent.where("NOT goes_on").drop("goes_on"))
+        slots = _slots_of(frequent.where(F.col("n_words").between(1, plan.max_words - 1)), plan)
         fresh = slots[known_since[slots] == _NEVER]
         if len(fresh):
             known_since[fresh], end = step, step + plan.shards
         log.info("After %d of at least %d steps, about %d more phrases are frequent", step, end, len(fresh))
+    phrases = store(reduce(DataFrame.union, retired), f"{folder}/phrases")
     working.remove()
-    return spark.read.schema(active.drop("since").schema).parquet(f"{folder}/phrases")
+    return phrases
 
 
 def _count_shard(texts: DataFrame, known_since: Broadcast, step: int, plan: CountingPlan) -> DataFrame:
@@ -166,15 +180,9 @@ class _Phrases:
         keys |= {name: self._codes[firsts + place] for place, name in enumerate(places)}
         found = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
         words = [self._forms.take(found[name]) for name in places] or [pa.repeat("", len(found))]
-        return pa.table(
-            {
-                "lang": self._langs.take(found["lang"]),
-                "phrase": pc.binary_join_element_wise(*words, " "),
-                "n_words": np.full(len(found), n_words, np.int8),
-                "since": found["since"],
-                "count": found["count_all"],
-            }
-        )
+        heads = pa.array([chr(step) + chr(n_words) for step in range(_NEVER)]).take(found["since"])
+        parts = [heads, pc.binary_join_element_wise(*words, " "), "\n", self._langs.take(found["lang"])]
+        return pa.table({"key": pc.binary_join_element_wise(*parts, "").cast(pa.binary()), "count": found["count_all"]})
 
     def whole_hashes(self, max_words: int) -> np.ndarray:
         """The hash of each text as one phrase."""
