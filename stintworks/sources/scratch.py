@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from stintworks.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder under ``spark.checkpoint.dir``, for output that outlives the call."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = _SCOPE.get() or spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.conf.get("spark.master").partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
@@ -34,6 +37,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     folder.remove()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_folder`` that also takes every working folder that this thread asks for within the block.
+
+    Operators leave tables behind for their results to read. Those go with the block, so write results elsewhere first.
+    """
+    with scratch_folder(spark, purpose) as path:
+        token = _SCOPE.set(path)
+        try:
+            yield path
+        finally:
+            _SCOPE.reset(token)
+
+
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Compute rows once into a new Parquet table. This cuts their lineage and tells Spark their true size."""
     rows.write.parquet(path)
