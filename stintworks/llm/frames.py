@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,10 @@ SLICE_BYTES = 1 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session that is storing steps: how many, and its own value of the setting above.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = threading.Lock()
+
 SliceFunction = Callable[..., Sequence[pa.Array | np.ndarray | list]]
 
 
@@ -88,13 +94,26 @@ def restore_row(rows: DataFrame, **added: Column) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write a step to shared storage and read it back, and have Spark free the step's shuffle files right away."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows, path)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """The setting holds for the whole session, so of steps that overlap in time, only the last to end restores it."""
+    with _storing_lock:
+        steps, own = _storing.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _storing[spark] = steps + 1, own
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _storing_lock:
+            steps, own = _storing.pop(spark)
+            if steps > 1:
+                _storing[spark] = steps - 1, own
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, own)
 
 
 def _without(names: Sequence[str], taken: Sequence[str]) -> list[str]:
