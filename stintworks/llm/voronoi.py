@@ -17,6 +17,8 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
+from stintworks.llm.arrays import run_starts
+
 _SHINGLES_PER_PRODUCT = 2048
 
 
@@ -75,7 +77,7 @@ class _Postings:
         shingles = sets.flatten().to_numpy()
         order = np.argsort(shingles)
         self._shingles, self._holders = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
-        self.distinct = self._shingles[np.append(True, self._shingles[1:] != self._shingles[:-1])]
+        self.distinct = self._shingles[run_starts(self._shingles)]
 
     def indicators(self, columns: np.ndarray) -> np.ndarray:
         """Which sets hold which of these sorted shingles."""
