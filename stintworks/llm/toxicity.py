@@ -97,7 +97,10 @@ def score_toxicity(
 
 
 class _Sentences:
-    """The sentences of a batch of texts. One ends with its line, or with ``.``, ``!`` or ``?`` before white space."""
+    """The sentences of a batch of texts. One ends with its line, or with ``.``, ``!`` or ``?`` before white space.
+
+    Beyond ASCII, all but letters, marks and digits count as white space, so a stop before a closing quote ends one too.
+    """
 
     def __init__(self, texts: pa.Array):
         # Each replacement is one code point for one, so positions still hold for the original.

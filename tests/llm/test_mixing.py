@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from stintworks.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tests.llm.corpora import with_columns_named
@@ -32,6 +34,24 @@ def test_the_mix_meets_its_targets_with_poisson_counts(docs):
     assert abs(np.corrcoef(range(len(rows)), [row.doc_id for row in rows])[0, 1]) < 0.03
 
 
+def spark_hash(*values: bytes) -> int:
+    """Spark hashes each value with the hash of those before it as the seed, and starts from 42."""
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
+
+def test_copies_and_their_order_equal_drawing_one_document_at_a_time(spark, docs):
+    rates, seed, expected = {"web": 0.4, "books": 2.5, "spam": 0.0, None: 9.0}, 7, []
+    for doc_id, text, source in docs.collect():
+        draw = spark_hash(doc_id.to_bytes(8, "little"), text.encode(), seed.to_bytes(4, "little"))
+        level, number = ((draw >> 12) + 0.5) / 2**52, 0
+        while (level := level - math.exp(-rates[source]) * rates[source] ** number / math.factorial(number)) > 0:
+            key = spark_hash(draw.to_bytes(8, "little"), number.to_bytes(8, "little"))
+            expected.append((doc_id, text, source, number, (key + 2**63) % 2**64 - 2**63))
+            number += 1
+    mixed = mix_sources(docs, spark.createDataFrame(list(rates.items()), "source string, rate double"), seed)
+    assert list(map(tuple, mixed.collect())) == sorted(expected, key=lambda row: row[-1])
+
+
 def test_the_result_depends_on_the_seed_and_not_on_the_partitions(docs):
     rates = source_rates(docs)
     assert rates.where("source = 'books'").first().target_share == pytest.approx(2 / (18**0.5 + 2 + 1 + 1))
