@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from stintworks.llm import bpe, jaccard_join, mixing, pii, quality, queries
 from stintworks.llm.frames import store
 from stintworks.session import build_session
-from stintworks.sources.scratch import scratch_folder, work_folder
+from stintworks.sources.filesystem import NewFolder
+from stintworks.sources.scratch import scratch_scope, work_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,14 +73,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet on shared storage.
 
-    An empty table passes through every stage and gives an empty result.
+    Once a stage's result is written, its working tables and its predecessor's result are freed, so only the last result
+    is left. An empty table passes through every stage and gives an empty result.
     """
-    docs = queries.read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
-    with scratch_folder(spark, "corpus-stages") as folder:
-        for name, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return store(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
+    docs, earlier = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        current = NewFolder(spark, work_folder(spark, name))
+        with scratch_scope(spark, f"{name}-steps"):
+            docs = store(stage(spark, docs, sf_dir), f"{current.path}/rows")
+        if earlier:
+            earlier.remove()
+        earlier = current
+    return docs
 
 
 def main() -> None:
