@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,6 +65,9 @@ def test_whole_rows_are_repeated_and_then_encoded(outputs):
     assert all(row.n_tokens == len(row.ids) for row in outputs["bpe"])
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_through_all_stages_and_leaves_only_its_result(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
     assert (result.columns, result.collect()) == (["doc_id", "lang", "source", "ids", "n_tokens"], [])
+    assert [folder.name.partition("-")[0] for folder in set(shared.iterdir()) - before] == ["bpe"]
