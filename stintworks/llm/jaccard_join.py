@@ -6,7 +6,8 @@ divide nothing. The first pivots are therefore found through shared shingles, wi
 1. A document can be linked only if others hold at least the threshold's share of its shingles. Most are ruled out
    here, and equal sets are reduced to one.
 2. Each shingle names a pivot, the first set that holds it. A set goes to the pivots of its rarest shingles, of so many
-   that a linked set must hold one of them and go there too.
+   that a linked set must hold one of them and go there too. The shingles that it has left at a pivot limit the size
+   of its partners there.
 3. These regions are joined recursively by Voronoi cells and triangle-inequality windows: see ``region_join``.
 
 Words are separated by ASCII white space, A to Z count as lower case, and shingles are compared by 64-bit hashes. A
@@ -109,8 +110,10 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Order the shingles by how many sets hold them, in powers of two, and then by pivot. Take the first place in that
     order at which two linked sets have a shingle in common. All their common shingles stand there or later, and
-    make up at least the threshold's share of either set, so both pass the test below for that place's pivot.
+    make up at least the threshold's share of either set, so both pass the test below for that place's pivot. They are
+    also at least ``t / (1 + t)`` of both sizes together, which gives ``reach``, the greatest weight of a partner.
     """
+    together = f"max(remaining) * {threshold.numerator + threshold.denominator} div {threshold.numerator}"
     postings = sets.selectExpr("set_id", "CAST(size(shingles) AS BIGINT) AS n_shingles", "explode(shingles) AS shingle")
     shingles = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("region"))
     shingles = shingles.where("holders > 1").selectExpr("shingle", "CAST(log2(holders) AS INT) AS spread", "region")
@@ -121,8 +124,9 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .count()
         .withColumn("remaining", F.expr(from_here_on))
         .where(_reaches("remaining", threshold))
-        .selectExpr("region", "set_id", f"n_shingles + {SET_OVERHEAD} AS weight")
-        .distinct()
+        .groupBy("region", "set_id", "n_shingles")
+        .agg(F.expr(f"{together} - n_shingles + {SET_OVERHEAD} AS reach"))
+        .selectExpr("region", "set_id", f"n_shingles + {SET_OVERHEAD} AS weight", "reach")
     )
 
 

@@ -4,6 +4,10 @@ A region that is too large for one task is cut into the Voronoi cells of some of
 its window, and an outer region that is cut again. A region that fits a task goes through the same recursion there.
 What pivots cannot shrink is cut into blocks, and every pair of blocks that could hold a link becomes a tile.
 
+A set is a *host* in a region if it could be linked there with a set of its own size. The smaller of two linked sets
+always is, so the others need only meet the hosts. Pages that share a template, but too little else to be linked, are
+no hosts in the template's region, and a crowd of them is not compared at all.
+
 If only the connected groups are wanted, sets that are linked to the same pivot need no comparing, so a crowd of near
 copies costs a few distances for each copy rather than one for each pair.
 """
@@ -29,10 +33,11 @@ from stintworks.partitioning import as_lookup
 # A set weighs its shingles and this much more, so a block's weight bounds its number of sets as well as its bytes.
 SET_OVERHEAD = 256
 
-# An outer region gets new pivots as long as the last ones left at most this share of the weight.
+# An outer region gets new pivots as long as the last ones left at most this share of the hosts' weight.
 _MAX_SHARE_LEFT = 0.9
 
 _OUTER, _LINK = -1, -2
+_IS_HOST = "weight <= reach"
 
 
 @dataclass(frozen=True)
@@ -51,15 +56,16 @@ class JoinRules:
 def join_regions(members: DataFrame, sets: DataFrame, rules: JoinRules, folder: str) -> DataFrame:
     """The links, as ``doc_id`` and ``other_id``, between sets that share a region. A link may come more than once.
 
-    ``members`` has ``region``, ``set_id`` and ``weight``; ``sets`` has ``set_id``, ``doc_id`` and ``shingles``.
+    ``members`` has ``region``, ``set_id``, ``weight`` and ``reach``, the greatest weight of a partner that the set
+    must find in this region. ``sets`` has ``set_id``, ``doc_id`` and ``shingles``.
     """
     outer = members.withColumn("parent_load", F.lit(None).cast("bigint"))
+    is_cut = F.expr(f"load > {rules.block_weight} AND coalesce(load <= {_MAX_SHARE_LEFT} * parent_load, true)")
+    at_home = f"{_IS_HOST} OR total <= {rules.block_weight} AS home"
     settled, links = [], []
     for depth in count():
-        loads = outer.groupBy("region").agg(F.sum("weight").alias("load"))
-        outer = store(outer.join(as_lookup(loads), "region").where("load > weight"), f"{folder}/regions-{depth}")
-        is_cut = F.expr(f"load > {rules.block_weight} AND coalesce(load <= {_MAX_SHARE_LEFT} * parent_load, true)")
-        settled.append(outer.where(~is_cut).selectExpr("region", "set_id", "weight", "true AS home", "false AS joined"))
+        outer = store(_with_possible_partners(outer), f"{folder}/regions-{depth}")
+        settled.append(outer.where(~is_cut).selectExpr("region", "set_id", "weight", at_home, "false AS joined"))
         if outer.where(is_cut).isEmpty():
             break
         placed = store(_cut(outer.where(is_cut), sets, rules), f"{folder}/cells-{depth}")
@@ -67,16 +73,31 @@ def join_regions(members: DataFrame, sets: DataFrame, rules: JoinRules, folder:
         links.append(placed.where(F.col("cell") == _LINK).select("doc_id", "other_id"))
         joined = F.lit(not rules.every_link).alias("joined")
         settled.append(placed.where("cell >= 0").select("region", "set_id", "weight", "home", joined))
-        outer = placed.where(F.col("cell") == _OUTER).selectExpr("region", "set_id", "weight", "load AS parent_load")
+        outer = placed.where(F.col("cell") == _OUTER).selectExpr(*members.columns, "load AS parent_load")
     return reduce(DataFrame.union, links, _join_tiles(reduce(DataFrame.union, settled), sets, rules))
 
 
+def _with_possible_partners(members: DataFrame) -> DataFrame:
+    """The hosts that are not alone and the sets whose size suits some host, before any shingle travels.
+
+    Adds the ``total`` weight of the region, and its ``load``, that of the hosts.
+    """
+    regions = members.groupBy("region").agg(
+        F.sum("weight").alias("total"),
+        F.expr(f"sum(weight) FILTER (WHERE {_IS_HOST}) AS load"),
+        F.expr(f"min(weight) FILTER (WHERE {_IS_HOST}) AS lightest"),
+        F.expr(f"max(reach) FILTER (WHERE {_IS_HOST}) AS furthest"),
+    )
+    suited = "total > weight AND lightest <= reach AND weight <= furthest"
+    return members.join(as_lookup(regions), "region").where(suited).drop("lightest", "furthest")
+
+
 def _cut(members: DataFrame, sets: DataFrame, rules: JoinRules) -> DataFrame:
     """Send each block of a region its pivots, and place the block's sets in cells and windows."""
-    members = members.withColumn("blocks", F.expr(f"ceil(load / {rules.block_weight})"))
+    members = members.withColumn("blocks", F.expr(f"ceil(total / {rules.block_weight})"))
     rank = F.expr("row_number() OVER (PARTITION BY region ORDER BY xxhash64(region, set_id), set_id)")
-    pivots = members.withColumn("pivot", rank).where(F.col("pivot") <= rules.pivots)
-    columns = ("region", "load", "set_id", "weight")
+    pivots = members.where(_IS_HOST).withColumn("pivot", rank).where(F.col("pivot") <= rules.pivots)
+    columns = ("region", "load", "set_id", "weight", "reach")
     rows = (
         members.selectExpr(*columns, "0 AS pivot", "array(pmod(xxhash64(set_id), blocks)) AS targets")
         .union(pivots.selectExpr(*columns, "pivot", "sequence(0, blocks - 1) AS targets"))
@@ -87,10 +108,8 @@ def _cut(members: DataFrame, sets: DataFrame, rules: JoinRules) -> DataFrame:
     def place_block(block):
         return _place(block, rules)
 
-    return rows.groupBy("region", "block").applyInArrow(
-        place_block,
-        "region long, load long, set_id long, weight long, doc_id long, cell long, home boolean, other_id long",
-    )
+    placed = ", ".join(f"{name} long" for name in (*columns, "doc_id", "cell")) + ", home boolean, other_id long"
+    return rows.groupBy("region", "block").applyInArrow(place_block, placed)
 
 
 def _place(block: pa.Table, rules: JoinRules) -> pa.Table:
@@ -112,7 +131,7 @@ def _place(block: pa.Table, rules: JoinRules) -> pa.Table:
     linked = np.flatnonzero(group != np.arange(len(block)))
 
     rows = np.concatenate([np.arange(n_sets), visitor, linked])
-    placed = block.select(["region", "load", "set_id", "weight", "doc_id"]).take(rows)
+    placed = block.select(["region", "load", "set_id", "weight", "reach", "doc_id"]).take(rows)
     return (
         placed.append_column("cell", [np.concatenate([homes, visited, np.full(len(linked), _LINK)])])
         .append_column("home", [np.arange(len(rows)) < n_sets])

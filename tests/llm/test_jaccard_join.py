@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stintworks.llm import region_join
 from stintworks.llm.components import connected_components, local_components
 from stintworks.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from stintworks.llm.voronoi import Voronoi, links_within
@@ -76,6 +77,22 @@ def test_every_link_between_classes_is_found(spark, texts):
     assert sorted(map(tuple, found.links.collect())) == sorted(expected)
 
 
+def test_a_crowd_of_templated_pages_is_not_compared_with_itself(spark, monkeypatch):
+    travelled, join_tile = spark.sparkContext.accumulator(0), region_join._join_tile
+
+    def counted(tile, rules):
+        travelled.add(len(tile))
+        return join_tile(tile, rules)
+
+    monkeypatch.setattr(region_join, "_join_tile", counted)
+    # Two pages are 80 / 120 alike, and each is 80 / 100 like its bare template. Only the first template is a document.
+    first, second = (" ".join(f"{name}{number}" for number in range(84)) for name in "ab")
+    pages = [(first, second)[n % 2] + "".join(f" own{n}x{word}" for word in range(20)) for n in range(1, 1201)]
+    found = near_duplicate_groups(documents(spark, [first, *pages]), **SMALL_TASKS)
+    assert {row.doc_id: row.component_id for row in found.collect()} == {n: n % 2 * n for n in range(1201)}
+    assert 600 < travelled.value < 700
+
+
 def test_one_document_of_each_group_stays_with_its_own_columns(spark):
     ids, made = [5, 3, 3, None, 8, 9, 9], ["a b c", "A B C", "A B C", "a b c", None, "other", "a b c"]
     docs = with_columns_named(documents(spark, made, ids), "component_id", "n_shingles", "row")
@@ -111,6 +128,11 @@ def test_only_sets_near_a_boundary_visit_another_cell():
     assert np.argwhere(cells.visits).tolist() == [[2, 0]]
 
 
+def test_a_block_may_hold_nothing_but_its_pivots():
+    pivots = pa.array([[1, 2, 3]])
+    assert Voronoi(pivots[:0], pivots, Fraction(3, 4)).home.tolist() == []
+
+
 def test_components_of_a_chain_and_a_hub(spark, tmp_path):
     chain = random.Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99)), (100, 100), (7, chain[0])]
