@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import literal, literals
 from stintworks.llm.frames import restore_row, store, text_or_empty, whole_row
-from stintworks.partitioning import as_lookup, splittable
+from stintworks.partitioning import as_lookup, full_partition_count, splittable, spread_by
 from stintworks.sources.scratch import scratch_folder, work_folder
 
 # The patterns of the protected entities. The look-behinds and possessive repeats change no match: they keep Java's
@@ -42,6 +42,10 @@ TERM = "term"
 KINDS = (*PATTERNS, TERM)
 REMOVED = "[REMOVED]"
 
+# A text's terms get one salt for every so many pairs of a term and an entity, up to several for each partition.
+PAIRS_PER_SALT = 50_000
+_SALTS_PER_PARTITION = 16
+
 _TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + CAST(
@@ -114,19 +118,18 @@ def _findings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
         entities = store(_entities(searched), f"{folder}/entities")
         mentions = store(_mentions(entities), f"{folder}/mentions")
         exposed = splittable(searched.join(mentions, "digest", "left_semi")).dropDuplicates(["digest"])
-        terms = _matches(exposed, {TERM: _TERM_PATTERN}).withColumn("term", F.lower("value"))
-        terms = store(_placed(terms).select("digest", "term", *_PLACE), f"{folder}/terms")
+        exposed = store(exposed, f"{folder}/exposed")
         frequencies = store(_document_frequencies(texts), f"{folder}/frequencies")
 
         n_documents = texts.count()
-        vocabulary = store(_vocabulary(terms, entities, frequencies), f"{folder}/vocabulary")
+        vocabulary = store(_vocabulary(exposed, entities, frequencies), f"{folder}/vocabulary")
         by_kind = store(_kind_disclosures(vocabulary, mentions, frequencies, n_documents), f"{folder}/kinds")
-        disclosures = _disclosures(vocabulary, mentions, by_kind, n_documents, rules)
-        revealing = _revealing_terms(disclosures, frequencies, n_documents, rules)
-        replacements = _replacements(terms, mentions, store(revealing, f"{folder}/revealing"))
-        spans = entities.selectExpr("digest", "kind", *_PLACE, "concat('[', upper(kind), ']') AS replacement").union(
-            terms.join(replacements, ["digest", "term"]).selectExpr("digest", literal(TERM), *_PLACE, "replacement")
-        )
+        meetings = _meetings(vocabulary, mentions, n_documents, rules, folder)
+        disclosures = _disclosures(meetings, by_kind, n_documents, rules)
+        revealing = store(_revealing_terms(disclosures, frequencies, n_documents, rules), f"{folder}/revealing")
+        replacements = store(_replacements(meetings, revealing), f"{folder}/replacements")
+        spans = entities.selectExpr("digest", "kind", *_PLACE, "concat('[', upper(kind), ']') AS replacement")
+        spans = spans.union(_term_spans(exposed, replacements))
         return store(_by_text(spans), work_folder(spark, "personal-data-spans"))
 
 
@@ -195,10 +198,10 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return texts.selectExpr(_distinct_terms("text")).groupBy("term").agg(F.count("*").alias("n_term"))
 
 
-def _vocabulary(terms: DataFrame, entities: DataFrame, frequencies: DataFrame) -> DataFrame:
+def _vocabulary(texts: DataFrame, entities: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The distinct terms of each text, with ``n_term`` and whether they are ``spelt`` out in one of its entities."""
     return (
-        terms.selectExpr("digest", "term", "false AS spelt")
+        texts.selectExpr("digest", _distinct_terms("text"), "false AS spelt")
         .union(entities.selectExpr("digest", _distinct_terms("value"), "true"))
         .groupBy("digest", "term")
         .agg(F.max("spelt").alias("spelt"))
@@ -206,8 +209,26 @@ def _vocabulary(terms: DataFrame, entities: DataFrame, frequencies: DataFrame) -
     )
 
 
-def _co_occurrences(terms: DataFrame, mentions: DataFrame) -> DataFrame:
-    return as_lookup(terms.select("digest", "term").distinct()).join(mentions, "digest")
+def _meetings(
+    vocabulary: DataFrame, mentions: DataFrame, n_documents: int, rules: DisclosureRules, folder: str
+) -> DataFrame:
+    """Each text's terms beside its entities, but for the pairs that their two frequencies already rule out.
+
+    A term meets an entity in at most all of the entity's documents, so beyond a frequency it cannot disclose enough.
+    A text with many of both is much work for few bytes, which Spark cannot see, so its terms are salted.
+    """
+    # One more than the bound keeps rounding from ruling out a term that lies just on it.
+    commonest = f"1 + n_entity * pow({n_documents} / n_entity, 1 - {rules.max_disclosure})"
+    mentions = mentions.withColumn("commonest", F.expr(commonest))
+    by_text = mentions.groupBy("digest").agg(F.max("commonest").alias("bound"), F.count("*").alias("entities"))
+    rare = store(vocabulary.join(by_text, "digest").where("n_term <= bound"), f"{folder}/rare-terms")
+
+    needed = f"least(ceil(sum(entities) / {PAIRS_PER_SALT}), {_SALTS_PER_PARTITION * full_partition_count(rare)})"
+    salts = rare.groupBy("digest").agg(F.expr(f"{needed} AS salts"))
+    terms = rare.join(salts, "digest").selectExpr(*vocabulary.columns, "pmod(xxhash64(term), salts) AS salt")
+    entities = mentions.join(salts, "digest").selectExpr(*mentions.columns, "explode(sequence(0, salts - 1)) AS salt")
+    key = ["digest", "salt"]
+    return spread_by(terms, *key).join(spread_by(entities, *key), key).where("n_term <= commonest")
 
 
 def _share(n_protected: str, n_documents: int) -> str:
@@ -231,17 +252,15 @@ def _kind_disclosures(
     )
 
 
-def _disclosures(
-    vocabulary: DataFrame, mentions: DataFrame, by_kind: DataFrame, n_documents: int, rules: DisclosureRules
-) -> DataFrame:
-    """The smoothed ``disclosure`` of every entity by every term that it meets."""
+def _disclosures(meetings: DataFrame, by_kind: DataFrame, n_documents: int, rules: DisclosureRules) -> DataFrame:
+    """The smoothed ``disclosure`` of entities by the terms that reach the threshold before smoothing lowers it."""
     weight = f"IF(spelt, 1, least(1, (n_both + texts - 1) / {rules.full_evidence}))"
     return (
-        vocabulary.join(mentions, "digest")
-        .groupBy("entity", "kind", "n_entity", "term", "n_term")
+        meetings.groupBy("entity", "kind", "n_entity", "term", "n_term")
         .agg(F.sum("copies").alias("n_both"), F.count("*").alias("texts"), F.max("spelt").alias("spelt"))
-        .join(F.broadcast(by_kind), ["kind", "n_term"])
         .withColumn("own", F.expr(_share("n_entity", n_documents)))
+        .where(F.col("own") >= rules.max_disclosure)
+        .join(by_kind, ["kind", "n_term"])
         .selectExpr("entity", "n_entity", "term", f"own - (1 - {weight}) * greatest(0, own - of_kind) AS disclosure")
     )
 
@@ -264,19 +283,25 @@ def _revealing_terms(
     )
 
 
-def _replacements(terms: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+def _replacements(meetings: DataFrame, revealing: DataFrame) -> DataFrame:
     """What stands in for a term in each text where it reveals an entity. A stem must be safe for all that it reveals.
 
     A text meets only its own terms: an address in a common footer has very many texts and very many revealing terms.
     """
     return (
-        _co_occurrences(terms.join(revealing.select("term"), "term", "left_semi"), mentions)
-        .join(revealing, ["entity", "term"])
+        meetings.join(revealing, ["entity", "term"])
         .groupBy("digest", "term")
         .agg(F.expr(f"IF(every(generalised), concat(min(stem), '*'), {literal(REMOVED)}) AS replacement"))
     )
 
 
+def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Where the replaced terms stand. Only the texts that have one are searched."""
+    terms = _matches(texts.join(replacements, "digest", "left_semi"), {TERM: _TERM_PATTERN})
+    placed = _placed(terms).withColumn("term", F.lower("value"))
+    return placed.join(replacements, ["digest", "term"]).selectExpr("digest", "kind", *_PLACE, "replacement")
+
+
 def _by_text(spans: DataFrame) -> DataFrame:
     """Gather each text's spans. One that lies inside earlier ones needs no edit, and is dropped if it is a term."""
     order = "byte_start, byte_end DESC, rank ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
 
 from stintworks.llm import pii
 from stintworks.llm.pii import DisclosureRules, redact, sanitise
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_columns_named
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_columns_named, words
 
 CARD = "4111 1111 1111 1111"
 
@@ -31,6 +36,83 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def terms_of(text: str) -> set[str]:
+    return set(re.findall(r"[^\W_]+", text.lower()))
+
+
+def revealing_terms(texts: list[str], rules: DisclosureRules) -> list[set[str]]:
+    """The terms of each text that disclose one of its entities, by scoring every pair."""
+    terms = list(map(terms_of, texts))
+    entities = [{(kind, text[start:end]) for kind, start, end in entity_spans(text)} for text in texts]
+    spelt = [terms_of(" ".join(value for _, value in found)) for found in entities]
+    with_term, with_entity, with_kind = defaultdict(set), defaultdict(set), defaultdict(set)
+    for number in range(len(texts)):
+        for term in terms[number]:
+            with_term[term].add(number)
+        for entity in entities[number]:
+            with_entity[entity].add(number)
+            with_kind[entity[0]].add(number)
+
+    def share(n_both: float, n_term: int, n_protected: int) -> float:
+        return math.log(n_both * len(texts) / (n_term * n_protected)) / math.log(len(texts) / n_protected)
+
+    def disclosure(entity: tuple[str, str], term: str) -> float:
+        both, n_term, kind = with_entity[entity] & with_term[term], len(with_term[term]), with_kind[entity[0]]
+        peers = [len(holders & kind) for holders in with_term.values() if len(holders) == n_term]
+        of_kind = max(0, share(sum(peers) / len(peers), n_term, len(kind)))
+        points = len(both) + len({texts[number] for number in both}) - 1
+        weight = 1 if any(term in spelt[number] for number in both) else min(1, points / rules.full_evidence)
+        own = share(len(both), n_term, len(with_entity[entity]))
+        return weight * own + (1 - weight) * min(own, of_kind)
+
+    return [
+        {term for term in held if any(disclosure(entity, term) >= rules.max_disclosure for entity in found)}
+        for held, found in zip(terms, entities)
+    ]
+
+
+@pytest.mark.parametrize("threshold", [0.95, 0.61])
+def test_term_spans_equal_those_of_scoring_every_pair(spark, threshold):
+    chance = random.Random(2)
+    owners = [(f"Name{n}", f"{words(chance, 1)[0]}x{n}@example.org" if n % 2 else f"10.0.0.{n}") for n in range(40)]
+    texts = []
+    for _ in range(250):
+        parts = words(chance, 12)
+        for name, entity in chance.sample(owners, chance.choice([0, 0, 0, 1, 2])):
+            parts += chance.choice([[name, entity]] * 4 + [[name], [entity]])
+        texts += [", ".join(chance.sample(parts, len(parts)))] * chance.choice([1, 1, 1, 1, 2, 4])
+    rules = DisclosureRules(max_disclosure=threshold)
+    expected = [
+        [
+            match.span()
+            for match in re.finditer(r"[^\W_]+", text)
+            if match[0].lower() in revealing
+            and not any(start <= match.start() and match.end() <= end for _, start, end in entity_spans(text))
+        ]
+        for text, revealing in zip(texts, revealing_terms(texts, rules))
+    ]
+    rows = by_id(sanitise(documents(spark, texts), rules))
+    assert [[span[1:] for span in rows[n].spans if span.kind == "term"] for n in range(len(texts))] == expected
+    assert sum(map(len, expected)) > 100
+
+
+def test_a_text_with_many_recurring_entities_is_shared_among_tasks(spark, monkeypatch):
+    by_task, met, meetings = Counter(), set(), pii._meetings
+
+    def watched(*tables):
+        rows = meetings(*tables)
+        by_task.update(dict(rows.groupBy(F.spark_partition_id()).count().collect()))
+        met.update(row.term for row in rows.select("term").distinct().collect())
+        return rows
+
+    monkeypatch.setattr(pii, "_meetings", watched)
+    entries = [f"{number:04}name is box{number}@example.org" for number in range(1000)]
+    rows = by_id(redact(documents(spark, [" ".join(entries), *entries])))
+    assert rows[0].text == " ".join(["[REMOVED] is [EMAIL]"] * 1000)
+    assert by_task.total() == 1000 * 2000 + 2000 and max(by_task.values()) < by_task.total() / 3
+    assert met.isdisjoint({"is", "example", "org"})
+
+
 def test_entities_equal_the_plain_patterns(spark):
     chance = random.Random(1)
     parts = [*"@.+- _a1é🏁\n", "25", "256", "007", "1.2.", "b.c", "(555) ", "+1 ", "1234", CARD, "x@y.z"]
