@@ -22,6 +22,10 @@ from stintworks.sources.scratch import materialize
 # Tasks work through their texts in slices of about this size, which bounds their working arrays.
 SLICE_BYTES = 1 << 20
 
+# An Arrow batch need hold no more than a few slices.
+BATCH_BYTES = 4 * SLICE_BYTES
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # For each session that is storing steps: how many, and its own value of the setting above.
@@ -40,6 +44,16 @@ def total_text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of about ``BATCH_BYTES``, unless the session has a limit of its own.
+
+    A batch lies outside the heap, once in the executor and once in its worker, and both allocators keep that space
+    afterwards. A text that is longer than the limit still travels whole.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a slice holds at most ``slice_bytes`` of ``text`` besides its first row."""
     sizes = pc.binary_length(batch["text"]).to_numpy()

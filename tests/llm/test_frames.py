@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from stintworks.llm.frames import _SHUFFLE_CLEANUP, _shuffle_cleanup
+import pyarrow as pa
+
+from stintworks.llm.frames import _BATCH_LIMIT, _SHUFFLE_CLEANUP, BATCH_BYTES, _shuffle_cleanup, bound_arrow_batches
 from tests.support import settings
 
 
@@ -14,3 +16,23 @@ def test_steps_that_overlap_leave_the_sessions_setting_as_it_was(spark):
         assert spark.conf.get(_SHUFFLE_CLEANUP) == "true"
         second.close()
         assert spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+
+
+def test_bounded_batches_are_small_and_still_hold_whole_texts(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"lengths": [[len(text) for text in batch["text"].to_pylist()]]})
+
+    length = f"if(id = 199, {2 * BATCH_BYTES}, 100000)"
+    texts = spark.range(200, numPartitions=1).selectExpr(f"repeat('x', {length}) AS text")
+    spark.conf.unset(_BATCH_LIMIT)
+    bound_arrow_batches(spark)
+    batches = [row.lengths for row in texts.mapInArrow(measure, "lengths array<bigint>").collect()]
+    assert [length for batch in batches for length in batch] == [100_000] * 199 + [2 * BATCH_BYTES]
+    assert max(sum(batch[:-1]) for batch in batches) <= BATCH_BYTES
+
+
+def test_a_sessions_own_batch_limit_stays(spark):
+    with settings(spark, {_BATCH_LIMIT: "1000"}):
+        bound_arrow_batches(spark)
+        assert spark.conf.get(_BATCH_LIMIT) == "1000"
