@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All stages
 work on whole texts of any length and pass an empty table on. All but the last keep further columns, whatever their
-names.
+names. The stages that send texts to Python bound the session's Arrow batches by bytes, unless it has its own limit.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintworks.llm import bpe, jaccard_join, mixing, pii, quality, queries
-from stintworks.llm.frames import store
+from stintworks.llm.frames import bound_arrow_batches, store
 from stintworks.session import build_session
 from stintworks.sources.filesystem import NewFolder
 from stintworks.sources.scratch import scratch_scope, work_folder
@@ -24,6 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts are scored like any short text, and repeated rows all stay or all go.
     """
+    bound_arrow_batches(spark)
     return quality.keep_good(docs, queries.quality_model(docs, sf_dir), queries.DECISION_THRESHOLD)
 
 
@@ -32,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without words or without an id all stay, and so does every row that is repeated under a kept id.
     """
+    bound_arrow_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -56,6 +58,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text has none. Of the other columns, only ``doc_id``, ``lang`` and ``source`` stay.
     """
+    bound_arrow_batches(spark)
     model = bpe.BpeModel.from_file(queries.tokenizer_path(queries.BPE_FILE))
     encoded = bpe.encode(docs, model, keep=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
