@@ -27,6 +27,7 @@ from stintworks.jobs import (
     publish,
     race_reports,
     rebuild,
+    refresh,
     sync,
 )
 from stintworks.operators import delivery_checks, drivers, load_checks, lookups, telemetry_checks
@@ -148,7 +149,7 @@ def _store_telemetry(spark: SparkSession, args: Args) -> None:
     """Store laps and telemetry in buckets by lap, for enriching them again and again."""
     tables = InputTables(spark, args.tables).for_seasons(args.seasons)
     if args.timing_only:
-        LapStore(spark, args.store).replace_laps(tables.typed("laps"))
+        LapStore(spark, args.store).replace_laps(tables.typed("laps"), tables.seasons)
     else:
         enrich.store_telemetry(tables, args.store, args.buckets)
 
@@ -159,6 +160,12 @@ def _enrich_stored(spark: SparkSession, args: Args) -> DataFrame:
     return enrich.enrich_stored_laps(LapStore(spark, args.store))
 
 
+@_command("refresh-enriched", "store", "output")
+def _refresh_enriched(spark: SparkSession, args: Args) -> DataFrame:
+    """Bring a table of enriched laps in step with a lap store, measuring only what has changed."""
+    return refresh.refresh_enriched_laps(LapStore(spark, args.store), args.output)
+
+
 @_command("check-timing", "tables", "output", "--seasons")
 def _check_timing(spark: SparkSession, args: Args) -> DataFrame:
     """Check each race lap's clocks and speed traps against its telemetry."""

@@ -41,7 +41,11 @@ def enrich_laps(laps: DataFrame, telemetry: DataFrame, metrics: Sequence[str] =
 
 def with_sector_metrics(laps: DataFrame, samples: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """As ``enrich_laps``, given the ``lap_samples`` of these laps."""
-    measured = sectors.sector_metrics(sectors.into_sectors(samples), metrics)
+    return with_measured_sectors(laps, sectors.sector_metrics(sectors.into_sectors(samples), metrics), metrics)
+
+
+def with_measured_sectors(laps: DataFrame, measured: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """As ``enrich_laps``, given the ``sector_metrics`` of these laps."""
     pivoted = {f"sector{n}": f"first(struct({', '.join(metrics)})) FILTER (WHERE sector = {n})" for n in SECTORS}
     flat = (f"{sector}.{metric} AS {sector}_{metric}" for sector in pivoted for metric in metrics)
     return _join_per_version(laps, measured, pivoted).selectExpr(*map(identifier, laps.columns), *flat)

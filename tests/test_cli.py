@@ -40,6 +40,7 @@ def test_a_command_shows_its_report(tables, tmp_path, capsys, arguments, shown):
     [
         ("export-lake {tables} {out}/a --camel-case; load-lake {out}/a {out}/b; laps {out}/b --seasons 2023", "AAA"),
         ("store-telemetry {tables} {out} --buckets 2; enrich-stored {out}", "AAA"),
+        ("store-telemetry {tables} {out}/store --buckets 2; refresh-enriched {out}/store {out}/laps", ",new,0,"),
         ("export-laps {tables} {out}; export-laps {tables} {out}; superseded {out}", "master_laps/v000001-"),
     ],
 )
