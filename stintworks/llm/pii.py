@@ -200,9 +200,10 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
 
 def _vocabulary(texts: DataFrame, entities: DataFrame, frequencies: DataFrame) -> DataFrame:
     """The distinct terms of each text, with ``n_term`` and whether they are ``spelt`` out in one of its entities."""
+    parts = texts.selectExpr("digest", "text", "false AS spelt").union(entities.selectExpr("digest", "value", "true"))
     return (
-        texts.selectExpr("digest", _distinct_terms("text"), "false AS spelt")
-        .union(entities.selectExpr("digest", _distinct_terms("value"), "true"))
+        spread_by(parts, "digest")
+        .selectExpr("digest", _distinct_terms("text"), "spelt")
         .groupBy("digest", "term")
         .agg(F.max("spelt").alias("spelt"))
         .join(frequencies, "term")
@@ -296,8 +297,11 @@ def _replacements(meetings: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
-    """Where the replaced terms stand. Only the texts that have one are searched."""
-    terms = _matches(texts.join(replacements, "digest", "left_semi"), {TERM: _TERM_PATTERN})
+    """Where the replaced terms stand. Only the texts that have one are searched.
+
+    A text is far smaller than the rows of its words, so it is shuffled first, and its words are placed where it lands.
+    """
+    terms = _matches(spread_by(texts.join(replacements, "digest", "left_semi"), "digest"), {TERM: _TERM_PATTERN})
     placed = _placed(terms).withColumn("term", F.lower("value"))
     return placed.join(replacements, ["digest", "term"]).selectExpr("digest", "kind", *_PLACE, "replacement")
 
