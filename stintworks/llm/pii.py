@@ -133,18 +133,19 @@ def _findings(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
         return store(_by_text(spans), work_folder(spark, "personal-data-spans"))
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+def _matches(texts: DataFrame, patterns: Mapping[str, str], *carried: str) -> DataFrame:
     """A row for each match, with its number and the characters and bytes since the end of the match before."""
     searches = ", ".join(
         f"{literal(kind)}, regexp_extract_all(text, {literal(pattern)}, 0), split(text, {literal(pattern)})"
         for kind, pattern in patterns.items()
     )
     return (
-        texts.selectExpr("digest", f"stack({len(patterns)}, {searches}) AS (kind, value, gap)")
-        .selectExpr("digest", "kind", "posexplode(arrays_zip(value, gap)) AS (number, found)")
+        texts.selectExpr("digest", *carried, f"stack({len(patterns)}, {searches}) AS (kind, value, gap)")
+        .selectExpr("digest", *carried, "kind", "posexplode(arrays_zip(value, gap)) AS (number, found)")
         .where("found.value IS NOT NULL")
         .selectExpr(
             "digest",
+            *carried,
             "kind",
             "number",
             "found.value AS value",
@@ -300,9 +301,21 @@ def _term_spans(texts: DataFrame, replacements: DataFrame) -> DataFrame:
     """Where the replaced terms stand. Only the texts that have one are searched.
 
     A text is far smaller than the rows of its words, so it is shuffled first, and its words are placed where it lands.
+    Its screen of 4,096 bits has one set for each replaced term, and only the words that hit such a bit travel on.
     """
-    terms = _matches(spread_by(texts.join(replacements, "digest", "left_semi"), "digest"), {TERM: _TERM_PATTERN})
-    placed = _placed(terms).withColumn("term", F.lower("value"))
+    word, bit = "hash(term) & 63", "shiftleft(1L, shiftright(hash(term), 6) & 63)"
+    screens = (
+        replacements.groupBy("digest", F.expr(f"{word} AS word"))
+        .agg(F.expr(f"bit_or({bit}) AS bits"))
+        .groupBy("digest")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS screen"))
+    )
+    terms = (
+        _matches(spread_by(texts, "digest").join(screens, "digest"), {TERM: _TERM_PATTERN}, "screen")
+        .withColumn("term", F.lower("value"))
+        .withColumn("hits", F.expr(f"(try_element_at(screen, {word}) & {bit}) != 0"))
+    )
+    placed = _placed(terms.drop("screen")).where("hits")
     return placed.join(replacements, ["digest", "term"]).selectExpr("digest", "kind", *_PLACE, "replacement")
 
 
