@@ -19,7 +19,7 @@ from stintworks.functions.names import folder_name
 from stintworks.jobs.findings import report_findings
 from stintworks.jobs.load import TIME_COLUMNS
 from stintworks.operators import events
-from stintworks.operators.enrichment import denormalize_laps, enrich_laps
+from stintworks.operators.enrichment import denormalize_laps, enrich_laps, sound_seasons
 from stintworks.operators.frames import consolidate
 from stintworks.operators.lap_assignment import assign_laps
 from stintworks.schemas import (
@@ -130,10 +130,16 @@ def export_wide_laps(
     """
     spark, tables, target = tables.spark, tables.for_seasons(seasons), CsvLake(tables.spark, lake)
     as_text = {name: F.expr(duration_text(name)) for name in TIME_COLUMNS[LAP_TABLE]}
+    laps, calendar = tables.typed("laps"), tables.raw("race_events")
+    # The facts are joined while the rows are narrow, so that no wide row is ever shuffled.
+    final = denormalize_laps(laps, calendar).withColumn("is_final", F.lit(True))
+    laps = consolidate([final, laps.join(F.broadcast(sound_seasons(calendar)), "race_year", "anti")])
     with scratch_folder(spark, "wide-laps") as scratch:
-        enriched = enrich_laps(tables.typed("laps"), tables.typed("telemetry", ["session_time"]))
-        enriched = materialize(enriched.withColumns(as_text), f"{scratch}/enriched")
-        datasets = {ENRICHED_LAPS: enriched, FINAL_LAPS: denormalize_laps(enriched, tables.raw("race_events"))}
+        wide = enrich_laps(laps, tables.typed("telemetry", ["session_time"]))
+        wide = materialize(wide.withColumns(as_text), f"{scratch}/enriched")
+        enriched = wide.drop(*events.EVENT_FACTS, "is_final")
+        final = wide.where("is_final").select(*enriched.columns, *events.EVENT_FACTS)
+        datasets = {ENRICHED_LAPS: enriched, FINAL_LAPS: final}
         filled = target.write_seasons(datasets, heading)
     held_back = sorted(set(filled[ENRICHED_LAPS]) - set(filled[FINAL_LAPS]))
     if held_back:
