@@ -10,6 +10,8 @@ samples are filed by event first, so a batch opens only the folders of its own e
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +23,21 @@ from stintworks.functions.durations import to_micros
 from stintworks.functions.expressions import first_label, named
 from stintworks.operators.frames import consolidate
 from stintworks.operators.ranks import first_per_group
+from stintworks.partitioning import task_count
 from stintworks.schemas import TELEMETRY, TELEMETRY_FILE, TELEMETRY_LAP
-from stintworks.sources.buckets import EVENT_BUCKETS, BucketFolders, touched_buckets
+from stintworks.sources.buckets import EVENT_BUCKETS, BucketFolders
 from stintworks.sources.filesystem import existing
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import on_changes
 
 SAMPLE_KEY = [*TELEMETRY_LAP, "session_time"]
 
+# A task sorts and writes about this many samples, however large the batch is.
+SAMPLES_PER_TASK = 1_000_000
+
+# Of the rows of one key, a stored one comes first, and then the one that was taken first.
+_PRECEDENCE = "batch, sample_date NULLS LAST"
+
 _SCHEMAS = {
     "quarantine": f"{TELEMETRY.raw_ddl}, reason string",
     "arrivals": "race_year bigint, event_dir string, driver string, arrived bigint",
@@ -74,11 +83,12 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_batch(folder: str, buckets: int, batch: DataFrame, number: int) -> None:
     folders = _sample_folders(batch.sparkSession, folder)
-    batch = batch.withColumn("bucket", folders.bucket_of(("race_year", "event_dir"), buckets)).persist()
-    earlier = folders.read(touched_buckets(batch)).where(f"batch < {number}")
+    batch = batch.withColumn("bucket", folders.bucket_of(("race_year", "event_dir"), buckets))
+    sizes = _bucket_sizes(batch)
+    earlier = folders.read(list(sizes)).where(f"batch < {number}").select(*SAMPLE_KEY, "bucket", "batch")
     good = with_types(batch, TELEMETRY).where("lap_number IS NOT NULL AND session_time IS NOT NULL")
-    firsts = first_per_group(good, SAMPLE_KEY, "sample_date NULLS LAST", 1, "copy")
-    fresh = firsts.join(earlier, SAMPLE_KEY, "anti").select(*good.columns, F.lit(number).alias("batch")).persist()
+    candidates = consolidate([good.withColumn("batch", F.lit(number)), earlier])
+    fresh = _first_of_each_key(candidates, sizes + _bucket_sizes(earlier)).where(f"batch >= {number}")
     notes = {
         "quarantine": batch.select(*TELEMETRY.types, *named(reason=_REASON)).where("reason IS NOT NULL"),
         "arrivals": batch.groupBy(*TELEMETRY_FILE).agg(*named(arrived="count(*)")),
@@ -88,13 +98,33 @@ def _store_batch(folder: str, buckets: int, batch: DataFrame, number: int) -> No
         if name in notes:
             notes[name].write.mode("overwrite").parquet(f"{folder}/{name}/batch={number}")
         else:
-            folders.overwrite(fresh, SAMPLE_KEY, inner_folders=["batch"])
+            folders.overwrite_as_spread(fresh, inner_folders=["batch"])
+
+    run_concurrently(batch.sparkSession, write, ["samples", *notes])
+
+
+def _bucket_sizes(rows: DataFrame) -> Counter[str]:
+    return Counter(dict(rows.groupBy("bucket").count().collect()))
+
+
+def _first_of_each_key(samples: DataFrame, sizes: Counter[str]) -> DataFrame:
+    """One row for each key, from a shuffle that is sized by the rows of the buckets and that leaves them fit to write.
 
-    try:
-        run_concurrently(batch.sparkSession, write, ["samples", *notes])
-    finally:
-        fresh.unpersist()
-        batch.unpersist()
+    A bucket that is too large for one task is cut into shares by key. Its repeats are thinned out beforehand, from
+    the tasks that read them on, since a single key may be what makes it large.
+    """
+    places, crowded = ["bucket"], defaultdict(list)
+    for bucket, size in sizes.items():
+        if size > SAMPLES_PER_TASK:
+            crowded[math.ceil(size / SAMPLES_PER_TASK)].append(bucket)
+    if crowded:
+        shares = F.coalesce(*(F.when(F.col("bucket").isin(listed), count) for count, listed in crowded.items()))
+        thinned = first_per_group(samples.where(shares.isNotNull()), SAMPLE_KEY, _PRECEDENCE, 1, "copy").drop("copy")
+        share = F.coalesce(F.pmod(F.xxhash64(*SAMPLE_KEY), shares), F.lit(0))
+        samples = samples.where(shares.isNull()).unionByName(thinned).withColumn("share", share)
+        places.append("share")
+    spread = samples.repartition(task_count(samples, sizes.total(), SAMPLES_PER_TASK), *places)
+    return first_per_group(spread, [*places, *SAMPLE_KEY], _PRECEDENCE, 1, "copy").drop("copy", "share")
 
 
 def _sample_folders(spark: SparkSession, folder: str) -> BucketFolders:

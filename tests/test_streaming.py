@@ -7,7 +7,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from stintworks.sources.buckets import BucketFolders
 from stintworks.sources.tables import InputTables
 from stintworks.streaming import lap_weather, season_totals, sector_speeds, stint_tracker, telemetry_ingest
 from stintworks.streaming.runner import catch_up, checkpoint_path
@@ -116,3 +118,22 @@ def test_a_batch_of_one_event_needs_no_file_of_any_other(spark, tmp_path, out, j
         file.write_bytes(content)
     counted = {"ingest": "stored_samples", "speeds": "sample_count", "stints": "laps_seen"}[job]
     assert rows_of(read(), counted) == [(1,)] * 11 + [(2,)]
+
+
+def test_a_large_batch_is_ingested_in_tasks_of_bounded_size(spark, tmp_path, out, monkeypatch):
+    arriving, shares, overwrite = InputTables(spark, str(tmp_path / "in")), [], BucketFolders.overwrite_as_spread
+
+    def counted(folders, rows, inner_folders):
+        shares.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        overwrite(folders, rows, inner_folders)
+
+    monkeypatch.setattr(telemetry_ingest, "SAMPLES_PER_TASK", 50)
+    monkeypatch.setattr(BucketFolders, "overwrite_as_spread", counted)
+    for seconds, speed in ((range(3000), 1.0), (range(2900, 3100), 2.0)):
+        samples = [{"session_time": clock(second), "speed": speed} for second in [*seconds, *[2950] * 500]]
+        samples += [{"event_dir": "Small", "session_time": clock(1), "speed": speed}] * 2
+        raw(spark, "telemetry", samples).write.mode("append").parquet(f"{arriving.folder}/telemetry.parquet")
+        catch_up(telemetry_ingest.ingest_telemetry(arriving.stream("telemetry"), out))
+    stored = telemetry_ingest.read_table(spark, out, "samples")
+    assert rows_of(stored.groupBy("batch", "speed").count()) == [(0, 1.0, 3001), (1, 2.0, 100)]
+    assert sum(shares) == 3101 and max(shares) < 300
