@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from stintworks.jobs import extract
+from stintworks.jobs import extract, lake_load
 from stintworks.sources.csv_datasets import CsvLake
 from stintworks.sources.scratch import materialize
 from stintworks.sources.tables import InputTables
+from stintworks.sources.warehouse import LAP_TABLE
 from tests.support import clock, executed_plan, rows_of, settings, write_tables
 
 
@@ -45,3 +46,10 @@ def test_the_export_of_enriched_and_final_laps(tables, tmp_path, monkeypatch):
         (2023, "laps_enriched", 1, 85),
         (2023, "laps_enriched_final", 1, 90),
     ]
+
+
+def test_the_export_of_the_warehouse_tables(tables, tmp_path, monkeypatch):
+    handed = {}
+    monkeypatch.setattr(CsvLake, "write_seasons", lambda lake, datasets, heading: handed.update(datasets))
+    lake_load.export_lake(tables, None, str(tmp_path / "lake"))
+    assert not is_shuffled_after_measuring(handed[LAP_TABLE])
