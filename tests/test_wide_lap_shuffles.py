@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stintworks.jobs import extract, lake_load
+from stintworks.jobs import extract, lake_load, load
 from stintworks.sources.csv_datasets import CsvLake
 from stintworks.sources.scratch import materialize
 from stintworks.sources.tables import InputTables
@@ -26,6 +26,10 @@ def is_shuffled_after_measuring(rows):
     return not join or "Exchange" in above
 
 
+def test_the_lap_table_of_the_warehouse(tables):
+    assert not is_shuffled_after_measuring(load.wide_laps(tables))
+
+
 def test_the_export_of_enriched_and_final_laps(tables, tmp_path, monkeypatch):
     shuffled, write_seasons = [], CsvLake.write_seasons
 
