@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -171,6 +172,21 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def tasks_started(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of tasks of each stage that the block started."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    tasks.extend(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+
 def executed_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     frame.toArrow()
