@@ -165,7 +165,9 @@ def replace_files(rows: DataFrame, path: str, keys: Sequence[str], order_by: str
     Spark puts the new files in place only when all are complete, so a run that fails before then changes nothing.
     """
     writer = _writer(spread_by(rows, *keys).sortWithinPartitions(*keys, order_by), headings)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path)
+    # An overwrite moves its folders into place one by one. With nothing to replace, they can move as whole trees.
+    mode = "overwrite" if Location(rows.sparkSession, path).exists() else "append"
+    writer.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).csv(path)
 
 
 def _listed(manifest: dict | None) -> list[Dataset]:
