@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from stintworks.jobs import extract, lake_load, load
+from stintworks.jobs.rebuild import Rebuild
 from stintworks.sources.csv_datasets import CsvLake
 from stintworks.sources.scratch import materialize
+from stintworks.sources.stored_table import StoredTable
 from stintworks.sources.tables import InputTables
 from stintworks.sources.warehouse import LAP_TABLE
 from tests.support import clock, executed_plan, rows_of, settings, write_tables
@@ -57,3 +59,10 @@ def test_the_export_of_the_warehouse_tables(tables, tmp_path, monkeypatch):
     monkeypatch.setattr(CsvLake, "write_seasons", lambda lake, datasets, heading: handed.update(datasets))
     lake_load.export_lake(tables, None, str(tmp_path / "lake"))
     assert not is_shuffled_after_measuring(handed[LAP_TABLE])
+
+
+def test_the_first_stage_of_a_rebuild(tables, tmp_path, monkeypatch):
+    handed = []
+    monkeypatch.setattr(StoredTable, "replace", lambda table, rows: handed.append(rows))
+    Rebuild(tables, str(tmp_path / "out"), "2026-01-01T00:00:00").run("enrich")
+    assert [is_shuffled_after_measuring(rows) for rows in handed] == [False]
