@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from stintworks import partitioning
 from stintworks.jobs import extract, lake_load, load
 from stintworks.jobs.rebuild import Rebuild
+from stintworks.operators.events import with_event_facts
 from stintworks.sources.csv_datasets import CsvLake
 from stintworks.sources.scratch import materialize
 from stintworks.sources.stored_table import StoredTable
@@ -61,6 +65,19 @@ def test_the_export_of_the_warehouse_tables(tables, tmp_path, monkeypatch):
     assert not is_shuffled_after_measuring(handed[LAP_TABLE])
 
 
+def test_the_export_shuffles_laps_only_to_meet_their_samples(tables, tmp_path, monkeypatch):
+    handed = {}
+    monkeypatch.setattr(CsvLake, "write_seasons", lambda lake, datasets, heading: handed.update(datasets))
+    lake_load.export_lake(tables, None, str(tmp_path / "lake"))
+    assert re.findall(r"(?:SortMerge|ShuffledHash)Join \[(\w+)", executed_plan(handed[LAP_TABLE])) == ["lap_hash"]
+    assert rows_of(handed[LAP_TABLE], "race_year", "country") == [(2023, "Testland")]
+
+
+def test_a_calendar_beyond_the_limit_is_not_broadcast(tables):
+    calendar = partitioning.broadcast_if_small(tables.raw("race_events"), limit_bytes=10)
+    assert "Broadcast" not in executed_plan(with_event_facts(tables.raw("laps"), calendar))
+
+
 def test_the_first_stage_of_a_rebuild(tables, tmp_path, monkeypatch):
     handed = []
     monkeypatch.setattr(StoredTable, "replace", lambda table, rows: handed.append(rows))
