@@ -10,14 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from stintworks.functions.expressions import named, over
+from stintworks.functions.expressions import named
 from stintworks.operators.sectors import LAP_SECTOR, into_sectors, join_versions, lap_versions
 from stintworks.schemas import EVENT, TELEMETRY, TELEMETRY_LAP
-from stintworks.sources.buckets import EVENT_BUCKETS, BucketFolders, touched_buckets
+from stintworks.sources.buckets import BucketFolders, event_buckets_for, touched_buckets
 from stintworks.sources.keyed_table import KeyedTable
 from stintworks.sources.tables import with_types
 from stintworks.streaming.runner import on_changes
 
+# Where events share buckets, a batch rewrites the sectors of about this many laps, a few megabytes, for each event.
+LAPS_PER_BUCKET = 25_000
+
 _VERSION = "race_year bigint, event_name string, driver string, lap_number bigint, split1_us bigint, split2_us bigint"
 _SUMS = "sample_count bigint, speed_count bigint, speed_sum double, speed_max double, speed_min double"
 _EVENT_FOLDER = ("race_year", "event_dir")
@@ -29,12 +32,12 @@ def track_sector_speeds(
     """The job that upserts the sectors changed by arriving samples, against stored, typed laps.
 
     Only laps with both splits are tracked: an open sector ends with the lap's last sample, which a stream never knows.
-    The laps are read once, now, and filed by event.
+    The laps are read now, and filed by event. Unless it is given, the number of ``buckets`` follows from theirs.
     """
-    buckets, versions = buckets or EVENT_BUCKETS, _filed_versions(laps.sparkSession, folder)
+    buckets, versions = buckets or event_buckets_for(laps, LAPS_PER_BUCKET), _filed_versions(laps.sparkSession, folder)
     timed = lap_versions(laps).where("split1_us IS NOT NULL AND split2_us IS NOT NULL")
     versions.overwrite(timed.withColumn("bucket", versions.bucket_of(_EVENT_FOLDER, buckets)), TELEMETRY_LAP)
-    samples = with_types(telemetry.select(*TELEMETRY_LAP, "session_time", "speed"), TELEMETRY)
+    samples = telemetry.select(*TELEMETRY_LAP, "session_time", "speed")
     return on_changes(samples, folder, partial(_add_batch, folder, buckets))
 
 
@@ -45,37 +48,34 @@ def read_speeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _add_batch(folder: str, buckets: int, samples: DataFrame, number: int) -> None:
+    """A batch can be a whole backlog, so it is read twice rather than cached. Only the second pass parses clocks."""
     versions = _filed_versions(samples.sparkSession, folder)
-    samples = samples.persist()
-    try:
-        touched = touched_buckets(samples.withColumn("bucket", versions.bucket_of(_EVENT_FOLDER, buckets)))
-        timed = versions.read(touched).drop("bucket").select("*", *named(last_us="bigint(NULL)"))
-        sums = named(
-            sample_count="count(*)",
-            speed_count="count(speed)",
-            speed_sum="sum(speed)",
-            speed_max="max(speed)",
-            speed_min="min(speed)",
-            last_batch=f"{number}L",
-        )
-        added = into_sectors(join_versions(samples, timed)).groupBy(*LAP_SECTOR).agg(*sums)
-        _sums_table(samples.sparkSession, folder, buckets).upsert(added, _add_once)
-    finally:
-        samples.unpersist()
+    events = samples.select(*_EVENT_FOLDER).distinct()
+    touched = touched_buckets(events.withColumn("bucket", versions.bucket_of(_EVENT_FOLDER, buckets)))
+    timed = versions.read(touched).drop("bucket").select("*", *named(last_us="bigint(NULL)"))
+    sums = named(
+        sample_count="count(*)",
+        speed_count="count(speed)",
+        speed_sum="sum(speed)",
+        speed_max="max(speed)",
+        speed_min="min(speed)",
+        last_batch=f"{number}L",
+    )
+    added = into_sectors(join_versions(with_types(samples, TELEMETRY), timed)).groupBy(*LAP_SECTOR).agg(*sums)
+    _sums_table(samples.sparkSession, folder, buckets).upsert(added, _add_once)
 
 
 def _add_once(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Add a batch's sums to the stored ones, unless those have it already because the batch has come again."""
-    totals = {name: f"sum({name})" for name in ("sample_count", "speed_count", "speed_sum")}
-    extremes = {"speed_max": "max(speed_max)", "speed_min": "min(speed_min)", "last_batch": "max(last_batch)"}
-    return (
-        stored.select("*", *named(seen="last_batch"))
-        .unionByName(added, allowMissingColumns=True)
-        .select("*", *named(counts=f"seen IS NOT NULL OR last_batch > coalesce(max(seen) {over(*LAP_SECTOR)}, -1)"))
-        .where("counts")
-        .groupBy(*LAP_SECTOR, "bucket")
-        .agg(*named(**totals, **extremes))
-    )
+    totals = dict.fromkeys(("sample_count", "speed_count", "speed_sum"), "coalesce({0} + {1}, {0}, {1})")
+    extremes = {"speed_max": "greatest({}, {})", "speed_min": "least({}, {})", "last_batch": "greatest({}, {})"}
+    merged = {
+        name: f"if(old.last_batch >= new.last_batch, old.{name}, {rule.format(f'old.{name}', f'new.{name}')})"
+        for name, rule in (totals | extremes).items()
+    }
+    # No part of a key is null, since only fully timed laps that met a sample have sums.
+    both = stored.alias("old").join(added.alias("new"), list(LAP_SECTOR), "full")
+    return both.select(*LAP_SECTOR, *named(bucket="coalesce(old.bucket, new.bucket)", **merged))
 
 
 def _filed_versions(spark: SparkSession, folder: str) -> BucketFolders:
