@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stintworks.functions.expressions import named
-from stintworks.jobs.load import store_tables
+from stintworks.jobs.load import calendar_facts, store_tables
 from stintworks.jobs.publish import publish_profiles, read_profiles
 from stintworks.operators.drivers import driver_profile
 from stintworks.operators.enrichment import SECTOR_SPEEDS, denormalize_laps, enrich_laps, sound_seasons
@@ -73,7 +73,7 @@ class Rebuild:
         self._enriched.replace(enrich_laps(self.tables.typed("laps"), self.tables.typed("telemetry")))
 
     def _denormalize(self) -> None:
-        self._denormalized.replace(denormalize_laps(self._enriched.read(), self.tables.raw("race_events")))
+        self._denormalized.replace(denormalize_laps(self._enriched.read(), calendar_facts(self.tables)))
 
     def _load(self) -> None:
         store_tables(self._denormalized.read(), self.tables, self._warehouse)

@@ -83,3 +83,13 @@ def test_the_first_stage_of_a_rebuild(tables, tmp_path, monkeypatch):
     monkeypatch.setattr(StoredTable, "replace", lambda table, rows: handed.append(rows))
     Rebuild(tables, str(tmp_path / "out"), "2026-01-01T00:00:00").run("enrich")
     assert [is_shuffled_after_measuring(rows) for rows in handed] == [False]
+
+
+def test_the_second_stage_of_a_rebuild(tables, tmp_path, monkeypatch):
+    handed, rebuild = [], Rebuild(tables, str(tmp_path / "out"), "2026-01-01T00:00:00")
+    rebuild.run("enrich")
+    monkeypatch.setattr(StoredTable, "replace", lambda table, rows: handed.append(rows))
+    rebuild.run("denormalize")
+    (rows,) = handed
+    assert set(re.findall(r"\w+Join\b", executed_plan(rows))) == {"BroadcastHashJoin"}
+    assert rows_of(rows, "race_year", "country") == [(2023, "Testland")]
