@@ -8,11 +8,15 @@ one full cycle from then on, and retires with its exact frequency. The scans sto
 Counters live in tables, by the text of their phrase. Tasks learn what is active from a filter of fixed size, which
 notes under a hash of each frequent phrase from which step on it is known. Phrases that share a slot can only start
 early, which costs work but never changes a count.
+
+Nearly all counters stand at one or two, and a row for each would cost far more than the counting. A row therefore
+lists phrases that have the same count. Spark groups the rows into buckets of phrases, and each bucket is summed alone.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -25,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stintworks.functions.expressions import named
-from stintworks.llm.arrays import mix
+from stintworks.llm.arrays import mix, run_starts
 from stintworks.llm.frames import store, text_or_empty, text_slices
+from stintworks.llm.parcels import bucket_count
 from stintworks.llm.words import Words, hash_spans, is_space, text_bytes
 from stintworks.sources.filesystem import NewFolder
 
@@ -37,19 +42,18 @@ UNKNOWN_LANGUAGE = "und"
 # No phrase reaches across one of these.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-_IS_BREAK = np.isin(np.arange(256), list(BREAKS))
-_IN_WORD = ~_IS_BREAK & ~is_space(np.arange(256))
+_LETTER, _SPACE, _BREAK = range(3)
+_BYTE_KINDS = bytes(_BREAK if byte in BREAKS else _SPACE if is_space(byte) else _LETTER for byte in range(256))
 _NEVER = np.iinfo(np.int8).max
 _SLICE_BYTES = 4 << 20
 
-# Spark merges counters far faster by one binary key than by its four parts: a byte for the step since which the phrase
-# is counted, a byte for its number of words, the phrase, and after a line feed the language.
-_COUNTERS = "key binary, count bigint"
-_KEY_PARTS = {
-    "lang": r"regexp_extract(string(substr(key, 3)), r'(?s)\n(.*)')",
-    "phrase": r"substring_index(string(substr(key, 3)), '\n', 1)",
-    "n_words": "ascii(string(substr(key, 2, 1)))",
-}
+# ``since`` is the step from which on the phrases are counted, and ``phrases`` has one in each line.
+_COUNTERS = "lang string, n_words int, since int, bucket int, count bigint, phrases string"
+_BUCKET = ["lang", "n_words", "since", "bucket"]
+_KEY_PARTS = {"lang": "lang", "phrase": r"explode(split(phrases, '\n'))", "n_words": "n_words"}
+
+# Spark reads thousands of rows at a time, so a row lists no more phrases than this. The rest go into further rows.
+_ROW_PHRASES = 256
 
 
 @dataclass(frozen=True)
@@ -57,16 +61,18 @@ class CountingPlan:
     """Which phrases are wanted, and how the work is divided; the latter never changes the result.
 
     More ``shards`` let longer phrases start sooner, but each step merges the open counters. The filter takes a byte for
-    each of its ``filter_slots`` in every task, and prunes well while it has several for each frequent phrase.
+    each of its ``filter_slots`` in every task, and prunes well while it has several for each frequent phrase. A task
+    sums one bucket of counters at a time, and a language has a bucket for every ``bucket_bytes`` of its text at least.
     """
 
     min_count: int = 10
     max_words: int = 3
     shards: int = 3
     filter_slots: int = 1 << 25
+    bucket_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if min(self.min_count, self.max_words, self.shards, self.filter_slots) < 1:
+        if min(self.min_count, self.max_words, self.shards, self.filter_slots, self.bucket_bytes) < 1:
             raise ValueError("All figures of a counting plan must be positive")
         if self.shards * self.max_words >= _NEVER:
             raise ValueError(f"Shards times words must stay below {_NEVER}")
@@ -87,17 +93,18 @@ def frequent_phrases(docs: DataFrame, folder: str, plan: CountingPlan = Counting
     texts = docs.select(lang, text_or_empty()).withColumn("shard", F.pmod(F.hash("text"), plan.shards))
     texts.write.parquet(f"{working.path}/shards", partitionBy="shard")
     shards = spark.read.schema(texts.schema).parquet(f"{working.path}/shards")
+    buckets = _buckets_by_language(shards, f"{working.path}/sizes", plan)
 
     known_since = np.full(plan.filter_slots, _NEVER, np.int8)
     active, earlier = spark.createDataFrame([], _COUNTERS).limit(0), None
     step, end, retired = 0, plan.shards, []
-    is_wanted = F.expr(f"count >= {plan.min_count} OR substr(key, 2, 1) = X'00'")
+    is_wanted = F.expr(f"count >= {plan.min_count} OR n_words = 0")
     while step < end:
         shared, current = spark.sparkContext.broadcast(known_since), NewFolder(spark, f"{working.path}/step-{step}")
-        counted = _count_shard(shards.where(F.col("shard") == step % plan.shards), shared, step, plan)
-        merged = active.union(counted).groupBy("key").agg(F.sum("count").alias("count"))
+        counted = _count_shard(shards.where(F.col("shard") == step % plan.shards), shared, step, plan, buckets)
+        merged = active.union(counted).groupBy(*_BUCKET).applyInArrow(_sum_bucket, _COUNTERS)
         step += 1
-        goes_on = F.col("key") >= F.lit(bytes([max(step - plan.shards + 1, 0)]))
+        goes_on = F.col("since") > step - plan.shards
         counters = store(merged.where(goes_on | is_wanted), f"{current.path}/counters")
         shared.destroy()
         if earlier:
@@ -117,7 +124,17 @@ def frequent_phrases(docs: DataFrame, folder: str, plan: CountingPlan = Counting
     return phrases
 
 
-def _count_shard(texts: DataFrame, known_since: Broadcast, step: int, plan: CountingPlan) -> DataFrame:
+def _buckets_by_language(texts: DataFrame, path: str, plan: CountingPlan) -> dict[str, int]:
+    """The number of buckets of each language that needs more than one."""
+    sizes = store(texts.groupBy("lang").agg(*named(size="sum(octet_length(text))")), path)
+    total = sizes.agg(F.sum("size")).first()[0] or 1
+    share = total / bucket_count(texts, total, plan.bucket_bytes)
+    return {lang: math.ceil(size / share) for lang, size in sizes.where(F.col("size") > share).collect()}
+
+
+def _count_shard(
+    texts: DataFrame, known_since: Broadcast, step: int, plan: CountingPlan, buckets: dict[str, int]
+) -> DataFrame:
     """Partial counts of the phrases that are active at this step, and so have not met this shard yet."""
 
     def count_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +143,33 @@ def _count_shard(texts: DataFrame, known_since: Broadcast, step: int, plan: Coun
             for n_words, firsts, since in phrases.activations(known_since.value, plan.max_words):
                 is_active = since > step - plan.shards
                 if is_active.any():
-                    yield from phrases.counters(firsts[is_active], n_words, since[is_active]).to_batches()
+                    yield from phrases.counters(firsts[is_active], n_words, since[is_active], buckets).to_batches()
 
     return texts.select("lang", "text").mapInArrow(count_slices, _COUNTERS)
 
 
+def _sum_bucket(rows: pa.Table) -> pa.Table:
+    """The counters of one bucket, with each phrase listed once."""
+    lines = pc.split_pattern(rows["phrases"].combine_chunks(), "\n")
+    phrases = lines.flatten().dictionary_encode()
+    counts = np.zeros(len(phrases.dictionary), np.int64)
+    np.add.at(counts, phrases.indices.to_numpy(), np.repeat(rows["count"].to_numpy(), lines.value_lengths()))
+    heads, listed = _list_alike(phrases.dictionary, counts)
+    bucket = {name: pa.repeat(rows[name][0], len(heads)) for name in _BUCKET}
+    return pa.table({**bucket, "count": counts[heads], "phrases": listed})
+
+
+def _list_alike(phrases: pa.Array, *columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Rows of phrases that agree in all columns: the number of one phrase of each row, and the row's lines."""
+    # NumPy sorts narrow integers by radix, in linear time.
+    columns = [column.astype(np.min_scalar_type(column.max())) for column in columns]
+    order = np.lexsort(columns[::-1])
+    starts = run_starts(*(column[order] for column in columns))
+    starts[::_ROW_PHRASES] = True
+    offsets = np.append(np.flatnonzero(starts), len(order)).astype(np.int32)
+    return order[starts], pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.take(order)), "\n")
+
+
 def _slots_of(frequent: DataFrame, plan: CountingPlan) -> np.ndarray:
     """The slots of the filter that these phrases fall into. They reach the driver as a bitmap of the filter's size."""
 
@@ -151,14 +190,15 @@ class _Phrases:
 
     def __init__(self, langs: pa.Array, texts: pa.Array):
         data, offsets = text_bytes(pc.ascii_lower(texts.cast(pa.string())))
-        self._words = words = Words(data, offsets, _IN_WORD[data])
+        kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+        self._words = words = Words(data, offsets, kinds == _LETTER)
         coded_words, coded_langs = words.strings().dictionary_encode(), langs.cast(pa.string()).dictionary_encode()
         self._forms, self._codes = coded_words.dictionary, coded_words.indices.to_numpy()
         self._langs, self._lang_codes = coded_langs.dictionary, np.repeat(coded_langs.indices.to_numpy(), words.counts)
         self._form_hashes, self._lang_hashes = _hash_texts(self._forms), _hash_texts(self._langs)
         # Each text ends with a break, so its last word is never continued.
         self._continued = np.ones(len(words) + 1, bool)
-        self._continued[np.searchsorted(words.starts, np.flatnonzero(_IS_BREAK[data])) - 1] = False
+        self._continued[np.searchsorted(words.starts, np.flatnonzero(kinds == _BREAK)) - 1] = False
 
     def activations(self, known_since: np.ndarray, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length from 0: the phrases whose subphrases are all known to be frequent, and since which step."""
@@ -174,15 +214,20 @@ class _Phrases:
             firsts, since, hashes = firsts[joins], since[joins], hashes[joins]
             yield shorter + 1, firsts, since
 
-    def counters(self, firsts: np.ndarray, n_words: int, since: np.ndarray) -> pa.Table:
-        places = [f"word{place}" for place in range(n_words)]
-        keys = {"lang": self._lang_codes[firsts], "since": since}
-        keys |= {name: self._codes[firsts + place] for place, name in enumerate(places)}
-        found = pa.table(keys).group_by(list(keys), use_threads=False).aggregate([([], "count_all")])
-        words = [self._forms.take(found[name]) for name in places] or [pa.repeat("", len(found))]
-        heads = pa.array([chr(step) + chr(n_words) for step in range(_NEVER)]).take(found["since"])
-        parts = [heads, pc.binary_join_element_wise(*words, " "), "\n", self._langs.take(found["lang"])]
-        return pa.table({"key": pc.binary_join_element_wise(*parts, "").cast(pa.binary()), "count": found["count_all"]})
+    def counters(self, firsts: np.ndarray, n_words: int, since: np.ndarray, buckets: dict[str, int]) -> pa.Table:
+        found, counts = self._distinct(firsts, n_words)
+        firsts, since = firsts[found], since[found]
+        langs = self._lang_codes[firsts]
+        hashes, words = self._lang_hashes[langs], []
+        for place in range(n_words):
+            hashes = self._extended(hashes, firsts + place)
+            words.append(self._forms.take(self._codes[firsts + place]))
+        phrases = pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", len(found))
+        bucket = _slot(hashes, np.array([buckets.get(lang, 1) for lang in self._langs.to_pylist()])[langs])
+        heads, listed = _list_alike(phrases, langs, since, bucket, counts)
+        numbers = {"n_words": np.full(len(heads), n_words), "since": since[heads], "bucket": bucket[heads]}
+        numbers = {name: column.astype(np.int32) for name, column in numbers.items()}
+        return pa.table({"lang": self._langs.take(langs[heads]), **numbers, "count": counts[heads], "phrases": listed})
 
     def whole_hashes(self, max_words: int) -> np.ndarray:
         """The hash of each text as one phrase."""
@@ -192,6 +237,18 @@ class _Phrases:
             hashes[counts > place] = self._extended(hashes[counts > place], firsts[counts > place] + place)
         return hashes
 
+    def _distinct(self, firsts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each different phrase among these: where in ``firsts`` it is found, and how often."""
+        keys = self._lang_codes[firsts].astype(np.int64)
+        for place in range(n_words):
+            # Number the beginnings afresh where another word would overflow the key.
+            if keys.max() >= np.iinfo(np.int64).max // len(self._forms):
+                keys = np.unique(keys, return_inverse=True)[1]
+            keys = keys * len(self._forms) + self._codes[firsts + place]
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        return order[starts], np.diff(starts, append=len(keys))
+
     def _extended(self, hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
         return mix(hashes) + self._form_hashes[self._codes[words]]
 
@@ -201,5 +258,5 @@ def _hash_texts(texts: pa.Array) -> np.ndarray:
     return hash_spans(data, offsets[:-1], offsets[1:])
 
 
-def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+def _slot(hashes: np.ndarray, slots: int | np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(slots)).view(np.int64)
